@@ -1,0 +1,15 @@
+"""Plain SQL definitions of the queries.
+
+A query with an exact answer has a DuckDB statement in the ``sql`` folder beside its module. The
+statement says what the query returns with no thought for scale, and the tests compare the two.
+"""
+
+from collections.abc import Callable
+from importlib import resources
+
+
+def definition_of(query: Callable) -> str | None:
+    """The SQL that defines ``query``, or None if its answer is an estimate or a model's."""
+    package = query.__module__.rpartition(".")[0]
+    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None

@@ -1,0 +1,106 @@
+"""Things that happen over a stretch of time: overloads, silences, visits to a room, entries.
+
+Besides raw readings, each function accepts pieces of its own earlier work. That is how the
+streaming jobs join up days without going back to the readings.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from hearthwatt.functions.clock import MICROSECOND, SECOND, clock_is_set, elapsed
+from hearthwatt.operators.relations import present
+from hearthwatt.operators.runs import find_runs
+from hearthwatt.operators.sequences import with_running
+from hearthwatt.operators.spans import aggregate_within
+
+
+@dataclass(frozen=True)
+class OverloadRule:
+    """Watts that raise an alert and that clear it; the room between them stops it flickering."""
+
+    raise_from: float = 2000.0
+    clear_below: float = 1500.0
+
+    def __post_init__(self) -> None:
+        if self.clear_below > self.raise_from:
+            raise ValueError("clear_below must not be above raise_from")
+
+
+def load_phases(readings: DataFrame, keys: Sequence[str], rule: OverloadRule) -> DataFrame:
+    """Cut each key's readings into runs that are ``overloaded``, not so, or undecided (null).
+
+    A power between the two limits keeps the state before it. ``first_cleared_at`` is the key's
+    first low reading, if that has happened by the end of the run.
+
+    Args:
+        readings: ``keys``, ``timestamp``, ``power`` and how many ``readings`` the row stands for.
+    """
+    low, high = F.col("power") < rule.clear_below, F.col("power") >= rule.raise_from
+    so_far = {
+        "decided": (F.max, F.when(low | high, F.struct("timestamp", high.alias("high")))),
+        "first_cleared_at": (F.min, F.when(low, F.col("timestamp"))),
+    }
+    return find_runs(
+        with_running(readings, keys, so_far).withColumn("overloaded", F.col("decided.high")),
+        keys,
+        same=["overloaded"],
+        measures={
+            "readings": (F.sum, F.col("readings")),
+            "power": (F.max, F.col("power")),
+            "first_cleared_at": (F.min, F.col("first_cleared_at")),
+        },
+    )
+
+
+def alerts_from(phases: DataFrame) -> DataFrame:
+    """One alert per overloaded run of :func:`load_phases`; ``cleared_at`` is null while open."""
+    return phases.where("overloaded").select(
+        "device_id",
+        F.col("started_at").alias("raised_at"),
+        F.col("next_at").alias("cleared_at"),
+        "readings",
+        F.col("power").alias("peak_power"),
+    )
+
+
+def meter_heartbeats(electricity: DataFrame) -> DataFrame:
+    """The distinct times at which each meter with a set clock sent anything."""
+    sent = electricity.where(present("device_id") & clock_is_set())
+    return sent.select("device_id", "timestamp").distinct()
+
+
+def gaps_from(runs: DataFrame) -> DataFrame:
+    """The silences between a meter's runs of heartbeats."""
+    return runs.where(present("next_at")).select(
+        "device_id",
+        F.col("ended_at").alias("gap_start"),
+        F.col("next_at").alias("gap_end"),
+        elapsed("ended_at", "next_at", SECOND).alias("gap_s"),
+    )
+
+
+def open_reports(contact_sensors: DataFrame) -> DataFrame:
+    """The distinct times at which each door or window said it was open."""
+    report = ["home_id", "device_id", "timestamp"]
+    return contact_sensors.where(present(*report) & ~F.col("contact")).select(*report).distinct()
+
+
+def door_then_motion(opened: DataFrame, triggers: DataFrame, within: timedelta) -> DataFrame:
+    """For each open report, the movement anywhere in its home from then through ``within`` later."""
+    length = within + MICROSECOND
+    since = F.col("timestamp")
+    watched = opened.select(
+        "home_id", "device_id", since.alias("since"), (since + F.lit(length)).alias("until")
+    )
+    measures = {"first_motion_at": (F.min, F.col("timestamp")), "triggers": (F.sum, F.lit(1))}
+    return aggregate_within(watched, triggers, ["home_id"], measures, longest=length).select(
+        "home_id",
+        "device_id",
+        F.col("since").alias("open_at"),
+        "first_motion_at",
+        F.coalesce("triggers", F.lit(0)).alias("triggers"),
+    )

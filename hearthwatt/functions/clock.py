@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from hearthwatt.functions.numeric import as_column, floor_divide
+from hearthwatt.functions.numeric import as_column
 
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
@@ -18,7 +18,8 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-EPOCH = datetime(1970, 1, 1)
+# Steps are counted from the earliest time that Spark supports, so plain division rounds down.
+ORIGIN = datetime.min
 # A device whose clock was never set counts up from a factory date long before this.
 CLOCKS_SET_FROM = datetime(2020, 1, 1)
 
@@ -44,13 +45,13 @@ def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:
 
 
 def step_number(time: Column | str, step: timedelta) -> Column:
-    """Which ``step`` since 1970 holds ``time``; negative for earlier times."""
-    return floor_divide(micros_between(wall_clock(EPOCH), time), step // MICROSECOND)
+    """How many whole ``step``s lie between the origin and ``time``."""
+    return F.call_function("div", as_column(time) - wall_clock(ORIGIN), F.lit(step))
 
 
 def step_start(number: Column | str, step: timedelta) -> Column:
     """The first instant of the step with that number; the inverse of :func:`step_number`."""
-    return wall_clock(EPOCH) + F.lit(step) * as_column(number)
+    return wall_clock(ORIGIN) + F.lit(step) * as_column(number)
 
 
 def floor_time(time: Column | str, step: timedelta) -> Column:

@@ -1 +1 @@
-"""Batch jobs that write tables. Each can be run again after a failure, and none changes a source."""
+"""Batch jobs that write tables. Each can be rerun after a failure, and none changes a source."""

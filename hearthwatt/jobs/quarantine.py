@@ -6,15 +6,13 @@ from pyspark.sql import functions as F
 from hearthwatt.functions.clock import MINUTE, clock_is_set
 from hearthwatt.functions.numeric import finite_or_null
 from hearthwatt.operators.relations import present
+from hearthwatt.plans.readings import OVERFLOW_WATTS
 from hearthwatt.sources.catalog import SENSORS, TableKey
 from hearthwatt.sources.lake import Lake
 
 ACCEPTED = TableKey(SENSORS, "bronze", "electricity_accepted")
 QUARANTINE = TableKey(SENSORS, "bronze", "electricity_quarantine")
 
-# What a meter sends when its 16-bit register of tenths of a watt overflows.
-OVERFLOW_WATTS = 6553.5
-
 
 def verdict() -> Column:
     """The first thing wrong with an electricity row, or ``accepted``. Negative power is valid."""

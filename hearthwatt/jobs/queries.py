@@ -69,7 +69,8 @@ def _checked(spark: SparkSession, data: Data, key: TableKey) -> DataFrame:
     lake = open_lake(spark, data)
     build.write_table(lake, key)
     check = check_not_empty(lake.derived(key))
-    return literal_rows(spark, [(check.passed, check.row_count)], "passed boolean, row_count bigint")
+    report = [(check.passed, check.row_count)]
+    return literal_rows(spark, report, "passed boolean, row_count bigint")
 
 
 def check_daily_not_empty(spark: SparkSession, data: Data) -> DataFrame:

@@ -82,7 +82,8 @@ def resync_daily(lake: Lake) -> set[date | None]:
     """
     electricity = lake.source("electricity").read()
     table, record = lake.derived(DAILY_POWER), lake.derived(FINGERPRINTS)
-    source, _ = Scratch(lake.spark, "resync").save(_fingerprints("source", dated_power(electricity)))
+    scratch = Scratch(lake.spark, "resync")
+    source, _ = scratch.save(_fingerprints("source", dated_power(electricity)))
 
     def current() -> DataFrame:
         return source.union(_fingerprints("table", table.read())) if table.exists() else source

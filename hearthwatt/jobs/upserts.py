@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatt.operators.relations import greatest_row, present
+from hearthwatt.operators.relations import greatest_row, join_back, present
 from hearthwatt.operators.runs import find_runs
 from hearthwatt.plans.readings import band_samples
 from hearthwatt.plans.wearables import NEWEST_SAMPLE
@@ -82,11 +82,12 @@ def merge_device_listings(lake: Lake, batch: DataFrame) -> None:
     changed = fresh.groupBy("device_id").agg(F.min("timestamp").alias("changed_from"))
     reopened = F.coalesce(F.col("timestamp") >= F.col("changed_from"), F.lit(False))
     dates = [day for day in listings.partitions() if first_date and day >= first_date]
-    later = listings.read_partitions(dates, like=fresh).join(changed, "device_id").where(reopened)
+    recent = listings.read_partitions(dates, like=fresh)
+    later = join_back(recent, changed, ["device_id"]).where(reopened)
 
     def corrected(stored: DataFrame) -> DataFrame:
         versions = stored.withColumnRenamed("valid_from", "timestamp")
-        earlier = versions.join(changed, "device_id", "left").where(~reopened)
+        earlier = join_back(versions, changed, ["device_id"], "left").where(~reopened)
         return device_versions(earlier.unionByName(later, allowMissingColumns=True))
 
     period = (F.col("timestamp").alias(name) for name in ("valid_from", "valid_to"))

@@ -1,7 +1,7 @@
 """Recognise what kind of appliance a meter feeds, from how its power is distributed.
 
 The model is a set of random ferns (Ozuysal et al., 2007). A fern asks every meter the same few
-questions of the form "is it above this power more than that share of the time?". Meters with the
+questions of the form "are more than this share of its readings above that power?". Meters with the
 same answers share a leaf, and the commonest label there is the fern's vote.
 
 Training is just counting, which has two merits. A meter's own label can be taken out of the counts
@@ -21,7 +21,7 @@ MAX_QUESTIONS = 12
 # Watts: one level for producing, then four per decade from 0.1 to about 3000.
 LEVELS = (-1.0, *(10 ** (step / 4) for step in range(-4, 15)))
 SHARES = (0.005, 0.02, 0.06, 0.15, 0.3, 0.55, 0.8, 0.97)
-_VOTE_UNITS = 1_000_000
+_VOTE_UNITS = 1e15
 
 
 def appliance_classifier(electricity: DataFrame, zigbee_devices: DataFrame) -> DataFrame:
@@ -87,6 +87,7 @@ def _leaf_labels(placed: DataFrame) -> DataFrame:
 def _vote_of_the_others() -> list[Column]:
     """The leaf's ``kind`` without the meter's own label, with a ``weight`` for how clear it is.
 
+    A leaf that few meters share says more, which also keeps common labels from swamping rare ones.
     Weights are whole numbers, so their sums do not depend on the order of the rows.
     """
     own = F.col("labelled_kind")
@@ -97,6 +98,6 @@ def _vote_of_the_others() -> list[Column]:
 
     winner = F.array_max(F.transform("leaders", without_own))
     others = F.col("labelled") - own.isNotNull().cast("int")
-    weight = F.floor(_VOTE_UNITS * (winner["count"] / (others + 1)) ** 2)
-    any_other = others > 0
-    return [F.when(any_other, winner["kind"]).alias("kind"), F.when(any_other, weight).alias("weight")]
+    agreement = winner["count"] / (others + 1)
+    vote = {"kind": winner["kind"], "weight": F.floor(_VOTE_UNITS * agreement**2 / (others + 1))}
+    return [F.when(others > 0, value).alias(name) for name, value in vote.items()]

@@ -21,7 +21,7 @@ def score_held_out(
     features: Mapping[str, Column],
     held_out: Column,
 ) -> DataFrame:
-    """The held-out examples' ``keep`` and ``label`` columns, with ``probability`` and ``predicted``.
+    """Each held-out example's ``keep`` and ``label``, with ``probability`` and ``predicted``.
 
     The model is a logistic regression on the other examples that have a label. Both labels weigh
     the same in total, so the rarer one is recalled as well as the common one. A null feature counts
@@ -52,8 +52,7 @@ def _fit(training: DataFrame, label: Column) -> Column:
     )
     learner = LogisticRegression(weightCol="weight", regParam=REGULARISATION, maxIter=40, tol=1e-4)
     model = learner.fit(weighted)
-    intercept, *slopes = (
-        round(float(value), COEFFICIENT_DECIMALS) for value in (model.intercept, *model.coefficients)
-    )
+    fitted = (model.intercept, *model.coefficients)
+    intercept, *slopes = (round(float(value), COEFFICIENT_DECIMALS) for value in fitted)
     margin = intercept + sum(slope * F.col("inputs")[i] for i, slope in enumerate(slopes))
     return 1 / (1 + F.exp(-margin))

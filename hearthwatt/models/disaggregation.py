@@ -1,9 +1,10 @@
 """Split a meter's readings among the appliances behind it, with no labels.
 
-It follows Hart, "Nonintrusive Appliance Load Monitoring" (1992). An appliance shows as steps of
-one size that recur both up and down. Each reading is then explained by the combination of the
-meter's appliances whose ratings come closest to it. Appliances are taken to be either on or off:
-one that modulates can appear as several, and two of about the same rating appear as one.
+It follows Hart, "Nonintrusive Appliance Load Monitoring" (1992). An appliance shows as a step of
+one size that keeps recurring. Only steps down are used, since a motor overshoots when it starts.
+Each reading is then explained by the combination of the meter's appliances whose ratings come
+closest to it. Appliances are taken to be either on or off: one that has several levels can appear
+as several, and two of about the same rating appear as one.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,18 +12,19 @@ from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import DAY, SECOND, clock_is_set, elapsed
 from hearthwatt.operators.quantiles import describe
+from hearthwatt.operators.relations import join_back
 from hearthwatt.operators.sequences import with_next
 from hearthwatt.operators.spans import split
 from hearthwatt.plans.energy import JOULES_PER_KWH
-from hearthwatt.plans.readings import POWER_HOLDS, device_readings
+from hearthwatt.plans.readings import OVERFLOW_WATTS, POWER_HOLDS, device_readings
 from hearthwatt.sources.scratch import Scratch
 
 ALWAYS_ON_QUANTILE = 0.05
-# A change is a switch, and not noise, from this many watts and this share of the higher reading.
+# A drop is a switch, and not noise, from this many watts and this share of the reading before it.
 MIN_STEP_WATTS = 20.0
 MIN_STEP_SHARE = 0.15
 SIZES_PER_DOUBLING = 4
-# An appliance must have gone on and off this often, and make up this share of the meter's steps.
+# An appliance must have gone off this often, and make up this share of the meter's steps.
 MIN_CYCLES = 3
 MIN_CYCLE_SHARE = 0.02
 # What further, rarer appliances draw is put down to the others, so no energy goes missing.
@@ -34,11 +36,12 @@ def appliance_power(electricity: DataFrame) -> DataFrame:
 
     A row is the ``power`` of one ``appliance`` from ``since`` to ``until``. The parts are
     ``always_on``, ``load_1`` and up by falling ``rated_power``, and ``other`` for what is drawn
-    above the base while no appliance seems to run. Production counts as no consumption.
+    above the base while no appliance seems to run. Production counts as no consumption, and
+    readings with an overflow or an unset clock as none at all.
     """
     scratch = Scratch(electricity.sparkSession, "disaggregation")
-    readings = device_readings(electricity.where(clock_is_set()), "power")
-    drawn = readings.withColumn("power", F.greatest(F.lit(0.0), "power"))
+    sound = electricity.where(clock_is_set() & (F.col("power") != OVERFLOW_WATTS))
+    drawn = device_readings(sound, "power").withColumn("power", F.greatest(F.lit(0.0), "power"))
     spans, _ = scratch.save(
         with_next(drawn, ["device_id"], ["power"]).select(
             "device_id",
@@ -64,7 +67,7 @@ def appliance_power(electricity: DataFrame) -> DataFrame:
     above_base = F.when(F.col("load") > 0, F.transform("running", share)).otherwise(unexplained)
     parts = F.array_append(above_base, part(F.lit("always_on"), F.col("base"), base))
     return (
-        spans.join(_combinations(meters), "device_id")
+        join_back(spans, _combinations(meters), ["device_id"])
         .where((F.col("lowest") <= power) & (power < F.col("highest")))
         .select("device_id", "since", "until", F.inline(parts))
         .where(power > 0)
@@ -89,25 +92,20 @@ def load_disaggregation(electricity: DataFrame) -> DataFrame:
 
 def _appliances(spans: DataFrame) -> DataFrame:
     """Each meter's ``ratings``, falling: the peaks in the histogram of its step sizes."""
-    change = F.col("next_power") - F.col("power")
-    noise = F.greatest(F.lit(MIN_STEP_WATTS), MIN_STEP_SHARE * F.greatest("power", "next_power"))
+    drop = F.col("power") - F.col("next_power")
     histogram = (
-        spans.where(F.abs(change) >= noise)
-        .groupBy("device_id", F.floor(F.log2(F.abs(change)) * SIZES_PER_DOUBLING).alias("size"))
-        .agg(
-            F.count("*").alias("steps"),
-            F.count_if(change > 0).alias("ups"),
-            F.sum(F.abs(change)).alias("watts"),
-        )
+        spans.where(drop >= F.greatest(F.lit(MIN_STEP_WATTS), MIN_STEP_SHARE * F.col("power")))
+        .groupBy("device_id", F.floor(F.log2(drop) * SIZES_PER_DOUBLING).alias("size"))
+        .agg(F.count("*").alias("steps"), F.sum(drop).alias("watts"))
     )
 
     meter = Window.partitionBy("device_id")
     near, around = (meter.orderBy("size").rangeBetween(-reach, reach) for reach in (1, 2))
-    steps, ups, watts = (F.sum(name).over(near) for name in ("steps", "ups", "watts"))
+    steps, watts = (F.sum(name).over(near) for name in ("steps", "watts"))
     height = F.struct("steps", "size")
-    enough = F.greatest(F.lit(MIN_CYCLES), MIN_CYCLE_SHARE * F.sum("steps").over(meter) / 2)
+    enough = F.greatest(F.lit(MIN_CYCLES), MIN_CYCLE_SHARE * F.sum("steps").over(meter))
     return (
-        histogram.withColumns({"cycles": F.least(ups, steps - ups), "rated": watts / steps})
+        histogram.withColumns({"cycles": steps, "rated": watts / steps})
         .withColumn("found", (height == F.max(height).over(around)) & (F.col("cycles") >= enough))
         .where("found")
         .withColumn("place", F.row_number().over(meter.orderBy(F.desc("cycles"), "size")))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import EPOCH, HOUR, clock_is_set, wall_clock
+from hearthwatt.functions.clock import HOUR, ORIGIN, clock_is_set, wall_clock
 from hearthwatt.plans.readings import mean_power, valid_power
 
 
@@ -17,7 +17,7 @@ def power_forecast(electricity: DataFrame, cutoff: datetime, hours: int = 48) ->
     the neighbours allow for habits that shift a little. An hour with no such history gets the
     median over the meter's other hours.
     """
-    if (cutoff - EPOCH) % HOUR or hours < 1:
+    if (cutoff - ORIGIN) % HOUR or hours < 1:
         raise ValueError("the cutoff must be on the hour, and at least one hour must follow")
     start = wall_clock(cutoff)
     readings = valid_power(electricity, "device_id").where(clock_is_set())

@@ -13,7 +13,8 @@ SHAPES_PER_TASK = 250_000
 
 
 def daily_shapes(electricity: DataFrame) -> DataFrame:
-    """Each complete meter-day's ``shape``: its 24 hourly means of absolute power, adding up to 1."""
+    """Each complete meter-day's ``shape``: 24 hourly means of absolute power that add up to 1."""
+    shape = F.transform("curve", lambda load: load / F.col("total"))
     return (
         valid_power(electricity, "device_id")
         .groupBy("device_id", day(), F.hour("timestamp").alias("hour"))
@@ -24,17 +25,18 @@ def daily_shapes(electricity: DataFrame) -> DataFrame:
             F.sum("load").alias("total"),
         )
         .where((F.size("curve") == len(HOURS)) & (F.col("total") > 0))
-        .select("device_id", "day", F.transform("curve", lambda x: x / F.col("total")).alias("shape"))
+        .select("device_id", "day", shape.alias("shape"))
     )
 
 
 def load_shape_clusters(electricity: DataFrame, clusters: int = 6, seed: int = 1) -> DataFrame:
-    """Sort meter-days into ``clusters`` by k-means, with each one's distance from its group's mean."""
+    """Sort meter-days into ``clusters`` by k-means, each with its distance from the group's mean."""
     shapes, count = Scratch(electricity.sparkSession, "shapes").save(daily_shapes(electricity))
     if count:
         # K-means draws its starting points by position, so a rerun needs the rows in the same
         # places; and single precision drops the last digits, which vary with the order of sums.
-        vectors = shapes.withColumn("features", array_to_vector(F.col("shape").cast("array<float>")))
+        features = array_to_vector(F.col("shape").cast("array<float>"))
+        vectors = shapes.withColumn("features", features)
         in_fixed_order = vectors.repartition(1 + count // SHAPES_PER_TASK, "device_id", "day")
         k_means = KMeans(k=clusters, seed=seed, maxIter=60, predictionCol="cluster")
         model = k_means.fit(in_fixed_order.sortWithinPartitions("device_id", "day"))

@@ -63,5 +63,5 @@ def load_disaggregation(spark: SparkSession, data: Data) -> DataFrame:
 
 def routine_anomaly_scores(spark: SparkSession, data: Data) -> DataFrame:
     """How far each day of a home lies from its routine."""
-    tables = read_sources(spark, data, "electricity", "activity", "motion_sensor", "contact_sensors")
-    return routines.routine_anomaly_scores(**tables)
+    names = ("electricity", "activity", "motion_sensor", "contact_sensors")
+    return routines.routine_anomaly_scores(**read_sources(spark, data, *names))

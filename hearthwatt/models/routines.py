@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from hearthwatt.functions.clock import clock_is_set
 from hearthwatt.operators.relations import present, union_all
 from hearthwatt.plans.episodes import open_reports
-from hearthwatt.plans.readings import day, measured_activity, motion_triggers, valid_power
+from hearthwatt.plans.readings import (
+    NOT_WORN,
+    OVERFLOW_WATTS,
+    TIE_DECIMALS,
+    day,
+    measured_activity,
+    motion_triggers,
+    valid_power,
+)
 
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
 # For these, a part of the day without a message is a true zero, and not a missing value.
@@ -36,9 +44,11 @@ def routine_anomaly_scores(
     there are enough of them. ``score`` is the root mean square of the figures' robust z-scores, so
     an ordinary day has about 1 or less. It is null until the home has ``min_days`` to compare.
     """
+    metered = valid_power(electricity, "home_id").where(F.col("power") != OVERFLOW_WATTS)
+    worn = measured_activity(activity).where(~F.col("raw_kind").eqNullSafe(NOT_WORN))
     figures = _daily_figures(
-        power=(valid_power(electricity, "home_id"), F.avg(F.greatest("power", F.lit(0.0)))),
-        activity=(measured_activity(activity), F.avg("raw_intensity")),
+        power=(metered, F.avg(F.greatest(F.lit(0.0), "power"))),
+        activity=(worn, F.avg("raw_intensity")),
         motion=(motion_triggers(motion_sensor, ("home_id",)), F.count("*")),
         doors=(open_reports(contact_sensors), F.count("*")),
     )
@@ -57,10 +67,11 @@ def routine_anomaly_scores(
         MAD_TO_SIGMA * F.median(F.abs(deviation)).over(all_days), chance, F.lit(MIN_SPREAD)
     )
     comparable = (F.count("*").over(all_days) >= min_days) & (F.max("value").over(all_days) > 0)
-    scored = figures.withColumn("usual", usual).withColumn("z", F.when(comparable, deviation / spread))
+    z_score = F.when(comparable, deviation / spread)
+    scored = figures.withColumn("usual", usual).withColumn("z", z_score)
 
     z = F.col("z")
-    reason = F.struct(F.round(F.abs(z), 6), "signal", "part", "value", F.expm1("usual").alias("usual"))
+    reason = F.struct(F.round(F.abs(z), TIE_DECIMALS), "signal", "part", "value", "usual")
     main = F.max(F.when(present("z"), reason))
     score = F.sqrt(F.avg(z * z))
     return scored.groupBy("home_id", "day").agg(
@@ -70,7 +81,7 @@ def routine_anomaly_scores(
         main["signal"].alias("main_signal"),
         main["part"].alias("main_part"),
         main["value"].alias("main_value"),
-        main["usual"].alias("main_usual_value"),
+        F.expm1(main["usual"]).alias("main_usual_value"),
     )
 
 

@@ -26,9 +26,8 @@ def sleep_classifier(activity: DataFrame, cutoff: datetime) -> DataFrame:
         "pulse": F.avg(measured_pulse()) - NEUTRAL_PULSE,
     }
     # A wearer has one row per minute here, however many samples the band sent.
-    nearby = (
-        Window.partitionBy("user_id").orderBy("number").rangeBetween(-NEARBY_MINUTES, NEARBY_MINUTES)
-    )
+    in_order = Window.partitionBy("user_id").orderBy("number")
+    nearby = in_order.rangeBetween(-NEARBY_MINUTES, NEARBY_MINUTES)
     minutes = (
         band_samples(activity)
         .where(present("user_id", "timestamp"))

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import EPOCH, MICROSECOND, micros_between, wall_clock
+from hearthwatt.functions.clock import MICROSECOND, step_number
 from hearthwatt.functions.numeric import floor_divide
 from hearthwatt.operators.relations import present, union_all
 from hearthwatt.operators.sequences import BLOCK
@@ -37,7 +37,7 @@ def asof_join(
         forward: take the earliest right row at or after each left row instead.
     """
     values = [name for name in right.columns if name not in (*keys, time)]
-    position = micros_between(wall_clock(EPOCH), time) * (-1 if forward else 1)
+    position = step_number(time, MICROSECOND) * (-1 if forward else 1)
     axis = {"_at": position, "_block": floor_divide(position, BLOCK // MICROSECOND)}
 
     asking = left.withColumns({**axis, "_asks": F.lit(True)})
@@ -68,7 +68,8 @@ def _carry_to_asking_blocks(
     closing: DataFrame, asking: DataFrame, keys: Sequence[str]
 ) -> DataFrame:
     """For each block with left rows, the last offer of any earlier block, however far back."""
-    earlier = Window.partitionBy(*keys).orderBy("_block").rangeBetween(Window.unboundedPreceding, -1)
+    blocks = Window.partitionBy(*keys).orderBy("_block")
+    earlier = blocks.rangeBetween(Window.unboundedPreceding, -1)
     return (
         union_all([asking.select(*keys, "_block", "_asks").distinct(), closing])
         .withColumn("_offer", F.max("_offer").over(earlier))

@@ -12,9 +12,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import EPOCH, MICROSECOND, micros_between, wall_clock
+from hearthwatt.functions.clock import MICROSECOND, step_number
 from hearthwatt.functions.numeric import floor_divide
-from hearthwatt.operators.relations import union_all
+from hearthwatt.operators.relations import join_back, union_all
 from hearthwatt.operators.sequences import with_running
 from hearthwatt.sources.scratch import Scratch
 
@@ -35,7 +35,7 @@ def coincidence_links(
         crowd: the most neighbours an event is matched with directly. It affects only the cost.
     """
     reach = within // MICROSECOND
-    at = micros_between(wall_clock(EPOCH), "timestamp")
+    at = step_number("timestamp", MICROSECOND)
     slotted = events.select(*keys, "member", at.alias("at"), floor_divide(at, reach).alias("slot"))
     shared, crowded = Scratch(events.sparkSession, "coincidences").save(
         _in_company(_outermost(slotted, keys), keys, crowd), counting=F.col("crowded")
@@ -67,7 +67,7 @@ def _in_company(events: DataFrame, keys: Sequence[str], crowd: int) -> DataFrame
             (F.min("member") < F.max("member")).alias("mixed"),
         )
     )
-    return events.join(surroundings.where("mixed").drop("mixed"), [*keys, "slot"])
+    return join_back(events, surroundings.where("mixed").drop("mixed"), [*keys, "slot"])
 
 
 def _direct_links(events: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
@@ -96,9 +96,9 @@ def _crowd_links(events: DataFrame, keys: Sequence[str], reach: int) -> DataFram
     for each point to find one partner in each of the nine squares around it. A sweep along ``x``
     that remembers the nearest ``y`` finds that partner.
     """
-    identity = F.struct("slot", "rank")
-    xs = events.where("crowded").select(*keys, "member", F.col("at").alias("x"), identity.alias("i"))
-    ys = events.select(*keys, "member", F.col("at").alias("y"), identity.alias("j"))
+    at, identity = F.col("at"), F.struct("slot", "rank")
+    xs = events.where("crowded").select(*keys, "member", at.alias("x"), identity.alias("i"))
+    ys = events.select(*keys, "member", at.alias("y"), identity.alias("j"))
     directions = [
         F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
         for dx, dy in product((-1, 0, 1), repeat=2)

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthwatt.operators.relations import join_back
 from hearthwatt.sources.scratch import Scratch
 
 
@@ -37,7 +38,7 @@ def _lowest_targets(links: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _large_star(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Point each link past its target, at the target's lowest neighbour."""
     onward = _lowest_targets(links, keys).withColumnRenamed("node", "target")
-    return links.join(onward, [*keys, "target"], "left").select(
+    return join_back(links, onward, [*keys, "target"], "left").select(
         *keys,
         "node",
         F.coalesce("lowest", "target").alias("target"),
@@ -49,7 +50,7 @@ def _small_star(links: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep each node's lowest link, and hang its other targets on that lowest one."""
     spare = F.col("target") != F.col("lowest")
     return (
-        links.join(_lowest_targets(links, keys), [*keys, "node"])
+        join_back(links, _lowest_targets(links, keys), [*keys, "node"])
         .select(
             *keys,
             F.when(spare, F.col("target")).otherwise(F.col("node")).alias("node"),

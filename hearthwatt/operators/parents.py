@@ -8,6 +8,7 @@ to scratch storage, which cuts the lineage and survives the loss of executors.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthwatt.operators.relations import join_back
 from hearthwatt.sources.scratch import Scratch
 
 
@@ -85,13 +86,18 @@ def _measure_subtrees(links: DataFrame, scratch: Scratch) -> tuple[DataFrame, in
     Passing what it knows along that pointer doubles the reach. Only nodes on a loop never stop
     ``growing``; their figures are meaningless.
     """
-    start = {"pointer": F.col("parent"), "size": F.lit(1), "depth": F.lit(0), "growing": F.lit(True)}
+    start = {
+        "pointer": F.col("parent"),
+        "size": F.lit(1).cast("long"),
+        "depth": F.lit(0).cast("long"),
+        "growing": F.lit(True),
+    }
     state, growing = scratch.save(links.withColumns(start), counting=F.col("growing"))
 
     reach, growing_before = 1, None
     while growing not in (0, growing_before):
         received = state.groupBy(F.col("pointer").alias("node")).agg(
-            F.sum("size").alias("added"), (F.max("depth").cast("long") + reach).alias("deeper")
+            F.sum("size").alias("added"), (F.max("depth") + reach).alias("deeper")
         )
         doubled = (
             _with_ahead(state, state.select("node", "pointer"))
@@ -145,6 +151,6 @@ def _measure_loops(subtrees: DataFrame, scratch: Scratch) -> DataFrame:
         reach *= 2
 
     loops = ring.groupBy("loop").agg(F.count("*").alias("length"), F.sum("size").alias("total"))
-    return ring.join(loops, "loop").select(
+    return join_back(ring, loops, ["loop"]).select(
         "node", F.col("total").alias("size"), (F.col("length") + F.col("lead")).alias("depth")
     )

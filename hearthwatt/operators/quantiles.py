@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.numeric import quantile_position, value_band
-from hearthwatt.operators.relations import join_null_safe
+from hearthwatt.operators.relations import join_back
 
 
 def describe(
@@ -70,7 +70,7 @@ def describe(
 
     in_band = Window.partitionBy("_band", *group).orderBy("_value")
     return (
-        join_null_safe(counts, wanted, ["_band", *cell])
+        join_back(counts, wanted, ["_band", *cell])
         .repartition(*group)
         .withColumn("_through", F.col("_below") + F.sum("_rows").over(in_band))
         .groupBy(*group)

@@ -33,13 +33,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+def join_back(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join on ``keys`` in which null matches null, as it does in ``groupBy``."""
+    """Give ``rows`` what was worked out for their key; null matches null, as in ``groupBy``.
+
+    A null-safe join also shuffles both sides afresh, and adaptive execution can split a hot key
+    over many tasks only then. A plain join would reuse the partitioning of ``per_key`` instead.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    return rows.join(per_key.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
 def greatest_row(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -> DataFrame:
@@ -56,4 +60,5 @@ def greatest_row(rows: DataFrame, keys: Sequence[str], ranking: Sequence[str]) -
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A few rows, such as a job's report. Unlike ``createDataFrame`` it starts no Python worker."""
     values = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
-    return spark.range(1, numPartitions=1).select(F.inline(values.cast(f"array<struct<{columns}>>")))
+    typed = values.cast(f"array<struct<{columns}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(typed))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthwatt.operators.relations import Measures, measure_folds, measure_values
-from hearthwatt.operators.sequences import time_block
+from hearthwatt.operators.sequences import in_blocks
 
 
 def find_runs(
@@ -67,8 +67,9 @@ def find_runs(
 
     # A piece may join the one before only if nothing preceded it in the lane it comes from.
     # At first every row is a lane of its own.
-    single_rows = rows.select(
+    single_rows = in_blocks(rows, start).select(
         *keys,
+        F.col("_block").alias("_lane"),
         *same,
         F.col(start).alias("started_at"),
         F.col(end or start).alias("ended_at"),
@@ -76,7 +77,6 @@ def find_runs(
         F.lit(True).alias("_leads_lane"),
         *measure_values(measures),
     )
-    in_blocks = merge(single_rows.withColumn("_lane", time_block("started_at")))
     inside_block = ~F.col("_leads_lane") & F.col("next_at").isNotNull()
-    whole = merge(in_blocks.withColumn("_lane", F.when(inside_block, F.col("_lane"))))
+    whole = merge(merge(single_rows).withColumn("_lane", F.when(inside_block, F.col("_lane"))))
     return whole.select(*keys, *same, "started_at", "ended_at", "next_at", *measures)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import HOUR, step_number
-from hearthwatt.operators.relations import Measures, measure_folds, union_all
+from hearthwatt.operators.relations import Measures, measure_folds, measure_values, union_all
 
 BLOCK = HOUR
 
@@ -22,6 +22,15 @@ def time_block(time: Column | str) -> Column:
     return step_number(time, BLOCK)
 
 
+def in_blocks(rows: DataFrame, time: str = "timestamp") -> DataFrame:
+    """``rows`` with a ``_block`` column, unless they have one.
+
+    The operators add it themselves and drop it again. If the caller has added it they keep it, and
+    a chain of operators over the same keys and time then needs only one shuffle.
+    """
+    return rows if "_block" in rows.columns else rows.withColumn("_block", time_block(time))
+
+
 def with_previous(
     rows: DataFrame,
     keys: Sequence[str],
@@ -53,7 +62,7 @@ def _with_neighbour(
     time, *ties = order
     position = F.struct(*order) if ties else F.col(time)
 
-    blocked = rows.withColumns({"_block": time_block(time), "_own": F.lit(True)})
+    blocked = in_blocks(rows, time).withColumn("_own", F.lit(True))
     receiver = F.lead("_block").over(Window.partitionBy(*keys).orderBy(direction("_block")))
     handed_over = (
         blocked.groupBy(*keys, "_block")
@@ -68,7 +77,7 @@ def _with_neighbour(
     in_block = Window.partitionBy(*keys, "_block").orderBy(*map(direction, order))
     neighbour = {f"{prefix}_{name}": F.lag(name).over(in_block) for name in [*order, *columns]}
     together = union_all([blocked, handed_over]).withColumns(neighbour)
-    return together.where("_own").drop("_block", "_own")
+    return together.where("_own").select(*rows.columns, *neighbour)
 
 
 def with_running(
@@ -84,13 +93,8 @@ def with_running(
         block: a coarse function of ``order`` that never falls as it rises. Needed only if
             ``order`` is not a time; see :func:`hearthwatt.functions.numeric.value_band`.
     """
-    blocked = rows.withColumns(
-        {
-            "_block": time_block(order) if block is None else block,
-            "_own": F.lit(True),
-            **{name: value for name, (_, value) in measures.items()},
-        }
-    )
+    cut = in_blocks(rows, order) if block is None else rows.withColumn("_block", block)
+    blocked = cut.select("*", F.lit(True).alias("_own"), *measure_values(measures))
     earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     brought_forward = (
         blocked.groupBy(*keys, "_block")
@@ -101,4 +105,4 @@ def with_running(
     so_far = Window.partitionBy(*keys, "_block").orderBy(F.asc_nulls_first(order))
     running = {name: fold(name).over(so_far) for name, (fold, _) in measures.items()}
     together = union_all([blocked, brought_forward]).withColumns(running)
-    return together.where("_own").drop("_block", "_own")
+    return together.where("_own").select(*rows.columns, *measures)

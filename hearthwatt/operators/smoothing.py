@@ -35,9 +35,12 @@ def with_smoothed(
     block_end = step_start(F.col("_block") + 1, block)
     in_block = Window.partitionBy(*keys, "_block").orderBy("timestamp")
     gain = 1 - fade(F.lag("timestamp").over(in_block), "timestamp")
+    # Known not to be null, the number draws no filter that would keep the two uses of ``terms``
+    # from sharing one shuffle.
+    number = F.coalesce(step_number("timestamp", block), F.lit(0))
     # A block's first reading gets no term here: its gain depends on the block before.
     terms = (
-        rows.withColumn("_block", step_number("timestamp", block))
+        rows.withColumn("_block", number)
         .withColumn("_fade", fade("timestamp", block_end))
         .withColumn("_term", F.coalesce(gain * F.col(value) * F.col("_fade"), F.lit(0.0)))
     )

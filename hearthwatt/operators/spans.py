@@ -10,17 +10,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import (
-    DAY,
-    EPOCH,
-    HOUR,
-    MICROSECOND,
-    SECOND,
-    micros_between,
-    step_number,
-    step_start,
-    wall_clock,
-)
+from hearthwatt.functions.clock import DAY, HOUR, MICROSECOND, SECOND, step_number, step_start
 from hearthwatt.operators.relations import Measures, measure_folds, measure_values, union_all
 from hearthwatt.operators.sequences import BLOCK, time_block, with_next
 
@@ -28,6 +18,10 @@ from hearthwatt.operators.sequences import BLOCK, time_block, with_next
 CELL_SIZES = (MICROSECOND, 10 * SECOND, HOUR, 30 * DAY, 6_000_000 * DAY)
 
 
+def _micros(time: str) -> Column:
+    return step_number(time, MICROSECOND)
+
+
 def hold(rows: DataFrame, keys: Sequence[str], limit: timedelta) -> DataFrame:
     """Turn reports into spans: each lasts until its key's next one, but for ``limit`` at most.
 
@@ -76,35 +70,35 @@ def time_in_states(
         states: output column name -> condition on ``timeline`` rows.
     """
     ends = F.array(
-        F.struct(F.col("since").alias("_at"), F.lit(-1).alias("_sign")),
-        F.struct(F.col("until").alias("_at"), F.lit(1).alias("_sign")),
+        F.struct(_micros("since").alias("_at"), F.lit(-1).alias("_sign")),
+        F.struct(_micros("until").alias("_at"), F.lit(1).alias("_sign")),
     )
-    block = time_block("since").alias("_block")
+    block = time_block("since").alias("_piece_block")
     probes = split(spans, BLOCK).select("*", block).select("*", F.inline(ends))
     periods = split(timeline, BLOCK).select(
         *keys,
         block,
-        F.col("since").alias("_at"),
-        *(F.when(holds, F.col("until")).alias(f"_end_{name}") for name, holds in states.items()),
+        _micros("since").alias("_at"),
+        *(F.when(holds, _micros("until")).alias(f"_end_{name}") for name, holds in states.items()),
     )
     so_far = (
-        Window.partitionBy(*keys, "_block")
+        Window.partitionBy("_piece_block", *keys)
         .orderBy("_at")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
 
-    def stopwatch(end: str) -> Column:
-        begun = F.coalesce(F.sum(micros_between("_at", end)).over(so_far), F.lit(0))
-        still_to_come = F.greatest(micros_between("_at", F.max(end).over(so_far)), F.lit(0))
+    def stopwatch(end: Column) -> Column:
+        begun = F.coalesce(F.sum(end - F.col("_at")).over(so_far), F.lit(0))
+        still_to_come = F.greatest(F.max(end).over(so_far) - F.col("_at"), F.lit(0))
         return begun - still_to_come
 
     return (
         union_all([probes, periods])
-        .withColumns({name: stopwatch(f"_end_{name}") for name in states})
+        .withColumns({name: stopwatch(F.col(f"_end_{name}")) for name in states})
         .where(F.col("_sign").isNotNull())
-        .groupBy(*spans.columns, "_block")
+        .groupBy(*spans.columns, "_piece_block")
         .agg(*(F.sum(F.col("_sign") * F.col(name)).alias(name) for name in states))
-        .drop("_block")
+        .drop("_piece_block")
     )
 
 
@@ -135,9 +129,6 @@ def aggregate_within(
         if grain % outer and size <= longest
     ]
 
-    def micros(time: str) -> Column:
-        return micros_between(wall_clock(EPOCH), time)
-
     def floor(at: Column, size: int) -> Column:
         return at - F.pmod(at, F.lit(size))
 
@@ -147,7 +138,7 @@ def aggregate_within(
     at = F.col("_at")
     own_cells = [F.struct(*address(at, s, o), floor(at, s).alias("_cell")) for s, o in levels]
     cells = (
-        points.select(*keys, *by, *measure_values(measures), micros("timestamp").alias("_at"))
+        points.select(*keys, *by, *measure_values(measures), _micros("timestamp").alias("_at"))
         .select("*", F.inline(F.array(*own_cells)))
         .groupBy(*keys, *by, "_outer", "_size", "_cell")
         .agg(*measure_folds(measures))
@@ -162,7 +153,7 @@ def aggregate_within(
         for size, outer in levels
         for end in (F.col("_from"), F.col("_to") - 1)
     ]
-    lookups = spans.withColumns({"_from": micros("since"), "_to": micros("until")}).select(
+    lookups = spans.withColumns({"_from": _micros("since"), "_to": _micros("until")}).select(
         "*", F.inline(F.array_distinct(F.array_compact(F.array(*ragged_ends))))
     )
 

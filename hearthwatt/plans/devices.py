@@ -11,7 +11,7 @@ from hearthwatt.functions.numeric import zero_if_below
 from hearthwatt.functions.strict_json import parse_whole, string_field
 from hearthwatt.operators.coincidence import coincidence_links
 from hearthwatt.operators.components import connected_components
-from hearthwatt.operators.relations import greatest_row, present, union_all
+from hearthwatt.operators.relations import greatest_row, join_back, present, union_all
 from hearthwatt.operators.sequences import with_previous
 
 # A counter of more than about 31 years is garbage, and would put a boot time out of range.
@@ -113,14 +113,18 @@ def reboot_groups(iot_device_uptime: DataFrame, together: timedelta = MINUTE) ->
         .select("home_id", F.col("device_id").alias("member"), booted_at.alias("timestamp"))
     )
     linked = connected_components(coincidence_links(boots, ["home_id"], together), ["home_id"])
-    linked = linked.withColumnsRenamed({"node": "device_id", "component": "group_id"})
-    return (
-        usable.select(*device)
+    groups = (
+        usable.select("home_id", F.col("device_id").alias("node"))
         .distinct()
-        .join(linked, device, "left")
-        .withColumn("group_id", F.coalesce("group_id", "device_id"))
-        .join(linked.groupBy("home_id", "group_id").count(), ["home_id", "group_id"], "left")
-        .select(*device, "group_id", (F.coalesce("count", F.lit(0)) + 1).alias("group_size"))
+        .join(linked, ["home_id", "node"], "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    group = ["home_id", "component"]
+    return join_back(groups, linked.groupBy(*group).count(), group, "left").select(
+        "home_id",
+        F.col("node").alias("device_id"),
+        F.col("component").alias("group_id"),
+        (F.coalesce("count", F.lit(0)) + 1).alias("group_size"),
     )
 
 
@@ -143,7 +147,7 @@ def battery_forecast(
     long_enough = F.max("timestamp") >= F.col("cell_since") + F.lit(min_span)
     drain = F.col("drain_per_day")
     return (
-        readings.join(cells, "device_id")
+        join_back(readings, cells, ["device_id"])
         .where(F.col("timestamp") >= F.col("cell_since"))
         .groupBy("device_id", "cell_since")
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hearthwatt.functions.numeric import array_quantile, is_finite, value_band
 from hearthwatt.operators.asof import asof_join
 from hearthwatt.operators.quantiles import describe
-from hearthwatt.operators.relations import greatest_row, join_null_safe
+from hearthwatt.operators.relations import greatest_row, join_back
 from hearthwatt.operators.sequences import with_running
 from hearthwatt.plans.daily import DAILY_QUANTILES
 from hearthwatt.plans.readings import ROOM, TIE_DECIMALS, day, home_intensity, minute, valid_power
@@ -49,7 +49,7 @@ def power_trailing_quantiles(electricity: DataFrame, days: int = 7) -> DataFrame
         .distinct()
         .withColumn("days_with_data", F.count("*").over(trailing).cast("int"))
     )
-    joined = join_null_safe(reported, bands, ["day", "area"])
+    joined = join_back(reported, bands, ["day", "area"])
     return joined.select("day", "area", "readings", "days_with_data", *NORMAL_BAND)
 
 
@@ -65,12 +65,9 @@ def power_by_activity_level(
 ) -> DataFrame:
     """Each area's power by how much the home's wearers moved in that minute, if that is known."""
     level = (F.floor(F.col("intensity") / level_width) * level_width).cast("int")
-    rows = (
-        electricity.where(is_finite("power"))
-        .withColumn("timestamp", minute())
-        .join(home_intensity(activity), ["home_id", "timestamp"], "left")
-        .withColumn("activity_level", level)
-    )
+    levels = home_intensity(activity).withColumn("activity_level", level)
+    readings = electricity.where(is_finite("power")).withColumn("timestamp", minute())
+    rows = join_back(readings, levels, ["home_id", "timestamp"], "left")
     return _describe_power(rows, ["area", "activity_level"], MIDDLE_AND_HIGH)
 
 

@@ -7,7 +7,7 @@ from hearthwatt.functions.clock import DAY, HOUR, MINUTE, SECOND, clock_is_set,
 from hearthwatt.functions.numeric import is_finite
 from hearthwatt.operators.relations import greatest_row, present
 from hearthwatt.operators.runs import find_runs
-from hearthwatt.operators.sequences import with_previous
+from hearthwatt.operators.sequences import in_blocks, with_previous
 from hearthwatt.operators.spans import hold, split
 from hearthwatt.plans.readings import (
     POWER_HOLDS,
@@ -23,7 +23,7 @@ JOULES_PER_KWH = 3.6e6
 
 def held_power(electricity: DataFrame) -> DataFrame:
     """Each meter's readings as spans: a power holds until the next reading, or goes stale."""
-    return hold(device_readings(electricity, "power"), ["device_id"], POWER_HOLDS)
+    return hold(in_blocks(device_readings(electricity, "power")), ["device_id"], POWER_HOLDS)
 
 
 def energy_by_meter_and_date(electricity: DataFrame) -> DataFrame:

@@ -8,13 +8,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import MICROSECOND, SECOND, clock_is_set, elapsed
 from hearthwatt.operators.relations import present
 from hearthwatt.operators.runs import find_runs
-from hearthwatt.operators.sequences import with_running
+from hearthwatt.operators.sequences import in_blocks, with_running
 from hearthwatt.operators.spans import aggregate_within
 
 
@@ -29,23 +29,29 @@ class OverloadRule:
         if self.clear_below > self.raise_from:
             raise ValueError("clear_below must not be above raise_from")
 
+    def verdict(self) -> Column:
+        """True for a ``power`` that raises an alert, false for one that clears it, else null."""
+        power = F.col("power")
+        return F.when(power >= self.raise_from, True).when(power < self.clear_below, False)
 
-def load_phases(readings: DataFrame, keys: Sequence[str], rule: OverloadRule) -> DataFrame:
+
+def load_phases(judged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Cut each key's readings into runs that are ``overloaded``, not so, or undecided (null).
 
-    A power between the two limits keeps the state before it. ``first_cleared_at`` is the key's
-    first low reading, if that has happened by the end of the run.
+    ``first_cleared_at`` is the key's first low reading, if it has come by the end of the run.
 
     Args:
-        readings: ``keys``, ``timestamp``, ``power`` and how many ``readings`` the row stands for.
+        judged: ``keys``, ``timestamp``, ``power``, how many ``readings`` the row stands for, and
+            its verdict as ``overloaded``. A row without a verdict keeps the state before it.
     """
-    low, high = F.col("power") < rule.clear_below, F.col("power") >= rule.raise_from
+    verdict = F.col("overloaded")
     so_far = {
-        "decided": (F.max, F.when(low | high, F.struct("timestamp", high.alias("high")))),
-        "first_cleared_at": (F.min, F.when(low, F.col("timestamp"))),
+        "decided": (F.max, F.when(verdict.isNotNull(), F.struct("timestamp", verdict))),
+        "first_cleared_at": (F.min, F.when(~verdict, F.col("timestamp"))),
     }
+    carried = with_running(in_blocks(judged), keys, so_far)
     return find_runs(
-        with_running(readings, keys, so_far).withColumn("overloaded", F.col("decided.high")),
+        carried.withColumn("overloaded", F.col("decided.overloaded")),
         keys,
         same=["overloaded"],
         measures={
@@ -90,7 +96,7 @@ def open_reports(contact_sensors: DataFrame) -> DataFrame:
 
 
 def door_then_motion(opened: DataFrame, triggers: DataFrame, within: timedelta) -> DataFrame:
-    """For each open report, the movement anywhere in its home from then through ``within`` later."""
+    """For each open report, the movement in its home from then through ``within`` later."""
     length = within + MICROSECOND
     since = F.col("timestamp")
     watched = opened.select(

@@ -26,15 +26,17 @@ def _lane() -> Column:
     return (F.spark_partition_id() % MERGE_LANES).alias("lane")
 
 
-def _quantiles_from(sketch: Column, quantiles: Mapping[str, float]) -> list[Column]:
-    return [
-        F.kll_sketch_get_quantile_double(sketch, F.lit(fraction)).alias(name)
+def _read_off(sketched: DataFrame, quantiles: Mapping[str, float]) -> DataFrame:
+    """Replace the ``sketch`` column by quantiles."""
+    values = {
+        name: F.kll_sketch_get_quantile_double("sketch", F.lit(fraction))
         for name, fraction in quantiles.items()
-    ]
+    }
+    return sketched.withColumns(values).drop("sketch")
 
 
 def _power_sketch() -> Column:
-    return F.kll_sketch_agg_double(F.col("power").cast("double"), QUANTILE_SKETCH_K)
+    return F.kll_sketch_agg_double(F.col("power").cast("double"), QUANTILE_SKETCH_K).alias("sketch")
 
 
 def _distinct_count(sketches: Column | str) -> Column:
@@ -43,7 +45,7 @@ def _distinct_count(sketches: Column | str) -> Column:
 
 def approx_power_by_area_and_date(electricity: DataFrame) -> DataFrame:
     """A cheaper daily table of finite power: exact count, extremes and mean; sketched quantiles."""
-    return (
+    sketched = (
         dated_power(electricity)
         .where(is_finite("power"))
         .groupBy(*DAILY_KEYS)
@@ -52,24 +54,26 @@ def approx_power_by_area_and_date(electricity: DataFrame) -> DataFrame:
             F.min("power").alias("min"),
             F.avg("power").alias("mean"),
             F.max("power").alias("max"),
-            *_quantiles_from(_power_sketch(), DAILY_QUANTILES),
+            _power_sketch(),
         )
     )
+    return _read_off(sketched, DAILY_QUANTILES)
 
 
 def daily_power_sketches(electricity: DataFrame) -> DataFrame:
     """A summary of bounded size of each area's power on each day."""
     by_day = valid_power(electricity).groupBy(day(), "area")
-    return by_day.agg(F.count("*").alias("readings"), _power_sketch().alias("sketch"))
+    return by_day.agg(F.count("*").alias("readings"), _power_sketch())
 
 
 def monthly_quantiles(daily_sketches: DataFrame) -> DataFrame:
     """Each area's monthly quantiles from :func:`daily_power_sketches`, without any reading."""
-    return daily_sketches.groupBy(F.trunc("day", "month").alias("month_start"), "area").agg(
+    merged = daily_sketches.groupBy(F.trunc("day", "month").alias("month_start"), "area").agg(
         F.count("*").cast("int").alias("days"),
         F.sum("readings").alias("readings"),
-        *_quantiles_from(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_K), NORMAL_BAND),
+        F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_K).alias("sketch"),
     )
+    return _read_off(merged, NORMAL_BAND)
 
 
 def active_devices(messages: Iterable[DataFrame]) -> DataFrame:
@@ -107,22 +111,21 @@ def chatty_devices(messages: Iterable[DataFrame], min_share: float = 0.0015) ->
     if not 10 / FREQUENCY_COUNTERS <= min_share <= 1:
         raise ValueError(f"min_share must be from {10 / FREQUENCY_COUNTERS} to 1")
     counters = F.lit(FREQUENCY_COUNTERS)
+    counted = F.call_function("approx_top_k_accumulate", F.col("device_id"), counters)
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), counters)
     return (
         union_all(rows.select("device_id") for rows in messages)
         .where(present("device_id"))
         .select("*", _lane())
         .groupBy("lane")
-        .agg(
-            F.count("*").alias("rows"),
-            F.call_function("approx_top_k_accumulate", F.col("device_id"), counters).alias("sketch"),
-        )
+        .agg(F.count("*").alias("rows"), counted.alias("sketch"))
         # Unlike no key at all, a constant key gives no row, and no empty sketch, for empty input.
         .groupBy(F.lit(True))
         .agg(F.sum("rows").alias("total_messages"), merged.alias("sketch"))
         .select("*", F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), counters)))
         .where(F.col("count") >= min_share * F.col("total_messages"))
-        .select(F.col("item").alias("device_id"), F.col("count").alias("messages"), "total_messages")
+        .withColumnsRenamed({"item": "device_id", "count": "messages"})
+        .select("device_id", "messages", "total_messages")
     )
 
 

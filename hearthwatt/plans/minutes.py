@@ -30,7 +30,7 @@ def _minutes(rows: DataFrame, time: str, value: str) -> DataFrame:
 def require_same_clock(power: DataFrame, activity: DataFrame) -> None:
     """Refuse to line up instants with wall-clock times: any zone chosen would be a guess."""
     if has_zone(power, "minute") != has_zone(activity, "minute"):
-        raise ColumnError("only one of electricity.timestamp and activity.TIMESTAMP has a time zone")
+        raise ColumnError("only one of electricity.timestamp and activity.TIMESTAMP has a zone")
 
 
 def power_by_minute(electricity: DataFrame) -> DataFrame:

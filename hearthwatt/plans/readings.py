@@ -16,11 +16,13 @@ POWER_HOLDS = 15 * MINUTE
 PRESENCE_HOLDS = HOUR
 BULB_HOLDS = 4 * HOUR
 
+# What a meter sends when its 16-bit register of tenths of a watt overflows.
+OVERFLOW_WATTS = 6553.5
 # Degrees Celsius outside this range are a sensor's error codes.
 PLAUSIBLE_TEMPERATURES = (-50, 100)
 
 # The wrist bands' RAW_KIND labels.
-AWAKE, WALKING, LIGHT_SLEEP, DEEP_SLEEP = 1, 2, 4, 5
+AWAKE, WALKING, NOT_WORN, LIGHT_SLEEP, DEEP_SLEEP = 1, 2, 3, 4, 5
 
 # Means are rounded to this many decimals before they are ranked, so that the order in which
 # floating-point sums were added cannot decide a tie.
@@ -48,6 +50,20 @@ def mean_power(rows: DataFrame, keys: list[str], step: timedelta) -> DataFrame:
     return rows.groupBy(*keys, start).agg(F.avg("power").alias("power"))
 
 
+def power_totals() -> list[Column]:
+    """Aggregates of power that can be merged further, by :func:`power_from_totals`."""
+    return [F.count("*").alias("rows"), F.sum("power").alias("sum"), F.max("power").alias("max")]
+
+
+def power_from_totals() -> list[Column]:
+    """Aggregates: ``readings``, ``mean_power`` and ``max_power`` from :func:`power_totals`."""
+    return [
+        F.sum("rows").alias("readings"),
+        (F.sum("sum") / F.sum("rows")).alias("mean_power"),
+        F.max("max").alias("max_power"),
+    ]
+
+
 def device_readings(messages: DataFrame, measure: str) -> DataFrame:
     """One finite reading per ``device_id`` and ``timestamp``; of conflicting ones, the highest."""
     usable = messages.where(present("device_id", "timestamp") & is_finite(measure))
@@ -93,7 +109,8 @@ def radar_reports(presence: DataFrame) -> DataFrame:
 
 def bulb_reports(smart_bulbs: DataFrame) -> DataFrame:
     """One ``is_on`` per room, bulb and time; of conflicting reports, on wins."""
-    usable = present(*ROOM, "device_id", "timestamp") & F.col("state").rlike(r"(?i)\A *(on|off) *\z")
+    known_state = F.col("state").rlike(r"(?i)\A *(on|off) *\z")
+    usable = present(*ROOM, "device_id", "timestamp") & known_state
     reports = smart_bulbs.where(usable).withColumn("is_on", F.upper(F.trim("state")) == "ON")
     return greatest_row(reports, [*ROOM, "device_id", "timestamp"], ["is_on"])
 

@@ -31,6 +31,8 @@ from hearthwatt.plans.readings import (
     day,
     device_readings,
     motion_triggers,
+    power_from_totals,
+    power_totals,
     radar_reports,
     room_temperatures,
     valid_power,
@@ -44,20 +46,12 @@ def power_by_room_temperature(
 ) -> DataFrame:
     """Each room's power by the whole ``degrees`` last known there; null if none is recent."""
     moment = [*ROOM, "timestamp"]
-    readings = (
-        valid_power(electricity, *ROOM)
-        .groupBy(*moment)
-        .agg(F.count("*").alias("rows"), F.sum("power").alias("sum"), F.max("power").alias("max"))
-    )
+    readings = valid_power(electricity, *ROOM).groupBy(*moment).agg(*power_totals())
     known = greatest_row(room_temperatures(temperature_and_humidity), moment, ["temperature"])
     return (
         asof_join(readings, known, ROOM, tolerance=max_age)
         .groupBy(*ROOM, F.floor("temperature").cast("int").alias("degrees"))
-        .agg(
-            F.sum("rows").alias("readings"),
-            (F.sum("sum") / F.sum("rows")).alias("mean_power"),
-            F.max("max").alias("max_power"),
-        )
+        .agg(*power_from_totals())
     )
 
 

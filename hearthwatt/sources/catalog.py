@@ -14,7 +14,7 @@ WEARABLES = "wearables"
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table is split into folders: by a column that is worked out on write, hidden on read."""
+    """How a table is split into folders: by a column worked out on write, and hidden on read."""
 
     column: str
     data_type: str

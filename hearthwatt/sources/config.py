@@ -12,6 +12,10 @@ TABLE_FORMATS = ("parquet", "delta")
 ENDPOINT_VARIABLE = "AWS_ENDPOINT_URL_S3"
 
 
+class ConfigError(ValueError):
+    """A setting is missing or makes no sense."""
+
+
 @dataclass(frozen=True)
 class LakeConfig:
     """Where the tables are and how they are stored.
@@ -34,17 +38,20 @@ class LakeConfig:
 
     def __post_init__(self) -> None:
         if not (self.sensor_root and self.wearable_root):
-            raise ValueError("sensor_root and wearable_root must not be empty")
+            raise ConfigError("sensor_root and wearable_root must not be empty")
         if self.table_format not in TABLE_FORMATS:
-            raise ValueError(f"table_format is {self.table_format!r}, not one of {TABLE_FORMATS}")
+            raise ConfigError(f"table_format is {self.table_format!r}, not one of {TABLE_FORMATS}")
         if unknown := sorted(set(self.locations) - set(SOURCES)):
-            raise ValueError(f"locations names unknown source tables: {', '.join(unknown)}")
+            raise ConfigError(f"locations names unknown source tables: {', '.join(unknown)}")
 
     @classmethod
     def from_toml(cls, path: str | Path) -> "LakeConfig":
         """Read the attributes from a TOML file; the endpoint defaults to the environment's."""
-        settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-        return cls(**{"endpoint": os.environ.get(ENDPOINT_VARIABLE), **settings})
+        try:
+            settings = tomllib.loads(Path(path).read_text(encoding="utf-8"))
+            return cls(**{"endpoint": os.environ.get(ENDPOINT_VARIABLE), **settings})
+        except (OSError, tomllib.TOMLDecodeError, TypeError) as error:
+            raise ConfigError(f"cannot take storage settings from {path}: {error}") from error
 
     @classmethod
     def for_export(cls, folder: str, output_root: str) -> "LakeConfig":

@@ -4,6 +4,7 @@ They go through Hadoop with the session's settings, so they work on any storage
 """
 
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -27,12 +28,13 @@ class Location:
         storage, path = self._resolve()
         return storage.exists(path)
 
-    def names(self) -> set[str]:
-        """The names directly inside this folder, or a file's own name; empty if there is neither."""
+    def names(self) -> Iterator[str]:
+        """The names directly inside this folder, or a file's own, fetched as they are asked for."""
         storage, path = self._resolve()
-        if not storage.exists(path):
-            return set()
-        return {entry.getPath().getName() for entry in storage.listStatus(path)}
+        if storage.exists(path):
+            entries = storage.listStatusIterator(path)
+            while entries.hasNext():
+                yield entries.next().getPath().getName()
 
     def write_note(self, text: str) -> None:
         """Replace this file by a short text."""

@@ -41,13 +41,12 @@ class Table:
 
     def exists(self) -> bool:
         """Whether there is a table here; an empty folder is none."""
-        names = self.location.names()
-        if "_delta_log" in names:
+        if (self.location / "_delta_log").exists():
             if self.format != "delta":
                 # Reading just the files would bring back rows that the log has removed.
                 raise StorageError(f"{self.key} is a Delta table; set table_format to delta")
             return True
-        return any(not name.startswith(("_", ".")) for name in names)
+        return any(not name.startswith(("_", ".")) for name in self.location.names())
 
     def require(self) -> None:
         """Raise :class:`StorageError` unless the table exists."""
@@ -174,7 +173,7 @@ class DerivedTable(Table):
 
     def _folders(self, partitions: Collection[Partition]) -> list[Location]:
         wanted = {folder_name(self.layout.column, partition) for partition in partitions}
-        return [self.location / name for name in sorted(wanted & self.location.names())]
+        return [self.location / name for name in self.location.names() if name in wanted]
 
     def _predicate(self, partitions: Collection[Partition]) -> str:
         tests = ("IS NULL" if value is None else f"= '{value}'" for value in partitions)

@@ -102,18 +102,18 @@ class _Overloads(_Episodes):
 
     def pieces(self, entries: DataFrame) -> DataFrame:
         readings = greatest_row(entries, ["device_id", "day", "timestamp"], ["power"])
-        return load_phases(readings.withColumn("readings", F.lit(1)), ["device_id", "day"], self.rule)
+        judged = readings.withColumns({"overloaded": self.rule.verdict(), "readings": F.lit(1)})
+        return load_phases(judged, ["device_id", "day"])
 
     def settled(self, pieces: DataFrame) -> DataFrame:
         return alerts_from(pieces.where(self._inner())).withColumn("day", F.to_date("raised_at"))
 
     def edges(self, pieces: DataFrame) -> DataFrame:
-        # A phase acts just as one reading of its peak power at its start would.
-        start = F.col("started_at").alias("timestamp")
-        return pieces.where(~self._inner()).select("device_id", "day", start, "power", "readings")
+        outer = pieces.where(~self._inner()).withColumnRenamed("started_at", "timestamp")
+        return outer.select("device_id", "day", "timestamp", "overloaded", "power", "readings")
 
     def stitched(self, edges: DataFrame) -> DataFrame:
-        return alerts_from(load_phases(edges, ["device_id"], self.rule))
+        return alerts_from(load_phases(edges, ["device_id"]))
 
     @staticmethod
     def _inner() -> Column:

@@ -1,4 +1,4 @@
-"""Live tables: each message once, sliding power, latest values, and doors matched with motion."""
+"""Live tables that a batch updates by a merge, or by recomputing the dates that it touches."""
 
 from datetime import timedelta
 
@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import MICROSECOND, MINUTE
 from hearthwatt.functions.numeric import is_finite
-from hearthwatt.jobs.upserts import insert_unseen, upsert
+from hearthwatt.jobs import upserts
 from hearthwatt.operators.relations import present, union_all
 from hearthwatt.plans.episodes import door_then_motion, open_reports
-from hearthwatt.plans.readings import day, motion_triggers, stack_measures, valid_power
+from hearthwatt.plans.readings import (
+    day,
+    motion_triggers,
+    power_from_totals,
+    power_totals,
+    stack_measures,
+    valid_power,
+)
 from hearthwatt.sources.catalog import SENSORS, TableKey, by_date, by_hash
 from hearthwatt.sources.lake import Lake
 from hearthwatt.streaming.journal import maintain_by_day
@@ -29,7 +36,20 @@ def land_unique_messages(lake: Lake) -> None:
     """Store each electricity message once, however long after the first its copies arrive."""
     table = lake.derived(UNIQUE_MESSAGES)
     messages = lake.stream("electricity").select(*MESSAGE_COLUMNS)
-    drain(messages, table, lambda batch: insert_unseen(table, batch.rows))
+    drain(messages, table, lambda batch: upserts.insert_unseen(table, batch.rows))
+
+
+def track_activity(lake: Lake) -> None:
+    """Merge each new wearable sync into the table of current samples."""
+    table = lake.derived(upserts.CURRENT_SAMPLES)
+    drain(lake.stream("activity"), table, lambda batch: upserts.merge_activity(lake, batch.rows))
+
+
+def track_device_history(lake: Lake) -> None:
+    """Merge each new device listing into the stored history."""
+    table = lake.derived(upserts.DEVICE_HISTORY)
+    listings = lake.stream("zigbee_devices").drop("definition")
+    drain(listings, table, lambda batch: upserts.merge_device_listings(lake, batch.rows))
 
 
 def track_sliding_power(
@@ -41,17 +61,13 @@ def track_sliding_power(
     def partial_windows(batch: DataFrame) -> DataFrame:
         return (
             batch.groupBy("area", F.window("timestamp", *durations))
-            .agg(F.count("*").alias("rows"), F.sum("power").alias("sum"), F.max("power").alias("max"))
+            .agg(*power_totals())
             .withColumn("day", F.to_date("window.start"))
         )
 
     def windows(partials: DataFrame) -> DataFrame:
         bounds = (F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end"))
-        return partials.groupBy("area", *bounds).agg(
-            F.sum("rows").alias("readings"),
-            (F.sum("sum") / F.sum("rows")).alias("mean_power"),
-            F.max("max").alias("max_power"),
-        )
+        return partials.groupBy("area", *bounds).agg(*power_from_totals())
 
     readings = valid_power(lake.stream("electricity")).select("timestamp", "area", "power")
     maintain_by_day(readings, lake.derived(SLIDING_POWER), partial_windows, windows)
@@ -72,7 +88,7 @@ def track_latest_readings(lake: Lake) -> None:
         .toDF(*keys, *ranking)
     )
     table = lake.derived(LATEST_READINGS)
-    drain(readings, table, lambda batch: upsert(table, batch.rows, keys, ranking))
+    drain(readings, table, lambda batch: upserts.upsert(table, batch.rows, keys, ranking))
 
 
 def track_door_then_motion(lake: Lake, within: timedelta = 2 * MINUTE) -> None:

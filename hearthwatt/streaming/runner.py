@@ -12,7 +12,7 @@ from hearthwatt.sources.tables import DerivedTable
 
 @dataclass(frozen=True)
 class Batch:
-    """Newly arrived ``rows``. After a failure, the same rows come again with the same ``number``."""
+    """Newly arrived ``rows``. After a failure they come again, with the same ``number``."""
 
     rows: DataFrame
     number: int

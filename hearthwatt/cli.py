@@ -13,6 +13,7 @@ from hearthwatt.jobs import build, date_folders, repair, upserts
 from hearthwatt.jobs.checks import CheckFailed
 from hearthwatt.registry import QUERIES, Query
 from hearthwatt.session import build_session
+from hearthwatt.sources.catalog import SOURCES, TableKey
 from hearthwatt.sources.columns import ColumnError
 from hearthwatt.sources.config import ConfigError, LakeConfig
 from hearthwatt.sources.lake import Lake
@@ -73,18 +74,18 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     table_command(_build, build.RECIPES)
-    table_command(_check, build.RECIPES)
+    table_command(_check, TABLES.values())
 
     refreshing = table_command(_refresh, STREAMS)
     refreshing.add_argument("--every", type=float, metavar="SECONDS", help="keep running")
     refreshing.add_argument("--start-over", action="store_true", help="read all input again")
 
-    backfill = command(_backfill)
-    backfill.add_argument("first", type=date.fromisoformat)
-    backfill.add_argument("last", type=date.fromisoformat)
+    backfill = table_command(_backfill, build.RECIPES)
+    backfill.add_argument("--first", type=date.fromisoformat, required=True, metavar="DATE")
+    backfill.add_argument("--last", type=date.fromisoformat, metavar="DATE", help="default: first")
     backfill.add_argument("--from-date-folders", action="store_true", help="read the dated copy")
 
-    command(_resync)
+    table_command(_resync, build.RECIPES)
     command(_retain).add_argument("keep_from", type=date.fromisoformat)
 
     query = result_command(_query)
@@ -102,7 +103,7 @@ def _lake(options: argparse.Namespace) -> Lake:
     return Lake(build_session(), config)
 
 
-def _tables(options: argparse.Namespace) -> list:
+def _tables(options: argparse.Namespace) -> list[TableKey]:
     return [TABLES[name] for name in options.tables] or list(build.CORE_TABLES)
 
 
@@ -131,13 +132,20 @@ def _refresh(options: argparse.Namespace) -> None:
 
 
 def _backfill(options: argparse.Namespace) -> None:
-    """recompute a range of dates in the daily table"""
-    repair.backfill_daily(_lake(options), options.first, options.last, options.from_date_folders)
+    """recompute a range of dates, and leave all others as they are"""
+    first, last = options.first, options.last or options.first
+    if last < first:
+        raise ConfigError(f"--last {last} is before --first {first}")
+    lake = _lake(options)
+    for key in _tables(options):
+        repair.backfill(lake, key, first, last, options.from_date_folders)
 
 
 def _resync(options: argparse.Namespace) -> None:
-    """correct the daily table after source rows were deleted or changed"""
-    log.info("recomputed %d dates", len(repair.resync_daily(_lake(options))))
+    """correct tables after source rows were deleted or changed"""
+    lake = _lake(options)
+    for key in _tables(options):
+        log.info("recomputed %d dates of %s", len(repair.resync(lake, key)), key)
 
 
 def _retain(options: argparse.Namespace) -> None:
@@ -155,16 +163,19 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _sql(options: argparse.Namespace) -> None:
-    """run Spark SQL over views of the raw tables, such as raw_air_quality"""
+    """run Spark SQL over views named LAYER_TABLE, such as raw_air_quality"""
     lake = _lake(options)
-    lake.register_raw_views()
+    for table in (*map(lake.source, SOURCES), *map(lake.derived, TABLES.values())):
+        # Opening a table lists its files, so those that the statement cannot mean are left alone.
+        if table.key.view_name in options.statement.lower():
+            table.register_view()
     _deliver(lake.spark.sql(options.statement), options)
 
 
 def _list(_: argparse.Namespace) -> None:
     """list the ready-made queries"""
     for name, query in sorted(QUERIES.items()):
-        print(f"{name:35} {inspect.getdoc(query)}")
+        print(f"{name:35} {inspect.getdoc(query).splitlines()[0]}")
 
 
 def _parameter(query: Query, setting: str) -> tuple[str, object]:

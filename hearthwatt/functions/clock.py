@@ -20,6 +20,7 @@ DAY = timedelta(days=1)
 
 # Steps are counted from the earliest time that Spark supports, so plain division rounds down.
 ORIGIN = datetime.min
+UNIX_EPOCH = datetime(1970, 1, 1)
 # A device whose clock was never set counts up from a factory date long before this.
 CLOCKS_SET_FROM = datetime(2020, 1, 1)
 
@@ -46,7 +47,15 @@ def elapsed(start: Column | str, end: Column | str, unit: timedelta) -> Column:
 
 def step_number(time: Column | str, step: timedelta) -> Column:
     """How many whole ``step``s lie between the origin and ``time``."""
-    return F.call_function("div", as_column(time) - wall_clock(ORIGIN), F.lit(step))
+    time = as_column(time)
+    if step % MINUTE:
+        return F.call_function("div", time - wall_clock(ORIGIN), F.lit(step))
+    # Reading the date, hour and minute is several times cheaper than subtracting two times.
+    count, unit = F.datediff(time.cast("date"), wall_clock(ORIGIN).cast("date")).cast("long"), DAY
+    for field, finer in ((F.hour, HOUR), (F.minute, MINUTE)):
+        if step % unit:
+            count, unit = count * (unit // finer) + field(time), finer
+    return count if step == unit else F.call_function("div", count, F.lit(step // unit))
 
 
 def step_start(number: Column | str, step: timedelta) -> Column:
@@ -69,9 +78,22 @@ def has_zone(rows: DataFrame, time: str) -> bool:
     return isinstance(rows.select(time).schema[0].dataType, TimestampType)
 
 
+def utc_clock(rows: DataFrame, time: str) -> Column:
+    """A column of instants as the wall clock in UTC; any other column as it is."""
+    if has_zone(rows, time):
+        return wall_clock(UNIX_EPOCH) + F.lit(MICROSECOND) * F.unix_micros(time)
+    return F.col(time)
+
+
+def on_utc_clock(rows: DataFrame) -> DataFrame:
+    """``rows`` with every column of instants turned into the wall clock in UTC."""
+    zoned = [field.name for field in rows.schema if isinstance(field.dataType, TimestampType)]
+    return rows.withColumns({name: utc_clock(rows, name) for name in zoned}) if zoned else rows
+
+
 def calendar_date(rows: DataFrame, time: str, zone: str = "UTC") -> Column:
     """The date in ``zone`` of a column of either timestamp type; wall clocks are read as UTC."""
-    utc = step_start(F.unix_micros(time), MICROSECOND) if has_zone(rows, time) else F.col(time)
+    utc = utc_clock(rows, time)
     local = utc if zone == "UTC" else F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
     return local.cast("date")
 

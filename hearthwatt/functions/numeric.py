@@ -5,10 +5,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BANDS_PER_DOUBLING = 256
 # Every finite double but zero has a binary exponent strictly inside plus or minus this.
 _EXPONENT_LIMIT = 1100
-_OUTERMOST_BAND = 2 * _EXPONENT_LIMIT * BANDS_PER_DOUBLING
 
 
 def as_column(column: Column | str) -> Column:
@@ -55,17 +53,18 @@ def array_quantile(values: Column | str, fraction: float) -> Column:
     return F.get(F.sort_array(values), quantile_position(F.size(values), fraction).cast("int"))
 
 
-def value_band(value: Column | str) -> Column:
+def value_band(value: Column | str, per_doubling: int = 256) -> Column:
     """An integer that never falls as ``value`` rises, with null lowest and NaN highest.
 
-    Values share a band only if they are within 0.3% of each other, whatever their unit, so a sort
+    There are ``per_doubling`` bands between any value and its double, whatever the unit, so a sort
     can be cut into bands without a first pass to learn the values' range.
     """
     value = as_column(value).cast("double")
+    beyond = 2 * _EXPONENT_LIMIT * per_doubling + 1
     exponent = F.least(F.log2(F.abs(value)), F.lit(float(_EXPONENT_LIMIT)))
-    size = F.floor((exponent + _EXPONENT_LIMIT) * BANDS_PER_DOUBLING)
-    band = F.when(F.isnan(value), _OUTERMOST_BAND + 1).otherwise(F.signum(value) * size)
-    return F.coalesce(band.cast("int"), F.lit(-_OUTERMOST_BAND - 1))
+    size = F.floor((exponent + _EXPONENT_LIMIT) * per_doubling)
+    band = F.when(F.isnan(value), beyond).otherwise(F.signum(value) * size)
+    return F.coalesce(band.cast("long"), F.lit(-beyond))
 
 
 def pearson(x: Column | str, y: Column | str) -> Column:

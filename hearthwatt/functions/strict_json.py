@@ -9,14 +9,14 @@ _END = "hearthwatt:end"
 def parse_whole(text: Column | str) -> Column:
     """``text`` as a variant; null unless all of it is one JSON value without repeated keys.
 
-    Spark's parser stops after the first value and ignores the rest. Wrapped in an object, a text
-    with anything left over either fails to parse or never reaches the wrapper's last field.
+    Spark's parser stops after the first value and ignores the rest. Put first in a list of two, a
+    text with anything left over either fails to parse or keeps the end mark from coming second.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(f',"{_END}":true}}')))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
 
     def unwrap(parsed: Column) -> Column:
-        complete = F.try_variant_get(parsed, f"$['{_END}']", "boolean")
-        return F.when(complete, F.try_variant_get(parsed, "$.value", "variant"))
+        complete = F.try_variant_get(parsed, "$[1]", "string") == _END
+        return F.when(complete, F.try_variant_get(parsed, "$[0]", "variant"))
 
     # Passing it through a one-element array has the text parsed once, not once per use.
     return F.transform(F.array(wrapped), unwrap)[0]

@@ -1,13 +1,15 @@
 """Rebuild derived tables from their sources: read, transform, replace, check."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from hearthwatt.jobs.checks import CheckResult, check_not_empty, enforce
 from hearthwatt.plans import daily, minutes
+from hearthwatt.plans.readings import ROOM
 from hearthwatt.sources.catalog import SENSORS, TableKey, by_date
+from hearthwatt.sources.columns import ANY, TIME, require_columns
 from hearthwatt.sources.lake import Lake
 
 DAILY_POWER = TableKey(SENSORS, "bronze", "power_by_area_and_date", by_date("timestamp"))
@@ -18,14 +20,54 @@ ROOM_MINUTES = TableKey(SENSORS, "silver", "room_sensors_by_minute", by_date("mi
 
 CORE_TABLES = (DAILY_POWER, MINUTES)
 
-_CLIMATE_SOURCES = ("temperature_and_humidity", "air_quality", "motion_sensor")
-# Table -> (the function that computes it, the source tables that it takes).
-RECIPES: dict[TableKey, tuple[Callable[..., DataFrame], tuple[str, ...]]] = {
-    DAILY_POWER: (daily.power_by_area_and_date, ("electricity",)),
-    DAILY_CLIMATE: (daily.climate_by_area_and_date, _CLIMATE_SOURCES),
-    MINUTES: (minutes.power_and_activity_by_minute, ("electricity", "activity")),
-    HOME_MINUTES: (minutes.home_power_and_activity_by_minute, ("electricity", "activity")),
-    ROOM_MINUTES: (minutes.room_sensors_by_minute, ("electricity", *_CLIMATE_SOURCES)),
+
+@dataclass(frozen=True)
+class Recipe:
+    """How a table is computed. Each of its dates follows from the source rows of that date alone.
+
+    Attributes:
+        transform: takes the sources as keyword arguments.
+        inputs: source identifier -> the columns, besides its time, that the table depends on.
+    """
+
+    transform: Callable[..., DataFrame]
+    inputs: Mapping[str, tuple[str, ...]]
+
+    def sources(self, lake: Lake) -> dict[str, DataFrame]:
+        """The whole source tables by identifier; fails if one lacks a column or a usable time."""
+        tables = {name: lake.source(name).read() for name in self.inputs}
+        for name, rows in tables.items():
+            require_columns(rows, name, timestamp=TIME, **dict.fromkeys(self.inputs[name], ANY))
+        return tables
+
+
+RECIPES = {
+    DAILY_POWER: Recipe(daily.power_by_area_and_date, {"electricity": ("area", "power")}),
+    DAILY_CLIMATE: Recipe(
+        daily.climate_by_area_and_date,
+        {
+            "temperature_and_humidity": ("area", "temperature", "humidity"),
+            "air_quality": ("area", "co2", "pm25"),
+            "motion_sensor": ("area", "illuminance"),
+        },
+    ),
+    MINUTES: Recipe(
+        minutes.power_and_activity_by_minute,
+        {"electricity": ("power",), "activity": ("RAW_INTENSITY",)},
+    ),
+    HOME_MINUTES: Recipe(
+        minutes.home_power_and_activity_by_minute,
+        {"electricity": ("home_id", "power"), "activity": ("HOME_ID", "RAW_INTENSITY")},
+    ),
+    ROOM_MINUTES: Recipe(
+        minutes.room_sensors_by_minute,
+        {
+            "electricity": (*ROOM, "power"),
+            "temperature_and_humidity": (*ROOM, "temperature"),
+            "air_quality": (*ROOM, "co2"),
+            "motion_sensor": (*ROOM, "occupancy"),
+        },
+    ),
 }
 
 
@@ -38,8 +80,8 @@ class BuildResult(CheckResult):
 
 def write_table(lake: Lake, key: TableKey) -> int:
     """Replace a table by a fresh computation, unchecked; return the number of rows written."""
-    transform, sources = RECIPES[key]
-    return lake.derived(key).replace(transform(*(lake.source(name).read() for name in sources)))
+    recipe = RECIPES[key]
+    return lake.derived(key).replace(recipe.transform(**recipe.sources(lake)))
 
 
 def build_tables(lake: Lake, tables: Iterable[TableKey] = CORE_TABLES) -> list[BuildResult]:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import HOUR, calendar_date, floor_time
+from hearthwatt.functions.clock import HOUR, calendar_date, floor_time, utc_clock
 from hearthwatt.functions.numeric import finite_or_null
 from hearthwatt.sources.catalog import SENSORS, TableKey, by_date
 from hearthwatt.sources.lake import Lake
@@ -88,7 +88,7 @@ def hourly_archive(lake: Lake) -> DataFrame:
 
 def _hourly_summaries(readings: DataFrame) -> DataFrame:
     power = finite_or_null("power")
-    hour = floor_time("timestamp", HOUR).alias("hour_start")
+    hour = floor_time(utc_clock(readings, "timestamp"), HOUR).alias("hour_start")
     return readings.groupBy(hour, *_METER, "source_file").agg(
         F.count("*").alias("row_count"),
         F.count(power).alias("power_count"),

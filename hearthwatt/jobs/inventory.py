@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hearthwatt.functions.clock import on_utc_clock
 from hearthwatt.operators.relations import literal_rows, union_all
 from hearthwatt.sources.catalog import RAW_TABLES
 from hearthwatt.sources.lake import Lake
@@ -15,9 +16,9 @@ def raw_inventory(lake: Lake) -> DataFrame:
     available = lake.register_raw_views()
 
     def contents(view: str) -> DataFrame:
-        rows = lake.spark.table(view)
+        rows = on_utc_clock(lake.spark.table(view))
         # A raw table declares no columns, and one without a time must not fail the others.
-        timed = "timestamp" in (name.lower() for name in rows.columns)
+        timed = ("timestamp", "timestamp_ntz") in ((n.lower(), kind) for n, kind in rows.dtypes)
         time = F.col("timestamp") if timed else F.lit(None).cast("timestamp_ntz")
         return rows.agg(
             F.count("*").alias("row_count"),

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import MINUTE, clock_is_set
+from hearthwatt.functions.clock import MINUTE, calendar_date, clock_is_set
 from hearthwatt.functions.numeric import finite_or_null
 from hearthwatt.operators.relations import present
 from hearthwatt.plans.readings import OVERFLOW_WATTS
@@ -43,6 +43,6 @@ def verdicts_by_arrival_day(lake: Lake) -> DataFrame:
     accepted = lake.derived(ACCEPTED).read().withColumn("verdict", F.lit("accepted"))
     return (
         accepted.unionByName(lake.derived(QUARANTINE).read())
-        .groupBy(F.to_date("received_at").alias("received_day"), "verdict")
+        .groupBy(calendar_date(accepted, "received_at").alias("received_day"), "verdict")
         .agg(F.count("*").alias("row_count"))
     )

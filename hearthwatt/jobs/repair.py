@@ -1,4 +1,4 @@
-"""Recompute part of the stored daily table: chosen dates, or those that are out of line."""
+"""Recompute part of a stored table: chosen dates, or those that are out of line with its sources."""
 
 import operator
 from collections.abc import Collection
@@ -10,16 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import DAY, calendar_date, has_zone, wall_clock
-from hearthwatt.jobs.build import DAILY_POWER
+from hearthwatt.jobs.build import RECIPES
 from hearthwatt.jobs.checks import CheckResult, require_not_empty
 from hearthwatt.jobs.date_folders import ELECTRICITY_BY_DATE
-from hearthwatt.plans.daily import dated_power, power_by_area_and_date
-from hearthwatt.sources.catalog import SENSORS, TableKey
+from hearthwatt.operators.relations import union_all
+from hearthwatt.sources.catalog import TableKey
 from hearthwatt.sources.lake import Lake
 from hearthwatt.sources.scratch import Scratch
 from hearthwatt.streaming.runner import start_over
 
-FINGERPRINTS = TableKey(SENSORS, "state", "power_by_area_and_date_fingerprints")
 # Beyond this many separate date ranges, a filter costs more to plan than the scan saves by it.
 MAX_PUSHED_RANGES = 64
 
@@ -27,7 +26,7 @@ MAX_PUSHED_RANGES = 64
 def on_dates(rows: DataFrame, dates: Collection[date | None]) -> DataFrame:
     """The rows whose ``timestamp`` is on one of ``dates``; None stands for a missing time.
 
-    The filter compares the bare column with ranges, so the scan can skip files and row groups.
+    The filter compares the bare column with ranges, so that Spark can hand it to the scan.
     """
     known = sorted(day for day in dates if day is not None)
     stretches = [
@@ -50,61 +49,69 @@ def on_dates(rows: DataFrame, dates: Collection[date | None]) -> DataFrame:
     return rows.where(reduce(operator.or_, tests, timestamp.isNull() & F.lit(None in dates)))
 
 
-def backfill_daily(
-    lake: Lake, first: date, last: date, from_date_folders: bool = False
+def backfill(
+    lake: Lake, key: TableKey, first: date, last: date, from_date_folders: bool = False
 ) -> CheckResult:
-    """Recompute the dates from ``first`` through ``last``, and leave all others as they are.
+    """Recompute a table's dates from ``first`` through ``last``, leave the others, and check it.
 
     Args:
-        from_date_folders: read just those dates' folders of the dated copy, not the raw table.
+        from_date_folders: take electricity from just those dates' folders of the dated copy. The
+            raw table is in order of arrival, so any of its files may hold rows of the range.
     """
     if last < first:
         raise ValueError(f"the range ends on {last}, before it starts on {first}")
     dates = [first + n * DAY for n in range((last - first).days + 1)]
-    raw = lake.source("electricity").read()
-    if from_date_folders:
+    recipe, table = RECIPES[key], lake.derived(key)
+    sources = {name: on_dates(rows, dates) for name, rows in recipe.sources(lake).items()}
+    if from_date_folders and "electricity" in sources:
         folders = lake.derived(ELECTRICITY_BY_DATE)
         folders.require()
-        readings = folders.read_partitions(dates, like=raw)
-    else:
-        readings = on_dates(raw, dates)
-    table = lake.derived(DAILY_POWER)
-    table.replace_partitions(power_by_area_and_date(readings), dates)
+        sources["electricity"] = folders.read_partitions(dates, like=sources["electricity"])
+    table.replace_partitions(recipe.transform(**sources), dates)
     return require_not_empty(table)
 
 
-def resync_daily(lake: Lake) -> set[date | None]:
-    """Bring the daily table in line with a source that was changed in any way; return the dates.
+def resync(lake: Lake, key: TableKey) -> set[date | None]:
+    """Bring a table in line with sources that were changed in any way, and check it.
 
-    Each run records, per date, a fingerprint of the source rows and of the stored rows. Taking
-    them is one scan that shuffles next to nothing, and only dates on which either differs from the
-    record are recomputed. The first run has no record, and so builds every date.
+    Each run records, per date, a fingerprint of each source's rows and of the stored rows. Taking
+    them is one scan that shuffles next to nothing, and only dates on which one differs from the
+    record are recomputed; they are returned. The first run has no record, and builds every date.
     """
-    electricity = lake.source("electricity").read()
-    table, record = lake.derived(DAILY_POWER), lake.derived(FINGERPRINTS)
-    scratch = Scratch(lake.spark, "resync")
-    source, _ = scratch.save(_fingerprints("source", dated_power(electricity)))
+    recipe, table = RECIPES[key], lake.derived(key)
+    record = lake.derived(TableKey(key.domain, "state", f"{key.name}_fingerprints"))
+    sources = recipe.sources(lake)
 
-    def current() -> DataFrame:
-        return source.union(_fingerprints("table", table.read())) if table.exists() else source
+    def of_source(name: str) -> DataFrame:
+        rows = sources[name].select("timestamp", *recipe.inputs[name])
+        return _fingerprints(name, rows, calendar_date(rows, "timestamp"))
 
-    recorded = record.read() if record.exists() else source.limit(0)
-    unmatched = current().union(recorded).groupBy(*source.columns).count().where("count = 1")
-    dates = {day for (day,) in unmatched.select("timestamp").collect()}
+    of_sources, _ = Scratch(lake.spark, "resync").save(union_all(map(of_source, sources)))
+
+    def current() -> DataFrame:
+        if not table.exists():
+            return of_sources
+        stored = table.read()
+        return of_sources.union(_fingerprints(key.name, stored, table.layout.value(stored)))
+
+    recorded = record.read() if record.exists() else of_sources.limit(0)
+    unmatched = current().union(recorded).groupBy(*recorded.columns).count().where("count = 1")
+    dates = {day for (day,) in unmatched.select("day").collect()}
     if dates:
-        # What the streaming refresh remembers of the old source would bring its rows back.
+        # What the streaming refresh remembers of the old sources would bring their rows back.
         start_over(table)
-        table.replace_partitions(power_by_area_and_date(on_dates(electricity, dates)), dates)
+        changed = {name: on_dates(rows, dates) for name, rows in sources.items()}
+        table.replace_partitions(recipe.transform(**changed), dates)
         record.replace(current())
     require_not_empty(table)
     return dates
 
 
-def _fingerprints(side: str, rows: DataFrame) -> DataFrame:
-    """Per date, a row count and a checksum that does not depend on the order of the rows."""
+def _fingerprints(name: str, rows: DataFrame, day: Column) -> DataFrame:
+    """Per ``day``, a row count and a checksum that does not depend on the order of the rows."""
     # xxhash64 skips nulls, so on its own it could not tell which column a null is in.
-    row_hash = F.xxhash64(*rows.columns, *(F.isnull(name) for name in rows.columns))
-    return rows.groupBy(F.lit(side).alias("side"), "timestamp").agg(
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return rows.groupBy(F.lit(name).alias("table_name"), day.alias("day")).agg(
         F.count("*").alias("rows"),
         F.sum(F.shiftright(row_hash, 40)).alias("hash_sum"),
         F.bit_xor(row_hash).alias("hash_xor"),

@@ -20,6 +20,8 @@ DEVICE_HISTORY = TableKey(SENSORS, "silver", "device_history", by_hash("device_i
 
 _KEY = ("device_id", "timestamp")
 VERSIONED = ("area", "friendly_name", "firmware")
+# The hashes of this many rows make a lookup table of about 100 MB.
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def upsert(
@@ -30,7 +32,7 @@ def upsert(
     Only the partitions that ``changes`` fall in are read and written; they are returned. The keys
     must decide a row's partition, and ``ranking`` must name all other columns.
     """
-    touched = table.partitions_of(changes)
+    touched = set(table.partitions_of(changes))
 
     def winners(stored: DataFrame) -> DataFrame:
         return greatest_row(stored.unionByName(changes), keys, ranking).select(*changes.columns)
@@ -42,9 +44,17 @@ def upsert(
 def insert_unseen(table: DerivedTable, rows: DataFrame) -> int:
     """Append each distinct row that the table lacks, with null equal to null and NaN to NaN.
 
-    A copy falls in the same partition as its original, so only those partitions are compared.
+    A copy falls in the same partition as its original, so only those partitions are compared. A
+    batch that is counted as small also sends its hashes to them, so that hardly any stored rows
+    but its copies are shuffled.
     """
-    return table.append(rows.subtract(table.read_partitions(table.partitions_of(rows), like=rows)))
+    sizes = table.partitions_of(rows)
+    stored = table.read_partitions(sizes, like=rows)
+    if sum(sizes.values()) <= MAX_BROADCAST_HASHES:
+        row_hash = F.xxhash64(*rows.columns)
+        hashes = F.broadcast(rows.select(row_hash.alias("_hash")))
+        stored = stored.join(hashes, row_hash == F.col("_hash"), "left_semi")
+    return table.append(rows.distinct().subtract(stored))
 
 
 def merge_activity(lake: Lake, batch: DataFrame) -> None:
@@ -81,8 +91,7 @@ def merge_device_listings(lake: Lake, batch: DataFrame) -> None:
 
     changed = fresh.groupBy("device_id").agg(F.min("timestamp").alias("changed_from"))
     reopened = F.coalesce(F.col("timestamp") >= F.col("changed_from"), F.lit(False))
-    dates = [day for day in listings.partitions() if first_date and day >= first_date]
-    recent = listings.read_partitions(dates, like=fresh)
+    recent = listings.read_partitions(listings.dates_from(first_date), like=fresh)
     later = join_back(recent, changed, ["device_id"]).where(reopened)
 
     def corrected(stored: DataFrame) -> DataFrame:

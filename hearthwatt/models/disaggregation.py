@@ -10,13 +10,13 @@ as several, and two of about the same rating appear as one.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import DAY, SECOND, clock_is_set, elapsed
+from hearthwatt.functions.clock import DAY, SECOND, elapsed
 from hearthwatt.operators.quantiles import describe
 from hearthwatt.operators.relations import join_back
 from hearthwatt.operators.sequences import with_next
 from hearthwatt.operators.spans import split
 from hearthwatt.plans.energy import JOULES_PER_KWH
-from hearthwatt.plans.readings import OVERFLOW_WATTS, POWER_HOLDS, device_readings
+from hearthwatt.plans.readings import POWER_HOLDS, device_readings, sound_power
 from hearthwatt.sources.scratch import Scratch
 
 ALWAYS_ON_QUANTILE = 0.05
@@ -40,8 +40,8 @@ def appliance_power(electricity: DataFrame) -> DataFrame:
     readings with an overflow or an unset clock as none at all.
     """
     scratch = Scratch(electricity.sparkSession, "disaggregation")
-    sound = electricity.where(clock_is_set() & (F.col("power") != OVERFLOW_WATTS))
-    drawn = device_readings(sound, "power").withColumn("power", F.greatest(F.lit(0.0), "power"))
+    readings = device_readings(sound_power(electricity), "power")
+    drawn = readings.withColumn("power", F.greatest(F.lit(0.0), "power"))
     spans, _ = scratch.save(
         with_next(drawn, ["device_id"], ["power"]).select(
             "device_id",

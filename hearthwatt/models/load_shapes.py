@@ -38,7 +38,8 @@ def load_shape_clusters(electricity: DataFrame, clusters: int = 6, seed: int = 1
         features = array_to_vector(F.col("shape").cast("array<float>"))
         vectors = shapes.withColumn("features", features)
         in_fixed_order = vectors.repartition(1 + count // SHAPES_PER_TASK, "device_id", "day")
-        k_means = KMeans(k=clusters, seed=seed, maxIter=60, predictionCol="cluster")
+        # The default solver fails when there are fewer distinct shapes than clusters.
+        k_means = KMeans(k=clusters, seed=seed, maxIter=60, solver="row", predictionCol="cluster")
         model = k_means.fit(in_fixed_order.sortWithinPartitions("device_id", "day"))
         grouped = model.transform(vectors)
     else:

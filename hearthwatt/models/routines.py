@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import clock_is_set
 from hearthwatt.operators.relations import present, union_all
-from hearthwatt.plans.episodes import open_reports
 from hearthwatt.plans.readings import (
     NOT_WORN,
-    OVERFLOW_WATTS,
     TIE_DECIMALS,
     day,
     measured_activity,
     motion_triggers,
-    valid_power,
+    open_reports,
+    sound_power,
 )
 
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
@@ -44,7 +43,7 @@ def routine_anomaly_scores(
     there are enough of them. ``score`` is the root mean square of the figures' robust z-scores, so
     an ordinary day has about 1 or less. It is null until the home has ``min_days`` to compare.
     """
-    metered = valid_power(electricity, "home_id").where(F.col("power") != OVERFLOW_WATTS)
+    metered = sound_power(electricity, "home_id")
     worn = measured_activity(activity).where(~F.col("raw_kind").eqNullSafe(NOT_WORN))
     figures = _daily_figures(
         power=(metered, F.avg(F.greatest(F.lit(0.0), "power"))),

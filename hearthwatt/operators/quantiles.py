@@ -1,19 +1,28 @@
 """Exact grouped quantiles that never sort or hold a whole group in one task.
 
-Rows are counted per distinct value, and those counts again per narrow band of values. Running
-totals over a group's bands tell which bands hold the wanted positions, and only those few bands
-are then put in order. The input is scanned once: both steps read the same shuffled counts.
+Rows are counted per distinct value, and those counts again per band of values. Running totals over
+a group's bands tell which bands hold the wanted positions, and only those few are put in order.
+A band with very many distinct values is first narrowed down in the same way, to a thin slice.
+
+A double has 52 binary digits. A band fixes about 4 of them and a slice 24 more, so a band has at
+most about 2 ** 24 slices and a slice as many values. That bounds every sort here, whatever the
+number of rows and however they are distributed. The input is scanned once: all steps read the same
+shuffled counts, and Spark skips the narrowing when no band needs it.
 """
 
 import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.numeric import quantile_position, value_band
-from hearthwatt.operators.relations import join_back
+from hearthwatt.operators.relations import join_back, union_all
+
+BANDS_PER_DOUBLING = 2**4
+SLICES_PER_DOUBLING = 2**28
+CROWD = 500_000
 
 
 def describe(
@@ -26,6 +35,7 @@ def describe(
     split_by: Sequence[str] = (),
     roll_up: Column | None = None,
     tallies: Mapping[str, Column] | None = None,
+    crowd: int = CROWD,
 ) -> DataFrame:
     """Give ``readings``, ``min``, ``mean``, ``max`` and exact quantiles of ``value`` per group.
 
@@ -41,18 +51,20 @@ def describe(
             such as trailing weeks. The struct's fields are added to ``keys``. Only band counts
             are repeated for each group, not rows.
         tallies: output column name -> condition whose rows are counted, null values included.
+        crowd: the most distinct values in a band that is sorted as it is. It affects only the cost.
     """
     if not quantiles or not all(0 <= fraction <= 1 for fraction in quantiles.values()):
         raise ValueError(f"need at least one quantile, each from 0 to 1; got {dict(quantiles)}")
     tallies = tallies or {}
-    cell = [*keys, *split_by]
+    cell = ["_band", *keys, *split_by]
 
     counts = (
-        rows.groupBy(*cell, F.col(value).alias("_value"))
+        rows.groupBy(*keys, *split_by, F.col(value).alias("_value"))
         .agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
-        .withColumn("_band", value_band("_value"))
+        .withColumn("_band", value_band("_value", BANDS_PER_DOUBLING))
     )
-    bands = counts.groupBy(*cell, "_band").agg(
+    bands = counts.groupBy(*cell).agg(
+        F.count("*").alias("_values"),
         F.sum("_rows").alias("_band_rows"),
         F.sum(F.col("_value").cast("double") * F.col("_rows")).alias("_sum"),
         F.min("_value").alias("_low"),
@@ -65,14 +77,20 @@ def describe(
 
     totals = ["readings", *tallies, "min", "mean", "max"]
     positions = {name: quantile_position("readings", q) for name, q in quantiles.items()}
-    wanted = _bands_holding(_with_group_totals(bands, group, tallies), list(positions.values()))
-    wanted = wanted.select(*group, *split_by, "_band", "_below", *totals)
+    wanted = _holding(_with_group_totals(bands, group, tallies), positions.values())
+    crowded, sparse = (
+        wanted.where(size).select(*group, *split_by, *totals, "_band", "_below")
+        for size in (F.col("_values") > crowd, F.col("_values") <= crowd)
+    )
+    slices = _slices(join_back(counts, crowded, cell), crowded.columns, group)
+    narrowed = union_all([sparse, _holding(slices, positions.values())])
 
-    in_band = Window.partitionBy("_band", *group).orderBy("_value")
+    in_range = Window.partitionBy("_band", "_slice", *group).orderBy("_value")
     return (
-        join_back(counts, wanted, ["_band", *cell])
+        join_back(counts, narrowed, cell)
+        .where(F.col("_slice").isNull() | (F.col("_slice") == _slice()))
         .repartition(*group)
-        .withColumn("_through", F.col("_below") + F.sum("_rows").over(in_band))
+        .withColumn("_through", F.col("_below") + F.sum("_rows").over(in_range))
         .groupBy(*group)
         .agg(
             *(F.max(name).alias(name) for name in totals),
@@ -90,6 +108,7 @@ def _with_group_totals(
     """Add the group's statistics to each band, and the positions [_below, _through) it holds."""
     ascending = Window.partitionBy(*group).orderBy("_band")
     lower = ascending.rangeBetween(Window.unboundedPreceding, -1)
+    same = ascending.rangeBetween(Window.currentRow, Window.currentRow)
     whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     def rows_where(condition: Column) -> Column:
@@ -101,6 +120,7 @@ def _with_group_totals(
         {
             "_below": F.coalesce(values.over(lower), F.lit(0)),
             "_through": values.over(ascending),
+            "_values": F.sum("_values").over(same),
             "readings": values.over(whole),
             "min": F.min("_low").over(whole),
             "mean": F.try_divide(F.sum("_sum").over(whole), values.over(whole)),
@@ -110,7 +130,23 @@ def _with_group_totals(
     )
 
 
-def _bands_holding(bands: DataFrame, positions: Sequence[Column]) -> DataFrame:
-    """The bands that hold a position, and the null band of each group without values."""
+def _slice() -> Column:
+    return value_band("_value", SLICES_PER_DOUBLING)
+
+
+def _slices(counts: DataFrame, band_columns: Sequence[str], group: Sequence[str]) -> DataFrame:
+    """Cut bands into slices, each with the positions [_below, _through) that it holds."""
+    ascending = Window.partitionBy("_band", *group).orderBy("_slice")
+    lower = ascending.rangeBetween(Window.unboundedPreceding, -1)
+    positions = {
+        "_below": F.col("_below") + F.coalesce(F.sum("_slice_rows").over(lower), F.lit(0)),
+        "_through": F.col("_below") + F.sum("_slice_rows").over(ascending),
+    }
+    by_slice = counts.groupBy(*band_columns, _slice().alias("_slice"))
+    return by_slice.agg(F.sum("_rows").alias("_slice_rows")).withColumns(positions)
+
+
+def _holding(ranges: DataFrame, positions: Iterable[Column]) -> DataFrame:
+    """The bands or slices that hold a position, and the null one of each group without values."""
     holds = [(F.col("_below") <= at) & (at < F.col("_through")) for at in positions]
-    return bands.where(reduce(operator.or_, holds, F.col("readings") == 0))
+    return ranges.where(reduce(operator.or_, holds, F.col("readings") == 0))

@@ -1,9 +1,11 @@
 """Energy, demand and appliance use, worked out from irregular meter readings."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import DAY, HOUR, MINUTE, SECOND, clock_is_set, elapsed
+from hearthwatt.functions.clock import DAY, HOUR, MINUTE, SECOND, clock_is_set, elapsed, floor_time
 from hearthwatt.functions.numeric import is_finite
 from hearthwatt.operators.relations import greatest_row, present
 from hearthwatt.operators.runs import find_runs
@@ -15,6 +17,7 @@ from hearthwatt.plans.readings import (
     day,
     device_readings,
     mean_power,
+    sound_power,
     valid_power,
 )
 
@@ -26,27 +29,64 @@ def held_power(electricity: DataFrame) -> DataFrame:
     return hold(in_blocks(device_readings(electricity, "power")), ["device_id"], POWER_HOLDS)
 
 
-def energy_by_meter_and_date(electricity: DataFrame) -> DataFrame:
-    """Energy drawn and produced per meter and day, and the mean power weighted by time."""
-    power, seconds = F.col("power"), F.col("seconds")
+def _held_kwh(watts: Column) -> Column:
+    """Aggregate: the energy of the spans in which ``watts`` is positive."""
+    return F.sum(F.greatest(F.lit(0.0), watts) * F.col("seconds")) / JOULES_PER_KWH
+
+
+def _timed_pieces(spans: DataFrame, step: timedelta) -> DataFrame:
+    return split(spans, step).withColumn("seconds", elapsed("since", "until", SECOND))
 
-    def kwh(watts: Column) -> Column:
-        return F.sum(F.greatest(F.lit(0.0), watts) * seconds) / JOULES_PER_KWH
 
+def energy_by_meter_and_date(electricity: DataFrame) -> DataFrame:
+    """Energy drawn and produced per meter and day, and the mean power weighted by time.
+
+    Meters report far more often under load than when idle, so a plain mean overstates their use.
+    ``covered_s`` tells how much of the day the readings account for.
+    """
+    power, seconds = F.col("power"), F.col("seconds")
     return (
-        split(held_power(electricity), DAY)
-        .withColumn("seconds", elapsed("since", "until", SECOND))
+        _timed_pieces(held_power(electricity), DAY)
         .groupBy("device_id", F.to_date("since").alias("day"))
         .agg(
             # Times are whole microseconds, so rounding takes out only the error of the sum.
             F.round(F.sum(seconds), 6).alias("covered_s"),
-            kwh(power).alias("consumed_kwh"),
-            kwh(-power).alias("produced_kwh"),
+            _held_kwh(power).alias("consumed_kwh"),
+            _held_kwh(-power).alias("produced_kwh"),
             (F.sum(power * seconds) / F.sum(seconds)).alias("mean_power"),
         )
     )
 
 
+def grid_exchange_by_home_and_date(
+    electricity: DataFrame, netting: timedelta = 15 * MINUTE
+) -> DataFrame:
+    """How much of each home's daily use its own panels covered, and what went over the grid.
+
+    Production offsets only what the home's meters drew in the same ``netting`` period of the clock,
+    as on a utility bill. ``self_sufficiency`` is the share of the consumption that was so covered.
+    """
+    if DAY % netting:
+        raise ValueError("a day must be a whole number of netting periods")
+    meter, power = ["home_id", "device_id"], F.col("power")
+    readings = greatest_row(sound_power(electricity, *meter), [*meter, "timestamp"], ["power"])
+    consumed, produced = F.col("consumed"), F.col("produced")
+    own = F.least(consumed, produced)
+    return (
+        _timed_pieces(hold(readings, meter, POWER_HOLDS), netting)
+        .groupBy("home_id", floor_time("since", netting).alias("timestamp"))
+        .agg(_held_kwh(power).alias("consumed"), _held_kwh(-power).alias("produced"))
+        .groupBy("home_id", day())
+        .agg(
+            F.sum(consumed).alias("consumed_kwh"),
+            F.sum(produced).alias("produced_kwh"),
+            F.sum(consumed - own).alias("imported_kwh"),
+            F.sum(produced - own).alias("exported_kwh"),
+            F.try_divide(F.sum(own), F.sum(consumed)).alias("self_sufficiency"),
+        )
+    )
+
+
 def appliance_runs(electricity: DataFrame, working_above: float = 10.0) -> DataFrame:
     """The stretches in which a meter drew more than ``working_above`` watts without a break."""
     runs = find_runs(
@@ -64,17 +104,55 @@ def appliance_runs(electricity: DataFrame, working_above: float = 10.0) -> DataF
     return runs.drop("next_at")
 
 
+def _has_counter() -> Column:
+    return clock_is_set() & is_finite("energy") & (F.col("energy") >= 0)
+
+
+def _counter_restarted() -> Column:
+    """A total that falls below half its previous value has restarted from zero.
+
+    A smaller dip comes from a wrong time, and cancels with the rise that follows.
+    """
+    return F.col("energy") < F.col("previous_energy") / 2
+
+
+def meter_reconciliation(electricity: DataFrame) -> DataFrame:
+    """Compare each meter's own energy total with its power readings, to find miscalibrated ones.
+
+    Both are taken over the same time: that between successive readings with no restart of the total
+    and no silence in between. ``ratio`` is the first divided by the second, and should be near 1.
+    """
+    usable = sound_power(electricity, "device_id").where(_has_counter())
+    readings = greatest_row(usable, ["device_id", "timestamp"], ["energy", "power"])
+    seconds = elapsed("previous_timestamp", "timestamp", SECOND)
+    comparable = (seconds <= POWER_HOLDS.total_seconds()) & ~_counter_restarted()
+
+    def total(value: Column) -> Column:
+        return F.sum(F.when(comparable, value).otherwise(0.0))
+
+    return (
+        with_previous(readings, ["device_id"], ["energy", "power"])
+        .groupBy("device_id")
+        .agg(
+            F.count_if(_counter_restarted()).alias("restarts"),
+            (total(seconds) / HOUR.total_seconds()).alias("compared_hours"),
+            total(F.col("energy") - F.col("previous_energy")).alias("counter_kwh"),
+            (total(F.abs("previous_power") * seconds) / JOULES_PER_KWH).alias("integrated_kwh"),
+        )
+        .withColumn("ratio", F.try_divide("counter_kwh", "integrated_kwh"))
+    )
+
+
 def counter_energy_top_meters(electricity: DataFrame, places: int = 3) -> DataFrame:
     """Each home's largest meters per month, by the growth of their own running totals.
 
-    A total that falls below half its previous value has restarted from zero. A smaller dip comes
-    from a wrong time, and is kept so that it cancels with the rise that follows.
+    After a restart, a total counts from zero. ``share`` is of all the home's meters that month.
     """
     meter = ["home_id", "device_id"]
     energy, previous = F.col("energy"), F.col("previous_energy")
-    usable = present(*meter) & clock_is_set() & is_finite(energy) & (energy >= 0)
-    totals = greatest_row(electricity.where(usable), [*meter, "timestamp"], ["energy"])
-    added = F.when(energy < previous / 2, energy).otherwise(energy - previous)
+    usable = electricity.where(present(*meter) & _has_counter())
+    totals = greatest_row(usable, [*meter, "timestamp"], ["energy"])
+    added = F.when(_counter_restarted(), energy).otherwise(energy - previous)
     monthly = (
         with_previous(totals, meter, ["energy"])
         .groupBy(*meter, F.trunc(day(), "month").alias("month_start"))

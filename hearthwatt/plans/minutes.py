@@ -1,12 +1,12 @@
 """The minute tables, which line up sources that report at different moments."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import clock_minute, has_zone
 from hearthwatt.functions.numeric import finite_or_null
 from hearthwatt.operators.relations import present, union_all
-from hearthwatt.plans.readings import ROOM, band_samples, minute
+from hearthwatt.plans.readings import ROOM, band_samples
 from hearthwatt.sources.columns import NUMBER, TIME, ColumnError, require_columns
 
 
@@ -22,9 +22,12 @@ def activity_minutes(activity: DataFrame) -> DataFrame:
     return _minutes(activity, "TIMESTAMP", "RAW_INTENSITY")
 
 
+def _minute(rows: DataFrame, time: str = "timestamp") -> Column:
+    return clock_minute(rows, time).alias("minute")
+
+
 def _minutes(rows: DataFrame, time: str, value: str) -> DataFrame:
-    start = clock_minute(rows, time).alias("minute")
-    return rows.select(start, F.col(value).cast("double").alias("value"))
+    return rows.select(_minute(rows, time), F.col(value).cast("double").alias("value"))
 
 
 def require_same_clock(power: DataFrame, activity: DataFrame) -> None:
@@ -71,7 +74,7 @@ def home_power_and_activity_by_minute(electricity: DataFrame, activity: DataFram
     )
     return (
         both.where(present(*keys))
-        .groupBy("home_id", minute())
+        .groupBy("home_id", _minute(both))
         .agg(
             F.avg("power").alias("avg_power"),
             F.avg("raw_intensity").alias("avg_raw_intensity"),
@@ -101,5 +104,5 @@ def room_sensors_by_minute(
         ]
     )
     means = (F.avg(finite_or_null(m)).alias(f"avg_{m}") for m in ("power", "temperature", "co2"))
-    by_minute = stacked.where(present(*keys)).groupBy(*ROOM, minute())
+    by_minute = stacked.where(present(*keys)).groupBy(*ROOM, _minute(stacked))
     return by_minute.agg(*means, F.bool_or("occupancy").alias("motion"))

@@ -1,14 +1,17 @@
 """How far the inputs can be trusted: what arrives late, what is missing, what is stuck."""
 
+from collections.abc import Iterable
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import DAY, HOUR, MINUTE, SECOND, elapsed
 from hearthwatt.operators.quantiles import describe
 from hearthwatt.operators.relations import present, union_all
 from hearthwatt.operators.runs import find_runs
+from hearthwatt.operators.spans import aggregate_within
+from hearthwatt.operators.stretches import merge_stretches, to_stretches
 from hearthwatt.plans.readings import day, device_readings, measured_activity, valid_power
 
 
@@ -93,3 +96,44 @@ def stuck_sensors(
     long_enough = F.col("ended_at") >= F.col("started_at") + F.lit(min_length)
     stuck = runs.where(long_enough & (F.col("readings") >= min_readings))
     return stuck.select("device_id", "started_at", "ended_at", "temperature", "readings")
+
+
+def home_outages(messages: Iterable[DataFrame], longer_than: timedelta = 30 * MINUTE) -> DataFrame:
+    """The periods in which the collector received nothing at all from a home.
+
+    ``buffered`` counts the messages that were sent meanwhile and arrived over a minute late. Many
+    mean that only the connection was down; none, that the power was or that the data is lost.
+    """
+    sent = union_all(rows.select("home_id", "timestamp", "received_at") for rows in messages)
+    received = sent.where(present("home_id", "received_at"))
+    online = to_stretches(received, ["home_id"], longer_than, time="received_at")
+    outages = (
+        merge_stretches(online, ["home_id"], longer_than)
+        .where(present("next_at"))
+        .select("home_id", F.col("ended_at").alias("since"), F.col("next_at").alias("until"))
+    )
+    delayed = received.where(F.col("received_at") > F.col("timestamp") + F.lit(MINUTE))
+    return aggregate_within(outages, delayed, ["home_id"], {"buffered": (F.sum, F.lit(1))}).select(
+        "home_id",
+        F.col("since").alias("last_heard_at"),
+        F.col("until").alias("back_at"),
+        elapsed("since", "until", SECOND).alias("offline_s"),
+        F.coalesce("buffered", F.lit(0)).alias("buffered"),
+    )
+
+
+def area_spellings(electricity: DataFrame) -> DataFrame:
+    """The areas that differ from another only by case, surrounding spaces or Unicode form.
+
+    The daily table keeps such areas apart. This lists each with its ``readings`` and with
+    ``usual_area``, the spelling that has most, so that rooms can be renamed at the source.
+    """
+    same_name = Window.partitionBy(F.collate(F.trim("area"), "UNICODE_CI"))
+    commonest = F.min(F.struct(-F.col("readings"), "area")).over(same_name)
+    return (
+        electricity.where(present("area"))
+        .groupBy("area")
+        .agg(F.count("*").alias("readings"))
+        .withColumns({"usual_area": commonest["area"], "spellings": F.count("*").over(same_name)})
+        .where(F.col("spellings") > 1)
+    )

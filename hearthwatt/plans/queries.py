@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatt.plans import (
+    air,
     correlation,
     daily,
     devices,
@@ -65,6 +66,16 @@ def energy_by_meter_and_date(spark: SparkSession, data: Data) -> DataFrame:
     return energy.energy_by_meter_and_date(**read_sources(spark, data, "electricity"))
 
 
+def grid_exchange_by_home_and_date(spark: SparkSession, data: Data) -> DataFrame:
+    """Each home's daily import, export and share of own solar power."""
+    return energy.grid_exchange_by_home_and_date(**read_sources(spark, data, "electricity"))
+
+
+def meter_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
+    """Whether each meter's energy total agrees with its power readings."""
+    return energy.meter_reconciliation(**read_sources(spark, data, "electricity"))
+
+
 def appliance_runs(spark: SparkSession, data: Data) -> DataFrame:
     """The runs during which each appliance was working."""
     return energy.appliance_runs(**read_sources(spark, data, "electricity"))
@@ -160,7 +171,12 @@ def button_to_light_delay(spark: SparkSession, data: Data) -> DataFrame:
 
 def co2_exposure(spark: SparkSession, data: Data) -> DataFrame:
     """Each air sensor's worst eight hours of the day."""
-    return rooms.co2_exposure(**read_sources(spark, data, "air_quality"))
+    return air.co2_exposure(**read_sources(spark, data, "air_quality"))
+
+
+def ventilation_rates(spark: SparkSession, data: Data) -> DataFrame:
+    """Air changes per hour, from each steady fall of CO2."""
+    return air.ventilation_rates(**read_sources(spark, data, "air_quality"))
 
 
 def room_transitions(spark: SparkSession, data: Data) -> DataFrame:
@@ -222,6 +238,16 @@ def minute_coverage_by_date(spark: SparkSession, data: Data) -> DataFrame:
     return quality.minute_coverage_by_date(**read_sources(spark, data, "electricity", "activity"))
 
 
+def home_outages(spark: SparkSession, data: Data) -> DataFrame:
+    """When a whole home was offline, and whether its messages came later."""
+    return quality.home_outages(read_sources(spark, data, *MESSAGE_TABLES).values())
+
+
+def area_spellings(spark: SparkSession, data: Data) -> DataFrame:
+    """Room names that the daily table keeps apart only by their spelling."""
+    return quality.area_spellings(**read_sources(spark, data, "electricity"))
+
+
 def stuck_sensors(spark: SparkSession, data: Data) -> DataFrame:
     """Thermometers that repeated one value for hours."""
     return quality.stuck_sensors(**read_sources(spark, data, "temperature_and_humidity"))

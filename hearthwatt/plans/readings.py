@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import HOUR, MINUTE, floor_time
+from hearthwatt.functions.clock import HOUR, MINUTE, clock_is_set, floor_time
 from hearthwatt.functions.numeric import is_finite
 from hearthwatt.operators.relations import greatest_row, present, union_all
 
@@ -44,6 +44,12 @@ def valid_power(electricity: DataFrame, *required: str) -> DataFrame:
     return electricity.where(present("timestamp", *required) & is_finite("power"))
 
 
+def sound_power(electricity: DataFrame, *required: str) -> DataFrame:
+    """Like :func:`valid_power`, but also without overflows and rows from an unset clock."""
+    believable = clock_is_set() & (F.col("power") != OVERFLOW_WATTS)
+    return valid_power(electricity, *required).where(believable)
+
+
 def mean_power(rows: DataFrame, keys: list[str], step: timedelta) -> DataFrame:
     """Mean ``power`` per key and clock ``step``, whose start is given as ``timestamp``."""
     start = floor_time("timestamp", step).alias("timestamp")
@@ -119,3 +125,9 @@ def motion_triggers(motion_sensor: DataFrame, place: tuple[str, ...] = ROOM) ->
     """The distinct times at which movement was seen in each ``place``."""
     seen = motion_sensor.where(present(*place, "timestamp") & F.col("occupancy"))
     return seen.select(*place, "timestamp").distinct()
+
+
+def open_reports(contact_sensors: DataFrame) -> DataFrame:
+    """The distinct times at which each door or window said it was open."""
+    report = ["home_id", "device_id", "timestamp"]
+    return contact_sensors.where(present(*report) & ~F.col("contact")).select(*report).distinct()

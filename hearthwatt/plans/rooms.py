@@ -1,4 +1,4 @@
-"""What happens in a room, put together from its meters, radars, bulbs, doors and air sensors."""
+"""What happens in a room, put together from its meters, radars, bulbs, doors and buttons."""
 
 from datetime import datetime, timedelta
 
@@ -19,7 +19,7 @@ from hearthwatt.operators.asof import asof_join
 from hearthwatt.operators.quantiles import describe
 from hearthwatt.operators.relations import greatest_row, present
 from hearthwatt.operators.runs import find_runs
-from hearthwatt.operators.sequences import with_previous, with_running
+from hearthwatt.operators.sequences import with_previous
 from hearthwatt.operators.spans import aggregate_within, flatten, hold, time_in_states
 from hearthwatt.plans.energy import JOULES_PER_KWH
 from hearthwatt.plans.readings import (
@@ -28,8 +28,6 @@ from hearthwatt.plans.readings import (
     PRESENCE_HOLDS,
     ROOM,
     bulb_reports,
-    day,
-    device_readings,
     motion_triggers,
     power_from_totals,
     power_totals,
@@ -116,6 +114,23 @@ def contact_open_intervals(
     )
 
 
+def door_then_motion(opened: DataFrame, triggers: DataFrame, within: timedelta) -> DataFrame:
+    """For each open report, the movement in its home from then through ``within`` later."""
+    length = within + MICROSECOND
+    since = F.col("timestamp")
+    watched = opened.select(
+        "home_id", "device_id", since.alias("since"), (since + F.lit(length)).alias("until")
+    )
+    measures = {"first_motion_at": (F.min, F.col("timestamp")), "triggers": (F.sum, F.lit(1))}
+    return aggregate_within(watched, triggers, ["home_id"], measures, longest=length).select(
+        "home_id",
+        "device_id",
+        F.col("since").alias("open_at"),
+        "first_motion_at",
+        F.coalesce("triggers", F.lit(0)).alias("triggers"),
+    )
+
+
 def button_to_light_delay(
     buttons: DataFrame, smart_bulbs: DataFrame, patience: timedelta = 5 * SECOND
 ) -> DataFrame:
@@ -136,39 +151,6 @@ def button_to_light_delay(
     ).select("device_id", "presses", F.col("readings").alias("answered"), *quantiles)
 
 
-def co2_exposure(
-    air_quality: DataFrame,
-    window: timedelta = 8 * HOUR,
-    min_readings: int = 16,
-    high_above: int = 1000,
-) -> DataFrame:
-    """Each air sensor's worst trailing ``window`` of the day, to spot badly aired rooms.
-
-    A reading enters a running total when it is taken and leaves it one window later. A sliding
-    frame would instead add up the whole window again for every reading.
-    """
-    sign, co2 = F.col("sign"), F.col("co2")
-    changes = (
-        device_readings(air_quality, "co2")
-        .withColumn("sign", F.explode(F.array(F.lit(1), F.lit(-1)).cast("array<bigint>")))
-        .withColumn("timestamp", F.col("timestamp") + F.lit(window) * (sign < 0).cast("int"))
-    )
-    totals = {"in_window": (F.sum, sign), "total": (F.sum, sign * co2)}
-    mean = F.when(F.col("in_window") >= min_readings, F.col("total") / F.col("in_window"))
-    worst = F.min(F.when(mean.isNotNull(), F.struct(-mean, "timestamp")))
-    return (
-        with_running(changes, ["device_id"], totals)
-        .where(sign > 0)
-        .groupBy("device_id", day())
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if(co2 > high_above).alias("high_readings"),
-            F.max(mean).alias("worst_mean"),
-            worst["timestamp"].alias("worst_at"),
-        )
-    )
-
-
 def room_transitions(motion_sensor: DataFrame, max_gap: timedelta = 10 * MINUTE) -> DataFrame:
     """How often movement in one room was followed by movement in another, and how soon."""
     gap_s = elapsed("previous_timestamp", "timestamp", SECOND)

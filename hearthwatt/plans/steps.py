@@ -11,7 +11,7 @@ from hearthwatt.sources.lake import Data, read_sources
 
 def scan_table(spark: SparkSession, data: Data, table: str = "electricity") -> DataFrame:
     """A source table as it is stored."""
-    return read_sources(spark, data, table)[table]
+    return read_sources(spark, data, table, as_stored=True)[table]
 
 
 def scan_activity(spark: SparkSession, data: Data) -> DataFrame:
@@ -77,7 +77,7 @@ def activity_by_minute(spark: SparkSession, data: Data) -> DataFrame:
 
 def full_join_minute(spark: SparkSession, data: Data) -> DataFrame:
     """Both sides of the minute table together, straight from the sources and in no order."""
-    tables = read_sources(spark, data, "electricity", "activity")
+    tables = read_sources(spark, data, "electricity", "activity", as_stored=True)
     return minutes.power_and_activity_by_minute(**tables)
 
 

@@ -2,21 +2,29 @@
 
 from collections.abc import Mapping
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording the Python line behind every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These give way to whatever spark-submit or the cluster's configuration sets.
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # Adaptive execution is what splits hot join keys and sizes the files of date folders.
-    "spark.sql.adaptive.enabled": "true",
+    # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with ``settings`` on top of the defaults, or join the running one."""
-    conf = SparkConf().setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.appName("hearthwatt").config(conf=conf).getOrCreate()
+    """The running session as it is, or else a new one with ``settings`` on top of the defaults."""
+    if running := SparkSession.getActiveSession():
+        return running
+    builder = SparkSession.builder.appName("hearthwatt")
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in SQL_DEFAULTS.items():
+        spark.conf.set(name, given.get(name, value))
+    return spark

@@ -12,6 +12,7 @@ from pyspark.sql.types import (
 TIME = (TimestampNTZType, TimestampType)
 NUMBER = (NumericType,)
 TEXT = (StringType,)
+ANY = (DataType,)
 
 
 class ColumnError(ValueError):

@@ -41,6 +41,8 @@ class LakeConfig:
             raise ConfigError("sensor_root and wearable_root must not be empty")
         if self.table_format not in TABLE_FORMATS:
             raise ConfigError(f"table_format is {self.table_format!r}, not one of {TABLE_FORMATS}")
+        if self.files_per_batch is not None and self.files_per_batch < 1:
+            raise ConfigError("files_per_batch must be at least 1")
         if unknown := sorted(set(self.locations) - set(SOURCES)):
             raise ConfigError(f"locations names unknown source tables: {', '.join(unknown)}")
 

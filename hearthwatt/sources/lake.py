@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hearthwatt.functions.clock import on_utc_clock
 from hearthwatt.sources.catalog import RAW_TABLES, SOURCES, TableKey
 from hearthwatt.sources.config import LakeConfig
 from hearthwatt.sources.files import Location
@@ -28,9 +29,10 @@ class Lake:
         key = SOURCES[identifier]
         return Table(key, self._location(key), self.config.table_format)
 
-    def stream(self, identifier: str) -> DataFrame:
-        """A source table's rows as they are appended."""
-        return self.source(identifier).stream(self.config.files_per_batch)
+    def stream(self, identifier: str, as_stored: bool = False) -> DataFrame:
+        """A source table's rows as they are appended; see :func:`read_sources` for their times."""
+        rows = self.source(identifier).stream(self.config.files_per_batch)
+        return rows if as_stored else on_utc_clock(rows)
 
     def derived(self, key: TableKey) -> DerivedTable:
         """A table that jobs may write. Its folder must be clear of every source's."""
@@ -43,13 +45,7 @@ class Lake:
 
     def register_raw_views(self) -> list[TableKey]:
         """Make each raw table with data queryable under its view name; return those tables."""
-        available = []
-        for key in RAW_TABLES:
-            table = self.source(key.identifier)
-            if table.exists():
-                table.read().createOrReplaceTempView(key.view_name)
-                available.append(key)
-        return available
+        return [key for key in RAW_TABLES if self.source(key.identifier).register_view()]
 
     def _location(self, key: TableKey) -> Location:
         return Location(self.spark, self.config.path(key))
@@ -62,7 +58,14 @@ def open_lake(spark: SparkSession, data: Data) -> Lake:
     return Lake(spark, LakeConfig.for_export(data, Scratch(spark, "lake").folder.uri))
 
 
-def read_sources(spark: SparkSession, data: Data, *identifiers: str) -> dict[str, DataFrame]:
-    """Source tables by identifier. Nothing is written, so no scratch storage is needed."""
+def read_sources(
+    spark: SparkSession, data: Data, *identifiers: str, as_stored: bool = False
+) -> dict[str, DataFrame]:
+    """Source tables by identifier. Nothing is written, so no scratch storage is needed.
+
+    The analyses work on wall-clock times, so times with a zone are given in UTC unless the tables
+    are wanted ``as_stored``.
+    """
     lake = Lake(spark, data if isinstance(data, LakeConfig) else LakeConfig.for_export(data, data))
-    return {name: lake.source(name).read() for name in identifiers}
+    tables = {name: lake.source(name).read() for name in identifiers}
+    return tables if as_stored else {name: on_utc_clock(rows) for name, rows in tables.items()}

@@ -6,6 +6,7 @@ import tempfile
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hearthwatt.sources.config import ConfigError
 from hearthwatt.sources.files import Location, OwnFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> str:
         return named
     if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         return f"file://{tempfile.gettempdir()}"
-    raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    raise ConfigError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
 
 class Scratch:

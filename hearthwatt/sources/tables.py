@@ -1,5 +1,6 @@
 """Handles on stored tables: read-only ones for sources, writable ones for derived tables."""
 
+import json
 import logging
 from collections.abc import Callable, Collection
 from datetime import date
@@ -12,7 +13,8 @@ from hearthwatt.sources.files import Location, OwnFolder
 
 log = logging.getLogger(__name__)
 
-Partition = date | int | None
+# A date, its ISO text, or a bucket number.
+Partition = date | str | int | None
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -58,6 +60,12 @@ class Table:
         self.require()
         return self.spark.read.format(self.format).load(self.location.uri)
 
+    def register_view(self) -> bool:
+        """Make the table queryable in SQL under its view name; false if there is no table."""
+        if found := self.exists():
+            self.read().createOrReplaceTempView(self.key.view_name)
+        return found
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table's rows as they are appended, with its stored schema."""
         reader = self.spark.readStream.format(self.format)
@@ -89,9 +97,15 @@ class DerivedTable(Table):
         stored = F.col(self.layout.column).cast(self.layout.data_type)
         return {value for (value,) in super().read().select(stored).distinct().collect()}
 
-    def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that ``rows`` belong in: one per calendar date or hash bucket at most."""
-        return {value for (value,) in rows.select(self.layout.value(rows)).distinct().collect()}
+    def dates_from(self, first: date | None) -> set[date]:
+        """The dates with rows from ``first`` on; none without a first date or without a table."""
+        if first is None or not self.exists():
+            return set()
+        return {day for day in self.partitions() if day is not None and day >= first}
+
+    def partitions_of(self, rows: DataFrame) -> dict[Partition, int]:
+        """How many of ``rows`` belong in each partition: one count per date or bucket at most."""
+        return dict(rows.groupBy(self.layout.value(rows)).count().collect())
 
     def read_partitions(
         self, partitions: Collection[Partition], like: DataFrame | None = None
@@ -99,12 +113,12 @@ class DerivedTable(Table):
         """The rows of some partitions.
 
         Args:
-            like: has the table's columns. With it, no other folder is even listed, and the table
+            like: has the columns to read. With it, no other folder is even listed, and the table
                 need not exist yet.
         """
-        if self.format == "delta" and self.exists():
-            return super().read().where(self._predicate(partitions)).drop(self.layout.column)
         schema = (self.read() if like is None else like).schema
+        if self.format == "delta" and self.exists():
+            return super().read().where(self._predicate(partitions)).select(*schema.names)
         folders = [folder.uri for folder in self._folders(partitions)]
         return self.spark.read.schema(schema).parquet(*folders)
 
@@ -121,7 +135,8 @@ class DerivedTable(Table):
     def replace_partitions(self, rows: DataFrame, partitions: Collection[Partition] = ()) -> int:
         """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``."""
         count, written = self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-        self.empty_partitions(set(partitions) - written, like=rows)
+        filled = set(map(str, written))
+        self.empty_partitions([p for p in partitions if str(p) not in filled], like=rows)
         return count
 
     def empty_partitions(self, partitions: Collection[Partition], like: DataFrame) -> None:
@@ -144,15 +159,16 @@ class DerivedTable(Table):
 
         Swapping Parquet folders is not atomic, and here they hold the only copy of their rows. So
         the outcome is stored aside first, and a swap that was cut short is finished by the next
-        merge. ``combine`` must give rows for each partition, and be harmless to apply twice.
+        merge. ``combine`` must be harmless to apply twice.
         """
         self.recover()
         merged = combine(self.read_partitions(partitions, like))
-        if self.format == "delta":
-            self.replace_partitions(merged)
+        if self.format == "delta" or not self._folders(partitions):
+            self.replace_partitions(merged, partitions)
             return
         staged = OwnFolder(self._staging, "merge")
         merged.write.mode("append").parquet(staged.uri)
+        (staged / "_partitions").write_note(json.dumps(list(partitions), default=str))
         self._pending.write_note(staged.name)
         self.recover()
         staged.remove()
@@ -160,7 +176,9 @@ class DerivedTable(Table):
     def recover(self) -> None:
         """Finish a merge whose outcome is stored but not yet in place, if there is one."""
         if name := self._pending.read_note():
-            self.replace_partitions(self.spark.read.parquet((self._staging / name).uri))
+            staged = self._staging / name
+            partitions = json.loads((staged / "_partitions").read_note())
+            self.replace_partitions(self.spark.read.parquet(staged.uri), partitions)
             self._pending.write_note("")
 
     @property

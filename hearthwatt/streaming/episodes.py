@@ -1,174 +1,140 @@
 """Live tables of episodes, which can last for days and which a late row can split or join.
 
-The dates that a batch touches are cut into pieces again from the journal. Most pieces are settled
-within their day. The few that depend on other days, three per key and day at most, are stored as
-that day's edges, and the edges of all days are stitched into the remaining episodes. So a late row
-corrects episodes at any distance, yet only the readings of its own date are read again.
+A late row corrects episodes at any distance, yet no job reads the readings of a date that the
+batch does not touch. Each remembers only what its kind of episode needs.
 """
 
-from abc import ABC, abstractmethod
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import MINUTE
-from hearthwatt.operators.relations import greatest_row, present, union_all
-from hearthwatt.operators.runs import find_runs
-from hearthwatt.plans.episodes import (
-    OverloadRule,
-    alerts_from,
-    gaps_from,
-    load_phases,
-    meter_heartbeats,
-)
-from hearthwatt.plans.readings import ROOM, day, device_readings, motion_triggers
-from hearthwatt.sources.catalog import SENSORS, TableKey, by_given_day
+from hearthwatt.functions.clock import DAY, MINUTE, SECOND, clock_is_set, elapsed
+from hearthwatt.operators.relations import present, union_all
+from hearthwatt.operators.stretches import merge_stretches, to_stretches
+from hearthwatt.plans.overloads import OverloadRule, alerts_from, daily_spells, join_spells
+from hearthwatt.plans.readings import ROOM, day, motion_triggers, valid_power
+from hearthwatt.sources.catalog import SENSORS, TableKey, by_date, by_given_day
 from hearthwatt.sources.lake import Lake
 from hearthwatt.sources.tables import DerivedTable
-from hearthwatt.streaming.journal import publish, record
-from hearthwatt.streaming.runner import Batch, drain
+from hearthwatt.streaming.journal import record
+from hearthwatt.streaming.runner import Batch, drain, publish, revise
 
-# Settled episodes lie in their day's folder, stitched ones in that of the null day.
 OVERLOAD_ALERTS = TableKey(SENSORS, "silver", "overload_alerts", by_given_day())
-METER_GAPS = TableKey(SENSORS, "silver", "meter_gaps", by_given_day())
+METER_GAPS = TableKey(SENSORS, "silver", "meter_gaps", by_date("gap_end"))
 MOTION_SESSIONS = TableKey(SENSORS, "silver", "motion_sessions", by_given_day())
 
 
 def track_overload_alerts(lake: Lake, rule: OverloadRule | None = None) -> None:
-    """Keep one alert for each time that a meter's power got high, until it had clearly dropped."""
-    source = lake.stream("electricity").select("device_id", "timestamp", "power")
-    _Overloads(rule or OverloadRule()).maintain(source, lake.derived(OVERLOAD_ALERTS))
+    """Keep one alert for each time that a meter's power got high, until it had clearly dropped.
+
+    A late low reading splits an alert, so the readings are kept in a journal and the dates that a
+    batch touches are judged again. Most alerts are settled within their day and lie in its folder.
+    The others lie in the folder of the null day, and are joined up from the edges of all days:
+    two small rows per meter and day at most.
+    """
+    table = lake.derived(OVERLOAD_ALERTS)
+    edge_key = replace(OVERLOAD_ALERTS, layer="state", name="overload_edges")
+
+    def apply(batch: Batch) -> None:
+        edges = DerivedTable(edge_key, batch.state / "edges", "parquet")
+        days, readings = record(batch, batch.rows)
+        spells = daily_spells(readings, rule or OverloadRule()).persist()
+        try:
+            publish(batch, edges, spells.where(~F.col("settled")), days)
+            settled = alerts_from(spells.where("settled")).withColumn("day", F.to_date("raised_at"))
+            joined = alerts_from(join_spells(edges.read(), ["device_id"]))
+            publish(batch, table, union_all([settled, joined]), days | {None})
+        finally:
+            spells.unpersist()
+
+    usable = valid_power(lake.stream("electricity"), "device_id")
+    drain(usable.select("device_id", "timestamp", "power", day()), table, apply)
 
 
 def track_meter_gaps(lake: Lake, longer_than: timedelta = 30 * MINUTE) -> None:
-    """Keep the periods in which a meter sent nothing; buffered readings withdraw them later."""
-    source = lake.stream("electricity").select("device_id", "timestamp")
-    _Gaps(longer_than).maintain(source, lake.derived(METER_GAPS))
-
-
-def track_motion_sessions(lake: Lake, max_gap: timedelta = 10 * MINUTE) -> None:
-    """Keep the sessions of room use: motion triggers that follow each other within ``max_gap``."""
-    source = lake.stream("motion_sensor").select(*ROOM, "timestamp", "occupancy")
-    _Sessions(max_gap).maintain(source, lake.derived(MOTION_SESSIONS))
-
-
-class _Episodes(ABC):
-    @abstractmethod
-    def entries(self, messages: DataFrame) -> DataFrame:
-        """What to remember of a batch, with a ``timestamp``."""
-
-    @abstractmethod
-    def pieces(self, entries: DataFrame) -> DataFrame:
-        """Cut each ``day`` on its own. Entries of different batches may repeat."""
-
-    @abstractmethod
-    def settled(self, pieces: DataFrame) -> DataFrame:
-        """The episodes that no other day can change, with their ``day``."""
-
-    @abstractmethod
-    def edges(self, pieces: DataFrame) -> DataFrame:
-        """All that other days need to know of each ``day``."""
-
-    @abstractmethod
-    def stitched(self, edges: DataFrame) -> DataFrame:
-        """The episodes that are not settled, from the edges of all days."""
-
-    def maintain(self, source: DataFrame, table: DerivedTable) -> None:
-        """Bring ``table`` up to date with all that has arrived in ``source``."""
-        edge_key = replace(table.key, layer="state", name=f"{table.key.name}_edges")
-
-        def apply(batch: Batch) -> None:
-            edges = DerivedTable(edge_key, batch.state / "edges", "parquet")
-            days, entries = record(batch, self.entries(batch.rows).withColumn("day", day()))
-            pieces = self.pieces(entries).persist()
-            try:
-                publish(batch, edges, self.edges(pieces), days)
-                episodes = union_all([self.settled(pieces), self.stitched(edges.read())])
-                publish(batch, table, episodes, days | {None})
-            finally:
-                pieces.unpersist()
-
-        drain(source, table, apply)
-
-
-@dataclass(frozen=True)
-class _Overloads(_Episodes):
-    rule: OverloadRule
-
-    def entries(self, messages: DataFrame) -> DataFrame:
-        return device_readings(messages, "power")
-
-    def pieces(self, entries: DataFrame) -> DataFrame:
-        readings = greatest_row(entries, ["device_id", "day", "timestamp"], ["power"])
-        judged = readings.withColumns({"overloaded": self.rule.verdict(), "readings": F.lit(1)})
-        return load_phases(judged, ["device_id", "day"])
-
-    def settled(self, pieces: DataFrame) -> DataFrame:
-        return alerts_from(pieces.where(self._inner())).withColumn("day", F.to_date("raised_at"))
-
-    def edges(self, pieces: DataFrame) -> DataFrame:
-        outer = pieces.where(~self._inner()).withColumnRenamed("started_at", "timestamp")
-        return outer.select("device_id", "day", "timestamp", "overloaded", "power", "readings")
-
-    def stitched(self, edges: DataFrame) -> DataFrame:
-        return alerts_from(load_phases(edges, ["device_id"]))
-
-    @staticmethod
-    def _inner() -> Column:
-        """After the day's first low reading the past no longer matters; a last phase may go on."""
-        after_low = F.col("started_at") > F.col("first_cleared_at")
-        return present("first_cleared_at", "next_at") & after_low
-
-
-@dataclass(frozen=True)
-class _Gaps(_Episodes):
-    longer_than: timedelta
-
-    def entries(self, messages: DataFrame) -> DataFrame:
-        return meter_heartbeats(messages)
-
-    def pieces(self, entries: DataFrame) -> DataFrame:
-        return find_runs(entries.distinct(), ["device_id", "day"], max_gap=self.longer_than)
-
-    def settled(self, pieces: DataFrame) -> DataFrame:
-        return gaps_from(pieces).withColumn("day", F.to_date("gap_start"))
-
-    def edges(self, pieces: DataFrame) -> DataFrame:
-        return pieces.groupBy("device_id", "day").agg(
-            F.min("started_at").alias("first"), F.max("ended_at").alias("last")
+    """Keep the periods in which a meter sent nothing; buffered readings withdraw them later.
+
+    The table is its own state, and no reading is kept. A row says that the meter was heard without
+    a gap from ``heard_from`` to ``gap_start``, and next at ``gap_end``, which is null in its last
+    row. Only the rows that end on or after a batch's first date can change.
+    """
+    table = lake.derived(METER_GAPS)
+    stored_names = {"started_at": "heard_from", "ended_at": "gap_start", "next_at": "gap_end"}
+
+    def merged(heard: DataFrame) -> DataFrame:
+        stretches = heard.toDF("device_id", "started_at", "ended_at")
+        return (
+            merge_stretches(stretches, ["device_id"], longer_than)
+            .withColumnsRenamed(stored_names)
+            .withColumn("gap_s", elapsed("gap_start", "gap_end", SECOND))
         )
 
-    def stitched(self, edges: DataFrame) -> DataFrame:
-        runs = find_runs(edges, ["device_id"], start="first", end="last", max_gap=self.longer_than)
-        return gaps_from(runs)
-
-
-@dataclass(frozen=True)
-class _Sessions(_Episodes):
-    max_gap: timedelta
+    def apply(batch: Batch) -> None:
+        heard = to_stretches(batch.rows, ["device_id"], longer_than).drop("points")
+        first_date = batch.rows.agg(F.min(day())).first()[0]
+        table.recover()
+        dates = table.dates_from(first_date) | {None}
+        revise(batch, table, dates, heard.withColumnsRenamed(stored_names), merged)
 
-    def entries(self, messages: DataFrame) -> DataFrame:
-        return motion_triggers(messages)
+    sent = lake.stream("electricity").where(present("device_id") & clock_is_set())
+    drain(sent.select("device_id", "timestamp"), table, apply)
 
-    def pieces(self, entries: DataFrame) -> DataFrame:
-        return self._sessions(entries.distinct().withColumn("triggers", F.lit(1)), [*ROOM, "day"])
 
-    def settled(self, pieces: DataFrame) -> DataFrame:
-        return pieces.where(self._clear_of_midnight())
+def meter_gaps(lake: Lake) -> DataFrame:
+    """The stored gaps between two messages of a meter; the time after its last one is none."""
+    ended = lake.derived(METER_GAPS).read().where(present("gap_end"))
+    return ended.select("device_id", "gap_start", "gap_end", "gap_s")
 
-    def edges(self, pieces: DataFrame) -> DataFrame:
-        return pieces.where(~self._clear_of_midnight())
 
-    def stitched(self, edges: DataFrame) -> DataFrame:
-        return self._sessions(edges, list(ROOM), start="started_at", end="ended_at")
-
-    def _sessions(self, rows: DataFrame, keys: list[str], **bounds: str) -> DataFrame:
-        triggers = {"triggers": (F.sum, F.col("triggers"))}
-        runs = find_runs(rows, keys, max_gap=self.max_gap, measures=triggers, **bounds)
-        return runs.drop("next_at")
-
-    def _clear_of_midnight(self) -> Column:
-        reach = F.lit(self.max_gap)
-        return F.to_date(F.col("started_at") - reach) == F.to_date(F.col("ended_at") + reach)
+def track_motion_sessions(lake: Lake, max_gap: timedelta = 10 * MINUTE) -> None:
+    """Keep the sessions of room use: motion triggers that follow each other within ``max_gap``.
+
+    A journal tells which triggers are new, and those are merged into the stored sessions. A session
+    lies in the folder of the last date on which a trigger could join it, so a batch need only read
+    its own dates and the day after each. The rare ones that reach over more lie under the null day.
+    """
+    table = lake.derived(MOTION_SESSIONS)
+
+    def apply(batch: Batch) -> None:
+        days, known = record(batch, motion_triggers(batch.rows).withColumn("day", day()))
+        first_seen = known.groupBy(*ROOM, "timestamp").agg(F.min("batch").alias("batch"))
+        fresh = (
+            to_stretches(first_seen.where(F.col("batch") == batch.number), ROOM, max_gap)
+            .withColumnRenamed("points", "triggers")
+            .withColumn("changed_by", F.lit(None).cast("long"))
+        )
+        reach = {None, *days, *(date + DAY for date in days)}
+        revise(batch, table, reach, fresh, lambda rows: _sessions(rows, max_gap, batch.number))
+
+    drain(lake.stream("motion_sensor").select(*ROOM, "timestamp", "occupancy"), table, apply)
+
+
+def motion_sessions(lake: Lake) -> DataFrame:
+    """The stored sessions, each with its first and last trigger and the number of triggers."""
+    return lake.derived(MOTION_SESSIONS).read().drop("changed_by")
+
+
+def _sessions(pieces: DataFrame, max_gap: timedelta, batch_number: int) -> DataFrame:
+    """Merge stored sessions with new pieces, whose ``changed_by`` is still null.
+
+    A session notes the last batch that added to it, so a repeated batch is not counted again.
+    """
+    is_new, triggers = F.isnull("changed_by"), F.col("triggers")
+    measures = {
+        "had": (F.sum, F.when(is_new, 0).otherwise(triggers)),
+        "new": (F.sum, F.when(is_new, triggers).otherwise(0)),
+        "changed_by": (F.max, F.col("changed_by")),
+    }
+    grows = (F.col("new") > 0) & ~F.col("changed_by").eqNullSafe(batch_number)
+    first_date = F.to_date(F.col("started_at") - F.lit(max_gap))
+    last_date = F.to_date(F.col("ended_at") + F.lit(max_gap))
+    return merge_stretches(pieces, ROOM, max_gap, measures).select(
+        *ROOM,
+        "started_at",
+        "ended_at",
+        (F.col("had") + F.when(grows, F.col("new")).otherwise(0)).alias("triggers"),
+        F.when(grows, batch_number).otherwise(F.col("changed_by")).alias("changed_by"),
+        F.when(F.datediff(last_date, first_date) <= 1, last_date).alias("day"),
+    )

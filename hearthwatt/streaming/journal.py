@@ -5,20 +5,20 @@ their date and the batch's number. A repeated batch overwrites its own entries a
 same dates, so every row counts exactly once wherever a run was stopped.
 """
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hearthwatt.sources.tables import DerivedTable, distinct_values, folder_name
-from hearthwatt.streaming.runner import Batch, drain
-
-Transform = Callable[[DataFrame], DataFrame]
+from hearthwatt.streaming.runner import Batch, Transform, drain, publish
 
 
 def record(batch: Batch, entries: DataFrame) -> tuple[set[date | None], DataFrame]:
-    """File ``entries`` by their ``day``; return those days, and all their entries so far."""
+    """File ``entries`` by their ``day``.
+
+    Returns those days, and all their entries so far, each with the number of its ``batch``.
+    """
     journal, seen = batch.state / "journal", Observation()
     numbered = entries.withColumn("batch", F.lit(batch.number))
     (
@@ -33,15 +33,7 @@ def record(batch: Batch, entries: DataFrame) -> tuple[set[date | None], DataFram
     if days:
         reader = reader.option("basePath", journal.uri)
     folders = [(journal / folder_name("day", day)).uri for day in days]
-    return days, reader.parquet(*folders).drop("batch")
-
-
-def publish(batch: Batch, table: DerivedTable, rows: DataFrame, days: set[date | None]) -> None:
-    """Replace ``days`` in the table. A first batch replaces all, as nothing older is backed."""
-    if batch.number == 0:
-        table.replace(rows)
-    else:
-        table.replace_partitions(rows, days)
+    return days, reader.parquet(*folders)
 
 
 def maintain_by_day(
@@ -56,6 +48,6 @@ def maintain_by_day(
 
     def apply(batch: Batch) -> None:
         days, entries = record(batch, to_entries(batch.rows))
-        publish(batch, table, to_rows(entries), days)
+        publish(batch, table, to_rows(entries.drop("batch")), days)
 
     drain(source, table, apply)

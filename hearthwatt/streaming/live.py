@@ -9,15 +9,16 @@ from hearthwatt.functions.clock import MICROSECOND, MINUTE
 from hearthwatt.functions.numeric import is_finite
 from hearthwatt.jobs import upserts
 from hearthwatt.operators.relations import present, union_all
-from hearthwatt.plans.episodes import door_then_motion, open_reports
 from hearthwatt.plans.readings import (
     day,
     motion_triggers,
+    open_reports,
     power_from_totals,
     power_totals,
     stack_measures,
     valid_power,
 )
+from hearthwatt.plans.rooms import door_then_motion
 from hearthwatt.sources.catalog import SENSORS, TableKey, by_date, by_hash
 from hearthwatt.sources.lake import Lake
 from hearthwatt.streaming.journal import maintain_by_day

@@ -27,15 +27,16 @@ def refresh_daily(lake: Lake) -> CheckResult:
         return daily_statistics(dated, "power", weight="count")
 
     table = lake.derived(DAILY_POWER)
-    maintain_by_day(dated_power(lake.stream("electricity")), table, value_counts, statistics)
+    readings = dated_power(lake.stream("electricity", as_stored=True))
+    maintain_by_day(readings, table, value_counts, statistics)
     return require_not_empty(table)
 
 
 def refresh_minute(lake: Lake) -> CheckResult:
     """Take in new electricity and activity, correct their minutes, and check the table."""
     sides = {
-        "avg_power": power_minutes(lake.stream("electricity")),
-        "avg_raw_intensity": activity_minutes(lake.stream("activity")),
+        "avg_power": power_minutes(lake.stream("electricity", as_stored=True)),
+        "avg_raw_intensity": activity_minutes(lake.stream("activity", as_stored=True)),
     }
     require_same_clock(*sides.values())
 

@@ -1,13 +1,15 @@
 """Run a stream over whatever has arrived, resuming from saved progress."""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from hearthwatt.sources.files import Location
-from hearthwatt.sources.tables import DerivedTable
+from hearthwatt.sources.tables import DerivedTable, Partition
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -54,3 +56,30 @@ def drain(source: DataFrame, table: DerivedTable, apply: Callable[[Batch], None]
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def publish(
+    batch: Batch, table: DerivedTable, rows: DataFrame, partitions: Collection[Partition]
+) -> None:
+    """Replace ``partitions`` by ``rows``. A first batch replaces whatever the table held before."""
+    if batch.number == 0:
+        table.replace(rows)
+    else:
+        table.replace_partitions(rows, partitions)
+
+
+def revise(
+    batch: Batch,
+    table: DerivedTable,
+    partitions: Collection[Partition],
+    fresh: DataFrame,
+    settle: Transform,
+) -> None:
+    """Replace ``partitions`` by ``settle(their rows and the fresh ones)``.
+
+    A first batch replaces whatever the table held before.
+    """
+    if batch.number == 0:
+        table.replace(settle(fresh))
+    else:
+        table.merge(partitions, lambda stored: settle(stored.unionByName(fresh)), like=fresh)

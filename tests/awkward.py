@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 TIME, TEXT, FLAG = pa.timestamp("us"), pa.string(), pa.bool_()
+ZONED_TIME = pa.timestamp("us", "UTC")
 INT, LONG, DOUBLE = pa.int32(), pa.int64(), pa.float64()
 
 
@@ -89,16 +90,17 @@ DEFINITIONS = [
 ]
 
 
-def write_table(path: Path, name: str, rows: Iterable[dict]) -> None:
+def write_table(path: Path, name: str, rows: Iterable[dict], time: pa.DataType = TIME) -> None:
     """Store ``rows`` as one file with the schema of source ``name``; missing cells are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), SCHEMAS[name]), path)
+    fields = (field.with_type(time) if field.type == TIME else field for field in SCHEMAS[name])
+    pq.write_table(pa.Table.from_pylist(list(rows), pa.schema(fields)), path)
 
 
-def write_folder(folder: Path, tables: dict[str, list[dict]]) -> str:
+def write_folder(folder: Path, tables: dict[str, list[dict]], time: pa.DataType = TIME) -> str:
     """Store a folder of exports in which the tables that are not given are empty."""
     for name in SCHEMAS:
-        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
+        write_table(folder / f"{name}.parquet", name, tables.get(name, []), time)
     return str(folder)
 
 

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from hearthwatt import Lake
@@ -27,13 +27,18 @@ def reading(time: datetime | None, area: str | None, power: float | None, **more
 def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
     """``rows`` as a DataFrame with the given DDL columns."""
     schema = to_arrow_schema(StructType.fromDDL(columns))
-    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+    return _from_records(spark, [dict(zip(schema.names, row, strict=True)) for row in rows], schema)
 
 
 def source(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     """``rows`` as a DataFrame with the columns of source table ``name``."""
-    return spark.createDataFrame(pa.Table.from_pylist(list(rows), SCHEMAS[name]))
+    return _from_records(spark, list(rows), SCHEMAS[name])
+
+
+def _from_records(spark: SparkSession, records: list[dict], schema: pa.Schema) -> DataFrame:
+    # Left to itself, Spark would give the wall-clock times the session's zone.
+    columns = from_arrow_schema(schema, prefer_timestamp_ntz=True)
+    return spark.createDataFrame(pa.Table.from_pylist(records, schema), columns)
 
 
 def deliver(lake: Lake, name: str, rows: Iterable[dict], file: str | None = None) -> Path:

@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import HOUR, MINUTE, elapsed, floor_time
+from hearthwatt.functions.clock import DAY, HOUR, MINUTE, SECOND, elapsed, floor_time, step_number
 from hearthwatt.functions.numeric import array_quantile, is_finite, pearson, value_band
 from hearthwatt.functions.strict_json import parse_whole, string_field
 from tests.compare import assert_rows, rows_of
@@ -28,6 +28,14 @@ def test_flooring_keeps_the_wall_clock(spark, moment):
     assert_rows(floored, [(moment.replace(second=0, microsecond=0),)])
 
 
+@pytest.mark.parametrize("step", [7 * SECOND, MINUTE, 7 * MINUTE, 90 * MINUTE, HOUR, DAY, 7 * DAY])
+def test_steps_of_any_length_count_from_the_same_origin(spark, step):
+    moments = [datetime.min, datetime(1969, 12, 31, 23, 59, 30), datetime(2024, 3, 31, 2, 30, 45)]
+    times = frame(spark, "t timestamp_ntz", [(moment,) for moment in [*moments, datetime.max]])
+    expected = [(moment, (moment - datetime.min) // step) for moment in [*moments, datetime.max]]
+    assert_rows(times.select("t", step_number("t", step)), expected)
+
+
 def test_elapsed_time_ignores_the_clock_change(spark):
     night = [(datetime(2024, 3, 31, 1), datetime(2024, 3, 31, 4, 30))]
     times = frame(spark, "a timestamp_ntz, b timestamp_ntz", night)

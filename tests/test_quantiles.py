@@ -5,13 +5,18 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from hearthwatt.operators.quantiles import describe
+from hearthwatt.operators.quantiles import CROWD, describe
 from tests.compare import assert_rows
 from tests.small_tables import frame
 
 QUANTILES = {"p0": 0.0, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p100": 1.0}
 
 
+@pytest.fixture(params=[CROWD, 2, 0], ids=["no band narrowed", "some narrowed", "all narrowed"])
+def crowd(request) -> int:
+    return request.param
+
+
 def by_sorting(values: list[float]) -> tuple:
     ordered = sorted(values)
     picked = (ordered[math.floor((len(ordered) - 1) * q + 0.5)] for q in QUANTILES.values())
@@ -25,12 +30,12 @@ def test_positions_round_half_up(spark):
     assert_rows(describe(rows, ["n"], "v", QUANTILES).select("n", "p05", "p50", "p95"), ladder)
 
 
-def test_nulls_and_nan(spark):
+def test_nulls_and_nan(spark, crowd):
     nan, inf = math.nan, math.inf
     groups = {"mixed": [1, nan, 3, None], "nan": [nan], None: [None], "inf": [-inf, 2, inf]}
     rows = frame(spark, "k string, v double", [(k, v) for k in groups for v in groups[k]])
     assert_rows(
-        describe(rows, ["k"], "v", QUANTILES),
+        describe(rows, ["k"], "v", QUANTILES, crowd=crowd),
         [
             ("mixed", 3, 1.0, nan, 3.0, 1.0, 1.0, 3.0, nan, nan),
             ("nan", 1, *[nan] * 8),
@@ -40,7 +45,7 @@ def test_nulls_and_nan(spark):
     )
 
 
-def test_any_distribution_matches_a_full_sort(spark):
+def test_any_distribution_matches_a_full_sort(spark, crowd):
     draw = random.Random(3)
     groups = {
         "wide": [draw.choice([-1, 1]) * 10 ** draw.uniform(-6, 6) for _ in range(3000)],
@@ -49,12 +54,14 @@ def test_any_distribution_matches_a_full_sort(spark):
     }
     rows = frame(spark, "k string, v double", [(k, v) for k in groups for v in groups[k]])
     expected = [(key, *by_sorting(values)) for key, values in groups.items()]
-    assert_rows(describe(rows.repartition(5), ["k"], "v", QUANTILES), expected)
+    assert_rows(describe(rows.repartition(5), ["k"], "v", QUANTILES, crowd=crowd), expected)
 
 
-def test_weights_tallies_and_overlapping_groups(spark):
+def test_weights_tallies_and_overlapping_groups(spark, crowd):
     draw = random.Random(4)
-    rows = [("k", draw.randrange(5), draw.randrange(40) / 4, draw.randint(1, 5)) for _ in range(500)]
+    rows = [
+        ("k", draw.randrange(5), draw.randrange(40) / 4, draw.randint(1, 5)) for _ in range(500)
+    ]
     values, odd = defaultdict(list), defaultdict(int)
     for _, part, value, weight in rows:
         for window in (part, part + 1):
@@ -70,6 +77,7 @@ def test_weights_tallies_and_overlapping_groups(spark):
         split_by=["part"],
         roll_up=F.array(*(F.struct((F.col("part") + n).alias("window")) for n in (0, 1))),
         tallies={"odd": F.col("part") % 2 == 1},
+        crowd=crowd,
     ).select("window", "odd", "readings", "min", "mean", "max", *QUANTILES)
     assert_rows(result, [(window, odd[window], *by_sorting(values[window])) for window in values])
 

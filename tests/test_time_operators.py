@@ -14,7 +14,8 @@ from hearthwatt.operators.runs import find_runs
 from hearthwatt.operators.sequences import with_next, with_previous, with_running
 from hearthwatt.operators.smoothing import with_smoothed
 from hearthwatt.operators.spans import aggregate_within, flatten, hold, split, time_in_states
-from tests.compare import assert_rows
+from hearthwatt.operators.stretches import merge_stretches, to_stretches
+from tests.compare import assert_rows, rows_of
 from tests.small_tables import JAN_2, JAN_3, at, frame
 
 POINTS = "k int, timestamp timestamp_ntz, v int"
@@ -76,6 +77,21 @@ def test_runs(spark, same, max_gap):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("max_gap", [10 * SECOND, 5 * MINUTE, 7 * HOUR])
+def test_stretches_that_are_merged_again_equal_the_runs_of_all_times(spark, max_gap):
+    series, count = histories(12), {"points": (F.sum, F.col("points"))}
+    early, late = (
+        to_stretches(shuffled(spark, {k: rows[n::2] for k, rows in series.items()}), ["k"], max_gap)
+        for n in (0, 1)
+    )
+    so_far = merge_stretches(early, ["k"], max_gap, count).drop("next_at")
+    runs = find_runs(
+        shuffled(spark, series), ["k"], max_gap=max_gap, measures={"points": (F.sum, F.lit(1))}
+    )
+    merged = merge_stretches(so_far.unionByName(late), ["k"], max_gap, count)
+    assert_rows(merged.select(*runs.columns), rows_of(runs))
+
+
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("tolerance", [None, timedelta(0), 5 * MINUTE, 7 * HOUR])
 def test_asof_join(spark, tolerance, forward):

@@ -1,4 +1,4 @@
-"""Recompute part of a stored table: chosen dates, or those that are out of line with its sources."""
+"""Recompute part of a stored table: chosen dates, or those out of line with its sources."""
 
 import operator
 from collections.abc import Collection

@@ -54,7 +54,7 @@ def insert_unseen(table: DerivedTable, rows: DataFrame) -> int:
         row_hash = F.xxhash64(*rows.columns)
         hashes = F.broadcast(rows.select(row_hash.alias("_hash")))
         stored = stored.join(hashes, row_hash == F.col("_hash"), "left_semi")
-    return table.append(rows.distinct().subtract(stored))
+    return table.append(join_back(rows.distinct(), stored, rows.columns, "left_anti"))
 
 
 def merge_activity(lake: Lake, batch: DataFrame) -> None:

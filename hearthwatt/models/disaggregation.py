@@ -1,22 +1,24 @@
 """Split a meter's readings among the appliances behind it, with no labels.
 
 It follows Hart, "Nonintrusive Appliance Load Monitoring" (1992). An appliance shows as a step of
-one size that keeps recurring. Only steps down are used, since a motor overshoots when it starts.
-Each reading is then explained by the combination of the meter's appliances whose ratings come
-closest to it. Appliances are taken to be either on or off: one that has several levels can appear
-as several, and two of about the same rating appear as one.
+about one size that keeps recurring. Each is modelled as a normal distribution of power, and each
+reading is explained by the likeliest combination of its meter's appliances. What the reading
+differs from their sum goes mostly to those that vary most, such as a heat pump.
+
+Appliances are taken to be either on or off: one with several distinct levels can appear as several,
+and two of about the same power appear as one.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import DAY, SECOND, elapsed
-from hearthwatt.operators.quantiles import describe
+from hearthwatt.functions.numeric import quantile_position, value_band
 from hearthwatt.operators.relations import join_back
 from hearthwatt.operators.sequences import with_next
 from hearthwatt.operators.spans import split
 from hearthwatt.plans.energy import JOULES_PER_KWH
-from hearthwatt.plans.readings import POWER_HOLDS, device_readings, sound_power
+from hearthwatt.plans.readings import POWER_HOLDS, TIE_DECIMALS, device_readings, sound_power
 from hearthwatt.sources.scratch import Scratch
 
 ALWAYS_ON_QUANTILE = 0.05
@@ -24,119 +26,184 @@ ALWAYS_ON_QUANTILE = 0.05
 MIN_STEP_WATTS = 20.0
 MIN_STEP_SHARE = 0.15
 SIZES_PER_DOUBLING = 4
+# Step sizes belong to two appliances if sizes between them are this many times rarer than both.
+VALLEY_DEPTH = 3
+# A drop right after a reading this much shorter than the meter's usual is a motor's starting surge.
+SURGE_SHARE = 0.1
 # An appliance must have gone off this often, and make up this share of the meter's steps.
 MIN_CYCLES = 3
 MIN_CYCLE_SHARE = 0.02
-# What further, rarer appliances draw is put down to the others, so no energy goes missing.
+# What further, rarer appliances draw is still counted, as "other" where it fits none of these.
 MAX_APPLIANCES = 5
 
+# The least standard deviation of any part, as a share of its power and in watts.
+MIN_SPREAD_SHARE = 0.02
+MIN_SPREAD_WATTS = 2.0
+# Power beyond this many standard deviations above the best combination is not explained by it.
+MAX_DEVIATIONS = 4
+# Of two combinations that fit about equally well, this makes the one with fewer appliances win.
+COST_PER_APPLIANCE = 2.0
+# Readings within about 0.5% of each other share a level, and are split in the same proportions.
+LEVELS_PER_DOUBLING = 128
+
 
 def appliance_power(electricity: DataFrame) -> DataFrame:
     """Each meter's consumption over time, in parts that add up to the reading.
 
-    A row is the ``power`` of one ``appliance`` from ``since`` to ``until``. The parts are
-    ``always_on``, ``load_1`` and up by falling ``rated_power``, and ``other`` for what is drawn
-    above the base while no appliance seems to run. Production counts as no consumption, and
-    readings with an overflow or an unset clock as none at all.
+    A row is the ``power`` of one ``appliance`` from ``since`` to ``until``, within one day. The
+    parts are ``always_on``, ``load_1`` and up by falling ``rated_power``, and ``other`` for what
+    they do not explain. Production counts as no consumption, and readings with an overflow or an
+    unset clock as none at all.
     """
-    scratch = Scratch(electricity.sparkSession, "disaggregation")
-    readings = device_readings(sound_power(electricity), "power")
-    drawn = readings.withColumn("power", F.greatest(F.lit(0.0), "power"))
-    spans, _ = scratch.save(
-        with_next(drawn, ["device_id"], ["power"]).select(
-            "device_id",
-            F.col("timestamp").alias("since"),
-            F.least("next_timestamp", F.col("timestamp") + F.lit(POWER_HOLDS)).alias("until"),
-            "power",
-            "next_power",
-        )
-    )
-    bases = describe(spans, ["device_id"], "power", {"base": ALWAYS_ON_QUANTILE})
-    meters = bases.select("device_id", "base").join(_appliances(spans), "device_id", "left")
+    spans, _ = Scratch(electricity.sparkSession, "disaggregation").save(_spans(electricity))
+    levels = _levels(spans)
+    recipes = _best_combinations(levels.join(_appliances(spans), "device_id", "left"))
 
     power = F.col("power")
-    base = F.least(power, "base")
-
-    def part(name: Column, rated: Column, watts: Column) -> Column:
-        return F.struct(name.alias("appliance"), rated.alias("rated_power"), watts.alias("power"))
-
-    def share(load: Column) -> Column:
-        return part(load["name"], load["rated"], (power - base) * load["rated"] / F.col("load"))
-
-    unexplained = F.array(part(F.lit("other"), F.lit(None), power - base))
-    above_base = F.when(F.col("load") > 0, F.transform("running", share)).otherwise(unexplained)
-    parts = F.array_append(above_base, part(F.lit("always_on"), F.col("base"), base))
+    explained = F.least(power, "explains_up_to")
+    other = F.struct(F.lit("other").alias("appliance"), *_null_doubles("rated_power", "share"))
     return (
-        join_back(spans, _combinations(meters), ["device_id"])
-        .where((F.col("lowest") <= power) & (power < F.col("highest")))
-        .select("device_id", "since", "until", F.inline(parts))
+        join_back(split(spans.where(power > 0), DAY), recipes, ["device_id", "level"])
+        .select("*", F.inline(F.array_append("parts", other)))
+        .withColumn("power", F.coalesce(F.col("share") * explained, power - explained))
         .where(power > 0)
+        .select("device_id", "since", "until", "appliance", "rated_power", "power")
     )
 
 
 def load_disaggregation(electricity: DataFrame) -> DataFrame:
-    """Per meter, day and appliance: time switched on, mean power while on, and energy."""
-    seconds = elapsed("since", "until", SECOND)
+    """Per meter, day and appliance: time switched on, mean and peak power while on, and energy."""
+    seconds = F.col("seconds")
     joules = F.sum(F.col("power") * seconds)
     return (
-        split(appliance_power(electricity), DAY)
+        appliance_power(electricity)
+        .withColumn("seconds", elapsed("since", "until", SECOND))
         .groupBy("device_id", F.to_date("since").alias("day"), "appliance")
         .agg(
             F.max("rated_power").alias("rated_power"),
             F.sum(seconds).alias("on_s"),
             (joules / F.sum(seconds)).alias("mean_power"),
+            F.max("power").alias("peak_power"),
             (joules / JOULES_PER_KWH).alias("kwh"),
         )
     )
 
 
-def _appliances(spans: DataFrame) -> DataFrame:
-    """Each meter's ``ratings``, falling: the peaks in the histogram of its step sizes."""
-    drop = F.col("power") - F.col("next_power")
-    histogram = (
-        spans.where(drop >= F.greatest(F.lit(MIN_STEP_WATTS), MIN_STEP_SHARE * F.col("power")))
-        .groupBy("device_id", F.floor(F.log2(drop) * SIZES_PER_DOUBLING).alias("size"))
-        .agg(F.count("*").alias("steps"), F.sum(drop).alias("watts"))
+def _null_doubles(*names: str) -> list[Column]:
+    return [F.lit(None).cast("double").alias(name) for name in names]
+
+
+def _total(values: Column | str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
+
+
+def _part(name: Column, rated: Column, spread: Column) -> Column:
+    spread = F.greatest(spread, MIN_SPREAD_SHARE * rated, F.lit(MIN_SPREAD_WATTS))
+    return F.struct(name.alias("name"), rated.alias("rated"), (spread * spread).alias("variance"))
+
+
+def _spans(electricity: DataFrame) -> DataFrame:
+    """Each reading as a span, with its ``level`` and the ``drop`` to the next one."""
+    readings = device_readings(sound_power(electricity), "power")
+    drawn = readings.withColumn("power", F.greatest(F.lit(0.0), "power"))
+    until = F.least("next_timestamp", F.col("timestamp") + F.lit(POWER_HOLDS))
+    return with_next(drawn, ["device_id"], ["power"]).select(
+        "device_id",
+        F.col("timestamp").alias("since"),
+        until.alias("until"),
+        elapsed("timestamp", until, SECOND).alias("held_s"),
+        "power",
+        value_band("power", LEVELS_PER_DOUBLING).alias("level"),
+        (F.col("power") - F.col("next_power")).alias("drop"),
+    )
+
+
+def _levels(spans: DataFrame) -> DataFrame:
+    """Each meter's levels above 0 with their highest ``power``, and the meter's ``base`` load."""
+    meter = Window.partitionBy("device_id")
+    low_position = quantile_position(F.sum("readings").over(meter), ALWAYS_ON_QUANTILE)
+    return (
+        spans.groupBy("device_id", "level")
+        .agg(F.count("*").alias("readings"), F.max("power").alias("power"))
+        .withColumn("past_low", F.sum("readings").over(meter.orderBy("level")) > low_position)
+        .withColumn("base", F.min(F.when(F.col("past_low"), F.col("power"))).over(meter))
+        .where(F.col("power") > 0)
     )
 
+
+def _appliances(spans: DataFrame) -> DataFrame:
+    """Each meter's ``appliances`` by falling power: the hills in the histogram of its drops."""
+    drop, steps = F.col("drop"), F.col("steps")
+    switched = drop >= F.greatest(F.lit(MIN_STEP_WATTS), MIN_STEP_SHARE * F.col("power"))
+    size = F.when(switched, F.floor(F.log2(drop) * SIZES_PER_DOUBLING))
+    totals = {"steps": F.lit(1), "watts": drop, "squares": drop * drop, "held_s": F.col("held_s")}
+
     meter = Window.partitionBy("device_id")
-    near, around = (meter.orderBy("size").rangeBetween(-reach, reach) for reach in (1, 2))
-    steps, watts = (F.sum(name).over(near) for name in ("steps", "watts"))
-    height = F.struct("steps", "size")
-    enough = F.greatest(F.lit(MIN_CYCLES), MIN_CYCLE_SHARE * F.sum("steps").over(meter))
+    by_size = meter.orderBy("size")
+    usual_hold = F.sum("held_s").over(meter) / F.sum(steps).over(meter)
+    below, above = (F.max(steps).over(by_size.rangeBetween(*near)) for near in ((-2, -1), (1, 2)))
+    valley = (VALLEY_DEPTH * steps < below) & (VALLEY_DEPTH * steps < above)
+    hills = (
+        spans.groupBy("device_id", size.alias("size"))
+        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
+        .withColumn("surge", F.col("held_s") / steps < SURGE_SHARE * usual_hold)
+        .where(F.col("size").isNotNull() & ~F.col("surge"))
+        .withColumn("new_hill", valley | (F.col("size") > F.lag("size").over(by_size) + 1))
+        .withColumn("hill", F.count_if("new_hill").over(by_size))
+        .groupBy("device_id", "hill")
+        .agg(*(F.sum(name).alias(name) for name in totals))
+    )
+
+    rated = F.col("watts") / steps
+    spread = F.sqrt(F.greatest(F.col("squares") / steps - rated * rated, F.lit(0.0)))
+    found = F.struct(F.round(rated, 1).alias("rated"), F.round(spread, 1).alias("spread"))
     return (
-        histogram.withColumns({"cycles": steps, "rated": watts / steps})
-        .withColumn("found", (height == F.max(height).over(around)) & (F.col("cycles") >= enough))
-        .where("found")
-        .withColumn("place", F.row_number().over(meter.orderBy(F.desc("cycles"), "size")))
+        hills.withColumn("cycle_share", steps / F.sum(steps).over(meter))
+        .where((steps >= MIN_CYCLES) & (F.col("cycle_share") >= MIN_CYCLE_SHARE))
+        .withColumn("place", F.row_number().over(meter.orderBy(steps.desc(), "hill")))
         .where(F.col("place") <= MAX_APPLIANCES)
         .groupBy("device_id")
-        .agg(F.sort_array(F.collect_list(F.round("rated", 1)), asc=False).alias("ratings"))
+        .agg(F.sort_array(F.collect_list(found), asc=False).alias("appliances"))
     )
 
 
-def _combinations(meters: DataFrame) -> DataFrame:
-    """Each set of appliances ``running``, with the readings it fits best: [lowest, highest)."""
+def _best_combinations(levels: DataFrame) -> DataFrame:
+    """Per level, the ``parts`` that explain it best with their shares, and up to what power."""
 
-    def named(rated: Column, position: Column) -> Column:
+    def numbered(found: Column, position: Column) -> Column:
         name = F.concat(F.lit("load_"), (position + 1).cast("string"))
-        return F.struct(name.alias("name"), rated.alias("rated"))
+        return _part(name, found["rated"], found["spread"])
+
+    appliances = F.coalesce(F.transform("appliances", numbered), F.array())
+    every_set = F.sequence(F.lit(0), F.pow(2, F.size("appliances")).cast("int") - 1)
+    running = F.array_append(
+        F.filter("appliances", lambda _, position: F.getbit("set", position) == 1),
+        _part(F.lit("always_on"), F.col("base"), F.lit(0.0)),
+    )
+    excess, variance = F.col("power") - F.col("rated"), F.col("variance")
+    cost = excess * excess / variance + F.log(variance) + COST_PER_APPLIANCE * F.bit_count("set")
+    candidate = F.struct(F.round(cost, TIE_DECIMALS), "set", "running", "rated", "variance")
 
-    ratings = F.coalesce("ratings", F.array())
-    sets = F.sequence(F.lit(0), F.pow(2, F.size(ratings)).cast("int") - 1)
-    running = F.filter(F.transform(ratings, named), lambda _, i: F.getbit("set", i) == 1)
-    by_load = Window.partitionBy("device_id").orderBy("load", "set")
+    def likeliest_watts(part: Column) -> Column:
+        return F.greatest(part["rated"] + excess * part["variance"] / variance, F.lit(0.0))
 
-    def halfway(neighbour: Column, without: str) -> Column:
-        middle = F.col("base") + (F.col("load") + neighbour.over(by_load)) / 2
-        return F.coalesce(middle, F.lit(float(without)))
+    def with_share(part: Column) -> Column:
+        share = F.try_divide(likeliest_watts(part), "watts").alias("share")
+        return F.struct(part["name"].alias("appliance"), part["rated"].alias("rated_power"), share)
 
     return (
-        meters.withColumn("set", F.explode(sets))
+        levels.withColumn("appliances", appliances)
+        .withColumn("set", F.explode(every_set))
         .withColumn("running", running)
-        .withColumn("load", F.aggregate("running.rated", F.lit(0.0), lambda a, b: a + b))
-        .withColumns(
-            {"lowest": halfway(F.lag("load"), "-inf"), "highest": halfway(F.lead("load"), "inf")}
+        .withColumns({name: _total(f"running.{name}") for name in ("rated", "variance")})
+        .groupBy("device_id", "level", "power")
+        .agg(F.min(candidate).alias("best"))
+        .select("device_id", "level", "power", "best.*")
+        .withColumn("watts", _total(F.transform("running", likeliest_watts)))
+        .select(
+            "device_id",
+            "level",
+            F.transform("running", with_share).alias("parts"),
+            (F.col("rated") + MAX_DEVIATIONS * F.sqrt(variance)).alias("explains_up_to"),
         )
-        .drop("ratings", "set")
     )

@@ -30,7 +30,11 @@ def daily_shapes(electricity: DataFrame) -> DataFrame:
 
 
 def load_shape_clusters(electricity: DataFrame, clusters: int = 6, seed: int = 1) -> DataFrame:
-    """Sort meter-days into ``clusters`` by k-means, with their distance from the group's mean."""
+    """Sort meter-days into ``clusters`` by k-means, with their distance from the group's mean.
+
+    Shapes say when power was drawn and not how much, so a small and a large fridge fall together. A
+    rerun with the same ``seed`` gives the same groups.
+    """
     shapes, count = Scratch(electricity.sparkSession, "shapes").save(daily_shapes(electricity))
     if count:
         # K-means draws its starting points by position, so a rerun needs the rows in the same

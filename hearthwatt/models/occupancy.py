@@ -32,7 +32,12 @@ def occupancy_classifier(
     electricity: DataFrame,
     cutoff: datetime,
 ) -> DataFrame:
-    """Score each radar report from ``cutoff`` on, with a model trained on earlier ones."""
+    """Score each radar report from ``cutoff`` on, with a model trained on earlier ones.
+
+    Motion sensors miss people who sit still, so the model also weighs how long ago and where
+    movement was last seen, the room's lights and power, and the time of day. It uses nothing that
+    happened after the report.
+    """
 
     def recency(event: str, minutes: int) -> Column:
         return F.exp(-elapsed(event, "timestamp", minutes * MINUTE))

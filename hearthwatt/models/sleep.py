@@ -17,7 +17,11 @@ NEUTRAL_PULSE = 65
 
 
 def sleep_classifier(activity: DataFrame, cutoff: datetime) -> DataFrame:
-    """Score each wearer's minutes from ``cutoff`` on, with a model trained on earlier ones."""
+    """Score each wearer's minutes from ``cutoff`` on, with a model trained on earlier ones.
+
+    It sees movement, steps and pulse of the minute and of those around it, and the time of day.
+    Every minute with samples gets a probability, also if it lacks a label or any of those inputs.
+    """
     kind = F.col("raw_kind")
     asleep = F.when(kind.isin(LIGHT_SLEEP, DEEP_SLEEP), True).when(kind.isin(AWAKE, WALKING), False)
     signals = {

@@ -10,12 +10,21 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import DAY, HOUR, MICROSECOND, SECOND, step_number, step_start
+from hearthwatt.functions.clock import (
+    DAY,
+    HOUR,
+    MICROSECOND,
+    MINUTE,
+    SECOND,
+    step_number,
+    step_start,
+)
 from hearthwatt.operators.relations import Measures, measure_folds, measure_values, union_all
-from hearthwatt.operators.sequences import BLOCK, time_block, with_next
+from hearthwatt.operators.sequences import BLOCK, time_block, with_next, with_running
 
-# Cell sizes of aggregate_within. Each divides the next; the last exceeds any span of dates.
-CELL_SIZES = (MICROSECOND, 10 * SECOND, HOUR, 30 * DAY, 6_000_000 * DAY)
+# Cell sizes of aggregate_within. Each divides the next, at most 1000 times but for the last, which
+# exceeds any span of dates.
+CELL_SIZES = (MICROSECOND, SECOND / 1000, SECOND / 4, MINUTE, 4 * HOUR, 30 * DAY, 6_000_000 * DAY)
 
 
 def _micros(time: str) -> Column:
@@ -102,6 +111,35 @@ def time_in_states(
     )
 
 
+def count_within(spans: DataFrame, points: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each distinct span how many ``points`` of its key lie in it, and ``first_at`` when.
+
+    A count of the points still to come is read off at both ends of the span, so this is cheaper
+    than :func:`aggregate_within`. Each row of ``points`` has a ``timestamp``, and stands for as
+    many points as its ``count`` says.
+    """
+    time, sign = F.col("timestamp"), F.col("_sign")
+    ends = F.array(
+        F.struct(F.col("since").alias("timestamp"), F.lit(1).alias("_sign")),
+        F.struct(F.col("until").alias("timestamp"), F.lit(-1).alias("_sign")),
+    )
+    to_come = {
+        "_to_come": (F.sum, F.coalesce("count", F.lit(0))),
+        "_next": (F.min, F.when(sign.isNull(), time)),
+    }
+    stacked = union_all([spans.select("*", F.inline(ends)), points.select(*keys, time, "count")])
+    backwards = stacked.withColumn("_backwards", -_micros("timestamp"))
+    return (
+        with_running(backwards, keys, to_come, order="_backwards", block=-time_block(time))
+        .where(sign.isNotNull())
+        .groupBy(*spans.columns)
+        .agg(
+            F.min(F.when(F.col("_next") < F.col("until"), F.col("_next"))).alias("first_at"),
+            F.sum(sign * F.col("_to_come")).alias("points"),
+        )
+    )
+
+
 def aggregate_within(
     spans: DataFrame,
     points: DataFrame,

@@ -21,7 +21,11 @@ def room_power_with_activity(electricity: DataFrame, activity: DataFrame) -> Dat
 def power_activity_correlation(
     electricity: DataFrame, activity: DataFrame, min_minutes: int = 30
 ) -> DataFrame:
-    """Pearson's and Spearman's correlation of each room's power with its residents' movement."""
+    """Pearson's and Spearman's correlation of each room's power with its residents' movement.
+
+    Both are over the minutes that have power and movement, and are null if either is constant.
+    Spearman's uses ranks, ties sharing their mean, so the odd kettle does not dominate it.
+    """
 
     def mean_rank(value: str) -> Column:
         ascending = Window.partitionBy(*ROOM).orderBy(value)

@@ -41,7 +41,11 @@ def power_by_area_and_date(electricity: DataFrame, zone: str = "UTC") -> DataFra
 def climate_by_area_and_date(
     temperature_and_humidity: DataFrame, air_quality: DataFrame, motion_sensor: DataFrame
 ) -> DataFrame:
-    """The same statistics for temperature, humidity, CO2, fine dust and light, by ``measure``."""
+    """The same statistics for temperature, humidity, CO2, fine dust and light, by ``measure``.
+
+    The five columns are stacked, so one pass serves them all. As in the daily table nothing is
+    cleaned, and a date and area without any value of a measure keeps a row of nulls.
+    """
     values = stack_measures(
         list(DAILY_KEYS),
         (temperature_and_humidity, ["temperature", "humidity"]),

@@ -24,7 +24,11 @@ def silent_devices(
     as_of: datetime,
     silent_for: timedelta = DAY,
 ) -> DataFrame:
-    """The listed devices that by ``as_of`` had sent nothing for over ``silent_for``, or ever."""
+    """The listed devices that by ``as_of`` had sent nothing for over ``silent_for``, or ever.
+
+    Any row in any of the ``messages`` tables is a sign of life, whatever its values. ``last_table``
+    names the one with the latest, the first in the alphabet on ties.
+    """
     now = wall_clock(as_of)
     sent = union_all(
         rows.select("device_id", "timestamp", F.lit(name).alias("last_table"))
@@ -53,18 +57,21 @@ def device_capabilities(zigbee_devices: DataFrame) -> DataFrame:
     """The measures and settings that devices say they have, and on how many devices and models.
 
     Listings whose JSON names none, because it is missing, cut off or empty, count under null.
+    Most devices repeat one of a few long texts every day, so each text is parsed once, and devices
+    are matched to it by its digest.
     """
     entries = F.try_variant_get(parse_whole("definition"), "$.exposes", "array<variant>")
 
     def capability(entry: Column) -> Column:
         return F.struct(*(string_field(entry, name).alias(name) for name in ("property", "unit")))
 
-    named = F.filter(F.transform(entries, capability), lambda found: found["property"].isNotNull())
+    different = F.array_distinct(F.transform(entries, capability))
+    named = F.filter(different, lambda found: found["property"].isNotNull())
+    listings = zigbee_devices.where(present("device_id"))
+    digest = F.sha2("definition", 256).alias("digest")
+    described = listings.select("definition").distinct().select(digest, F.inline_outer(named))
     return (
-        zigbee_devices.where(present("device_id"))
-        .select("device_id", "model", "definition")
-        .distinct()
-        .select("device_id", "model", F.inline_outer(named))
+        join_back(listings.select("device_id", "model", digest).distinct(), described, ["digest"])
         .groupBy("property", "unit")
         .agg(
             F.count_distinct("device_id").alias("devices"),
@@ -78,7 +85,11 @@ def _rebooted() -> Column:
 
 
 def reboots_by_firmware(iot_device_uptime: DataFrame) -> DataFrame:
-    """Restarts per observed day for each firmware; a restart blames the version that ran before."""
+    """Restarts per observed day for each firmware; a restart blames the version that ran before.
+
+    A restart shows as an uptime lower than the device's previous one. Dividing by the time that
+    devices were seen on each version keeps a widespread one from looking worse than a rare one.
+    """
     values = ["uptime_s", "firmware"]
     usable = iot_device_uptime.where(present("device_id", "uptime_s") & clock_is_set())
     reports = greatest_row(usable, ["device_id", "timestamp"], values)
@@ -131,7 +142,11 @@ def reboot_groups(iot_device_uptime: DataFrame, together: timedelta = MINUTE) ->
 def battery_forecast(
     messages: Iterable[DataFrame], new_cell_jump: int = 20, min_span: timedelta = DAY
 ) -> DataFrame:
-    """Fit a line to each sensor's charge since its last new cell, and tell the days it has left."""
+    """Fit a line to each sensor's charge since its last new cell, and tell the days it has left.
+
+    A rise of ``new_cell_jump`` points or more is a new cell. There is no ``drain_per_day`` until
+    the cell has been seen for ``min_span``, and no ``days_left`` unless its charge is falling.
+    """
     levels = union_all(rows.select("device_id", "timestamp", "battery") for rows in messages)
     usable = levels.where(present("device_id") & clock_is_set() & F.col("battery").between(0, 100))
     readings = greatest_row(usable, ["device_id", "timestamp"], ["battery"])

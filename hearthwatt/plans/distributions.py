@@ -17,7 +17,12 @@ MIDDLE_AND_HIGH = {"p50": 0.5, "p95": 0.95}
 
 
 def power_by_area_and_period(electricity: DataFrame) -> DataFrame:
-    """The daily table's statistics per week, month and all time, by area and for all areas."""
+    """The daily table's statistics per week, month and all time, by area and for all areas.
+
+    Quantiles of a longer period cannot be had from daily ones, so these describe the finite
+    readings themselves. Weeks start on Monday. ``all_areas`` tells a total from the group of the
+    null area.
+    """
 
     def period(name: str, start: Column) -> Column:
         return F.struct(F.lit(name).alias("period"), start.cast("date").alias("period_start"))
@@ -38,7 +43,11 @@ def power_by_area_and_period(electricity: DataFrame) -> DataFrame:
 
 
 def power_trailing_quantiles(electricity: DataFrame, days: int = 7) -> DataFrame:
-    """Each area's normal band of power on each day it reported: quantiles of the last ``days``."""
+    """Each area's normal band of power on each day it reported: quantiles of the last ``days``.
+
+    The window is that day and the calendar days before it, and its finite readings all weigh the
+    same. ``days_with_data`` tells how many of those days the band rests on.
+    """
     dated = valid_power(electricity).select("area", day().alias("read_on"), "power")
     windows = F.array(*(F.struct(F.date_add("read_on", n).alias("day")) for n in range(days)))
     bands = describe(dated, ["area"], "power", NORMAL_BAND, split_by=["read_on"], roll_up=windows)
@@ -54,7 +63,10 @@ def power_trailing_quantiles(electricity: DataFrame, days: int = 7) -> DataFrame
 
 
 def power_profile_by_weekday_hour(electricity: DataFrame) -> DataFrame:
-    """Each room's typical week: power by weekday (1 is Monday) and hour of the day."""
+    """Each room's typical week: power by weekday (1 is Monday) and hour of the day.
+
+    It describes the finite readings that have a home and a time; a null area counts as a room.
+    """
     slots = {"weekday": F.weekday(day()) + 1, "hour_of_day": F.hour("timestamp")}
     rows = valid_power(electricity, "home_id").withColumns(slots)
     return _describe_power(rows, [*ROOM, *slots], NORMAL_BAND)
@@ -63,7 +75,11 @@ def power_profile_by_weekday_hour(electricity: DataFrame) -> DataFrame:
 def power_by_activity_level(
     electricity: DataFrame, activity: DataFrame, level_width: int = 20
 ) -> DataFrame:
-    """Each area's power by how much the home's wearers moved in that minute, if that is known."""
+    """Each area's power by how much the home's wearers moved in that minute, if that is known.
+
+    The level is the minute's mean measured intensity, rounded down to ``level_width``. Every finite
+    reading counts once: under the null level if no wearer's sample goes with it.
+    """
     level = (F.floor(F.col("intensity") / level_width) * level_width).cast("int")
     levels = home_intensity(activity).withColumn("activity_level", level)
     readings = electricity.where(is_finite("power")).withColumn("timestamp", minute())
@@ -72,7 +88,11 @@ def power_by_activity_level(
 
 
 def power_by_load_kind_and_date(electricity: DataFrame, zigbee_devices: DataFrame) -> DataFrame:
-    """Daily power by kind of appliance, as each meter was labelled at the time of the reading."""
+    """Daily power by kind of appliance, as each meter was labelled at the time of the reading.
+
+    A plug may be moved to another appliance, so a reading takes the label of its meter's latest
+    listing at or before it, however old. Readings without one count under the null kind.
+    """
     readings = valid_power(electricity).groupBy("device_id", "timestamp", "power").count()
     labels = greatest_row(zigbee_devices, ["device_id", "timestamp"], ["load_kind"])
     labelled = asof_join(readings, labels, ["device_id"]).withColumn("day", day())

@@ -88,7 +88,11 @@ def grid_exchange_by_home_and_date(
 
 
 def appliance_runs(electricity: DataFrame, working_above: float = 10.0) -> DataFrame:
-    """The stretches in which a meter drew more than ``working_above`` watts without a break."""
+    """The stretches in which a meter drew more than ``working_above`` watts without a break.
+
+    A run ends at the meter's next lower reading, or when its last reading goes stale, so the runs
+    of a meter never overlap. Each has its number of readings, its peak and its energy.
+    """
     runs = find_runs(
         held_power(electricity).where(F.col("power") > working_above),
         ["device_id"],
@@ -169,7 +173,12 @@ def counter_energy_top_meters(electricity: DataFrame, places: int = 3) -> DataFr
 
 
 def peak_demand_by_home(electricity: DataFrame) -> DataFrame:
-    """Each home's highest quarter-hour load of the day, and the meter that added most to it."""
+    """Each home's highest quarter-hour load of the day, and the meter that added most to it.
+
+    A meter's load is the mean of its finite readings in the clock quarter-hour, and the home's is
+    the sum over the meters that reported. Ties go to the earlier quarter and the lower
+    ``device_id``.
+    """
 
     def at_highest_power(tie_breaker: str, *columns: str) -> Column:
         return F.min(F.struct(-F.round("power", TIE_DECIMALS), tie_breaker, *columns))

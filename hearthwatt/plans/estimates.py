@@ -77,7 +77,10 @@ def monthly_quantiles(daily_sketches: DataFrame) -> DataFrame:
 
 
 def active_devices(messages: Iterable[DataFrame]) -> DataFrame:
-    """Roughly how many devices and homes reported on each day, and devices in its trailing week."""
+    """Roughly how many devices and homes reported on each day, and devices in its trailing week.
+
+    ``messages`` is exact. An id that is found in several tables or on several days counts once.
+    """
     sent = union_all(rows.select("timestamp", "device_id", "home_id") for rows in messages)
     sketches = (
         sent.where(present("timestamp"))
@@ -107,7 +110,10 @@ def active_devices(messages: Iterable[DataFrame]) -> DataFrame:
 
 
 def chatty_devices(messages: Iterable[DataFrame], min_share: float = 0.0015) -> DataFrame:
-    """The devices that sent about ``min_share`` of all messages or more, with no shuffle of ids."""
+    """The devices that sent about ``min_share`` of all messages or more, with no shuffle of ids.
+
+    ``total_messages`` is exact, and each device's ``messages`` is off by at most 0.03% of that.
+    """
     if not 10 / FREQUENCY_COUNTERS <= min_share <= 1:
         raise ValueError(f"min_share must be from {10 / FREQUENCY_COUNTERS} to 1")
     counters = F.lit(FREQUENCY_COUNTERS)

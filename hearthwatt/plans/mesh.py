@@ -25,7 +25,11 @@ def _current_links(zigbee_devices: DataFrame) -> DataFrame:
 
 
 def mesh_routes(zigbee_devices: DataFrame) -> DataFrame:
-    """Each device's route to its hub, with hops and weakest link, or why it has none."""
+    """Each device's route to its hub, with hops and weakest link, or why it has none.
+
+    A route is ``broken`` if it meets a missing or unlisted parent, and a ``loop`` if it comes to a
+    device twice. ``weakest_link`` is the lowest known link quality on the way.
+    """
     return trace_routes(_current_links(zigbee_devices)).select(
         F.col("node").alias("device_id"),
         "status",
@@ -36,7 +40,11 @@ def mesh_routes(zigbee_devices: DataFrame) -> DataFrame:
 
 
 def mesh_router_load(zigbee_devices: DataFrame) -> DataFrame:
-    """For each device that relays for others, how many would lose their route if it failed."""
+    """For each device that relays for others, how many would lose their route if it failed.
+
+    ``children`` are one link away, ``dependants`` any number, and ``max_depth`` is the most links
+    that one of them needs. No device depends on itself, even in a loop.
+    """
     relays = count_descendants(_current_links(zigbee_devices)).where(F.col("descendants") > 0)
     return relays.select(
         F.col("node").alias("device_id"),

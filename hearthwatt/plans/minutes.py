@@ -64,7 +64,11 @@ def in_minute_order(table: DataFrame) -> DataFrame:
 
 
 def home_power_and_activity_by_minute(electricity: DataFrame, activity: DataFrame) -> DataFrame:
-    """The minute table per home, so that each home's power meets its own wearers' activity."""
+    """The minute table per home, so that each home's power meets its own wearers' activity.
+
+    Rows without a home or a time are left out; all others count, and nothing is filled in.
+    ``power_rows`` and ``activity_rows`` tell a silent side from one that sent no values.
+    """
     keys = ["home_id", "timestamp"]
     both = union_all(
         [

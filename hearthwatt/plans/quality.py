@@ -10,13 +10,17 @@ from hearthwatt.functions.clock import DAY, HOUR, MINUTE, SECOND, elapsed
 from hearthwatt.operators.quantiles import describe
 from hearthwatt.operators.relations import present, union_all
 from hearthwatt.operators.runs import find_runs
-from hearthwatt.operators.spans import aggregate_within
+from hearthwatt.operators.spans import count_within
 from hearthwatt.operators.stretches import merge_stretches, to_stretches
 from hearthwatt.plans.readings import day, device_readings, measured_activity, valid_power
 
 
 def arrival_delay_by_date(electricity: DataFrame, activity: DataFrame) -> DataFrame:
-    """How long rows took to arrive, per day of arrival; this is how far back a refresh reaches."""
+    """How long rows took to arrive, per day of arrival; this is how far back a refresh reaches.
+
+    Delays are in seconds, and those of wrong clocks count too, be they negative or huge.
+    ``late_rows`` arrived on a later date than they belong to.
+    """
 
     def delays(name: str, rows: DataFrame, happened: str, arrived: str) -> DataFrame:
         return rows.where(present(happened, arrived)).select(
@@ -36,7 +40,11 @@ def arrival_delay_by_date(electricity: DataFrame, activity: DataFrame) -> DataFr
 
 
 def late_row_restatements(electricity: DataFrame) -> DataFrame:
-    """The daily figures that changed because rows arrived after their day had closed."""
+    """The daily figures that changed because rows arrived after their day had closed.
+
+    ``before`` is from the finite readings that came on time, and ``after`` from all of them. Days
+    and areas without a late row are left out.
+    """
     late = F.coalesce(F.to_date("received_at") > F.to_date("timestamp"), F.lit(False))
     rows = valid_power(electricity).select(day(), "area", "power", late.alias("late"))
     before, after = (F.struct(F.lit(stage).alias("stage")) for stage in ("before", "after"))
@@ -86,7 +94,10 @@ def minute_coverage_by_date(electricity: DataFrame, activity: DataFrame) -> Data
 def stuck_sensors(
     temperature_and_humidity: DataFrame, min_readings: int = 10, min_length: timedelta = 6 * HOUR
 ) -> DataFrame:
-    """The long stretches in which a thermometer reported one unchanged value."""
+    """The long stretches in which a thermometer reported one unchanged value.
+
+    A real temperature always wavers a little. Gaps between the readings do not end a stretch.
+    """
     runs = find_runs(
         device_readings(temperature_and_humidity, "temperature"),
         ["device_id"],
@@ -113,12 +124,13 @@ def home_outages(messages: Iterable[DataFrame], longer_than: timedelta = 30 * MI
         .select("home_id", F.col("ended_at").alias("since"), F.col("next_at").alias("until"))
     )
     delayed = received.where(F.col("received_at") > F.col("timestamp") + F.lit(MINUTE))
-    return aggregate_within(outages, delayed, ["home_id"], {"buffered": (F.sum, F.lit(1))}).select(
+    by_time = delayed.groupBy("home_id", "timestamp").count()
+    return count_within(outages, by_time, ["home_id"]).select(
         "home_id",
         F.col("since").alias("last_heard_at"),
         F.col("until").alias("back_at"),
         elapsed("since", "until", SECOND).alias("offline_s"),
-        F.coalesce("buffered", F.lit(0)).alias("buffered"),
+        F.col("points").alias("buffered"),
     )
 
 

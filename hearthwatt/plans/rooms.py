@@ -20,7 +20,7 @@ from hearthwatt.operators.quantiles import describe
 from hearthwatt.operators.relations import greatest_row, present
 from hearthwatt.operators.runs import find_runs
 from hearthwatt.operators.sequences import with_previous
-from hearthwatt.operators.spans import aggregate_within, flatten, hold, time_in_states
+from hearthwatt.operators.spans import aggregate_within, count_within, flatten, hold, time_in_states
 from hearthwatt.plans.energy import JOULES_PER_KWH
 from hearthwatt.plans.readings import (
     BULB_HOLDS,
@@ -42,7 +42,11 @@ MICROS_PER_SECOND = SECOND / MICROSECOND
 def power_by_room_temperature(
     electricity: DataFrame, temperature_and_humidity: DataFrame, max_age: timedelta = HOUR
 ) -> DataFrame:
-    """Each room's power by the whole ``degrees`` last known there; null if none is recent."""
+    """Each room's power by the whole ``degrees`` last known there; null if none is recent.
+
+    Each finite reading takes its room's latest plausible temperature, if that is at most
+    ``max_age`` old. This shows at which temperatures heating or cooling sets in.
+    """
     moment = [*ROOM, "timestamp"]
     readings = valid_power(electricity, *ROOM).groupBy(*moment).agg(*power_totals())
     known = greatest_row(room_temperatures(temperature_and_humidity), moment, ["temperature"])
@@ -54,7 +58,11 @@ def power_by_room_temperature(
 
 
 def energy_in_vacant_rooms(electricity: DataFrame, presence: DataFrame) -> DataFrame:
-    """Split each room's energy use by whether its radar saw someone, nobody, or was silent."""
+    """Split each room's energy use by whether its radar saw someone, nobody, or was silent.
+
+    Readings and radar reports each hold until the next or until they go stale, and energy is
+    divided at the exact instants of change. Production counts as no use.
+    """
     meter = [*ROOM, "device_id"]
     readings = greatest_row(valid_power(electricity, *meter), [*meter, "timestamp"], ["power"])
     pieces = time_in_states(
@@ -73,7 +81,11 @@ def energy_in_vacant_rooms(electricity: DataFrame, presence: DataFrame) -> DataF
 
 
 def lights_on_in_vacant_rooms(smart_bulbs: DataFrame, presence: DataFrame) -> DataFrame:
-    """Seconds per room and day with any bulb on, and how many of them with nobody there."""
+    """Seconds per room and day with any bulb on, and how many of them with nobody there.
+
+    Bulbs that burn at the same time count once. A room is vacant only while its radar says so, and
+    so never if it has none.
+    """
     burning = hold(bulb_reports(smart_bulbs), [*ROOM, "device_id"], BULB_HOLDS).where("is_on")
     pieces = time_in_states(
         flatten(burning, ROOM),
@@ -90,7 +102,12 @@ def lights_on_in_vacant_rooms(smart_bulbs: DataFrame, presence: DataFrame) -> Da
 def contact_open_intervals(
     contact_sensors: DataFrame, temperature_and_humidity: DataFrame
 ) -> DataFrame:
-    """Every opening of a door or window, with its length and how cold the room got meanwhile."""
+    """Every opening of a door or window, with its length and how cold the room got meanwhile.
+
+    An opening lasts from a sensor's first open report to its next closed one; of reports at one
+    time, open wins. While none has closed it, ``closed_at`` and ``open_s`` are null and all later
+    temperatures count.
+    """
     sensor = [*ROOM, "device_id"]
     usable = contact_sensors.where(present(*sensor, "contact") & clock_is_set())
     reports = greatest_row(
@@ -115,26 +132,27 @@ def contact_open_intervals(
 
 
 def door_then_motion(opened: DataFrame, triggers: DataFrame, within: timedelta) -> DataFrame:
-    """For each open report, the movement in its home from then through ``within`` later."""
-    length = within + MICROSECOND
+    """For each open report, the movement in its home from then through ``within`` later.
+
+    Both inputs must be distinct. A report that nothing followed stays, with 0 ``triggers``.
+    """
     since = F.col("timestamp")
-    watched = opened.select(
-        "home_id", "device_id", since.alias("since"), (since + F.lit(length)).alias("until")
-    )
-    measures = {"first_motion_at": (F.min, F.col("timestamp")), "triggers": (F.sum, F.lit(1))}
-    return aggregate_within(watched, triggers, ["home_id"], measures, longest=length).select(
-        "home_id",
-        "device_id",
-        F.col("since").alias("open_at"),
-        "first_motion_at",
-        F.coalesce("triggers", F.lit(0)).alias("triggers"),
+    until = since + F.lit(within + MICROSECOND)
+    watched = opened.select("home_id", "device_id", since.alias("since"), until.alias("until"))
+    counted = count_within(watched, triggers.withColumn("count", F.lit(1)), ["home_id"])
+    return counted.drop("until").withColumnsRenamed(
+        {"since": "open_at", "first_at": "first_motion_at", "points": "triggers"}
     )
 
 
 def button_to_light_delay(
     buttons: DataFrame, smart_bulbs: DataFrame, patience: timedelta = 5 * SECOND
 ) -> DataFrame:
-    """Per wall button, how often and how fast a bulb of its room reported after a press."""
+    """Per wall button, how often and how fast a bulb of its room reported after a press.
+
+    A press is answered by the room's first bulb report within ``patience``, whatever its state.
+    Releases are no presses. The delays are in milliseconds, and null if no press was answered.
+    """
     press = [*ROOM, "device_id", "timestamp"]
     pressed = present(*press) & F.col("gesture").isin("single", "double", "hold")
     answers = asof_join(
@@ -152,7 +170,11 @@ def button_to_light_delay(
 
 
 def room_transitions(motion_sensor: DataFrame, max_gap: timedelta = 10 * MINUTE) -> DataFrame:
-    """How often movement in one room was followed by movement in another, and how soon."""
+    """How often movement in one room was followed by movement in another, and how soon.
+
+    A move is two successive triggers of a home in different areas, at most ``max_gap`` apart.
+    ``share`` is its part of all moves out of the same area.
+    """
     gap_s = elapsed("previous_timestamp", "timestamp", SECOND)
     moved = (F.col("area") != F.col("previous_area")) & (gap_s <= max_gap.total_seconds())
     ways_out = Window.partitionBy("home_id", "from_area")

@@ -53,7 +53,11 @@ def power_minute_grid(electricity: DataFrame, bridge: timedelta = POWER_HOLDS) -
 
 
 def power_smoothed(electricity: DataFrame, half_life: timedelta = 30 * MINUTE) -> DataFrame:
-    """Each reading with an exponentially smoothed power, for trend charts."""
+    """Each reading with an exponentially smoothed power, for trend charts.
+
+    A reading weighs more the longer it came after the one before, so a burst of reports does not
+    outweigh a quiet hour. A meter's first reading starts its line.
+    """
     readings = device_readings(electricity, "power")
     smoothed = with_smoothed(readings, ["device_id"], "power", half_life, "smoothed_power")
     return smoothed.withColumn("smoothed_power", zero_if_below("smoothed_power", NOISE_WATTS))

@@ -36,7 +36,11 @@ def measured_pulse() -> Column:
 
 
 def activity_by_user_and_date(activity: DataFrame) -> DataFrame:
-    """Each wearer's steps, movement, sleep and resting pulse per day; re-syncs count once."""
+    """Each wearer's steps, movement, sleep and resting pulse per day; re-syncs count once.
+
+    Of a wearer's samples with the same time, the latest synced is kept. Values that the band did
+    not measure are skipped. The resting pulse is the day's 0.05 quantile.
+    """
     keyed = band_samples(activity).where(present("user_id", "timestamp"))
     pulse = measured_pulse()
     by_pulse = (
@@ -100,7 +104,11 @@ def sleep_sessions(
 
 
 def power_during_sleep(electricity: DataFrame, activity: DataFrame) -> DataFrame:
-    """What a home kept drawing during each resident's sleep, and the area that drew most."""
+    """What a home kept drawing during each resident's sleep, and the area that drew most.
+
+    Sleep is as in :func:`sleep_sessions`. A reading counts for every wearer of the home who was
+    asleep at its time, and a sleep without readings stays, with 0 of them.
+    """
     nights = sleep_sessions(activity, ("home_id", "user_id")).select(
         "home_id", "user_id", F.col("started_at").alias("since"), F.col("ended_at").alias("until")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the Python line behind every column doubles the time it takes to build a plan.
+    # Recording the Python line behind every column makes large plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 # These give way to whatever spark-submit or the cluster's configuration sets.
@@ -15,6 +15,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting wherever one side turns out to be this small in every task.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 

@@ -5,6 +5,7 @@ They go through Hadoop with the session's settings, so they work on any storage
 
 import uuid
 from collections.abc import Iterator
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -19,18 +20,20 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.uri}/{name}")
 
-    def _resolve(self):
+    @cached_property
+    def _resolved(self):
+        """Hadoop's file system and path objects."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
     def exists(self) -> bool:
         """Whether anything is stored here."""
-        storage, path = self._resolve()
+        storage, path = self._resolved
         return storage.exists(path)
 
     def names(self) -> Iterator[str]:
         """The names directly inside this folder, or a file's own, fetched as they are asked for."""
-        storage, path = self._resolve()
+        storage, path = self._resolved
         if storage.exists(path):
             entries = storage.listStatusIterator(path)
             while entries.hasNext():
@@ -38,7 +41,7 @@ class Location:
 
     def write_note(self, text: str) -> None:
         """Replace this file by a short text."""
-        storage, path = self._resolve()
+        storage, path = self._resolved
         stream = storage.create(path, True)
         try:
             stream.write(text.encode())
@@ -47,7 +50,7 @@ class Location:
 
     def read_note(self) -> str:
         """The text of this file; empty if there is none."""
-        storage, path = self._resolve()
+        storage, path = self._resolved
         if not storage.exists(path):
             return ""
         stream = storage.open(path)
@@ -63,15 +66,15 @@ class OwnFolder(Location):
     def __init__(self, parent: Location, label: str):
         self.name = f"{label}-{uuid.uuid4().hex}"
         super().__init__(parent.spark, f"{parent.uri}/{self.name}")
-        storage, path = self._resolve()
+        storage, path = self._resolved
         storage.mkdirs(path)
 
     def remove(self) -> None:
         """Delete the folder and its contents."""
-        storage, path = self._resolve()
+        storage, path = self._resolved
         storage.delete(path, True)
 
     def remove_at_exit(self) -> None:
         """Delete the folder when the application ends; until then DataFrames may read from it."""
-        storage, path = self._resolve()
+        storage, path = self._resolved
         storage.deleteOnExit(path)

@@ -28,8 +28,11 @@ def folder_name(column: str, partition: Partition) -> str:
 
 
 def distinct_values(column: str) -> Column:
-    """Aggregate: the column's values, null too, as one-field rows. Meant for partition columns."""
-    return F.collect_set(F.struct(column))
+    """Aggregate: a partition column's values, null too, as one-field rows.
+
+    They are given as text, because observed dates pass through a calendar that lacks some days.
+    """
+    return F.collect_set(F.struct(F.col(column).cast("string")))
 
 
 class Table:
@@ -194,7 +197,9 @@ class DerivedTable(Table):
         return [self.location / name for name in self.location.names() if name in wanted]
 
     def _predicate(self, partitions: Collection[Partition]) -> str:
-        tests = ("IS NULL" if value is None else f"= '{value}'" for value in partitions)
+        tests = ["IS NULL"] if None in partitions else []
+        if values := ", ".join(f"'{value}'" for value in partitions if value is not None):
+            tests.append(f"IN ({values})")
         return " OR ".join(f"{self.layout.column} {test}" for test in tests) or "false"
 
     def _write_no_rows(self, folder: Location, like: DataFrame) -> None:

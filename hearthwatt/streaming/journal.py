@@ -28,7 +28,7 @@ def record(batch: Batch, entries: DataFrame) -> tuple[set[date | None], DataFram
         .option("partitionOverwriteMode", "dynamic")
         .parquet(journal.uri, mode="overwrite")
     )
-    days = {day for (day,) in seen.get["days"]}
+    days = {day and date.fromisoformat(day) for (day,) in seen.get["days"]}
     reader = journal.spark.read.schema(numbered.schema)
     if days:
         reader = reader.option("basePath", journal.uri)

@@ -63,7 +63,8 @@ def test_monthly_quantiles(spark, folder):
 def test_active_devices(spark, folder):
     sql = f"""WITH sent AS ({MESSAGES})
               SELECT d, count(*), count(DISTINCT device_id), count(DISTINCT home_id),
-                     (SELECT count(DISTINCT device_id) FROM sent w WHERE w.d BETWEEN s.d - 6 AND s.d)
+                     (SELECT count(DISTINCT device_id) FROM sent w
+                      WHERE w.d BETWEEN s.d - 6 AND s.d)
               FROM sent s WHERE d IS NOT NULL GROUP BY d ORDER BY d"""
     expected = [(day, rows, *map(roughly, counts)) for day, rows, *counts in ask(folder, sql)]
     assert sorted(map(tuple, QUERIES["approx_active_devices"](spark, folder).collect())) == expected

@@ -3,7 +3,6 @@ import sys
 from datetime import datetime
 
 import pytest
-from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import DAY, HOUR, MINUTE, SECOND, elapsed, floor_time, step_number
 from hearthwatt.functions.numeric import array_quantile, is_finite, pearson, value_band

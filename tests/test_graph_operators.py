@@ -59,7 +59,8 @@ def test_descendants(spark, parents):
         for distance, reached in enumerate(walk(parents, node)):
             distances[reached].append(distance)
     expected = [(node, d.count(1), len(d) - 1, max(d)) for node, d in distances.items()]
-    assert_rows(count_descendants(frame(spark, "node long, parent long", parents.items())), expected)
+    nodes = frame(spark, "node long, parent long", parents.items())
+    assert_rows(count_descendants(nodes), expected)
 
 
 def lowest_connected(links) -> dict[int, int]:
@@ -108,6 +109,6 @@ def test_both_routes_to_coincidences_connect_the_same_members(spark, crowd):
 def test_a_crowd_is_not_paired_up(spark):
     members = 2000
     cuts = [(1, n, at(cut) + n % 50 * SECOND) for n in range(members) for cut in ("03:00", "09:30")]
-    links = [link[1:] for link in rows_of(coincidence_links(frame(spark, EVENTS, cuts), ["k"], MINUTE))]
+    links = rows_of(coincidence_links(frame(spark, EVENTS, cuts), ["k"], MINUTE).drop("k"))
     assert len(links) < 20 * members
     assert lowest_connected(set(links)) == dict.fromkeys(range(1, members), 0)

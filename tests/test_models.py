@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import DAY, HOUR, MINUTE, clock_is_set, wall_clock
+from hearthwatt.functions.clock import DAY, HOUR, MINUTE, SECOND, wall_clock
 from hearthwatt.models import queries
 from hearthwatt.models.appliances import appliance_classifier
 from hearthwatt.models.disaggregation import load_disaggregation
@@ -21,7 +21,7 @@ from hearthwatt.models.queries import DEFAULT_CUTOFF as CUTOFF
 from hearthwatt.models.routines import routine_anomaly_scores
 from hearthwatt.models.sleep import sleep_classifier
 from hearthwatt.plans.energy import energy_by_meter_and_date
-from hearthwatt.plans.readings import OVERFLOW_WATTS
+from hearthwatt.plans.readings import sound_power
 from hearthwatt.sources.lake import read_sources
 from tests.compare import ask, assert_rows, rows_of
 from tests.small_tables import JAN_1, at, reading, source
@@ -64,13 +64,15 @@ def test_ridge_fit_equals_least_squares_on_the_whole_group(spark, request, data)
 def test_forecast_beats_flat_guesses(spark, large_sample):
     sql = f"""SELECT device_id, avg(y), median(y)
               FROM (SELECT device_id, avg(power) AS y FROM electricity
-                    WHERE isfinite(power) AND "timestamp" >= '2020-01-01' AND "timestamp" < '{CUTOFF}'
+                    WHERE isfinite(power)
+                      AND "timestamp" >= '2020-01-01' AND "timestamp" < '{CUTOFF}'
                     GROUP BY device_id, date_trunc('hour', "timestamp"))
               WHERE device_id IS NOT NULL GROUP BY 1"""
     flat = pd.DataFrame(ask(large_sample, sql), columns=["device_id", "mean", "median"])
     result = table_of(queries.power_forecast(spark, large_sample)).merge(flat)
     assert len(result) == 48 * len(flat)
-    error = result[["forecast_power", "mean", "median"]].sub(result.actual_power, axis=0).abs().mean()
+    guesses = result[["forecast_power", "mean", "median"]]
+    error = guesses.sub(result.actual_power, axis=0).abs().mean()
     assert error["forecast_power"] < 0.8 * min(error["mean"], error["median"])
 
 
@@ -153,7 +155,8 @@ def test_occupancy_is_inferred_from_the_past_alone(spark, sample):
 
     so_far = F.col("timestamp") <= wall_clock(scored.timestamp.median().to_pydatetime())
     cut_short = {name: rows.where(so_far) for name, rows in tables.items()}
-    cut_short["presence"] = changed_from_cutoff(cut_short["presence"], "occupied", ~F.col("occupied"))
+    flipped = ~F.col("occupied")
+    cut_short["presence"] = changed_from_cutoff(cut_short["presence"], "occupied", flipped)
     blind = occupancy_classifier(**cut_short, cutoff=CUTOFF)
     assert_rows(blind.drop("occupied"), rows_of(result.where(so_far).drop("occupied")))
 
@@ -186,7 +189,8 @@ def test_appliances_are_recognised_from_other_meters_labels(spark, large_sample)
 def test_a_meters_own_label_is_left_out(spark, labels, predictions):
     meters = [reading(at("12:00"), None, w, device_id=n) for n, w in enumerate([8, 8, 2500, 2500])]
     listings = [
-        {"device_id": n, "timestamp": at("00:00"), "load_kind": kind} for n, kind in enumerate(labels)
+        {"device_id": n, "timestamp": at("00:00"), "load_kind": kind}
+        for n, kind in enumerate(labels)
     ]
     result = appliance_classifier(
         source(spark, "electricity", meters), source(spark, "zigbee_devices", listings)
@@ -213,9 +217,29 @@ def test_disaggregation_recovers_planted_appliances(spark):
     assert sorted(found.rated_power) == pytest.approx([50, 120, 700, 2000], rel=0.03)
 
 
+def test_disaggregation_tells_a_varying_load_from_a_fixed_one_and_a_surge(spark):
+    draw, rows, kwh = random.Random(3), [], defaultdict(float)
+    for minute in range(5 * 1440):
+        time = at("00:00") + minute * MINUTE
+        running = {
+            "always_on": 140,
+            "load_1": 2800 * (minute % 311 < 30),
+            "load_2": (900 + minute // 83 % 7 * 100) * (minute % 83 < 25),
+        }
+        watts = sum(running.values()) * draw.gauss(1, 0.01)
+        if minute % 83 == 0:
+            rows.append(reading(time - 2 * SECOND, None, watts + 450))
+        rows.append(reading(time, None, watts))
+        for name, power in running.items():
+            kwh[name] += power / 60_000
+    result = table_of(load_disaggregation(source(spark, "electricity", rows)))
+    found = result[result.appliance != "other"].groupby("appliance").kwh.sum()
+    assert found.to_dict() == pytest.approx(kwh, rel=0.05)
+
+
 def test_disaggregated_energy_adds_up_to_the_metered(spark, awkward):
     [electricity] = read_sources(spark, awkward, "electricity").values()
-    sound = electricity.where(clock_is_set() & (F.col("power") != OVERFLOW_WATTS))
+    sound = sound_power(electricity)
     metered = energy_by_meter_and_date(sound).select("device_id", "day", "consumed_kwh")
     parts = load_disaggregation(electricity).groupBy("device_id", "day").sum("kwh")
     assert_rows(parts, rows_of(metered.where(F.col("consumed_kwh") > 0)))

@@ -1,6 +1,7 @@
 """Settings, source tables, and the ways in which derived tables are written."""
 
 from dataclasses import replace
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -111,6 +112,12 @@ def test_only_the_named_partitions_are_replaced(spark, table):
     assert table.dates_from(JAN_2) == {JAN_3}
 
 
+@pytest.mark.parametrize("day", [date.min, date(1582, 10, 10), date.max])
+def test_any_date_can_be_replaced(spark, table, day):
+    table.replace_partitions(frame(spark, COLUMNS, [(day, 9)]), [day])
+    assert_rows(table.read_partitions([day]), [(day, 9)])
+
+
 def test_a_merge_that_is_cut_short_loses_nothing(spark, table):
     like = frame(spark, COLUMNS, [])
 

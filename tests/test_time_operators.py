@@ -13,7 +13,14 @@ from hearthwatt.operators.asof import asof_join
 from hearthwatt.operators.runs import find_runs
 from hearthwatt.operators.sequences import with_next, with_previous, with_running
 from hearthwatt.operators.smoothing import with_smoothed
-from hearthwatt.operators.spans import aggregate_within, flatten, hold, split, time_in_states
+from hearthwatt.operators.spans import (
+    aggregate_within,
+    count_within,
+    flatten,
+    hold,
+    split,
+    time_in_states,
+)
 from hearthwatt.operators.stretches import merge_stretches, to_stretches
 from tests.compare import assert_rows, rows_of
 from tests.small_tables import JAN_2, JAN_3, at, frame
@@ -177,8 +184,10 @@ def test_aggregates_within_spans_of_any_length(spark, longest):
         inside = [time for _, time, _ in series[key] if start <= time < end]
         expected.append((key, start, end, len(inside) or None, min(inside, default=None)))
     measures = {"n": (F.sum, F.lit(1)), "first": (F.min, F.col("timestamp"))}
-    sides = frame(spark, SPANS, spans), shuffled(spark, series)
-    assert_rows(aggregate_within(*sides, ["k"], measures, longest=longest), expected)
+    asking, points = frame(spark, SPANS, spans), shuffled(spark, series)
+    assert_rows(aggregate_within(asking, points, ["k"], measures, longest=longest), expected)
+    doubled = [(*span, 2 * (count or 0), first) for *span, count, first in expected]
+    assert_rows(count_within(asking, points.withColumn("count", F.lit(2)), ["k"]), doubled)
 
 
 @pytest.mark.parametrize("half_life", [20 * SECOND, 30 * MINUTE, 30 * DAY])

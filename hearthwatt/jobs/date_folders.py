@@ -18,10 +18,15 @@ _METER = ("home_id", "device_id", "area")
 
 
 def write_date_folders(lake: Lake) -> int:
-    """Replace the copy by all raw rows, verify the stored row count, and return it."""
-    if lake.derived(HOURLY_ARCHIVE).exists():
-        raise StorageError(f"a new copy would repeat the readings that are in {HOURLY_ARCHIVE}")
+    """Replace the copy by the raw rows, verify the stored row count, and return it.
+
+    Dates that retention has archived are not copied again, or they would count twice. Rows that
+    reach such a date afterwards are therefore found only in the raw table.
+    """
     electricity = lake.source("electricity").read()
+    if archived := lake.derived(HOURLY_ARCHIVE).dates_from(date.min):
+        day = calendar_date(electricity, "timestamp")
+        electricity = electricity.where(day.isNull() | ~day.isin(*map(str, archived)))
     copy = lake.derived(ELECTRICITY_BY_DATE)
     copy.replace(electricity)
     stored, expected = copy.read().count(), electricity.count()

@@ -40,7 +40,7 @@ def on_dates(rows: DataFrame, dates: Collection[date | None]) -> DataFrame:
         return F.lit(naive.replace(tzinfo=UTC)) if zoned else wall_clock(naive)
 
     if len(stretches) > MAX_PUSHED_RANGES:
-        tests = [calendar_date(rows, "timestamp").isin(known)]
+        tests = [calendar_date(rows, "timestamp").isin(*map(str, known))]
     else:
         tests = [
             timestamp.between(moment(days[0], time.min), moment(days[-1], time.max))

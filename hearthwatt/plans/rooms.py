@@ -139,9 +139,12 @@ def door_then_motion(opened: DataFrame, triggers: DataFrame, within: timedelta)
     since = F.col("timestamp")
     until = since + F.lit(within + MICROSECOND)
     watched = opened.select("home_id", "device_id", since.alias("since"), until.alias("until"))
-    counted = count_within(watched, triggers.withColumn("count", F.lit(1)), ["home_id"])
-    return counted.drop("until").withColumnsRenamed(
-        {"since": "open_at", "first_at": "first_motion_at", "points": "triggers"}
+    return count_within(watched, triggers.withColumn("count", F.lit(1)), ["home_id"]).select(
+        "home_id",
+        "device_id",
+        F.col("since").alias("open_at"),
+        F.col("first_at").alias("first_motion_at"),
+        F.col("points").alias("triggers"),
     )
 
 

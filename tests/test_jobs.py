@@ -11,7 +11,7 @@ from hearthwatt.jobs.build import DAILY_POWER, MINUTES, RECIPES, build_tables, c
 from hearthwatt.jobs.checks import CheckFailed
 from hearthwatt.sources.columns import ColumnError
 from hearthwatt.sources.lake import open_lake
-from hearthwatt.sources.tables import DerivedTable, StorageError
+from hearthwatt.sources.tables import DerivedTable
 from tests.compare import assert_rows, rows_of
 from tests.crashes import crashing
 from tests.small_tables import (
@@ -174,8 +174,17 @@ def test_retention_neither_loses_nor_doubles_readings(lake, after):
     remaining = lake.derived(date_folders.ELECTRICITY_BY_DATE).read()
     assert_rows(remaining.select("power"), [(50.0,), (7.0,)])
     assert data_files(lake.source("electricity").location.uri) == raw_files
-    with pytest.raises(StorageError, match="would repeat the readings"):
-        date_folders.write_date_folders(lake)
+
+
+def test_a_new_copy_takes_in_new_dates_but_not_archived_ones(lake):
+    date_folders.write_date_folders(lake)
+    date_folders.apply_retention(lake, JAN_2)
+    deliver(lake, "electricity", [reading(at("08:00", JAN_3), "hall", 1)])
+    assert date_folders.write_date_folders(lake) == 3
+
+    assert date_folders.apply_retention(lake, JAN_3) == {JAN_2}
+    assert_rows(date_folders.hourly_archive(lake).agg(F.sum("row_count")), [(12,)])
+    assert lake.derived(date_folders.ELECTRICITY_BY_DATE).partitions() == {JAN_3, None}
 
 
 def test_monthly_quantiles_need_only_the_stored_sketches(lake):

@@ -184,7 +184,10 @@ def _parameter(query: Query, setting: str) -> tuple[str, object]:
     kinds = {parameter.name: parameter.annotation for parameter in own}
     if name not in kinds:
         raise ConfigError(f"{query.__name__} has no parameter {name}; it has {list(kinds)}")
-    return name, (datetime.fromisoformat if kinds[name] is datetime else kinds[name])(text)
+    try:
+        return name, (datetime.fromisoformat if kinds[name] is datetime else kinds[name])(text)
+    except ValueError as error:
+        raise ConfigError(f"cannot set {name}: {error}") from error
 
 
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:

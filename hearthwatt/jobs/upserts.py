@@ -50,7 +50,7 @@ def insert_unseen(table: DerivedTable, rows: DataFrame) -> int:
     """
     sizes = table.partitions_of(rows)
     stored = table.read_partitions(sizes, like=rows)
-    if sum(sizes.values()) <= MAX_BROADCAST_HASHES:
+    if table.exists() and sum(sizes.values()) <= MAX_BROADCAST_HASHES:
         row_hash = F.xxhash64(*rows.columns)
         hashes = F.broadcast(rows.select(row_hash.alias("_hash")))
         stored = stored.join(hashes, row_hash == F.col("_hash"), "left_semi")

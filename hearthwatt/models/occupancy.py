@@ -5,13 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import HOUR, MINUTE, day_angle, elapsed, wall_clock
+from hearthwatt.functions.clock import HOUR, MINUTE, day_angle, elapsed, floor_time, wall_clock
 from hearthwatt.models.binary import score_held_out
 from hearthwatt.operators.asof import asof_join
 from hearthwatt.operators.relations import greatest_row, present
 from hearthwatt.plans.readings import (
     BULB_HOLDS,
-    POWER_HOLDS,
     ROOM,
     bulb_reports,
     mean_power,
@@ -23,6 +22,8 @@ from hearthwatt.plans.readings import (
 # Long enough to remember who went into a bedroom the evening before.
 MOTION_MEMORY = 10 * HOUR
 RECENCY_MINUTES = (1, 10, 60)
+# Even an idle meter reports this often.
+POWER_STEP = 10 * MINUTE
 
 
 def occupancy_classifier(
@@ -73,15 +74,17 @@ def _with_surroundings(
     moment = [*ROOM, "timestamp"]
     room_motion = greatest_row(motion_sensor.where(present("occupancy")), moment, ["occupancy"])
     home_motion = motion_triggers(motion_sensor).withColumnRenamed("area", "moved_in")
-    # A minute's mean is known only once the minute is over.
-    power = mean_power(valid_power(electricity, *ROOM), list(ROOM), MINUTE)
-    power = power.withColumn("timestamp", F.col("timestamp") + F.lit(MINUTE))
     for name, reports, keys, memory in (
         ("room_motion_at", room_motion, ROOM, MOTION_MEMORY),
         ("home_motion_at", home_motion, ["home_id"], MOTION_MEMORY),
         ("light_at", bulb_reports(smart_bulbs).drop("device_id"), ROOM, BULB_HOLDS),
-        ("power_at", power, ROOM, POWER_HOLDS),
     ):
         joined = asof_join(moments, reports, keys, tolerance=memory)
         moments = joined.withColumnRenamed("matched_at", name)
-    return moments
+
+    # A step's mean power is known only once the step is over, so the one before is used.
+    power = mean_power(valid_power(electricity, *ROOM), list(ROOM), POWER_STEP)
+    last_step = floor_time("timestamp", POWER_STEP) - F.lit(POWER_STEP)
+    return moments.withColumn("step", last_step).join(
+        power.withColumnRenamed("timestamp", "step"), [*ROOM, "step"], "left"
+    )

@@ -1,7 +1,5 @@
 """Learn each home's daily routine, and find the days that break it."""
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from hearthwatt.plans.readings import (
 )
 
 DAY_PARTS = ("night", "morning", "afternoon", "evening")
-# For these, a part of the day without a message is a true zero, and not a missing value.
+# For these, silence is a true zero as long as the home's other sensors are heard meanwhile.
 COUNTS = ("motion", "doors")
 
 # Scales a median absolute deviation to the standard deviation of normal data.
@@ -85,24 +83,23 @@ def routine_anomaly_scores(
 
 
 def _daily_figures(**signals: tuple[DataFrame, Column]) -> DataFrame:
-    """One ``value`` per home, day, ``signal`` and ``part``, for the days with any message."""
+    """One ``value`` per home, day, ``signal`` and ``part``; none for sensors that were offline."""
     part = F.lit(list(DAY_PARTS))[(F.hour("timestamp") * len(DAY_PARTS) / 24).cast("int")]
-    seen = union_all(
-        rows.where(clock_is_set())
-        .groupBy("home_id", day(), F.lit(name).alias("signal"), part.alias("part"))
-        .agg(figure.cast("double").alias("value"))
-        for name, (rows, figure) in signals.items()
-    )
-    zeros = [
-        F.struct(F.lit(name).alias("signal"), F.lit(when).alias("part"), F.lit(0.0).alias("value"))
-        for name, when in product(COUNTS, DAY_PARTS)
-    ]
-    figures = F.collect_list(F.struct("signal", "part", "value"))
+
+    def figures(name: str, rows: DataFrame, value: Column) -> DataFrame:
+        # A wrist band syncs by another way, so its samples do not show that the home was online.
+        zeros = dict.fromkeys(() if name == "activity" else COUNTS, F.lit(0.0))
+        values = zeros | {name: value.cast("double")}
+        return (
+            rows.where(clock_is_set())
+            .groupBy("home_id", day(), part.alias("part"))
+            .agg(*(figure.alias(signal) for signal, figure in values.items()))
+            .unpivot(["home_id", "day", "part"], list(values), "signal", "value")
+        )
+
     return (
-        seen.repartition("home_id")
-        .groupBy("home_id", "day")
-        .agg(F.concat(figures, F.array(*zeros)).alias("figures"))
-        .select("home_id", "day", F.inline("figures"))
+        union_all(figures(name, *signal) for name, signal in signals.items())
+        .repartition("home_id")
         .groupBy("home_id", "day", "signal", "part")
         .agg(F.max("value").alias("value"))
     )

@@ -12,7 +12,7 @@ from hearthwatt.functions.strict_json import parse_whole, string_field
 from hearthwatt.operators.coincidence import coincidence_links
 from hearthwatt.operators.components import connected_components
 from hearthwatt.operators.relations import greatest_row, join_back, present, union_all
-from hearthwatt.operators.sequences import with_previous
+from hearthwatt.operators.sequences import in_blocks, with_previous, with_running
 
 # A counter of more than about 31 years is garbage, and would put a boot time out of range.
 MAX_UPTIME_S = 1_000_000_000
@@ -152,23 +152,18 @@ def battery_forecast(
     readings = greatest_row(usable, ["device_id", "timestamp"], ["battery"])
 
     rise = F.col("battery") - F.col("previous_battery")
-    cells = (
-        with_previous(readings, ["device_id"], ["battery"])
-        .where(rise.isNull() | (rise >= new_cell_jump))
-        .groupBy("device_id")
-        .agg(F.max("timestamp").alias("cell_since"))
-    )
+    new_cell_at = F.when(rise.isNull() | (rise >= new_cell_jump), F.col("timestamp"))
+    steps = with_previous(in_blocks(readings), ["device_id"], ["battery"])
     slope = F.regr_slope("battery", elapsed("cell_since", "timestamp", DAY))
     long_enough = F.max("timestamp") >= F.col("cell_since") + F.lit(min_span)
-    drain = F.col("drain_per_day")
-    return (
-        join_back(readings, cells, ["device_id"])
-        .where(F.col("timestamp") >= F.col("cell_since"))
+    cells = (
+        with_running(steps, ["device_id"], {"cell_since": (F.max, new_cell_at)})
         .groupBy("device_id", "cell_since")
         .agg(
             F.count("*").alias("readings"),
             F.max_by("battery", "timestamp").alias("last_battery"),
             F.when(long_enough, zero_if_below(-slope, 1e-9)).alias("drain_per_day"),
         )
-        .withColumn("days_left", F.when(drain > 0, F.col("last_battery") / drain))
     )
+    current, drain = greatest_row(cells, ["device_id"], cells.columns[1:]), F.col("drain_per_day")
+    return current.withColumn("days_left", F.when(drain > 0, F.col("last_battery") / drain))

@@ -126,7 +126,19 @@ class DerivedTable(Table):
         return self.spark.read.schema(schema).parquet(*folders)
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace the whole table, and return the number of rows written."""
+        """Replace the whole table, and return the number of rows written.
+
+        A plain Parquet overwrite clears the table first. Swapping its folders instead keeps the old
+        rows readable until all new ones are written, and keeps them if that fails.
+        """
+        if self.format != "delta" and self.key.layout and self.exists():
+            self.recover()
+            count, written = self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
+            if count:
+                for folder in self._folders_besides(written):
+                    self._write_no_rows(folder, like=rows)
+                return count
+            rows = rows.limit(0)
         count, _ = self._write(rows, "overwrite", partitionOverwriteMode="static")
         return count
 
@@ -196,6 +208,12 @@ class DerivedTable(Table):
         wanted = {folder_name(self.layout.column, partition) for partition in partitions}
         return [self.location / name for name in self.location.names() if name in wanted]
 
+    def _folders_besides(self, partitions: Collection[Partition]) -> list[Location]:
+        column = self.layout.column
+        stored = {name for name in self.location.names() if name.startswith(f"{column}=")}
+        others = stored - {folder_name(column, partition) for partition in partitions}
+        return [self.location / name for name in others]
+
     def _predicate(self, partitions: Collection[Partition]) -> str:
         tests = ["IS NULL"] if None in partitions else []
         if values := ", ".join(f"'{value}'" for value in partitions if value is not None):

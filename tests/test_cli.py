@@ -43,6 +43,7 @@ def test_a_backfill_takes_a_range(lake, run):
 def test_a_query_takes_parameters_and_writes_its_rows(spark, run, tmp_path):
     query, output = ("query", "power_by_area_and_local_date"), str(tmp_path / "result")
     assert run(*query, "--set", "colour=red") == 1
+    assert run("query", "silent_devices", "--set", "as_of=soon") == 1
     assert run(*query, "--set", "zone=Pacific/Kiritimati", "--output", output) == 0
     assert_rows(spark.read.parquet(output).select("timestamp").distinct(), [(JAN_2,), (None,)])
 

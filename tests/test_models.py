@@ -245,10 +245,12 @@ def test_disaggregated_energy_adds_up_to_the_metered(spark, awkward):
     assert_rows(parts, rows_of(metered.where(F.col("consumed_kwh") > 0)))
 
 
-def test_a_day_away_breaks_the_routine_and_weekends_do_not(spark):
+def test_a_day_away_breaks_the_routine_but_weekends_and_outages_do_not(spark):
     draw, away, power, motion = random.Random(2), JAN_1 + 9 * DAY, [], []
     for quarter in range(28 * 96):
         time = at("00:00") + quarter * 15 * MINUTE
+        if time.date() == away + 7 * DAY and time.hour >= 6:
+            continue
         at_home = time.hour >= (9 if time.weekday() >= 5 else 18) or time.hour == 7
         busy = at_home and time.date() != away
         power.append(reading(time, "hall", (900 if busy else 60) * draw.uniform(0.8, 1.2)))

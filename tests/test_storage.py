@@ -103,6 +103,19 @@ def test_an_empty_table_replaces_the_rows_and_keeps_its_columns(spark, table):
     assert_rows(table.read(), [])
 
 
+def test_a_replaced_table_has_only_the_new_rows_and_columns(spark, table):
+    assert table.replace(frame(spark, "day date, name string", [(JAN_3, "new")])) == 1
+    assert_rows(table.read(), [(JAN_3, "new")])
+
+
+def test_a_failed_replacement_leaves_the_old_rows(spark, table):
+    # The failure is made up for the test.
+    broken = spark.range(2).select(F.lit(JAN_1).alias("day"), (1 / F.col("id")).alias("v"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        table.replace(broken)
+    assert_rows(table.read(), ROWS)
+
+
 def test_only_the_named_partitions_are_replaced(spark, table):
     untouched = {path for path in data_files(table.location.uri) if str(JAN_1) in str(path)}
     table.replace_partitions(frame(spark, COLUMNS, [(JAN_3, 9)]), [JAN_2, JAN_3, None])

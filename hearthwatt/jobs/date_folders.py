@@ -23,8 +23,9 @@ def write_date_folders(lake: Lake) -> int:
     Dates that retention has archived are not copied again, or they would count twice. Rows that
     reach such a date afterwards are therefore found only in the raw table.
     """
-    electricity = lake.source("electricity").read()
-    if archived := lake.derived(HOURLY_ARCHIVE).dates_from(date.min):
+    electricity, archive = lake.source("electricity").read(), lake.derived(HOURLY_ARCHIVE)
+    archive.recover()
+    if archived := archive.dates_from(date.min):
         day = calendar_date(electricity, "timestamp")
         electricity = electricity.where(day.isNull() | ~day.isin(*map(str, archived)))
     copy = lake.derived(ELECTRICITY_BY_DATE)

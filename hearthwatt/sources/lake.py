@@ -6,6 +6,7 @@ from hearthwatt.functions.clock import on_utc_clock
 from hearthwatt.sources.catalog import RAW_TABLES, SOURCES, TableKey
 from hearthwatt.sources.config import LakeConfig
 from hearthwatt.sources.files import Location
+from hearthwatt.sources.parquet import ParquetTable
 from hearthwatt.sources.scratch import Scratch
 from hearthwatt.sources.tables import DerivedTable, StorageError, Table
 
@@ -41,6 +42,8 @@ class Lake:
             other = f"{self._location(source).uri}/"
             if folder.startswith(other) or other.startswith(folder):
                 raise StorageError(f"writing {key} would change the source table {source}")
+        if self.config.table_format == "parquet":
+            return ParquetTable(key, self._location(key))
         return DerivedTable(key, self._location(key), self.config.table_format)
 
     def register_raw_views(self) -> list[TableKey]:

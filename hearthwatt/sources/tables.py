@@ -1,6 +1,5 @@
 """Handles on stored tables: read-only ones for sources, writable ones for derived tables."""
 
-import json
 import logging
 from collections.abc import Callable, Collection
 from datetime import date
@@ -9,24 +8,18 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hearthwatt.sources.catalog import Layout, TableKey
-from hearthwatt.sources.files import Location, OwnFolder
+from hearthwatt.sources.files import Location
 
 log = logging.getLogger(__name__)
 
 # A date, its ISO text, or a bucket number.
 Partition = date | str | int | None
-NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class StorageError(RuntimeError):
     """A table is missing, or cannot be used in the way asked for."""
 
 
-def folder_name(column: str, partition: Partition) -> str:
-    """The folder in which Spark stores a partition."""
-    return f"{column}={NULL_FOLDER if partition is None else partition}"
-
-
 def distinct_values(column: str) -> Column:
     """Aggregate: a partition column's values, null too, as one-field rows.
 
@@ -73,15 +66,18 @@ class Table:
         """The table's rows as they are appended, with its stored schema."""
         reader = self.spark.readStream.format(self.format)
         if self.format != "delta":
-            reader = reader.schema(self.read().schema)
+            # By default Spark skips a new file dated a week before the newest, like a restored one.
+            reader = reader.schema(self.read().schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # By default Spark skips a new file dated a week before the newest, as a restored one is.
-        return reader.option("maxFileAge", "36500d").load(self.location.uri)
+        return reader.load(self.location.uri)
 
 
 class DerivedTable(Table):
-    """A table that this library owns. Only one job may write it at a time."""
+    """A table that this library owns. Only one job may write it at a time.
+
+    It relies on the format to make each write atomic, as Delta does; see ``ParquetTable``.
+    """
 
     @property
     def layout(self) -> Layout:
@@ -116,30 +112,17 @@ class DerivedTable(Table):
         """The rows of some partitions.
 
         Args:
-            like: has the columns to read. With it, no other folder is even listed, and the table
-                need not exist yet.
+            like: has the columns to read. With it, the table need not exist yet.
         """
-        schema = (self.read() if like is None else like).schema
-        if self.format == "delta" and self.exists():
-            return super().read().where(self._predicate(partitions)).select(*schema.names)
-        folders = [folder.uri for folder in self._folders(partitions)]
-        return self.spark.read.schema(schema).parquet(*folders)
+        if like is not None and not self.exists():
+            return like.limit(0)
+        rows = super().read().where(self._predicate(partitions)).drop(self.layout.column)
+        return rows if like is None else rows.select(*like.columns)
 
     def replace(self, rows: DataFrame) -> int:
-        """Replace the whole table, and return the number of rows written.
-
-        A plain Parquet overwrite clears the table first. Swapping its folders instead keeps the old
-        rows readable until all new ones are written, and keeps them if that fails.
-        """
-        if self.format != "delta" and self.key.layout and self.exists():
-            self.recover()
-            count, written = self._write(rows, "overwrite", partitionOverwriteMode="dynamic")
-            if count:
-                for folder in self._folders_besides(written):
-                    self._write_no_rows(folder, like=rows)
-                return count
-            rows = rows.limit(0)
-        count, _ = self._write(rows, "overwrite", partitionOverwriteMode="static")
+        """Replace the whole table, and return the number of rows written."""
+        options = {"partitionOverwriteMode": "static", "overwriteSchema": "true"}
+        count, _ = self._write(rows, "overwrite", **options)
         return count
 
     def append(self, rows: DataFrame) -> int:
@@ -156,13 +139,8 @@ class DerivedTable(Table):
 
     def empty_partitions(self, partitions: Collection[Partition], like: DataFrame) -> None:
         """Replace the rows of some partitions by none."""
-        if not partitions:
-            return
-        if self.format == "delta":
+        if partitions:
             self._write(like.limit(0), "overwrite", replaceWhere=self._predicate(partitions))
-            return
-        for folder in self._folders(partitions):
-            self._write_no_rows(folder, like)
 
     def merge(
         self,
@@ -172,47 +150,12 @@ class DerivedTable(Table):
     ) -> None:
         """Replace ``partitions`` by ``combine(their stored rows)``; ``like`` has those columns.
 
-        Swapping Parquet folders is not atomic, and here they hold the only copy of their rows. So
-        the outcome is stored aside first, and a swap that was cut short is finished by the next
-        merge. ``combine`` must be harmless to apply twice.
+        A run that stopped is repeated, so ``combine`` must be harmless to apply twice.
         """
-        self.recover()
-        merged = combine(self.read_partitions(partitions, like))
-        if self.format == "delta" or not self._folders(partitions):
-            self.replace_partitions(merged, partitions)
-            return
-        staged = OwnFolder(self._staging, "merge")
-        merged.write.mode("append").parquet(staged.uri)
-        (staged / "_partitions").write_note(json.dumps(list(partitions), default=str))
-        self._pending.write_note(staged.name)
-        self.recover()
-        staged.remove()
+        self.replace_partitions(combine(self.read_partitions(partitions, like)), partitions)
 
     def recover(self) -> None:
-        """Finish a merge whose outcome is stored but not yet in place, if there is one."""
-        if name := self._pending.read_note():
-            staged = self._staging / name
-            partitions = json.loads((staged / "_partitions").read_note())
-            self.replace_partitions(self.spark.read.parquet(staged.uri), partitions)
-            self._pending.write_note("")
-
-    @property
-    def _staging(self) -> Location:
-        return self.location / "_staging"
-
-    @property
-    def _pending(self) -> Location:
-        return self._staging / "pending"
-
-    def _folders(self, partitions: Collection[Partition]) -> list[Location]:
-        wanted = {folder_name(self.layout.column, partition) for partition in partitions}
-        return [self.location / name for name in self.location.names() if name in wanted]
-
-    def _folders_besides(self, partitions: Collection[Partition]) -> list[Location]:
-        column = self.layout.column
-        stored = {name for name in self.location.names() if name.startswith(f"{column}=")}
-        others = stored - {folder_name(column, partition) for partition in partitions}
-        return [self.location / name for name in others]
+        """Finish a merge that was cut short. With atomic writes there is nothing to finish."""
 
     def _predicate(self, partitions: Collection[Partition]) -> str:
         tests = ["IS NULL"] if None in partitions else []
@@ -220,9 +163,6 @@ class DerivedTable(Table):
             tests.append(f"IN ({values})")
         return " OR ".join(f"{self.layout.column} {test}" for test in tests) or "false"
 
-    def _write_no_rows(self, folder: Location, like: DataFrame) -> None:
-        like.drop(self.layout.column).limit(0).write.mode("overwrite").parquet(folder.uri)
-
     def _write(self, rows: DataFrame, mode: str, **options: str) -> tuple[int, set[Partition]]:
         layout = self.key.layout
         seen, count = Observation(), F.count("*").alias("rows")
@@ -239,8 +179,5 @@ class DerivedTable(Table):
         writer.format(self.format).mode(mode).options(**options).save(self.location.uri)
 
         written = seen.get
-        if layout and not written["rows"] and not self.exists():
-            # Without a single file, a partitioned table would have no columns to be read with.
-            self._write_no_rows(self.location / folder_name(layout.column, None), rows)
         log.info("wrote %d rows to %s", written["rows"], self.key)
         return written["rows"], {value for (value,) in written.get("partitions", ())}

@@ -17,7 +17,7 @@ from hearthwatt.plans.overloads import OverloadRule, alerts_from, daily_spells,
 from hearthwatt.plans.readings import ROOM, day, motion_triggers, valid_power
 from hearthwatt.sources.catalog import SENSORS, TableKey, by_date, by_given_day
 from hearthwatt.sources.lake import Lake
-from hearthwatt.sources.tables import DerivedTable
+from hearthwatt.sources.parquet import ParquetTable
 from hearthwatt.streaming.journal import record
 from hearthwatt.streaming.runner import Batch, drain, publish, revise
 
@@ -38,7 +38,7 @@ def track_overload_alerts(lake: Lake, rule: OverloadRule | None = None) -> None:
     edge_key = replace(OVERLOAD_ALERTS, layer="state", name="overload_edges")
 
     def apply(batch: Batch) -> None:
-        edges = DerivedTable(edge_key, batch.state / "edges", "parquet")
+        edges = ParquetTable(edge_key, batch.state / "edges")
         days, readings = record(batch, batch.rows)
         spells = daily_spells(readings, rule or OverloadRule()).persist()
         try:

@@ -10,7 +10,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from hearthwatt.sources.tables import DerivedTable, distinct_values, folder_name
+from hearthwatt.sources.parquet import folder_name
+from hearthwatt.sources.tables import DerivedTable, distinct_values
 from hearthwatt.streaming.runner import Batch, Transform, drain, publish
 
 

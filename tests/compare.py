@@ -1,12 +1,14 @@
 """Compare a Spark result with plain rows or with the answer that DuckDB gives."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from hearthwatt.registry import Query, definition_of
 from hearthwatt.sources.catalog import SOURCES
 
 SPARK_TYPE_NAMES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
@@ -63,3 +65,26 @@ def assert_matches_sql(result: DataFrame, folder: str | Path, sql: str) -> None:
         ]
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
         assert_rows(result, connection.execute(sql).fetchall())
+
+
+def side_by_side(request, queries: Mapping[str, Query]) -> Iterator[dict[tuple[str, str], Future]]:
+    """For a fixture: compare several queries with their SQL at once, as one leaves most cores idle.
+
+    One is started for the ``name`` and ``data`` of each selected test that uses the fixture.
+    """
+    spark = request.getfixturevalue("spark")
+
+    def compare(query: Query, folder: str) -> None:
+        assert_matches_sql(query(spark, folder), folder, definition_of(query))
+
+    cases = [
+        (test.callspec.params["name"], test.callspec.params["data"])
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, data): pool.submit(compare, queries[name], request.getfixturevalue(data))
+        for name, data in cases
+    }
+    pool.shutdown(cancel_futures=True)

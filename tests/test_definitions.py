@@ -1,11 +1,9 @@
 """Every query with an exact answer gives what its plain SQL definition gives."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from hearthwatt.registry import QUERIES, definition_of
-from tests.compare import assert_matches_sql, assert_rows
+from tests.compare import assert_matches_sql, assert_rows, side_by_side
 from tests.small_tables import frame
 
 DEFINED = [name for name, query in QUERIES.items() if definition_of(query)]
@@ -22,22 +20,8 @@ FRAGILE_WHEN_EMPTY = [
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, awkward, sample):
-    """The comparisons of the selected tests, run side by side: one alone leaves most cores idle."""
-    folders = {"awkward": awkward, "sample": sample}
-
-    def compare(name: str, data: str) -> None:
-        query, folder = QUERIES[name], folders[data]
-        assert_matches_sql(query(spark, folder), folder, definition_of(query))
-
-    selected = [
-        (test.callspec.params["name"], test.callspec.params["data"])
-        for test in request.session.items
-        if "comparisons" in test.fixturenames
-    ]
-    pool = ThreadPoolExecutor(4)
-    yield {case: pool.submit(compare, *case) for case in selected}
-    pool.shutdown(cancel_futures=True)
+def comparisons(request):
+    yield from side_by_side(request, QUERIES)
 
 
 @pytest.mark.parametrize("data", ["awkward", "sample"])

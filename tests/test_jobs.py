@@ -11,7 +11,7 @@ from hearthwatt.jobs.build import DAILY_POWER, MINUTES, RECIPES, build_tables, c
 from hearthwatt.jobs.checks import CheckFailed
 from hearthwatt.sources.columns import ColumnError
 from hearthwatt.sources.lake import open_lake
-from hearthwatt.sources.tables import DerivedTable
+from hearthwatt.sources.parquet import ParquetTable
 from tests.compare import assert_rows, rows_of
 from tests.crashes import crashing
 from tests.small_tables import (
@@ -155,7 +155,7 @@ def test_date_folders_hold_every_row_and_can_be_read_alone(spark, lake):
 def test_retention_neither_loses_nor_doubles_readings(lake, after):
     date_folders.write_date_folders(lake)
     raw_files = data_files(lake.source("electricity").location.uri)
-    with crashing(DerivedTable, "merge", after=after):
+    with crashing(ParquetTable, "merge", after=after):
         date_folders.apply_retention(lake, JAN_2)
     assert date_folders.apply_retention(lake, JAN_2) == {JAN_1}
     assert date_folders.apply_retention(lake, JAN_2) == set()

@@ -120,7 +120,9 @@ def test_fewer_shapes_than_clusters(spark):
         for device, power, hours in ((1, 5, 24), (2, -80, 24), (3, 0, 24), (4, 5, 23))
         for hour in range(hours)
     ]
-    result = load_shape_clusters(source(spark, "electricity", rows))
+    odd = [reading(at("23:30"), None, power, device_id=4) for power in (None, math.nan, math.inf)]
+    odd += [reading(None, None, 9), *(row | {"device_id": None} for row in rows), *rows[:5]]
+    result = load_shape_clusters(source(spark, "electricity", rows + odd))
     assert_rows(result, [(1, JAN_1, 0, 0.0), (2, JAN_1, 0, 0.0)])
 
 
@@ -176,6 +178,19 @@ def test_appliances_are_recognised_from_other_meters_labels(spark, large_sample)
     assert (labelled.labelled_kind == labelled.predicted_kind).mean() > 0.8
 
 
+def test_every_awkward_meter_gets_the_label_of_another(spark, awkward):
+    sql = """SELECT device_id, kind
+             FROM (SELECT DISTINCT device_id FROM electricity
+                   WHERE isfinite(power) AND "timestamp" IS NOT NULL AND device_id IS NOT NULL)
+             LEFT JOIN (SELECT device_id, last(load_kind ORDER BY "timestamp", load_kind) AS kind
+                        FROM zigbee_devices WHERE load_kind IS NOT NULL AND "timestamp" IS NOT NULL
+                        GROUP BY 1) USING (device_id)"""
+    labels, result = dict(ask(awkward, sql)), rows_of(queries.appliance_classifier(spark, awkward))
+    assert sorted(row[:2] for row in result) == sorted(labels.items())
+    for device, _, predicted in result:
+        assert predicted in {kind for other, kind in labels.items() if other != device} - {None}
+
+
 @pytest.mark.parametrize(
     ("labels", "predictions"),
     [

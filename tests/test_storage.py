@@ -152,6 +152,16 @@ def test_a_finished_merge_leaves_no_second_copy(spark, table):
     assert not data_files(Path(table.location.uri, "_staging"))
 
 
+def test_a_format_with_transactions_picks_partitions_by_a_filter(spark, lake):
+    # Parquet stands in for Delta here, which differs only in how it empties a partition.
+    table = DerivedTable(DATED, lake.derived(DATED).location, "parquet")
+    rows = frame(spark, COLUMNS, ROWS)
+    table.merge([JAN_1, JAN_2, None], lambda stored: stored.union(rows), like=rows)
+    table.merge([JAN_2, None], lambda stored: stored.withColumn("v", -F.col("v")), like=rows)
+    assert_rows(table.read(), [(JAN_1, 1), (JAN_2, -2), (None, -3)])
+    assert_rows(table.read_partitions([]), [])
+
+
 def test_scratch_tables_lie_in_the_shared_folder(spark):
     scratch = Scratch(spark, "test")
     saved, odd = scratch.save(spark.range(5), counting=F.col("id") % 2 == 1)

@@ -12,7 +12,7 @@ from hearthwatt.functions.clock import DAY, HOUR
 from hearthwatt.jobs import repair, upserts
 from hearthwatt.jobs.build import DAILY_POWER, MINUTES
 from hearthwatt.jobs.checks import CheckFailed
-from hearthwatt.sources.tables import DerivedTable
+from hearthwatt.sources.parquet import ParquetTable
 from hearthwatt.streaming import episodes, live
 from hearthwatt.streaming.refresh import refresh_daily, refresh_minute
 from hearthwatt.streaming.runner import start_over
@@ -35,7 +35,7 @@ from tests.small_tables import (
 
 def run_twice(job, lake: Lake, last_step: str) -> None:
     """Crash once a batch is stored but not yet marked as done, so that it is handed over again."""
-    with crashing(DerivedTable, last_step, after=True):
+    with crashing(ParquetTable, last_step, after=True):
         job(lake)
     job(lake)
 

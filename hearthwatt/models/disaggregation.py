@@ -107,7 +107,7 @@ def _spans(electricity: DataFrame) -> DataFrame:
     readings = device_readings(sound_power(electricity), "power")
     drawn = readings.withColumn("power", F.greatest(F.lit(0.0), "power"))
     until = F.least("next_timestamp", F.col("timestamp") + F.lit(POWER_HOLDS))
-    return with_next(drawn, ["device_id"], ["power"]).select(
+    return with_next(drawn, ["device_id"], ["power"], within=POWER_HOLDS).select(
         "device_id",
         F.col("timestamp").alias("since"),
         until.alias("until"),

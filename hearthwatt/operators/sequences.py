@@ -7,6 +7,7 @@ key and block. The largest unit of work is one block of a key, or a key's list o
 """
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,12 +37,16 @@ def with_previous(
     keys: Sequence[str],
     columns: Sequence[str] = (),
     order: Sequence[str] = ("timestamp",),
+    within: timedelta | None = None,
 ) -> DataFrame:
     """Add ``previous_<name>`` for the ``order`` columns and ``columns``; null on a key's first row.
 
-    ``order`` starts with a time that is never null, and must tell a key's rows apart.
+    Args:
+        order: starts with a time that is never null, and must tell a key's rows apart.
+        within: how far back to look, inclusive. A short reach needs no summary of the blocks: the
+            rows near a block's end are simply shown to the next block too.
     """
-    return _with_neighbour(rows, keys, columns, order, ahead=False)
+    return _with_neighbour(rows, keys, columns, order, within, ahead=False)
 
 
 def with_next(
@@ -49,22 +54,53 @@ def with_next(
     keys: Sequence[str],
     columns: Sequence[str] = (),
     order: Sequence[str] = ("timestamp",),
+    within: timedelta | None = None,
 ) -> DataFrame:
     """Add ``next_<name>`` columns; the mirror image of :func:`with_previous`."""
-    return _with_neighbour(rows, keys, columns, order, ahead=True)
+    return _with_neighbour(rows, keys, columns, order, within, ahead=True)
 
 
 def _with_neighbour(
-    rows: DataFrame, keys: Sequence[str], columns: Sequence[str], order: Sequence[str], ahead: bool
+    rows: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    order: Sequence[str],
+    within: timedelta | None,
+    ahead: bool,
 ) -> DataFrame:
     prefix, direction = ("next", F.desc) if ahead else ("previous", F.asc)
-    outermost, outermost_by = (F.min, F.min_by) if ahead else (F.max, F.max_by)
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*map(direction, order))
+    neighbour = {f"{prefix}_{name}": F.lag(name).over(in_block) for name in [*order, *columns]}
+
+    time = F.col(order[0])
+    blocked = in_blocks(rows, order[0]).withColumn("_own_block", F.col("_block"))
+    if within is None:
+        together = union_all([blocked, _handed_over(blocked, keys, columns, order, ahead)])
+    else:
+        reached = F.sequence("_block", time_block(time + F.lit(-within if ahead else within)))
+        together = blocked.withColumn("_block", F.explode(reached))
+        other = F.lag(time).over(in_block)
+        near = other <= time + F.lit(within) if ahead else time <= other + F.lit(within)
+        neighbour = {name: F.when(near, value) for name, value in neighbour.items()}
+    own = together.withColumns(neighbour).where(F.col("_own_block") == F.col("_block"))
+    return own.select(*rows.columns, *neighbour)
+
+
+def _handed_over(
+    blocked: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    order: Sequence[str],
+    ahead: bool,
+) -> DataFrame:
+    """Each block's last row, put in the key's next block; or its first, in the one before."""
+    direction, outermost, outermost_by = (
+        (F.desc, F.min, F.min_by) if ahead else (F.asc, F.max, F.max_by)
+    )
     time, *ties = order
     position = F.struct(*order) if ties else F.col(time)
-
-    blocked = in_blocks(rows, time).withColumn("_own", F.lit(True))
     receiver = F.lead("_block").over(Window.partitionBy(*keys).orderBy(direction("_block")))
-    handed_over = (
+    return (
         blocked.groupBy(*keys, "_block")
         .agg(
             outermost(time).alias(time),
@@ -74,11 +110,6 @@ def _with_neighbour(
         .where(F.col("_block").isNotNull())
     )
 
-    in_block = Window.partitionBy(*keys, "_block").orderBy(*map(direction, order))
-    neighbour = {f"{prefix}_{name}": F.lag(name).over(in_block) for name in [*order, *columns]}
-    together = union_all([blocked, handed_over]).withColumns(neighbour)
-    return together.where("_own").select(*rows.columns, *neighbour)
-
 
 def with_running(
     rows: DataFrame,

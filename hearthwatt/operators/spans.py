@@ -37,7 +37,7 @@ def hold(rows: DataFrame, keys: Sequence[str], limit: timedelta) -> DataFrame:
     A key must have no two rows with the same ``timestamp``, which becomes ``since``.
     """
     until = F.least("next_timestamp", F.col("timestamp") + F.lit(limit))
-    held = with_next(rows, keys).withColumn("until", until)
+    held = with_next(rows, keys, within=limit).withColumn("until", until)
     return held.drop("next_timestamp").withColumnRenamed("timestamp", "since")
 
 

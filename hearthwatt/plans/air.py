@@ -62,9 +62,8 @@ def ventilation_rates(
     """
     co2, before = F.col("co2"), F.col("previous_co2")
     readings = in_blocks(device_readings(air_quality.where(clock_is_set()), "co2"))
-    soon = F.col("timestamp") <= F.col("previous_timestamp") + F.lit(max_step)
-    steps = with_previous(readings, ["device_id"], ["co2"]).where(
-        soon & (co2 < before) & (co2 >= OUTDOOR_PPM + MIN_EXCESS_PPM)
+    steps = with_previous(readings, ["device_id"], ["co2"], within=max_step).where(
+        (co2 < before) & (co2 >= OUTDOOR_PPM + MIN_EXCESS_PPM)
     )
     falls = find_runs(
         steps,

@@ -1,50 +1,60 @@
 """The minute tables, which line up sources that report at different moments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import clock_minute, has_zone
+from hearthwatt.functions.clock import MINUTE, clock_minute, has_zone, step_number
 from hearthwatt.functions.numeric import finite_or_null
 from hearthwatt.operators.relations import present, union_all
 from hearthwatt.plans.readings import ROOM, band_samples
 from hearthwatt.sources.columns import NUMBER, TIME, ColumnError, require_columns
 
 
-def power_minutes(electricity: DataFrame) -> DataFrame:
-    """Every row's ``minute``, with its power as ``value``."""
+def power_values(electricity: DataFrame) -> DataFrame:
+    """Every row's ``timestamp`` and its power as ``value``; fails if either is unusable."""
     require_columns(electricity, "electricity", timestamp=TIME, power=NUMBER)
-    return _minutes(electricity, "timestamp", "power")
+    return electricity.select("timestamp", F.col("power").cast("double").alias("value"))
 
 
-def activity_minutes(activity: DataFrame) -> DataFrame:
-    """Every sample's ``minute``, with its intensity as ``value``."""
+def activity_values(activity: DataFrame) -> DataFrame:
+    """Every sample's ``timestamp`` and its intensity as ``value``; fails if either is unusable."""
     require_columns(activity, "activity", TIMESTAMP=TIME, RAW_INTENSITY=NUMBER)
-    return _minutes(activity, "TIMESTAMP", "RAW_INTENSITY")
+    intensity = F.col("raw_intensity").cast("double")
+    return band_samples(activity).select("timestamp", intensity.alias("value"))
 
 
-def _minute(rows: DataFrame, time: str = "timestamp") -> Column:
-    return clock_minute(rows, time).alias("minute")
+def require_same_clock(electricity: DataFrame, activity: DataFrame) -> None:
+    """Refuse to line up instants with wall-clock times: any zone chosen would be a guess."""
+    if has_zone(electricity, "timestamp") != has_zone(activity, "timestamp"):
+        raise ColumnError("only one of electricity.timestamp and activity.TIMESTAMP has a zone")
 
 
-def _minutes(rows: DataFrame, time: str, value: str) -> DataFrame:
-    return rows.select(_minute(rows, time), F.col(value).cast("double").alias("value"))
+def minute_of(rows: DataFrame) -> Column:
+    """The ``minute`` of each row's ``timestamp``, with a zone only if that has one."""
+    return clock_minute(rows, "timestamp").alias("minute")
 
 
-def require_same_clock(power: DataFrame, activity: DataFrame) -> None:
-    """Refuse to line up instants with wall-clock times: any zone chosen would be a guess."""
-    if has_zone(power, "minute") != has_zone(activity, "minute"):
-        raise ColumnError("only one of electricity.timestamp and activity.TIMESTAMP has a zone")
+def per_minute(rows: DataFrame, keys: Sequence[str] = (), **aggregates: Column) -> DataFrame:
+    """The named aggregates per key and ``minute``.
+
+    Turning a minute's number back into a wall-clock time is slow, so it is done once per group.
+    """
+    minute = minute_of(rows) if has_zone(rows, "timestamp") else step_number("timestamp", MINUTE)
+    named = (value.alias(name) for name, value in aggregates.items())
+    groups = rows.groupBy(*keys, minute).agg(F.min("timestamp").alias("timestamp"), *named)
+    return groups.select(*keys, minute_of(groups), *aggregates)
 
 
 def power_by_minute(electricity: DataFrame) -> DataFrame:
     """Mean power per minute over all homes and areas, each row weighing the same."""
-    return power_minutes(electricity).groupBy("minute").agg(F.avg("value").alias("avg_power"))
+    return per_minute(power_values(electricity), avg_power=F.avg("value"))
 
 
 def activity_by_minute(activity: DataFrame) -> DataFrame:
     """Mean intensity of movement per minute over all wearers."""
-    by_minute = activity_minutes(activity).groupBy("minute")
-    return by_minute.agg(F.avg("value").alias("avg_raw_intensity"))
+    return per_minute(activity_values(activity), avg_raw_intensity=F.avg("value"))
 
 
 def power_and_activity_by_minute(electricity: DataFrame, activity: DataFrame) -> DataFrame:
@@ -54,7 +64,7 @@ def power_and_activity_by_minute(electricity: DataFrame, activity: DataFrame) ->
     are not known to be the same moment, so they stay apart.
     """
     power, movement = power_by_minute(electricity), activity_by_minute(activity)
-    require_same_clock(power, movement)
+    require_same_clock(electricity, activity)
     return power.join(movement, "minute", "full")
 
 
@@ -78,7 +88,7 @@ def home_power_and_activity_by_minute(electricity: DataFrame, activity: DataFram
     )
     return (
         both.where(present(*keys))
-        .groupBy("home_id", _minute(both))
+        .groupBy("home_id", minute_of(both))
         .agg(
             F.avg("power").alias("avg_power"),
             F.avg("raw_intensity").alias("avg_raw_intensity"),
@@ -108,5 +118,5 @@ def room_sensors_by_minute(
         ]
     )
     means = (F.avg(finite_or_null(m)).alias(f"avg_{m}") for m in ("power", "temperature", "co2"))
-    by_minute = stacked.where(present(*keys)).groupBy(*ROOM, _minute(stacked))
+    by_minute = stacked.where(present(*keys)).groupBy(*ROOM, minute_of(stacked))
     return by_minute.agg(*means, F.bool_or("occupancy").alias("motion"))

@@ -179,11 +179,11 @@ def room_transitions(motion_sensor: DataFrame, max_gap: timedelta = 10 * MINUTE)
     ``share`` is its part of all moves out of the same area.
     """
     gap_s = elapsed("previous_timestamp", "timestamp", SECOND)
-    moved = (F.col("area") != F.col("previous_area")) & (gap_s <= max_gap.total_seconds())
+    triggers = motion_triggers(motion_sensor)
     ways_out = Window.partitionBy("home_id", "from_area")
     return (
-        with_previous(motion_triggers(motion_sensor), ["home_id"], order=["timestamp", "area"])
-        .where(moved)
+        with_previous(triggers, ["home_id"], order=["timestamp", "area"], within=max_gap)
+        .where(F.col("area") != F.col("previous_area"))
         .withColumnsRenamed({"previous_area": "from_area", "area": "to_area"})
         .groupBy("home_id", "from_area", "to_area")
         .agg(F.count("*").alias("moves"), F.avg(gap_s).alias("mean_gap_s"))

@@ -31,7 +31,8 @@ def date_bucket(spark: SparkSession, data: Data) -> DataFrame:
 
 def minute_bucket(spark: SparkSession, data: Data) -> DataFrame:
     """Each power reading under the minute that it counts for."""
-    return minutes.power_minutes(scan_table(spark, data))
+    values = minutes.power_values(scan_table(spark, data))
+    return values.select(minutes.minute_of(values), "value")
 
 
 def _by_date_and_area(spark: SparkSession, data: Data) -> GroupedData:

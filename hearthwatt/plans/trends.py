@@ -40,7 +40,7 @@ def power_minute_grid(electricity: DataFrame, bridge: timedelta = POWER_HOLDS) -
     empty_after = F.least(elapsed("minute", "next_minute", MINUTE) - 1, F.lit(bridge // MINUTE))
     age = F.col("age_minutes")
     return (
-        with_next(minutes, ["device_id"], order=["minute"])
+        with_next(minutes, ["device_id"], order=["minute"], within=bridge)
         .withColumn("age_minutes", F.explode(F.sequence(F.lit(0), empty_after.cast("int"))))
         .select(
             "device_id",

@@ -8,7 +8,7 @@ from hearthwatt.jobs.build import DAILY_POWER, MINUTES
 from hearthwatt.jobs.checks import CheckResult, require_not_empty
 from hearthwatt.operators.relations import union_all
 from hearthwatt.plans.daily import daily_statistics, dated_power
-from hearthwatt.plans.minutes import activity_minutes, power_minutes, require_same_clock
+from hearthwatt.plans.minutes import activity_values, per_minute, power_values, require_same_clock
 from hearthwatt.sources.lake import Lake
 from hearthwatt.streaming.journal import maintain_by_day
 
@@ -35,15 +35,13 @@ def refresh_daily(lake: Lake) -> CheckResult:
 def refresh_minute(lake: Lake) -> CheckResult:
     """Take in new electricity and activity, correct their minutes, and check the table."""
     sides = {
-        "avg_power": power_minutes(lake.stream("electricity", as_stored=True)),
-        "avg_raw_intensity": activity_minutes(lake.stream("activity", as_stored=True)),
+        "avg_power": power_values(lake.stream("electricity", as_stored=True)),
+        "avg_raw_intensity": activity_values(lake.stream("activity", as_stored=True)),
     }
     require_same_clock(*sides.values())
 
     def sums(batch: DataFrame) -> DataFrame:
-        by_minute = batch.groupBy("side", "minute").agg(
-            F.sum("value").alias("total"), F.count("value").alias("values")
-        )
+        by_minute = per_minute(batch, ["side"], total=F.sum("value"), values=F.count("value"))
         return by_minute.withColumn("day", calendar_date(by_minute, "minute"))
 
     def means(entries: DataFrame) -> DataFrame:

@@ -47,13 +47,17 @@ def shuffled(spark, series: dict, columns: str = POINTS):
     return frame(spark, columns, rows)
 
 
-def test_neighbours_are_found_across_blocks(spark):
+@pytest.mark.parametrize("within", [None, 5 * MINUTE, 7 * HOUR])
+def test_neighbours_are_found_across_blocks(spark, within):
+    def beside(row: tuple, other: tuple | None) -> tuple:
+        near = other and (within is None or abs(row[1] - other[1]) <= within)
+        return *row, *(other[1:] if near else (None, None))
+
     series = histories(1)
-    rows, edge = shuffled(spark, series), (None, None, None)
-    before = [(*b, *a[1:]) for history in series.values() for a, b in pairwise([edge, *history])]
-    after = [(*a, *b[1:]) for history in series.values() for a, b in pairwise([*history, edge])]
-    assert_rows(with_previous(rows, ["k"], ["v"]), before)
-    assert_rows(with_next(rows, ["k"], ["v"]), after)
+    before = [beside(b, a) for history in series.values() for a, b in pairwise([None, *history])]
+    after = [beside(a, b) for history in series.values() for a, b in pairwise([*history, None])]
+    assert_rows(with_previous(shuffled(spark, series), ["k"], ["v"], within=within), before)
+    assert_rows(with_next(shuffled(spark, series), ["k"], ["v"], within=within), after)
 
 
 def test_running_totals_include_ties(spark):

@@ -167,7 +167,7 @@ def _sql(options: argparse.Namespace) -> None:
     lake = _lake(options)
     for table in (*map(lake.source, SOURCES), *map(lake.derived, TABLES.values())):
         # Opening a table lists its files, so those that the statement cannot mean are left alone.
-        if table.key.view_name in options.statement.lower():
+        if table.key.view_name in options.statement.lower() and table.exists():
             table.register_view()
     _deliver(lake.spark.sql(options.statement), options)
 

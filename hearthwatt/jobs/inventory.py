@@ -15,8 +15,8 @@ def raw_inventory(lake: Lake) -> DataFrame:
     """Register the raw tables as views, and list each one's size and time range, if it has data."""
     available = lake.register_raw_views()
 
-    def contents(view: str) -> DataFrame:
-        rows = on_utc_clock(lake.spark.table(view))
+    def contents(table: DataFrame) -> DataFrame:
+        rows = on_utc_clock(table)
         # A raw table declares no columns, and one without a time must not fail the others.
         timed = ("timestamp", "timestamp_ntz") in ((n.lower(), kind) for n, kind in rows.dtypes)
         time = F.col("timestamp") if timed else F.lit(None).cast("timestamp_ntz")
@@ -28,7 +28,7 @@ def raw_inventory(lake: Lake) -> DataFrame:
 
     nothing = literal_rows(lake.spark, [(None, None, None)], _CONTENTS)
     return union_all(
-        (contents(key.view_name) if key in available else nothing).select(
+        (contents(available[key]) if key in available else nothing).select(
             F.lit(key.name).alias("source_name"),
             F.lit(key.view_name).alias("view_name"),
             F.lit(key in available).alias("available"),

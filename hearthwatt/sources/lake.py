@@ -46,9 +46,13 @@ class Lake:
             return ParquetTable(key, self._location(key))
         return DerivedTable(key, self._location(key), self.config.table_format)
 
-    def register_raw_views(self) -> list[TableKey]:
-        """Make each raw table with data queryable under its view name; return those tables."""
-        return [key for key in RAW_TABLES if self.source(key.identifier).register_view()]
+    def register_raw_views(self) -> dict[TableKey, DataFrame]:
+        """Make each raw table with data queryable under its view name; return those tables.
+
+        Views belong to the session, so the names follow whichever lake registered them last.
+        """
+        tables = (self.source(key.identifier) for key in RAW_TABLES)
+        return {table.key: table.register_view() for table in tables if table.exists()}
 
     def _location(self, key: TableKey) -> Location:
         return Location(self.spark, self.config.path(key))

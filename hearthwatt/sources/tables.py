@@ -56,11 +56,11 @@ class Table:
         self.require()
         return self.spark.read.format(self.format).load(self.location.uri)
 
-    def register_view(self) -> bool:
-        """Make the table queryable in SQL under its view name; false if there is no table."""
-        if found := self.exists():
-            self.read().createOrReplaceTempView(self.key.view_name)
-        return found
+    def register_view(self) -> DataFrame:
+        """Make the table queryable in SQL under its view name, and return its rows."""
+        rows = self.read()
+        rows.createOrReplaceTempView(self.key.view_name)
+        return rows
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The table's rows as they are appended, with its stored schema."""

@@ -9,6 +9,7 @@ from hearthwatt.functions.clock import DAY
 from hearthwatt.jobs import date_folders, quarantine, repair, summaries, upserts
 from hearthwatt.jobs.build import DAILY_POWER, MINUTES, RECIPES, build_tables, check_tables
 from hearthwatt.jobs.checks import CheckFailed
+from hearthwatt.jobs.inventory import raw_inventory
 from hearthwatt.sources.columns import ColumnError
 from hearthwatt.sources.lake import open_lake
 from hearthwatt.sources.parquet import ParquetTable
@@ -127,6 +128,19 @@ def test_a_resync_restores_a_damaged_table(lake):
     assert_rows(table.read(), DAILY_TABLE)
 
 
+def test_an_inventory_is_not_misled_by_the_views_of_another_lake(spark, lake, awkward, monkeypatch):
+    register = lake.register_raw_views
+
+    def overtaken():
+        own = register()
+        open_lake(spark, awkward).register_raw_views()
+        return own
+
+    monkeypatch.setattr(lake, "register_raw_views", overtaken)
+    found = raw_inventory(lake).where("available").select("source_name", "row_count")
+    assert_rows(found, [("electricity", len(ELECTRICITY))])
+
+
 def test_quarantine_keeps_every_row_unchanged(spark, awkward):
     lake = open_lake(spark, awkward)
     assert quarantine.quarantine_electricity(lake) == quarantine.quarantine_electricity(lake)

@@ -26,6 +26,12 @@ class Location:
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
+    @property
+    def full_uri(self) -> str:
+        """The address with its scheme, so that it means the same to readers other than Hadoop."""
+        storage, path = self._resolved
+        return storage.makeQualified(path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         storage, path = self._resolved
@@ -39,15 +45,19 @@ class Location:
             while entries.hasNext():
                 yield entries.next().getPath().getName()
 
-    def write_note(self, text: str) -> None:
-        """Replace this file by a short text."""
+    def write_bytes(self, content: bytes) -> None:
+        """Replace this file by a small one."""
         storage, path = self._resolved
         stream = storage.create(path, True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_note(self, text: str) -> None:
+        """Replace this file by a short text."""
+        self.write_bytes(text.encode())
+
     def read_note(self) -> str:
         """The text of this file; empty if there is none."""
         storage, path = self._resolved

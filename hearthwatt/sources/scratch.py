@@ -23,13 +23,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A fresh folder inside the shared one, removed when the application ends."""
+    """A fresh folder inside the shared one, removed when the application or a ``with`` ends."""
 
     def __init__(self, spark: SparkSession, label: str):
         self.folder = OwnFolder(Location(spark, shared_folder(spark)), f"hearthwatt-{label}")
         self.folder.remove_at_exit()
         self._saved = 0
 
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.folder.remove()
+
     def save(self, rows: DataFrame, counting: Column | None = None) -> tuple[DataFrame, int]:
         """Write ``rows`` and read them back, counting all of them or those that meet a condition.
 

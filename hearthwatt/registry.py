@@ -31,8 +31,7 @@ def queries_in(*modules: ModuleType) -> dict[str, Query]:
 
 def definition_of(query: Query) -> str | None:
     """The SQL that defines ``query``, or None if its answer is an estimate or a model's."""
-    package = query.__module__.rpartition(".")[0]
-    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    statement = resources.files(query.__module__) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
 
 

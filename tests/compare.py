@@ -9,19 +9,16 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from hearthwatt.registry import Query, definition_of
-from hearthwatt.sources.catalog import SOURCES
 
 SPARK_TYPE_NAMES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
 def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB with a view on each source table in ``folder``."""
+    """An in-memory DuckDB with a view on each table in ``folder``."""
     connection = duckdb.connect()
-    for name in SOURCES:
-        path = Path(folder, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+    for path in Path(folder).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
     return connection
 
 

@@ -41,7 +41,7 @@ QUALIFIERS = frozenset("category has no tag with without".split())
 # What remains of a value that spreads into or out of a box with no known purpose.
 BOX_DECAY = 0.3
 # The weight of text outside the article, on a page that marks one, and of text away from its title.
-OUTSIDE_ARTICLE, AWAY_FROM_TITLE = 0.02, 0.25
+OUTSIDE_ARTICLE, AWAY_FROM_TITLE = 0.02, 0.15
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -104,6 +104,7 @@ class _Region:
     holds_title: bool = False
     holds_main: bool = False
     in_article: bool = False
+    in_article_or_main: bool = False
     is_furniture: bool = False
 
 
@@ -125,11 +126,13 @@ def _regions(paths: list[TagPath], blocks: list[Block]) -> list[_Region]:
     for path in paths[1:]:
         region, above = regions[path.number], regions[path.parent.number]
         signs = _furniture_signs(path.tag, path.names)
-        heads_article = signs == {"header"} and above.in_article
+        heads_box = region.holds_title and region.blocks <= 3 and path.parent.parent is not None
+        heads_article = signs == {"header"} and (above.in_article_or_main or heads_box)
         # A form or a "sidebar-layout" box around the whole page is only a wrapper.
         wraps = region.holds_main or (region.holds_title and 2 * region.length > regions[0].length)
         wraps &= path.tag in ("article", "div", "form", "main", "section", "table", "td")
-        region.in_article = above.in_article or path.tag in ("article", "main")
+        region.in_article = above.in_article or path.tag == "article"
+        region.in_article_or_main = above.in_article_or_main or path.tag in ("article", "main")
         region.is_furniture = above.is_furniture or bool(signs and not (heads_article or wraps))
     return regions
 
@@ -156,11 +159,15 @@ def _ratios(
         lengths[block.path.number] += unlinked
         marks[block.path.number] += count * unlinked / len(block.text)
 
-    marked = [block for block in blocks if regions[block.path.number].in_article]
-    has_article = any(lengths[block.path.number] for block in marked)
-    titled = _around_title(paths, regions, marked if has_article else blocks)
+    marked = [block for block in blocks if regions[block.path.number].in_article_or_main]
+    titles = {block.path for block in blocks if block.path.tag == "h1"}
+    marked_titles = {title for title in titles if regions[title.number].in_article_or_main}
+    # An element that leaves out the title may just as well mark a comment or a teaser.
+    outside = BOX_DECAY if titles and not marked_titles else OUTSIDE_ARTICLE
+    outside = outside if any(lengths[block.path.number] for block in marked) else 1.0
+    titled = _around(marked_titles or titles, paths, regions)
     for path, region in zip(paths, regions, strict=True):
-        weight = OUTSIDE_ARTICLE if has_article and not region.in_article else 1.0
+        weight = 1.0 if region.in_article_or_main else outside
         weight *= 1.0 if titled[path.number] else AWAY_FROM_TITLE
         weight /= (path.parent or path).elements
         lengths[path.number] *= weight
@@ -168,10 +175,10 @@ def _ratios(
     return lengths, marks
 
 
-def _around_title(paths: list[TagPath], regions: list[_Region], blocks: list[Block]) -> list[bool]:
+def _around(titles: set[TagPath], paths: list[TagPath], regions: list[_Region]) -> list[bool]:
     """Whether each path lies in the innermost box that holds a title and more text than that."""
     inside = [False] * len(paths)
-    for title in {block.path for block in blocks if block.path.tag == "h1"}:
+    for title in titles:
         box = title.parent
         while box.parent and regions[box.number].length <= 2 * regions[title.number].own_length:
             box = box.parent
@@ -204,5 +211,7 @@ def _passes(path: TagPath, regions: list[_Region]) -> tuple[float, float]:
         return 1.0, 1.0
     if region.in_article:
         return 1.0, (BOX_DECAY if path.names and path.tag == "div" else 1.0)
-    is_paragraph = not path.names and region.blocks == 1 and path.parent.parent is not None
-    return (1.0, 1.0) if is_paragraph else (BOX_DECAY, BOX_DECAY)
+    if not path.names and region.blocks == 1 and path.parent.parent is not None:
+        return 1.0, 1.0
+    serves_as_paragraph = not path.children and path.elements > path.parent.elements
+    return (1.0 if serves_as_paragraph else BOX_DECAY), BOX_DECAY

@@ -80,9 +80,9 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = DEFAULT_LIKE
     """One row of each class of :func:`near_duplicate_classes`, with all its columns."""
     passengers = Passengers(documents)
     dropped = near_duplicate_classes(documents, likeness).where(~F.col("kept")).select("doc_id")
-    named, nameless = (passengers.rows.where(test) for test in (present("doc_id"), "doc_id IS NULL"))
-    survivors = _one_per_id(named).join(dropped, "doc_id", "left_anti")
-    return passengers.restore(survivors.unionByName(nameless))
+    rows, has_id = passengers.rows, present("doc_id")
+    survivors = _one_per_id(rows.where(has_id)).join(dropped, "doc_id", "left_anti")
+    return passengers.restore(survivors.unionByName(rows.where(~has_id)))
 
 
 def _one_per_id(rows: DataFrame) -> DataFrame:

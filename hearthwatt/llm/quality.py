@@ -40,7 +40,7 @@ _KIND_OF_BYTE = bytes(
     for byte in range(256)
 )
 _FEATURES = len(BYTE_KINDS) + 8
-# Shares are taken as if every text had this much more plain prose, so that a few words prove little.
+# Shares are taken as if every text had this much more plain prose, so a few words prove little.
 _PRIOR_BYTES, _PRIOR_WORDS = 20, 4
 
 

@@ -209,7 +209,8 @@ def _page_headers(captured_at: datetime) -> Column:
 def _record_id(*columns: str) -> Column:
     """A UUID that follows from the content, so that a task run again gives the same one."""
     digits = F.sha2(F.to_json(F.struct(*columns)), 256)
-    return F.regexp_replace(digits, r"(.{8})(.{4})(...)(...)(.{12}).*", "<urn:uuid:$1-$2-8$3-8$4-$5>")
+    groups = r"(.{8})(.{4})(.{3})(.{3})(.{12}).*"
+    return F.regexp_replace(digits, groups, "<urn:uuid:$1-$2-8$3-8$4-$5>")
 
 
 def _base32(sha1: str) -> Column:

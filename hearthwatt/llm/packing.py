@@ -95,14 +95,17 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = 4096) -> DataFrame:
-    """A row per sequence: its ``ids`` padded with zeros, its pieces' ``lengths``, its ``cost``."""
+    """A row per sequence, with its ``ids``, its pieces' ``lengths`` and its ``cost``.
+
+    The ids are padded with zeros to the capacity, unless their number is a power of two.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
     rows = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("cost").alias("cost"))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     padded = F.call_function("rpad", joined, F.lit(capacity * ID_TYPE.itemsize), F.lit(b"\0"))
-    return rows.select(
-        "sequence_id", padded.alias("ids"), F.col("pieces.length").alias("lengths"), "cost"
-    )
+    total = F.aggregate("pieces.length", F.lit(0).cast("long"), lambda a, b: a + b)
+    ids = F.when(F.bit_count(total) == 1, joined).otherwise(padded).alias("ids")
+    return rows.select("sequence_id", ids, F.col("pieces.length").alias("lengths"), "cost")
 
 
 def assign(lengths: Sequence[int], sequences: Sequences) -> list[tuple[int, int, int, int, int]]:

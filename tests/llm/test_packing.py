@@ -54,6 +54,13 @@ def test_null_ids_and_repeated_rows_are_packed_alike_in_any_order(spark):
     assert_rows(first.groupBy("doc_id").sum("length"), [(None, 4), (1, 6), (2, 1), (3, 3)])
 
 
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
+    rows = documents(spark, [(1, "a b c"), (2, "a b c d")]).coalesce(1)
+    pieces = pack_documents(rows, vocabulary_file(PACKING_TOKENIZER), Sequences(8))
+    sizes = assemble_sequences(pieces, 8).selectExpr("lengths", "length(ids) div 4")
+    assert_rows(sizes, [([4], 4), ([5], 8)])
+
+
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_remembering_words_changes_no_id(monkeypatch, name):
     monkeypatch.setattr(tokenizing, "REMEMBERED_WORDS", 4)

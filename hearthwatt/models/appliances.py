@@ -12,7 +12,7 @@ meter is ever compared with every label or every other meter.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthwatt.operators.relations import greatest_row, present
+from hearthwatt.operators.relations import greatest_row, join_back, present
 from hearthwatt.plans.readings import valid_power
 from hearthwatt.sources.scratch import Scratch
 
@@ -39,8 +39,7 @@ def appliance_classifier(electricity: DataFrame, zigbee_devices: DataFrame) -> D
 
     placed = meters.withColumn("fern", F.explode(F.sequence(F.lit(0), F.lit(FERNS))))
     placed = placed.select("device_id", "labelled_kind", "fern", _leaf().alias("leaf"))
-    # There are at most (FERNS + 1) * 2 ** MAX_QUESTIONS leaves, however many meters there are.
-    votes = placed.join(F.broadcast(_leaf_labels(placed)), ["fern", "leaf"], "left")
+    votes = join_back(placed, _leaf_labels(placed), ["fern", "leaf"], "left")
     return (
         votes.select("device_id", "labelled_kind", *_vote_of_the_others())
         .groupBy("device_id", "labelled_kind", "kind")

@@ -5,6 +5,10 @@ about one size that keeps recurring. Each is modelled as a normal distribution o
 reading is explained by the likeliest combination of its meter's appliances. What the reading
 differs from their sum goes mostly to those that vary most, such as a heat pump.
 
+A meter may have any number of appliances. Combinations are built up one appliance at a time, and of
+those with the same power and spread only the simplest is carried on, so their number is bounded by
+the meter's range of power and not by 2 to the power of the appliances.
+
 Appliances are taken to be either on or off: one with several distinct levels can appear as several,
 and two of about the same power appear as one.
 """
@@ -30,11 +34,8 @@ SIZES_PER_DOUBLING = 4
 VALLEY_DEPTH = 3
 # A drop right after a reading this much shorter than the meter's usual is a motor's starting surge.
 SURGE_SHARE = 0.1
-# An appliance must have gone off this often, and make up this share of the meter's steps.
+# An appliance must have gone off this often to be told from chance.
 MIN_CYCLES = 3
-MIN_CYCLE_SHARE = 0.02
-# What further, rarer appliances draw is still counted, as "other" where it fits none of these.
-MAX_APPLIANCES = 5
 
 # The least standard deviation of any part, as a share of its power and in watts.
 MIN_SPREAD_SHARE = 0.02
@@ -45,6 +46,9 @@ MAX_DEVIATIONS = 4
 COST_PER_APPLIANCE = 2.0
 # Readings within about 0.5% of each other share a level, and are split in the same proportions.
 LEVELS_PER_DOUBLING = 128
+_COMBINATION = (
+    "struct<kind: array<long>, size: int, members: array<int>, rated: double, variance: double>"
+)
 
 
 def appliance_power(electricity: DataFrame) -> DataFrame:
@@ -57,7 +61,8 @@ def appliance_power(electricity: DataFrame) -> DataFrame:
     """
     spans, _ = Scratch(electricity.sparkSession, "disaggregation").save(_spans(electricity))
     levels = _levels(spans)
-    recipes = _best_combinations(levels.join(_appliances(spans), "device_id", "left"))
+    meters = _appliances(spans).withColumn("combinations", _combinations(F.col("appliances")))
+    recipes = _best_combinations(levels.join(meters, "device_id", "left"))
 
     power = F.col("power")
     explained = F.least(power, "explains_up_to")
@@ -158,15 +163,39 @@ def _appliances(spans: DataFrame) -> DataFrame:
     spread = F.sqrt(F.greatest(F.col("squares") / steps - rated * rated, F.lit(0.0)))
     found = F.struct(F.round(rated, 1).alias("rated"), F.round(spread, 1).alias("spread"))
     return (
-        hills.withColumn("cycle_share", steps / F.sum(steps).over(meter))
-        .where((steps >= MIN_CYCLES) & (F.col("cycle_share") >= MIN_CYCLE_SHARE))
-        .withColumn("place", F.row_number().over(meter.orderBy(steps.desc(), "hill")))
-        .where(F.col("place") <= MAX_APPLIANCES)
+        hills.where(steps >= MIN_CYCLES)
         .groupBy("device_id")
         .agg(F.sort_array(F.collect_list(found), asc=False).alias("appliances"))
     )
 
 
+def _combinations(appliances: Column) -> Column:
+    """The sets of appliances worth telling apart, each as the list of their positions."""
+
+    def combination(members: Column, rated: Column, variance: Column) -> Column:
+        kind = F.array(value_band(rated, LEVELS_PER_DOUBLING), value_band(F.sqrt(variance), 1))
+        return F.struct(kind, F.size(members), members, rated, variance).cast(_COMBINATION)
+
+    def extend(known: Column, position: Column) -> Column:
+        added = _part(F.lit(""), appliances[position]["rated"], appliances[position]["spread"])
+
+        def with_added(old: Column) -> Column:
+            sums = (old[name] + added[name] for name in ("rated", "variance"))
+            return combination(F.array_append(old["members"], position), *sums)
+
+        def simplest_of_each_kind(ordered: Column) -> Column:
+            return F.filter(
+                ordered, lambda own, at: ~own["kind"].eqNullSafe(F.get(ordered, at - 1)["kind"])
+            )
+
+        # Passing the list through a one-element array has it sorted once, not once per use.
+        both = F.sort_array(F.concat(known, F.transform(known, with_added)))
+        return F.transform(F.array(both), simplest_of_each_kind)[0]
+
+    nothing = F.array(combination(F.array(), F.lit(0.0), F.lit(0.0)))
+    return F.aggregate(F.sequence(F.lit(0), F.size(appliances) - 1), nothing, extend)["members"]
+
+
 def _best_combinations(levels: DataFrame) -> DataFrame:
     """Per level, the ``parts`` that explain it best with their shares, and up to what power."""
 
@@ -175,13 +204,13 @@ def _best_combinations(levels: DataFrame) -> DataFrame:
         return _part(name, found["rated"], found["spread"])
 
     appliances = F.coalesce(F.transform("appliances", numbered), F.array())
-    every_set = F.sequence(F.lit(0), F.pow(2, F.size("appliances")).cast("int") - 1)
+    every_set = F.coalesce("combinations", F.array(F.array()))
     running = F.array_append(
-        F.filter("appliances", lambda _, position: F.getbit("set", position) == 1),
+        F.transform("set", lambda position: F.col("appliances")[position]),
         _part(F.lit("always_on"), F.col("base"), F.lit(0.0)),
     )
     excess, variance = F.col("power") - F.col("rated"), F.col("variance")
-    cost = excess * excess / variance + F.log(variance) + COST_PER_APPLIANCE * F.bit_count("set")
+    cost = excess * excess / variance + F.log(variance) + COST_PER_APPLIANCE * F.size("set")
     candidate = F.struct(F.round(cost, TIE_DECIMALS), "set", "running", "rated", "variance")
 
     def likeliest_watts(part: Column) -> Column:

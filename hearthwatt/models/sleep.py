@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import MINUTE, day_angle, step_number, wall_clock
+from hearthwatt.functions.clock import DAY, MINUTE, day_angle, step_number, wall_clock
 from hearthwatt.models.binary import score_held_out
 from hearthwatt.operators.relations import present
 from hearthwatt.plans.readings import AWAKE, DEEP_SLEEP, LIGHT_SLEEP, WALKING, band_samples, minute
@@ -29,8 +29,9 @@ def sleep_classifier(activity: DataFrame, cutoff: datetime) -> DataFrame:
         "steps": F.log1p(F.avg(measured("steps"))),
         "pulse": F.avg(measured_pulse()) - NEUTRAL_PULSE,
     }
-    # A wearer has one row per minute here, however many samples the band sent.
-    in_order = Window.partitionBy("user_id").orderBy("number")
+    # A wearer's days are worked on apart, and the minutes near midnight are shown to both.
+    reach = (F.col("minute") + F.lit(way * NEARBY_MINUTES * MINUTE) for way in (-1, 1))
+    in_order = Window.partitionBy("user_id", "day").orderBy("number")
     nearby = in_order.rangeBetween(-NEARBY_MINUTES, NEARBY_MINUTES)
     minutes = (
         band_samples(activity)
@@ -38,7 +39,9 @@ def sleep_classifier(activity: DataFrame, cutoff: datetime) -> DataFrame:
         .groupBy("user_id", minute())
         .agg(F.max(asleep).alias("labelled_asleep"), *(v.alias(k) for k, v in signals.items()))
         .withColumn("number", step_number("minute", MINUTE))
+        .withColumn("day", F.explode(F.sequence(*(step_number(time, DAY) for time in reach))))
         .withColumns({f"nearby_{name}": F.avg(name).over(nearby) for name in signals})
+        .where(F.col("day") == step_number("minute", DAY))
     )
     features = {
         **{name: F.coalesce(name, f"nearby_{name}") for name in signals},

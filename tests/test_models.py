@@ -252,6 +252,24 @@ def test_disaggregation_tells_a_varying_load_from_a_fixed_one_and_a_surge(spark)
     assert found.to_dict() == pytest.approx(kwh, rel=0.05)
 
 
+@pytest.mark.parametrize("count", [8, 14])
+def test_disaggregation_finds_every_appliance_however_many_and_rare(spark, count):
+    draw, rows, kwh = random.Random(4), [], defaultdict(float)
+    turns = [place for place in range(1, count + 1) for _ in range(3 if place == 2 else 30)]
+    draw.shuffle(turns)
+    for turn, place in enumerate(turns):
+        rated = 40 * 1.6 ** (count - place)
+        kwh[f"load_{place}"] += 4 * rated / 60_000
+        for minute in range(8):
+            watts = 50 + rated * (minute < 4) + draw.random()
+            rows.append(reading(at("00:00") + (8 * turn + minute) * MINUTE, None, watts))
+    electricity = source(spark, "electricity", rows)
+    found = table_of(load_disaggregation(electricity)).groupby("appliance").kwh.sum()
+    assert found.filter(like="load").to_dict() == pytest.approx(kwh, rel=0.1)
+    metered = table_of(energy_by_meter_and_date(electricity)).consumed_kwh
+    assert found.sum() == pytest.approx(metered.sum())
+
+
 def test_disaggregated_energy_adds_up_to_the_metered(spark, awkward):
     [electricity] = read_sources(spark, awkward, "electricity").values()
     sound = sound_power(electricity)

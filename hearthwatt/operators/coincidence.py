@@ -3,6 +3,9 @@
 Where few events are close together, they are matched directly. Where very many are, as when a
 whole building loses power, pairs of members would be quadratic. Those events take a second route,
 just as exact, which finds only enough links to connect the same members.
+
+The first route pairs an event with its neighbours, the second with its member's other events. Each
+event takes the route with fewer pairs, so a member in an endless loop is matched directly.
 """
 
 from collections.abc import Sequence
@@ -19,6 +22,7 @@ from hearthwatt.operators.sequences import with_running
 from hearthwatt.sources.scratch import Scratch
 
 CROWD = 512
+_POINTS_PER_TASK = 100_000
 _SWEEP_BLOCKS_PER_SLOT = 64
 
 
@@ -32,7 +36,7 @@ def coincidence_links(
     Args:
         events: ``keys``, ``member`` and ``timestamp``, none of them null.
         within: how far apart the two events of a pair may be, inclusive.
-        crowd: the most neighbours an event is matched with directly. It affects only the cost.
+        crowd: so many neighbours are always matched directly. It affects only the cost.
     """
     reach = within // MICROSECOND
     at = step_number("timestamp", MICROSECOND)
@@ -62,12 +66,12 @@ def _in_company(events: DataFrame, keys: Sequence[str], crowd: int) -> DataFrame
     surroundings = (
         events.withColumn("slot", _slot_and_neighbours())
         .groupBy(*keys, "slot")
-        .agg(
-            (F.count("rank") > crowd).alias("crowded"),
-            (F.min("member") < F.max("member")).alias("mixed"),
-        )
+        .agg(F.count("rank").alias("nearby"), (F.min("member") < F.max("member")).alias("mixed"))
     )
-    return join_back(events, surroundings.where("mixed").drop("mixed"), [*keys, "slot"])
+    company = join_back(events, surroundings.where("mixed").drop("mixed"), [*keys, "slot"])
+    own = company.groupBy(*keys, "member").agg(F.count("*").alias("own"))
+    crowded = F.col("nearby") > F.greatest(F.lit(crowd), "own")
+    return join_back(company, own, [*keys, "member"]).withColumn("crowded", crowded)
 
 
 def _direct_links(events: DataFrame, keys: Sequence[str], reach: int) -> DataFrame:
@@ -97,13 +101,19 @@ def _crowd_links(events: DataFrame, keys: Sequence[str], reach: int) -> DataFram
     that remembers the nearest ``y`` finds that partner.
     """
     at, identity = F.col("at"), F.struct("slot", "rank")
-    xs = events.where("crowded").select(*keys, "member", at.alias("x"), identity.alias("i"))
-    ys = events.select(*keys, "member", at.alias("y"), identity.alias("j"))
+    # A member with very many points has them made in several tasks, each from a part of its ys.
+    member = [*keys, "member"]
+    parts = F.ceil(F.sum("own") / _POINTS_PER_TASK).alias("parts")
+    events = join_back(events, events.where("crowded").groupBy(*member).agg(parts), member)
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    own_part = F.pmod(F.xxhash64(identity), F.col("parts")).alias("part")
+    xs = events.where("crowded").select(*member, at.alias("x"), identity.alias("i"), every_part)
+    ys = events.select(*member, at.alias("y"), identity.alias("j"), own_part)
     directions = [
         F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
         for dx, dy in product((-1, 0, 1), repeat=2)
     ]
-    points = xs.join(ys, [*keys, "member"]).select("*", F.inline(F.array(*directions)))
+    points = xs.join(ys, [*member, "part"]).select("*", F.inline(F.array(*directions)))
 
     x, y, dx, dy = F.col("x"), F.col("y"), F.col("dx"), F.col("dy")
     column, row = floor_divide(x, reach), floor_divide(y, reach)

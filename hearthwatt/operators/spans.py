@@ -78,18 +78,62 @@ def time_in_states(
         timeline: spans that do not overlap within a key.
         states: output column name -> condition on ``timeline`` rows.
     """
-    ends = F.array(
-        F.struct(_micros("since").alias("_at"), F.lit(-1).alias("_sign")),
-        F.struct(_micros("until").alias("_at"), F.lit(1).alias("_sign")),
+    pieces = split(spans, BLOCK).withColumn("_piece_block", time_block("since"))
+    stacked = union_all([pieces, _periods(timeline, keys, states)])
+    return _read_stopwatches(stacked, spans.columns, keys, list(states))
+
+
+def hold_in_states(
+    reports: DataFrame,
+    sender: Sequence[str],
+    limit: timedelta,
+    timeline: DataFrame,
+    keys: Sequence[str],
+    states: Mapping[str, Column],
+) -> DataFrame:
+    """:func:`hold` per ``sender`` and then :func:`time_in_states`, in a single shuffle.
+
+    A report is shown to every block that it can last into, and ends with that block at the latest.
+    The ``sender`` columns must include the ``keys``.
+    """
+    time, block = F.col("timestamp"), F.col("_piece_block")
+    stale_at = time + F.lit(limit)
+    blocks = F.sequence(time_block(time), time_block(stale_at - F.lit(MICROSECOND)))
+    shown = reports.withColumn("_piece_block", F.explode(blocks))
+    following = F.lead(time).over(Window.partitionBy(block, *sender).orderBy(time))
+    bounds = {
+        "since": F.greatest(time, step_start(block, BLOCK)),
+        "until": F.least(following, stale_at, step_start(block + 1, BLOCK)),
+    }
+    stacked = (
+        union_all([shown, _periods(timeline, keys, states)])
+        .repartition(block, *keys)
+        .withColumns(bounds)
+        .where(F.col("since") < F.col("until"))
     )
-    block = time_block("since").alias("_piece_block")
-    probes = split(spans, BLOCK).select("*", block).select("*", F.inline(ends))
-    periods = split(timeline, BLOCK).select(
+    columns = [*reports.drop("timestamp").columns, *bounds]
+    return _read_stopwatches(stacked, columns, keys, list(states))
+
+
+def _periods(timeline: DataFrame, keys: Sequence[str], states: Mapping[str, Column]) -> DataFrame:
+    return split(timeline, BLOCK).select(
         *keys,
-        block,
-        _micros("since").alias("_at"),
+        time_block("since").alias("_piece_block"),
+        _micros("since").alias("_begins"),
         *(F.when(holds, _micros("until")).alias(f"_end_{name}") for name, holds in states.items()),
     )
+
+
+def _read_stopwatches(
+    stacked: DataFrame, piece: Sequence[str], keys: Sequence[str], states: Sequence[str]
+) -> DataFrame:
+    """From pieces stacked on :func:`_periods`, each ``piece`` with its time in each state."""
+
+    def moment(at: Column, sign: int | None) -> Column:
+        return F.struct(at.alias("_at"), F.lit(sign).cast("int").alias("_sign"))
+
+    ends = F.array(moment(_micros("since"), -1), moment(_micros("until"), 1))
+    moments = F.when(F.isnull("_begins"), ends).otherwise(F.array(moment(F.col("_begins"), None)))
     so_far = (
         Window.partitionBy("_piece_block", *keys)
         .orderBy("_at")
@@ -102,10 +146,10 @@ def time_in_states(
         return begun - still_to_come
 
     return (
-        union_all([probes, periods])
+        stacked.select("*", F.inline(moments))
         .withColumns({name: stopwatch(F.col(f"_end_{name}")) for name in states})
         .where(F.col("_sign").isNotNull())
-        .groupBy(*spans.columns, "_piece_block")
+        .groupBy(*piece, "_piece_block")
         .agg(*(F.sum(F.col("_sign") * F.col(name)).alias(name) for name in states))
         .drop("_piece_block")
     )

@@ -21,6 +21,9 @@ OVERFLOW_WATTS = 6553.5
 # Degrees Celsius outside this range are a sensor's error codes.
 PLAUSIBLE_TEMPERATURES = (-50, 100)
 
+# The gestures of a wall button that are a press.
+PRESSES = ("single", "double", "hold")
+
 # The wrist bands' RAW_KIND labels.
 AWAKE, WALKING, NOT_WORN, LIGHT_SLEEP, DEEP_SLEEP = 1, 2, 3, 4, 5
 

@@ -20,12 +20,20 @@ from hearthwatt.operators.quantiles import describe
 from hearthwatt.operators.relations import greatest_row, present
 from hearthwatt.operators.runs import find_runs
 from hearthwatt.operators.sequences import with_previous
-from hearthwatt.operators.spans import aggregate_within, count_within, flatten, hold, time_in_states
+from hearthwatt.operators.spans import (
+    aggregate_within,
+    count_within,
+    flatten,
+    hold,
+    hold_in_states,
+    time_in_states,
+)
 from hearthwatt.plans.energy import JOULES_PER_KWH
 from hearthwatt.plans.readings import (
     BULB_HOLDS,
     POWER_HOLDS,
     PRESENCE_HOLDS,
+    PRESSES,
     ROOM,
     bulb_reports,
     motion_triggers,
@@ -65,8 +73,10 @@ def energy_in_vacant_rooms(electricity: DataFrame, presence: DataFrame) -> DataF
     """
     meter = [*ROOM, "device_id"]
     readings = greatest_row(valid_power(electricity, *meter), [*meter, "timestamp"], ["power"])
-    pieces = time_in_states(
-        hold(readings, meter, POWER_HOLDS),
+    pieces = hold_in_states(
+        readings,
+        meter,
+        POWER_HOLDS,
         hold(radar_reports(presence), ROOM, PRESENCE_HOLDS),
         ROOM,
         {"occupied": F.col("occupied"), "vacant": ~F.col("occupied")},
@@ -157,7 +167,7 @@ def button_to_light_delay(
     Releases are no presses. The delays are in milliseconds, and null if no press was answered.
     """
     press = [*ROOM, "device_id", "timestamp"]
-    pressed = present(*press) & F.col("gesture").isin("single", "double", "hold")
+    pressed = present(*press) & F.col("gesture").isin(*PRESSES)
     answers = asof_join(
         buttons.where(pressed).select(*press).distinct(),
         smart_bulbs.select(*ROOM, "timestamp").distinct(),

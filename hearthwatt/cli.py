@@ -6,11 +6,13 @@ import logging
 import time
 from collections.abc import Sequence
 from datetime import date, datetime
+from typing import get_args
 
 from pyspark.sql import DataFrame
 
-from hearthwatt.jobs import build, date_folders, repair, upserts
+from hearthwatt.jobs import build, date_folders, erasure, repair, upserts
 from hearthwatt.jobs.checks import CheckFailed
+from hearthwatt.jobs.device_history import DEVICE_HISTORY
 from hearthwatt.registry import QUERIES, Query
 from hearthwatt.session import build_session
 from hearthwatt.sources.catalog import SOURCES, TableKey
@@ -27,7 +29,7 @@ STREAMS = {
     build.DAILY_POWER: refresh.refresh_daily,
     build.MINUTES: refresh.refresh_minute,
     upserts.CURRENT_SAMPLES: live.track_activity,
-    upserts.DEVICE_HISTORY: live.track_device_history,
+    DEVICE_HISTORY: live.track_device_history,
     live.UNIQUE_MESSAGES: live.land_unique_messages,
     live.SLIDING_POWER: live.track_sliding_power,
     live.LATEST_READINGS: live.track_latest_readings,
@@ -87,6 +89,7 @@ def _parser() -> argparse.ArgumentParser:
 
     table_command(_resync, build.RECIPES)
     command(_retain).add_argument("keep_from", type=date.fromisoformat)
+    command(_manage)
 
     query = result_command(_query)
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
@@ -118,7 +121,7 @@ def _check(options: argparse.Namespace) -> None:
 
 
 def _refresh(options: argparse.Namespace) -> None:
-    """bring tables up to date with what has arrived since the last refresh"""
+    """bring tables up to date with what has changed since the last refresh"""
     lake, tables = _lake(options), _tables(options)
     if options.start_over:
         for key in tables:
@@ -142,7 +145,7 @@ def _backfill(options: argparse.Namespace) -> None:
 
 
 def _resync(options: argparse.Namespace) -> None:
-    """correct tables after source rows were deleted or changed"""
+    """compare tables with their whole sources, and correct the dates that differ"""
     lake = _lake(options)
     for key in _tables(options):
         log.info("recomputed %d dates of %s", len(repair.resync(lake, key)), key)
@@ -154,6 +157,11 @@ def _retain(options: argparse.Namespace) -> None:
     log.info("archived %d dates", len(archived))
 
 
+def _manage(options: argparse.Namespace) -> None:
+    """store the copies of the sources from which homes can be erased"""
+    erasure.store_managed_copies(_lake(options))
+
+
 def _query(options: argparse.Namespace) -> None:
     """run a ready-made query"""
     query = QUERIES[options.name]
@@ -184,8 +192,9 @@ def _parameter(query: Query, setting: str) -> tuple[str, object]:
     kinds = {parameter.name: parameter.annotation for parameter in own}
     if name not in kinds:
         raise ConfigError(f"{query.__name__} has no parameter {name}; it has {list(kinds)}")
+    kind, *_ = get_args(kinds[name]) or [kinds[name]]
     try:
-        return name, (datetime.fromisoformat if kinds[name] is datetime else kinds[name])(text)
+        return name, (datetime.fromisoformat if kind is datetime else kind)(text)
     except ValueError as error:
         raise ConfigError(f"cannot set {name}: {error}") from error
 

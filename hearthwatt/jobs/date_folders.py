@@ -2,14 +2,14 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import HOUR, calendar_date, floor_time, utc_clock
 from hearthwatt.functions.numeric import finite_or_null
 from hearthwatt.sources.catalog import SENSORS, TableKey, by_date
 from hearthwatt.sources.lake import Lake
-from hearthwatt.sources.tables import StorageError
+from hearthwatt.sources.tables import DerivedTable, StorageError
 
 ELECTRICITY_BY_DATE = TableKey(SENSORS, "bronze", "electricity_by_date", by_date("timestamp"))
 HOURLY_ARCHIVE = TableKey(SENSORS, "bronze", "electricity_hourly_archive", by_date("hour_start"))
@@ -17,25 +17,47 @@ HOURLY_ARCHIVE = TableKey(SENSORS, "bronze", "electricity_hourly_archive", by_da
 _METER = ("home_id", "device_id", "area")
 
 
+def archived_dates(lake: Lake) -> set[date]:
+    """The dates that retention has replaced by hourly summaries."""
+    archive = lake.derived(HOURLY_ARCHIVE)
+    archive.recover()
+    return archive.dates_from(date.min)
+
+
 def write_date_folders(lake: Lake) -> int:
     """Replace the copy by the raw rows, verify the stored row count, and return it.
 
-    Dates that retention has archived are not copied again, or they would count twice. Rows that
-    reach such a date afterwards are therefore found only in the raw table.
+    Dates that retention has archived stay archived. If their raw rows have changed, as by a late
+    one, they are summarised again, so the copy and the archive together hold every raw row once.
     """
-    electricity, archive = lake.source("electricity").read(), lake.derived(HOURLY_ARCHIVE)
-    archive.recover()
-    if archived := archive.dates_from(date.min):
-        day = calendar_date(electricity, "timestamp")
-        electricity = electricity.where(day.isNull() | ~day.isin(*map(str, archived)))
-    copy = lake.derived(ELECTRICITY_BY_DATE)
-    copy.replace(electricity)
+    electricity = lake.source("electricity").read()
+    copy, archive = lake.derived(ELECTRICITY_BY_DATE), lake.derived(HOURLY_ARCHIVE)
+    day, archived = calendar_date(electricity, "timestamp"), archived_dates(lake)
+    is_archived = F.coalesce(day.isin([*map(str, archived)]), F.lit(False))
+    copy.replace(electricity.where(~is_archived))
+    summarised = 0
+    if archived:
+        _renew_archive(archive, electricity.where(is_archived))
+        summarised = archive.read().agg(F.sum("row_count")).first()[0] or 0
     stored, expected = copy.read().count(), electricity.count()
-    if stored != expected:
-        raise StorageError(f"{copy.key} holds {stored} rows, but its source has {expected}")
+    if stored + summarised != expected:
+        raise StorageError(
+            f"{copy.key} and its archive hold {stored + summarised} rows, not {expected}"
+        )
     return stored
 
 
+def _renew_archive(archive: DerivedTable, readings: DataFrame) -> None:
+    """Summarise again the archived dates on which ``readings`` differ from what was archived."""
+    day = calendar_date(readings, "timestamp")
+    raw = readings.groupBy(day).agg(F.count("*"), _checksum(readings))
+    stored = archive.read().groupBy(F.to_date("hour_start")).sum("row_count", "checksum")
+    if stale := {row[0] for row in stored.subtract(raw).collect()}:
+        changed = readings.where(day.isin([*map(str, stale)])).withColumn("source_file", F.lit(""))
+        summaries = _hourly_summaries(changed)
+        archive.merge(stale, lambda _: summaries, like=summaries)
+
+
 def describe_date_folders(lake: Lake) -> DataFrame:
     """What each folder of the copy holds; rows without a time have the folder of the null day."""
     copy = lake.derived(ELECTRICITY_BY_DATE).read()
@@ -101,4 +123,10 @@ def _hourly_summaries(readings: DataFrame) -> DataFrame:
         F.min(power).alias("min_power"),
         F.sum(power).alias("total_power"),
         F.max(power).alias("max_power"),
+        _checksum(readings).alias("checksum"),
     )
+
+
+def _checksum(readings: DataFrame) -> Column:
+    row_hash = F.xxhash64(utc_clock(readings, "timestamp"), *_METER, "power")
+    return F.sum(F.shiftright(row_hash, 40))

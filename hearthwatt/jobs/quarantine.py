@@ -7,11 +7,11 @@ from hearthwatt.functions.clock import MINUTE, calendar_date, clock_is_set
 from hearthwatt.functions.numeric import finite_or_null
 from hearthwatt.operators.relations import present
 from hearthwatt.plans.readings import OVERFLOW_WATTS
-from hearthwatt.sources.catalog import SENSORS, TableKey
+from hearthwatt.sources.catalog import SENSORS, TableKey, by_date
 from hearthwatt.sources.lake import Lake
 
-ACCEPTED = TableKey(SENSORS, "bronze", "electricity_accepted")
-QUARANTINE = TableKey(SENSORS, "bronze", "electricity_quarantine")
+ACCEPTED = TableKey(SENSORS, "bronze", "electricity_accepted", by_date("received_at"))
+QUARANTINE = TableKey(SENSORS, "bronze", "electricity_quarantine", by_date("received_at"))
 
 
 def verdict() -> Column:

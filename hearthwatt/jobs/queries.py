@@ -6,11 +6,12 @@ writes to scratch storage and leaves the folder alone.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hearthwatt.jobs import build, date_folders, inventory, quarantine, summaries
+from hearthwatt.jobs import build, date_folders, erasure, inventory, quarantine, summaries
 from hearthwatt.jobs.checks import check_not_empty
 from hearthwatt.operators.relations import literal_rows
 from hearthwatt.plans.minutes import in_minute_order
 from hearthwatt.sources.catalog import TableKey
+from hearthwatt.sources.config import ConfigError
 from hearthwatt.sources.lake import Data, open_lake
 
 
@@ -67,19 +68,21 @@ def output_row_counts(spark: SparkSession, data: Data) -> DataFrame:
 
 def _checked(spark: SparkSession, data: Data, key: TableKey) -> DataFrame:
     lake = open_lake(spark, data)
-    build.write_table(lake, key)
+    if isinstance(data, str):
+        # A folder of exports has no stored tables, so there is nothing to check until one is built.
+        build.write_table(lake, key)
     check = check_not_empty(lake.derived(key))
     report = [(check.passed, check.row_count)]
     return literal_rows(spark, report, "passed boolean, row_count bigint")
 
 
 def check_daily_not_empty(spark: SparkSession, data: Data) -> DataFrame:
-    """Rebuild the daily table and report its check, without failing."""
+    """Report the check of the stored daily table, without failing."""
     return _checked(spark, data, build.DAILY_POWER)
 
 
 def check_minute_not_empty(spark: SparkSession, data: Data) -> DataFrame:
-    """Rebuild the minute table and report its check, without failing."""
+    """Report the check of the stored minute table, without failing."""
     return _checked(spark, data, build.MINUTES)
 
 
@@ -107,3 +110,24 @@ def approx_monthly_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     lake = open_lake(spark, data)
     summaries.store_daily_sketches(lake)
     return summaries.stored_monthly_quantiles(lake)
+
+
+def erase_home(spark: SparkSession, data: Data, home_id: int | None = None) -> DataFrame:
+    """Erase a home from the managed copies and the tables built on them; tell what is left.
+
+    On a folder of exports this is a trial: the copies are made first, and the home defaults to the
+    one with the most body data.
+    """
+    lake = open_lake(spark, data)
+    if isinstance(data, str):
+        erasure.store_managed_copies(lake)
+        if home_id is None:
+            home_id = erasure.busiest_home(lake.source("activity").read())
+    elif home_id is None:
+        raise ConfigError("name the home to erase, as home_id")
+    report = (
+        (table.table_name, home_id, table.rows_before, table.rows_after)
+        for table in erasure.erase_home(lake, home_id)
+    )
+    columns = "table_name string, home_id bigint, rows_before bigint, rows_after bigint"
+    return literal_rows(spark, report, columns)

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 from hearthwatt.functions.clock import DAY, calendar_date, has_zone, wall_clock
 from hearthwatt.jobs.build import RECIPES
 from hearthwatt.jobs.checks import CheckResult, require_not_empty
-from hearthwatt.jobs.date_folders import ELECTRICITY_BY_DATE
+from hearthwatt.jobs.date_folders import ELECTRICITY_BY_DATE, archived_dates
 from hearthwatt.operators.relations import union_all
 from hearthwatt.sources.catalog import TableKey
 from hearthwatt.sources.lake import Lake
 from hearthwatt.sources.scratch import Scratch
-from hearthwatt.streaming.runner import start_over
 
 # Beyond this many separate date ranges, a filter costs more to plan than the scan saves by it.
 MAX_PUSHED_RANGES = 64
@@ -56,7 +55,8 @@ def backfill(
 
     Args:
         from_date_folders: take electricity from just those dates' folders of the dated copy. The
-            raw table is in order of arrival, so any of its files may hold rows of the range.
+            raw table is in order of arrival, so any of its files may hold rows of the range. It is
+            still read for dates that the copy lacks, such as those that retention has archived.
     """
     if last < first:
         raise ValueError(f"the range ends on {last}, before it starts on {first}")
@@ -66,13 +66,22 @@ def backfill(
     if from_date_folders and "electricity" in sources:
         folders = lake.derived(ELECTRICITY_BY_DATE)
         folders.require()
-        sources["electricity"] = folders.read_partitions(dates, like=sources["electricity"])
+        raw, copied = sources["electricity"], folders.dates_from(first) - archived_dates(lake)
+        from_copy = folders.read_partitions(copied & set(dates), like=raw)
+        sources["electricity"] = from_copy.unionByName(on_dates(raw, set(dates) - copied))
     table.replace_partitions(recipe.transform(**sources), dates)
     return require_not_empty(table)
 
 
 def resync(lake: Lake, key: TableKey) -> set[date | None]:
-    """Bring a table in line with sources that were changed in any way, and check it.
+    """Run :func:`recompute_changed_dates`, and check the table."""
+    dates = recompute_changed_dates(lake, key)
+    require_not_empty(lake.derived(key))
+    return dates
+
+
+def recompute_changed_dates(lake: Lake, key: TableKey) -> set[date | None]:
+    """Bring a table in line with sources that were changed in any way.
 
     Each run records, per date, a fingerprint of each source's rows and of the stored rows. Taking
     them is one scan that shuffles next to nothing, and only dates on which one differs from the
@@ -98,12 +107,9 @@ def resync(lake: Lake, key: TableKey) -> set[date | None]:
     unmatched = current().union(recorded).groupBy(*recorded.columns).count().where("count = 1")
     dates = {day for (day,) in unmatched.select("day").collect()}
     if dates:
-        # What the streaming refresh remembers of the old sources would bring their rows back.
-        start_over(table)
         changed = {name: on_dates(rows, dates) for name, rows in sources.items()}
         table.replace_partitions(recipe.transform(**changed), dates)
         record.replace(current())
-    require_not_empty(table)
     return dates
 
 

@@ -6,20 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatt.operators.relations import greatest_row, join_back, present
-from hearthwatt.operators.runs import find_runs
 from hearthwatt.plans.readings import band_samples
 from hearthwatt.plans.wearables import NEWEST_SAMPLE
-from hearthwatt.sources.catalog import SENSORS, WEARABLES, TableKey, by_date, by_hash
+from hearthwatt.sources.catalog import WEARABLES, TableKey, by_date
 from hearthwatt.sources.lake import Lake
 from hearthwatt.sources.tables import DerivedTable, Partition
 
 CURRENT_SAMPLES = TableKey(WEARABLES, "silver", "activity_current", by_date("timestamp"))
 KEYLESS_SAMPLES = TableKey(WEARABLES, "silver", "activity_without_key", by_date("synced_at"))
-DEVICE_LISTINGS = TableKey(SENSORS, "bronze", "device_listings", by_date("timestamp"))
-DEVICE_HISTORY = TableKey(SENSORS, "silver", "device_history", by_hash("device_id"))
 
 _KEY = ("device_id", "timestamp")
-VERSIONED = ("area", "friendly_name", "firmware")
 # The hashes of this many rows make a lookup table of about 100 MB.
 MAX_BROADCAST_HASHES = 2_000_000
 
@@ -58,47 +54,14 @@ def insert_unseen(table: DerivedTable, rows: DataFrame) -> int:
 
 
 def merge_activity(lake: Lake, batch: DataFrame) -> None:
-    """Merge wearable syncs into one current sample per band and time; keep keyless rows apart."""
+    """Merge wearable syncs into one current sample per band and time; keep keyless rows apart.
+
+    Equal keyless rows are kept once. Syncs overlap and batches are repeated, and without a key
+    nothing tells such a copy from a second sample.
+    """
     samples = band_samples(batch).select(
         *_KEY, "user_id", "home_id", "raw_intensity", "steps", "heart_rate", "raw_kind", "synced_at"
     )
     ranking = (*NEWEST_SAMPLE, "user_id", "home_id")
     upsert(lake.derived(CURRENT_SAMPLES), samples.where(present(*_KEY)), _KEY, ranking)
     insert_unseen(lake.derived(KEYLESS_SAMPLES), samples.where(~present(*_KEY)))
-
-
-def device_versions(listings: DataFrame) -> DataFrame:
-    """From one listing per device and time, the periods in which the versioned columns held."""
-    return find_runs(listings, ["device_id"], same=VERSIONED).select(
-        "device_id",
-        F.col("started_at").alias("valid_from"),
-        F.col("next_at").alias("valid_to"),
-        *VERSIONED,
-    )
-
-
-def merge_device_listings(lake: Lake, batch: DataFrame) -> None:
-    """Merge device listings into the history of each device's room, name and firmware.
-
-    A late listing can split a version, and only the listings after it tell when the old values
-    came back, so the listings are stored too. A device's versions are worked out again from its
-    earliest listing in the batch; up to there, its stored versions stand in for their listings.
-    """
-    listings, history = lake.derived(DEVICE_LISTINGS), lake.derived(DEVICE_HISTORY)
-    ranking = ("received_at", *VERSIONED)
-    fresh = batch.where(present(*_KEY)).select(*_KEY, *ranking)
-    first_date = min(upsert(listings, fresh, _KEY, ranking), default=None)
-
-    changed = fresh.groupBy("device_id").agg(F.min("timestamp").alias("changed_from"))
-    reopened = F.coalesce(F.col("timestamp") >= F.col("changed_from"), F.lit(False))
-    recent = listings.read_partitions(listings.dates_from(first_date), like=fresh)
-    later = join_back(recent, changed, ["device_id"]).where(reopened)
-
-    def corrected(stored: DataFrame) -> DataFrame:
-        versions = stored.withColumnRenamed("valid_from", "timestamp")
-        earlier = join_back(versions, changed, ["device_id"], "left").where(~reopened)
-        return device_versions(earlier.unionByName(later, allowMissingColumns=True))
-
-    period = (F.col("timestamp").alias(name) for name in ("valid_from", "valid_to"))
-    shape = fresh.select("device_id", *period, *VERSIONED)
-    history.merge(history.partitions_of(fresh), corrected, like=shape)

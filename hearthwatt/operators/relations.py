@@ -1,7 +1,9 @@
 """Small helpers for combining and reshaping DataFrames."""
 
 import operator
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,3 +64,19 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     values = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
     typed = values.cast(f"array<struct<{columns}>>")
     return spark.range(1, numPartitions=1).select(F.inline(typed))
+
+
+def dates_in(rows: DataFrame, first: Column | str, last: Column | str | None = None) -> set[date]:
+    """The dates of a time in ``rows``, or all dates from each row's ``first`` to its ``last``."""
+    ends = (F.to_date(time) for time in (first, first if last is None else last))
+    days = rows.select(F.explode(F.sequence(*ends)).alias("day"))
+    return set(days.where(F.year("day").between(1, 9999)).agg(F.collect_set("day")).first()[0])
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """``rows``, computed only once within the block. A lost executor's part is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,6 +1,6 @@
 """The daily tables: how a measure was distributed in each area on each date."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import calendar_date
@@ -13,11 +13,11 @@ DAILY_KEYS = ("timestamp", "area")
 DAILY_QUANTILES = {"p95": 0.95, "p50": 0.5, "p05": 0.05}
 
 
-def dated_power(electricity: DataFrame, zone: str = "UTC") -> DataFrame:
+def dated_power(electricity: DataFrame, zone: str = "UTC", *kept: Column) -> DataFrame:
     """Every row's date in ``zone``, area and power; fails if a column is missing or mistyped."""
     require_columns(electricity, "electricity", timestamp=TIME, area=TEXT + NUMBER, power=NUMBER)
     date = calendar_date(electricity, "timestamp", zone)
-    return electricity.select(date.alias("timestamp"), "area", "power")
+    return electricity.select(date.alias("timestamp"), "area", "power", *kept)
 
 
 def daily_statistics(

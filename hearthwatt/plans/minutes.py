@@ -12,17 +12,18 @@ from hearthwatt.plans.readings import ROOM, band_samples
 from hearthwatt.sources.columns import NUMBER, TIME, ColumnError, require_columns
 
 
-def power_values(electricity: DataFrame) -> DataFrame:
+def power_values(electricity: DataFrame, *kept: Column) -> DataFrame:
     """Every row's ``timestamp`` and its power as ``value``; fails if either is unusable."""
     require_columns(electricity, "electricity", timestamp=TIME, power=NUMBER)
-    return electricity.select("timestamp", F.col("power").cast("double").alias("value"))
+    return electricity.select("timestamp", F.col("power").cast("double").alias("value"), *kept)
 
 
-def activity_values(activity: DataFrame) -> DataFrame:
+def activity_values(activity: DataFrame, *kept: Column) -> DataFrame:
     """Every sample's ``timestamp`` and its intensity as ``value``; fails if either is unusable."""
     require_columns(activity, "activity", TIMESTAMP=TIME, RAW_INTENSITY=NUMBER)
-    intensity = F.col("raw_intensity").cast("double")
-    return band_samples(activity).select("timestamp", intensity.alias("value"))
+    stored = {name.lower(): F.col(name) for name in activity.columns}
+    intensity = stored["raw_intensity"].cast("double")
+    return activity.select(stored["timestamp"].alias("timestamp"), intensity.alias("value"), *kept)
 
 
 def require_same_clock(electricity: DataFrame, activity: DataFrame) -> None:
@@ -61,11 +62,17 @@ def power_and_activity_by_minute(electricity: DataFrame, activity: DataFrame) ->
     """Mean power beside mean body activity, for each minute found in either table.
 
     Nothing is cleaned or filled in. Rows without a time give one null minute per table; the two
-    are not known to be the same moment, so they stay apart.
+    are not known to be the same moment, so they stay apart. The tables are stacked and aggregated
+    in one shuffle, which gives the rows of a full outer join of their means.
     """
-    power, movement = power_by_minute(electricity), activity_by_minute(activity)
+    power, movement = power_values(electricity), activity_values(activity)
     require_same_clock(electricity, activity)
-    return power.join(movement, "minute", "full")
+    both = union_all(
+        rows.withColumnRenamed("value", name).withColumn("apart", F.when(F.isnull("timestamp"), n))
+        for n, (name, rows) in enumerate([("power", power), ("intensity", movement)])
+    )
+    means = {"avg_power": F.avg("power"), "avg_raw_intensity": F.avg("intensity")}
+    return per_minute(both, ["apart"], **means).drop("apart")
 
 
 def in_minute_order(table: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Overload alerts: raised by a high reading, and cleared by the next clearly lower one.
 
 A meter's readings fall into spells, each ending with a low reading. Two successive parts of a spell
-can be joined from their summaries alone. So spells are found per hour and then joined per day and
-across days, and no task has to walk a busy meter's whole history.
+can be joined from their summaries alone. So spells are found per hour and then joined over ever
+longer periods, and no task has to walk a busy meter's whole history.
 
 A spell, or a part of one, has these columns:
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hearthwatt.operators.relations import present
 from hearthwatt.operators.sequences import time_block
-from hearthwatt.plans.readings import day, device_readings
+from hearthwatt.plans.readings import device_readings
 
 
 @dataclass(frozen=True)
@@ -37,13 +37,12 @@ class OverloadRule:
             raise ValueError("clear_below must not be above raise_from")
 
 
-def daily_spells(electricity: DataFrame, rule: OverloadRule) -> DataFrame:
-    """Per meter and ``day``: the settled alerts, and the unsettled spells at either end of it."""
+def hourly_spells(electricity: DataFrame, rule: OverloadRule) -> DataFrame:
+    """Per meter and hour: the settled alerts, and the unsettled spells at either end of it."""
     time, power = F.col("timestamp"), F.col("power")
     high, low = power >= rule.raise_from, power < rule.clear_below
     single_readings = device_readings(electricity, "power").select(
         "device_id",
-        day(),
         time_block(time).alias("lane"),
         time.alias("started_at"),
         F.when(high, time).alias("raised_at"),
@@ -53,11 +52,14 @@ def daily_spells(electricity: DataFrame, rule: OverloadRule) -> DataFrame:
         power.alias("peak_power"),
         F.lit(False).alias("settled"),
     )
-    lane = ["lane", "device_id", "day"]
-    hourly = join_spells(single_readings, lane)
-    # Settled alerts keep their hour's lane, so only two rows per hour meet the rest of the day.
-    by_day = hourly.withColumn("lane", F.when(F.col("settled"), F.col("lane")))
-    return join_spells(by_day, lane).drop("lane")
+    return join_spells(single_readings, ["lane", "device_id"]).drop("lane")
+
+
+def join_within(spells: DataFrame, period: str) -> DataFrame:
+    """Join each meter's spells of shorter periods into those of the one named in ``period``."""
+    # Settled alerts keep a lane of their own, so only the edges meet the rest of the period.
+    lane = F.when(F.col("settled"), F.col("started_at"))
+    return join_spells(spells.withColumn("lane", lane), ["lane", "device_id", period]).drop("lane")
 
 
 def join_spells(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -89,7 +91,7 @@ def join_spells(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def alerts_from(spells: DataFrame) -> DataFrame:
+def alerts_from(spells: DataFrame, *kept: str) -> DataFrame:
     """The spells that raised an alert; ``cleared_at`` is null while one is open."""
     raised = spells.where(present("raised_at"))
-    return raised.select("device_id", "raised_at", "cleared_at", "readings", "peak_power")
+    return raised.select("device_id", "raised_at", "cleared_at", "readings", "peak_power", *kept)

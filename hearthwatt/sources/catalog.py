@@ -1,15 +1,18 @@
 """Table names and folder layouts, and the source tables that other systems write."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import calendar_date
+from hearthwatt.functions.clock import DAY, HOUR, calendar_date, step_number
 
 SENSORS = "sensors"
 WEARABLES = "wearables"
+# So many doublings of a day span all dates.
+_SPAN_LEVELS = 23
 
 
 @dataclass(frozen=True)
@@ -26,14 +29,45 @@ def by_date(time: str) -> Layout:
     return Layout("dt", "date", lambda rows: calendar_date(rows, time))
 
 
-def by_given_day() -> Layout:
-    """One folder per value of a ``day`` column that the writer adds for just this purpose."""
-    return Layout("day", "date", lambda _: F.col("day"))
+def by_hour(time: str) -> Layout:
+    """One folder per clock hour of a wall-clock time."""
+    return Layout("hour_number", "bigint", lambda _: step_number(time, HOUR))
 
 
-def by_hash(key: str, buckets: int = 8) -> Layout:
-    """A fixed number of folders, for tables without a stable date. Each may hold many files."""
-    return Layout("bucket", "int", lambda _: F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+def by_given(column: str) -> Layout:
+    """One folder per number in a column that the writer adds for just this purpose."""
+    return Layout(column, "bigint", lambda _: F.col(column))
+
+
+def by_hash(key: str, buckets: int) -> Layout:
+    """A fixed number of folders, and one for the null key. Each may hold many files."""
+
+    def bucket(_: DataFrame) -> Column:
+        return F.when(F.isnotnull(key), F.pmod(F.xxhash64(key), F.lit(buckets))).cast("int")
+
+    return Layout("bucket", "int", bucket)
+
+
+def by_span(first: str, last: str) -> Layout:
+    """For rows that last a while: the smallest aligned span of 1, 2, 4, ... days that holds one.
+
+    All rows that touch a date are then in the few folders of :func:`spans_over`, however long the
+    history is. Rows with an open end are in the null folder.
+    """
+
+    def span(_: DataFrame) -> Column:
+        # A day is an odd number, and a longer span the even one between its two halves.
+        low, high = (2 * step_number(time, DAY) + 1 for time in (first, last))
+        level = F.length(F.bin(low.bitwiseXOR(high))) - 1
+        return F.call_function("shiftleft", F.call_function("shiftright", high, level), level)
+
+    return Layout("span", "bigint", span)
+
+
+def spans_over(days: Iterable[date]) -> set[int | None]:
+    """The partitions of :func:`by_span` that can hold a row which touches one of ``days``."""
+    leaves = (2 * day.toordinal() - 1 for day in days)
+    return {None} | {(leaf >> up | 1) << up for leaf in leaves for up in range(_SPAN_LEVELS)}
 
 
 @dataclass(frozen=True)

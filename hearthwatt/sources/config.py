@@ -26,6 +26,8 @@ class LakeConfig:
         table_format: ``parquet``, or ``delta`` if the session has the Delta Lake connector.
         endpoint: address of an S3-compatible store, for ``s3a://`` roots.
         files_per_batch: the most source files that a stream takes at once; by default all new ones.
+        buckets: the folders of a table that is split by device or home, so that a change to a few
+            of those rewrites only their folders.
         locations: source identifier -> path, for sources that lie elsewhere.
     """
 
@@ -34,6 +36,7 @@ class LakeConfig:
     table_format: str = "parquet"
     endpoint: str | None = None
     files_per_batch: int | None = None
+    buckets: int = 64
     locations: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -43,6 +46,8 @@ class LakeConfig:
             raise ConfigError(f"table_format is {self.table_format!r}, not one of {TABLE_FORMATS}")
         if self.files_per_batch is not None and self.files_per_batch < 1:
             raise ConfigError("files_per_batch must be at least 1")
+        if self.buckets < 1:
+            raise ConfigError("buckets must be at least 1")
         if unknown := sorted(set(self.locations) - set(SOURCES)):
             raise ConfigError(f"locations names unknown source tables: {', '.join(unknown)}")
 

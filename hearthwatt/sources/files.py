@@ -13,17 +13,20 @@ from pyspark.sql import SparkSession
 class Location:
     """A file or folder on the cluster's storage."""
 
-    def __init__(self, spark: SparkSession, uri: str):
+    def __init__(self, spark: SparkSession, uri: str, parent: "Location | None" = None):
         self.spark = spark
         self.uri = uri.rstrip("/")
+        self._parent = parent
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.uri}/{name}")
+        return Location(self.spark, f"{self.uri}/{name}", self)
 
     @cached_property
     def _resolved(self):
         """Hadoop's file system and path objects."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
+        if self._parent:
+            return self._parent._resolved[0], path
         return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
     @property
@@ -45,6 +48,16 @@ class Location:
             while entries.hasNext():
                 yield entries.next().getPath().getName()
 
+    def holds_data(self) -> bool:
+        """Whether this is a file that Spark would read, or a folder with one at any depth."""
+        storage, path = self._resolved
+        if not storage.exists(path):
+            return False
+        status = storage.getFileStatus(path)
+        if status.isFile():
+            return status.getLen() > 0
+        return any((self / name).holds_data() for name in self.names() if name[0] not in "_.")
+
     def write_bytes(self, content: bytes) -> None:
         """Replace this file by a small one."""
         storage, path = self._resolved

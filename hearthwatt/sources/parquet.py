@@ -1,6 +1,7 @@
 """Derived tables in plain Parquet folders, which need more care because they lack transactions."""
 
 import json
+import re
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from hearthwatt.sources.files import Location, OwnFolder
 from hearthwatt.sources.tables import DerivedTable, Partition
 
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+# A folder is rewritten once it holds the files of more writes than this.
+MAX_WRITES = 16
 
 
 def folder_name(column: str, partition: Partition) -> str:
@@ -77,6 +80,26 @@ class ParquetTable(DerivedTable):
         self.recover()
         staged.remove()
 
+    def compact(self, partitions: Collection[Partition], like: DataFrame) -> None:
+        """Rewrite those of ``partitions`` that too many appends have added files to."""
+
+        def writes(partition: Partition) -> int:
+            names = (self.location / folder_name(self.layout.column, partition)).names()
+            # Spark puts one UUID into the names of all files of a write.
+            return len(set(re.findall(r"part-\d+-([0-9a-f-]{36})", " ".join(names))))
+
+        if crowded := [partition for partition in partitions if writes(partition) > MAX_WRITES]:
+            self.merge(crowded, lambda stored: stored, like)
+
+    def listed_partitions(self) -> set[str]:
+        """The partitions that have a folder, as its name spells them. No file is opened."""
+        return {name.partition("=")[2] for name in self._folders()} - {NULL_FOLDER}
+
+    def leftovers(self) -> list[Location]:
+        """The folders in which merges that were cut short have left copies of rows."""
+        folders = (self._staging / name for name in self._staging.names() if name != "pending")
+        return [folder for folder in folders if folder.holds_data()]
+
     def recover(self) -> None:
         """Finish a merge whose outcome is stored but not yet in place, if there is one."""
         if name := self._pending.read_note():
@@ -88,10 +111,10 @@ class ParquetTable(DerivedTable):
     def _folders(self, partitions: Collection[Partition] | None = None) -> set[str]:
         """The names of the stored folders: those of ``partitions``, or all."""
         column = self.layout.column
-        stored = {name for name in self.location.names() if name.startswith(f"{column}=")}
         if partitions is None:
-            return stored
-        return stored & {folder_name(column, partition) for partition in partitions}
+            return {name for name in self.location.names() if name.startswith(f"{column}=")}
+        names = (folder_name(column, partition) for partition in partitions)
+        return {name for name in names if (self.location / name).exists()}
 
     def _write_no_rows(self, folder: str, like: DataFrame) -> None:
         nothing = like.drop(self.layout.column).limit(0)

@@ -12,7 +12,7 @@ from hearthwatt.sources.files import Location
 
 log = logging.getLogger(__name__)
 
-# A date, its ISO text, or a bucket number.
+# A date, its ISO text, or the number of a bucket, an hour or a span of days.
 Partition = date | str | int | None
 
 
@@ -38,13 +38,13 @@ class Table:
         self.spark = location.spark
 
     def exists(self) -> bool:
-        """Whether there is a table here; an empty folder is none."""
+        """Whether there is a table here; folders without a data file are none."""
         if (self.location / "_delta_log").exists():
             if self.format != "delta":
                 # Reading just the files would bring back rows that the log has removed.
                 raise StorageError(f"{self.key} is a Delta table; set table_format to delta")
             return True
-        return any(not name.startswith(("_", ".")) for name in self.location.names())
+        return self.location.holds_data()
 
     def require(self) -> None:
         """Raise :class:`StorageError` unless the table exists."""
@@ -68,6 +68,8 @@ class Table:
         if self.format != "delta":
             # By default Spark skips a new file dated a week before the newest, like a restored one.
             reader = reader.schema(self.read().schema).option("maxFileAge", "36500d")
+            # A file may have been compacted away by the time that a stopped batch is repeated.
+            reader = reader.option("ignoreMissingFiles", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.load(self.location.uri)
@@ -154,6 +156,9 @@ class DerivedTable(Table):
         """
         self.replace_partitions(combine(self.read_partitions(partitions, like)), partitions)
 
+    def compact(self, partitions: Collection[Partition], like: DataFrame) -> None:
+        """Keep appends from piling up small files. A format with transactions has its own way."""
+
     def recover(self) -> None:
         """Finish a merge that was cut short. With atomic writes there is nothing to finish."""
 

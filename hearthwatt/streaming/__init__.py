@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as their sources grow.
 
 Rows arrive days late and must still count, so there are no watermarks. Without one, Spark's state
-store would have to hold all history. These jobs keep their state in tables with one folder per
-date instead, and a batch reads and writes only the dates that it touches.
+store would have to hold all history. These jobs keep their state in tables with folders by time
+instead, and a batch reads and writes only the folders around its own rows.
 """

@@ -1,114 +1,168 @@
 """Live tables of episodes, which can last for days and which a late row can split or join.
 
-A late row corrects episodes at any distance, yet no job reads the readings of a date that the
-batch does not touch. Each remembers only what its kind of episode needs.
+A late row corrects episodes at any distance, yet what a batch reads and writes does not follow the
+length of history. Episodes lie in folders for nested spans of days, and a batch opens only the
+spans around its own dates.
 """
 
-from dataclasses import replace
-from datetime import timedelta
+from collections.abc import Collection
+from contextlib import ExitStack
+from datetime import date, timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import DAY, MINUTE, SECOND, clock_is_set, elapsed
-from hearthwatt.operators.relations import present, union_all
+from hearthwatt.functions.clock import DAY, HOUR, MINUTE, SECOND, clock_is_set, elapsed, step_number
+from hearthwatt.operators.relations import cached, dates_in, join_back, present, union_all
 from hearthwatt.operators.stretches import merge_stretches, to_stretches
-from hearthwatt.plans.overloads import OverloadRule, alerts_from, daily_spells, join_spells
-from hearthwatt.plans.readings import ROOM, day, motion_triggers, valid_power
-from hearthwatt.sources.catalog import SENSORS, TableKey, by_date, by_given_day
+from hearthwatt.plans.overloads import OverloadRule, alerts_from, hourly_spells, join_within
+from hearthwatt.plans.readings import ROOM, motion_triggers, valid_power
+from hearthwatt.sources.catalog import SENSORS, TableKey, by_date, by_given, by_span, spans_over
 from hearthwatt.sources.lake import Lake
 from hearthwatt.sources.parquet import ParquetTable
-from hearthwatt.streaming.journal import record
-from hearthwatt.streaming.runner import Batch, drain, publish, revise
+from hearthwatt.sources.tables import DerivedTable
+from hearthwatt.streaming.journal import recorded
+from hearthwatt.streaming.runner import Batch, drain, feed, publish, revise
 
-OVERLOAD_ALERTS = TableKey(SENSORS, "silver", "overload_alerts", by_given_day())
-METER_GAPS = TableKey(SENSORS, "silver", "meter_gaps", by_date("gap_end"))
-MOTION_SESSIONS = TableKey(SENSORS, "silver", "motion_sessions", by_given_day())
+OVERLOAD_ALERTS = TableKey(SENSORS, "silver", "overload_alerts", by_given("period"))
+METER_GAPS = TableKey(SENSORS, "silver", "meter_gaps", by_span("gap_start", "gap_end"))
+MOTION_SESSIONS = TableKey(SENSORS, "silver", "motion_sessions", by_span("started_at", "ended_at"))
+
+_HOURLY_SPELLS = TableKey(SENSORS, "state", "overload_hours", by_date("started_at"))
+_EDGES = TableKey(SENSORS, "state", "overload_edges", by_given("period"))
+# The days in each level of periods through which spells are joined; the last holds all dates.
+_PERIOD_DAYS = (1, 16, 256, 2**22)
 
 
 def track_overload_alerts(lake: Lake, rule: OverloadRule | None = None) -> None:
     """Keep one alert for each time that a meter's power got high, until it had clearly dropped.
 
-    A late low reading splits an alert, so the readings are kept in a journal and the dates that a
-    batch touches are judged again. Most alerts are settled within their day and lie in its folder.
-    The others lie in the folder of the null day, and are joined up from the edges of all days:
-    two small rows per meter and day at most.
+    A late low reading splits an alert, so the readings are kept in a journal, and the hours of the
+    meters that a batch touches are judged again. Their spells are then joined up through ever
+    longer periods, of which each keeps just two unsettled edges per meter.
     """
     table = lake.derived(OVERLOAD_ALERTS)
-    edge_key = replace(OVERLOAD_ALERTS, layer="state", name="overload_edges")
 
     def apply(batch: Batch) -> None:
-        edges = ParquetTable(edge_key, batch.state / "edges")
-        days, readings = record(batch, batch.rows)
-        spells = daily_spells(readings, rule or OverloadRule()).persist()
-        try:
-            publish(batch, edges, spells.where(~F.col("settled")), days)
-            settled = alerts_from(spells.where("settled")).withColumn("day", F.to_date("raised_at"))
-            joined = alerts_from(join_spells(edges.read(), ["device_id"]))
-            publish(batch, table, union_all([settled, joined]), days | {None})
-        finally:
-            spells.unpersist()
-
-    usable = valid_power(lake.stream("electricity"), "device_id")
-    drain(usable.select("device_id", "timestamp", "power", day()), table, apply)
+        hours = ParquetTable(_HOURLY_SPELLS, batch.state / "hours")
+        with recorded(batch, batch.rows, ["device_id"]) as touched:
+            spells = hourly_spells(touched.entries, rule or OverloadRule())
+            touched.replace_in(batch, hours, spells, "started_at")
+        _join_periods(batch, table, hours.read_partitions(touched.days, like=spells), touched.days)
+
+    usable = valid_power(feed(lake, table)("electricity"), "device_id")
+    hour = step_number("timestamp", HOUR).alias("hour")
+    drain(usable.select("device_id", "timestamp", "power", hour), table, apply)
+
+
+def _period(day_number: int | Column, days: int) -> int | Column:
+    """Twice the middle of the period of ``days`` days around a day; no two periods share it."""
+    return 2 * (day_number - day_number % days) + days
+
+
+def _join_periods(
+    batch: Batch, alerts: DerivedTable, parts: DataFrame, days: Collection[date]
+) -> None:
+    """From the hourly ``parts`` of some days, renew the edges and alerts of all their periods."""
+    edges, numbers = ParquetTable(_EDGES, batch.state / "edges"), [d.toordinal() - 1 for d in days]
+    touched = {_period(number, length) for number in numbers for length in _PERIOD_DAYS}
+    stored = set(map(int, edges.listed_partitions())) - touched
+    with ExitStack() as caches:
+        levels = []
+        for shorter, length in pairwise((None, *_PERIOD_DAYS)):
+            if shorter:
+                inner = (period for period in stored if _period(period // 2, shorter) == period)
+                beside = [period for period in inner if _period(period // 2, length) in touched]
+                renewed = levels[-1].where(~F.col("settled")).drop("period")
+                parts = renewed.unionByName(edges.read_partitions(beside, like=parts))
+            placed = parts.withColumn("period", _period(step_number("started_at", DAY), length))
+            levels.append(caches.enter_context(cached(join_within(placed, "period"))))
+        spells = union_all(levels)
+        is_final = F.col("settled") | (F.col("period") == _PERIOD_DAYS[-1])
+        publish(batch, alerts, alerts_from(spells.where(is_final), "period"), touched)
+        publish(batch, edges, spells.where(~is_final), touched)
 
 
 def track_meter_gaps(lake: Lake, longer_than: timedelta = 30 * MINUTE) -> None:
     """Keep the periods in which a meter sent nothing; buffered readings withdraw them later.
 
-    The table is its own state, and no reading is kept. A row says that the meter was heard without
-    a gap from ``heard_from`` to ``gap_start``, and next at ``gap_end``, which is null in its last
-    row. Only the rows that end on or after a batch's first date can change.
+    The table is its own state, and no reading is kept. It also has the endless gaps before each
+    meter's first message and after its last, so a new message can only ever cut into a stored gap.
     """
     table = lake.derived(METER_GAPS)
-    stored_names = {"started_at": "heard_from", "ended_at": "gap_start", "next_at": "gap_end"}
-
-    def merged(heard: DataFrame) -> DataFrame:
-        stretches = heard.toDF("device_id", "started_at", "ended_at")
-        return (
-            merge_stretches(stretches, ["device_id"], longer_than)
-            .withColumnsRenamed(stored_names)
-            .withColumn("gap_s", elapsed("gap_start", "gap_end", SECOND))
-        )
 
     def apply(batch: Batch) -> None:
-        heard = to_stretches(batch.rows, ["device_id"], longer_than).drop("points")
-        first_date = batch.rows.agg(F.min(day())).first()[0]
-        table.recover()
-        dates = table.dates_from(first_date) | {None}
-        revise(batch, table, dates, heard.withColumnsRenamed(stored_names), merged)
+        with cached(to_stretches(batch.rows, ["device_id"], longer_than).drop("points")) as heard:
+            spans = spans_over(dates_in(heard, "started_at", "ended_at"))
+            shape = _gaps_around(heard, longer_than)
+            revise(batch, table, spans, lambda gaps: _cut(gaps, heard, longer_than), like=shape)
 
-    sent = lake.stream("electricity").where(present("device_id") & clock_is_set())
+    sent = feed(lake, table)("electricity").where(present("device_id") & clock_is_set())
     drain(sent.select("device_id", "timestamp"), table, apply)
 
 
 def meter_gaps(lake: Lake) -> DataFrame:
-    """The stored gaps between two messages of a meter; the time after its last one is none."""
-    ended = lake.derived(METER_GAPS).read().where(present("gap_end"))
-    return ended.select("device_id", "gap_start", "gap_end", "gap_s")
+    """The stored gaps between two messages of a meter."""
+    return lake.derived(METER_GAPS).read().where(present("gap_start", "gap_end"))
+
+
+def _cut(gaps: DataFrame, heard: DataFrame, longer_than: timedelta) -> DataFrame:
+    """What remains of some gaps. The time between them is treated as heard: no new gap is in it."""
+    meters = heard.select("device_id").distinct()
+    following = F.lead("gap_start").over(Window.partitionBy("device_id").orderBy("gap_start"))
+    between = (
+        join_back(gaps, meters, ["device_id"], "left_semi")
+        .select("device_id", F.col("gap_end").alias("started_at"), following.alias("ended_at"))
+        .where(present("started_at"))
+    )
+    unchanged = join_back(gaps, meters, ["device_id"], "left_anti")
+    return unchanged.unionByName(_gaps_around(between.unionByName(heard), longer_than))
+
+
+def _gaps_around(heard: DataFrame, longer_than: timedelta) -> DataFrame:
+    def gap(start: Column, end: Column) -> Column:
+        return F.struct(start.alias("gap_start"), end.alias("gap_end"))
+
+    previous = F.lag("ended_at").over(Window.partitionBy("device_id").orderBy("started_at"))
+    before = gap(F.col("previous"), F.col("started_at"))
+    after = gap(F.col("ended_at"), F.col("next_at"))
+    around = F.when(present("previous"), F.array(after)).otherwise(F.array(before, after))
+    return (
+        merge_stretches(heard, ["device_id"], longer_than)
+        .withColumn("previous", previous)
+        .select("device_id", F.inline(around))
+        .withColumn("gap_s", elapsed("gap_start", "gap_end", SECOND))
+    )
 
 
 def track_motion_sessions(lake: Lake, max_gap: timedelta = 10 * MINUTE) -> None:
     """Keep the sessions of room use: motion triggers that follow each other within ``max_gap``.
 
-    A journal tells which triggers are new, and those are merged into the stored sessions. A session
-    lies in the folder of the last date on which a trigger could join it, so a batch need only read
-    its own dates and the day after each. The rare ones that reach over more lie under the null day.
+    A journal tells which triggers are new, and those are merged into their rooms' stored sessions.
     """
     table = lake.derived(MOTION_SESSIONS)
 
     def apply(batch: Batch) -> None:
-        days, known = record(batch, motion_triggers(batch.rows).withColumn("day", day()))
-        first_seen = known.groupBy(*ROOM, "timestamp").agg(F.min("batch").alias("batch"))
-        fresh = (
-            to_stretches(first_seen.where(F.col("batch") == batch.number), ROOM, max_gap)
-            .withColumnRenamed("points", "triggers")
-            .withColumn("changed_by", F.lit(None).cast("long"))
-        )
-        reach = {None, *days, *(date + DAY for date in days)}
-        revise(batch, table, reach, fresh, lambda rows: _sessions(rows, max_gap, batch.number))
+        triggers = motion_triggers(batch.rows).withColumn("hour", step_number("timestamp", HOUR))
+        with recorded(batch, triggers, ROOM) as touched:
+            seen = touched.entries.groupBy(*ROOM, "timestamp").agg(F.min("batch").alias("first"))
+            fresh = (
+                to_stretches(seen.where(F.col("first") == batch.number), ROOM, max_gap)
+                .withColumnRenamed("points", "triggers")
+                .withColumn("changed_by", F.lit(None).cast("long"))
+            )
+            rooms = touched.cells.select(*ROOM).distinct()
+
+            def combine(stored: DataFrame) -> DataFrame:
+                pieces = join_back(stored, rooms, ROOM, "left_semi").unionByName(fresh)
+                unchanged = join_back(stored, rooms, ROOM, "left_anti")
+                return unchanged.unionByName(_sessions(pieces, max_gap, batch.number))
+
+            reach = (F.col("timestamp") + F.lit(way * max_gap) for way in (-1, 1))
+            revise(batch, table, spans_over(dates_in(triggers, *reach)), combine, like=fresh)
 
-    drain(lake.stream("motion_sensor").select(*ROOM, "timestamp", "occupancy"), table, apply)
+    drain(feed(lake, table)("motion_sensor").select(*ROOM, "timestamp", "occupancy"), table, apply)
 
 
 def motion_sessions(lake: Lake) -> DataFrame:
@@ -128,13 +182,10 @@ def _sessions(pieces: DataFrame, max_gap: timedelta, batch_number: int) -> DataF
         "changed_by": (F.max, F.col("changed_by")),
     }
     grows = (F.col("new") > 0) & ~F.col("changed_by").eqNullSafe(batch_number)
-    first_date = F.to_date(F.col("started_at") - F.lit(max_gap))
-    last_date = F.to_date(F.col("ended_at") + F.lit(max_gap))
     return merge_stretches(pieces, ROOM, max_gap, measures).select(
         *ROOM,
         "started_at",
         "ended_at",
         (F.col("had") + F.when(grows, F.col("new")).otherwise(0)).alias("triggers"),
         F.when(grows, batch_number).otherwise(F.col("changed_by")).alias("changed_by"),
-        F.when(F.datediff(last_date, first_date) <= 1, last_date).alias("day"),
     )

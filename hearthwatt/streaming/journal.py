@@ -1,54 +1,88 @@
-"""Recompute the dates that a batch touches, from a journal of what each batch said about them.
+"""Recompute just the *cells* that a batch touches: one key, such as a meter, in one clock hour.
 
-A batch is boiled down to entries, such as counts or distinct times, and these are filed under
-their date and the batch's number. A repeated batch overwrites its own entries and recomputes the
-same dates, so every row counts exactly once wherever a run was stopped.
+A batch is boiled down to entries, such as counts or distinct times, which are appended to a journal
+with a folder per date. The touched hours are pushed into the scan of the journal and the touched
+cells picked by a semi-join, so other keys and hours are neither sorted nor worked on again.
+
+A repeated batch appends its entries twice, so equal entries must count once wherever they are used.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatt.sources.parquet import folder_name
-from hearthwatt.sources.tables import DerivedTable, distinct_values
-from hearthwatt.streaming.runner import Batch, Transform, drain, publish
+from hearthwatt.functions.clock import HOUR, ORIGIN, step_number, step_start
+from hearthwatt.operators.relations import cached, join_back
+from hearthwatt.sources.catalog import SENSORS, Layout, TableKey
+from hearthwatt.sources.parquet import ParquetTable
+from hearthwatt.sources.tables import DerivedTable
+from hearthwatt.streaming.runner import Batch, Transform, drain, revise
+
+_BY_DATE_OF_HOUR = Layout("dt", "date", lambda _: step_start("hour", HOUR).cast("date"))
+_JOURNAL = TableKey(SENSORS, "state", "journal", _BY_DATE_OF_HOUR)
+
+
+@dataclass(frozen=True)
+class Touched:
+    """The ``cells`` of a batch, their ``days``, and all their ``entries`` so far."""
+
+    cells: DataFrame
+    days: set[date]
+    entries: DataFrame
 
+    def replace_in(self, batch: Batch, table: DerivedTable, rows: DataFrame, time: str) -> None:
+        """Put ``rows`` in place of those rows of a dated table whose ``time`` is in these cells."""
 
-def record(batch: Batch, entries: DataFrame) -> tuple[set[date | None], DataFrame]:
-    """File ``entries`` by their ``day``.
+        def combine(stored: DataFrame) -> DataFrame:
+            placed = stored.withColumn("hour", step_number(time, HOUR))
+            untouched = join_back(placed, self.cells, self.cells.columns, "left_anti")
+            return untouched.drop("hour").unionByName(rows)
 
-    Returns those days, and all their entries so far, each with the number of its ``batch``.
+        revise(batch, table, self.days, combine, like=rows)
+
+
+@contextmanager
+def recorded(batch: Batch, entries: DataFrame, keys: Sequence[str]) -> Iterator[Touched]:
+    """File ``entries``, which name their cell by ``keys`` and an ``hour`` number.
+
+    Each entry is given the number of its ``batch``.
     """
-    journal, seen = batch.state / "journal", Observation()
-    numbered = entries.withColumn("batch", F.lit(batch.number))
-    (
-        numbered.hint("rebalance", "day")
-        .observe(seen, distinct_values("day").alias("days"))
-        .write.partitionBy("day", "batch")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(journal.uri, mode="overwrite")
-    )
-    days = {day and date.fromisoformat(day) for (day,) in seen.get["days"]}
-    reader = journal.spark.read.schema(numbered.schema)
-    if days:
-        reader = reader.option("basePath", journal.uri)
-    folders = [(journal / folder_name("day", day)).uri for day in days]
-    return days, reader.parquet(*folders)
-
-
-def maintain_by_day(
-    source: DataFrame, table: DerivedTable, to_entries: Transform, to_rows: Transform
+    journal = ParquetTable(_JOURNAL, batch.state / "entries")
+    with (
+        cached(entries.withColumn("batch", F.lit(batch.number))) as numbered,
+        cached(numbered.select(*keys, "hour").distinct()) as cells,
+    ):
+        hours = cells.agg(F.collect_set("hour")).first()[0]
+        days = {(ORIGIN + hour * HOUR).date() for hour in hours}
+        journal.recover()
+        journal.append(numbered)
+        journal.compact(days, like=numbered)
+        known = journal.read_partitions(days, like=numbered).where(F.col("hour").isin(hours))
+        yield Touched(cells, days, join_back(known, cells, cells.columns, "left_semi"))
+
+
+def maintain_by_cell(
+    source: DataFrame,
+    table: DerivedTable,
+    cell: Sequence[str],
+    to_entries: Transform,
+    to_rows: Transform,
 ) -> None:
-    """Keep a table current in which each date's rows follow from that date's entries alone.
+    """Keep a table current in which each cell's rows follow from that cell's entries alone.
 
     Args:
-        to_entries: from a batch to its entries, with a ``day`` column.
-        to_rows: from all entries of some days to the table's rows for those days.
+        cell: the table's key columns, and last the time whose hour completes the cell.
+        to_entries: from a batch to its entries, with the keys and an ``hour`` number.
+        to_rows: from all entries of some cells to the table's rows for those cells.
     """
+    *keys, time = cell
 
     def apply(batch: Batch) -> None:
-        days, entries = record(batch, to_entries(batch.rows))
-        publish(batch, table, to_rows(entries.drop("batch")), days)
+        with recorded(batch, to_entries(batch.rows), keys) as touched:
+            touched.replace_in(batch, table, to_rows(touched.entries), time)
 
     drain(source, table, apply)

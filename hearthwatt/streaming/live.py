@@ -1,16 +1,17 @@
-"""Live tables that a batch updates by a merge, or by recomputing the dates that it touches."""
+"""Live tables that a batch updates by a merge, or by recomputing the keys and hours it touches."""
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hearthwatt.functions.clock import MICROSECOND, MINUTE
+from hearthwatt.functions.clock import HOUR, MICROSECOND, MINUTE, step_number
 from hearthwatt.functions.numeric import is_finite
 from hearthwatt.jobs import upserts
+from hearthwatt.jobs.device_history import DEVICE_HISTORY, merge_device_listings
 from hearthwatt.operators.relations import present, union_all
 from hearthwatt.plans.readings import (
-    day,
     motion_triggers,
     open_reports,
     power_from_totals,
@@ -19,14 +20,15 @@ from hearthwatt.plans.readings import (
     valid_power,
 )
 from hearthwatt.plans.rooms import door_then_motion
-from hearthwatt.sources.catalog import SENSORS, TableKey, by_date, by_hash
+from hearthwatt.sources.catalog import SENSORS, TableKey, by_date, by_hash, by_hour
 from hearthwatt.sources.lake import Lake
-from hearthwatt.streaming.journal import maintain_by_day
-from hearthwatt.streaming.runner import drain
+from hearthwatt.sources.tables import DerivedTable
+from hearthwatt.streaming.journal import maintain_by_cell
+from hearthwatt.streaming.runner import drain, feed
 
-UNIQUE_MESSAGES = TableKey(SENSORS, "bronze", "electricity_unique", by_date("timestamp"))
+UNIQUE_MESSAGES = TableKey(SENSORS, "bronze", "electricity_unique", by_hour("timestamp"))
 SLIDING_POWER = TableKey(SENSORS, "silver", "sliding_power", by_date("window_start"))
-LATEST_READINGS = TableKey(SENSORS, "silver", "latest_readings", by_hash("device_id"))
+LATEST_READINGS = TableKey(SENSORS, "silver", "latest_readings", by_hash("device_id", 1))
 DOOR_THEN_MOTION = TableKey(SENSORS, "silver", "door_then_motion", by_date("open_at"))
 
 # What a meter sends; the time of arrival is the collector's, and differs between copies.
@@ -48,9 +50,9 @@ def track_activity(lake: Lake) -> None:
 
 def track_device_history(lake: Lake) -> None:
     """Merge each new device listing into the stored history."""
-    table = lake.derived(upserts.DEVICE_HISTORY)
+    table = lake.derived(DEVICE_HISTORY)
     listings = lake.stream("zigbee_devices").drop("definition")
-    drain(listings, table, lambda batch: upserts.merge_device_listings(lake, batch.rows))
+    drain(listings, table, lambda batch: merge_device_listings(lake, batch.rows))
 
 
 def track_sliding_power(
@@ -63,15 +65,17 @@ def track_sliding_power(
         return (
             batch.groupBy("area", F.window("timestamp", *durations))
             .agg(*power_totals())
-            .withColumn("day", F.to_date("window.start"))
+            .withColumn("hour", step_number("window.start", HOUR))
         )
 
     def windows(partials: DataFrame) -> DataFrame:
         bounds = (F.col(f"window.{bound}").alias(f"window_{bound}") for bound in ("start", "end"))
-        return partials.groupBy("area", *bounds).agg(*power_from_totals())
+        once = partials.dropDuplicates(["area", "window", "batch"])
+        return once.groupBy("area", *bounds).agg(*power_from_totals())
 
-    readings = valid_power(lake.stream("electricity")).select("timestamp", "area", "power")
-    maintain_by_day(readings, lake.derived(SLIDING_POWER), partial_windows, windows)
+    table = lake.derived(SLIDING_POWER)
+    readings = valid_power(feed(lake, table)("electricity")).select("timestamp", "area", "power")
+    maintain_by_cell(readings, table, ["area", "window_start"], partial_windows, windows)
 
 
 def track_latest_readings(lake: Lake) -> None:
@@ -88,28 +92,44 @@ def track_latest_readings(lake: Lake) -> None:
         .select(*keys, "timestamp", "value")
         .toDF(*keys, *ranking)
     )
-    table = lake.derived(LATEST_READINGS)
+    table = _in_configured_buckets(lake, LATEST_READINGS, "device_id")
     drain(readings, table, lambda batch: upserts.upsert(table, batch.rows, keys, ranking))
 
 
+def _in_configured_buckets(lake: Lake, key: TableKey, column: str) -> DerivedTable:
+    """The table with the lake's number of buckets; its rows are dealt anew if that has changed."""
+    buckets = lake.config.buckets
+    table = lake.derived(replace(key, layout=by_hash(column, buckets)))
+    note = table.location / "_buckets"
+    if note.read_note() != str(buckets):
+        if table.exists():
+            table.recover()
+            table.merge(table.partitions(), lambda stored: stored, like=table.read())
+        note.write_note(str(buckets))
+    return table
+
+
 def track_door_then_motion(lake: Lake, within: timedelta = 2 * MINUTE) -> None:
     """Keep, for each report of an open door or window, the movement that followed in the home."""
 
     def reports_and_triggers(batch: DataFrame) -> DataFrame:
-        # Movement just after midnight can answer a report of the day before, so it is filed twice.
-        days = F.sequence(F.to_date(F.col("timestamp") - F.lit(within)), F.to_date("timestamp"))
-        triggers = motion_triggers(batch, ("home_id",)).withColumn("day", F.explode(days))
-        return union_all([open_reports(batch).withColumn("day", day()), triggers])
+        # Movement just after the hour can answer a report of the hour before, so it is filed twice.
+        hour = step_number("timestamp", HOUR)
+        hours = F.sequence(step_number(F.col("timestamp") - F.lit(within), HOUR), hour)
+        triggers = motion_triggers(batch, ("home_id",)).withColumn("hour", F.explode(hours))
+        return union_all([open_reports(batch).withColumn("hour", hour), triggers])
 
     def matches(entries: DataFrame) -> DataFrame:
-        opened = entries.where(present("device_id")).distinct()
+        opened = entries.where(present("device_id")).drop("batch").distinct()
         triggers = entries.where(~present("device_id")).select("home_id", "timestamp").distinct()
         return door_then_motion(opened, triggers, within)
 
+    table = lake.derived(DOOR_THEN_MOTION)
+    stream = feed(lake, table)
     both = union_all(
         [
-            lake.stream("contact_sensors").select("home_id", "timestamp", "device_id", "contact"),
-            lake.stream("motion_sensor").select("home_id", "timestamp", "occupancy"),
+            stream("contact_sensors").select("home_id", "timestamp", "device_id", "contact"),
+            stream("motion_sensor").select("home_id", "timestamp", "occupancy"),
         ]
     )
-    maintain_by_day(both, lake.derived(DOOR_THEN_MOTION), reports_and_triggers, matches)
+    maintain_by_cell(both, table, ["home_id", "open_at"], reports_and_triggers, matches)

@@ -1,58 +1,90 @@
-"""Keep the daily table and the minute table equal to a full rebuild, as rows arrive."""
+"""Keep the daily table and the minute table equal to a full rebuild, however the sources change."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import calendar_date
-from hearthwatt.jobs.build import DAILY_POWER, MINUTES
-from hearthwatt.jobs.checks import CheckResult, require_not_empty
-from hearthwatt.operators.relations import union_all
+from hearthwatt.jobs.build import CORE_TABLES, DAILY_POWER, MINUTES, check_tables
+from hearthwatt.jobs.checks import CheckResult
+from hearthwatt.jobs.repair import recompute_changed_dates
 from hearthwatt.plans.daily import daily_statistics, dated_power
 from hearthwatt.plans.minutes import activity_values, per_minute, power_values, require_same_clock
+from hearthwatt.sources.catalog import TableKey
 from hearthwatt.sources.lake import Lake
-from hearthwatt.streaming.journal import maintain_by_day
+from hearthwatt.streaming.receipts import Tally, follow_sources
 
+POWER, INTENSITY = "avg_power", "avg_raw_intensity"
 
-def refresh_daily(lake: Lake) -> CheckResult:
-    """Take in new electricity, correct the dates it belongs to, and check the table.
 
-    Exact quantiles cannot be updated from earlier quantiles, but they can from counts per value.
-    """
+def _value_counts(readings: DataFrame) -> DataFrame:
+    """Exact quantiles cannot be updated from earlier ones, but they can from counts per value."""
+    return readings.groupBy("file", F.col("timestamp").alias("day"), "area", "power").count()
+
+
+def _statistics(counts: DataFrame) -> DataFrame:
+    return daily_statistics(counts.withColumnRenamed("day", "timestamp"), "power", weight="count")
+
+
+def _minute_sums(values: DataFrame) -> DataFrame:
+    """Sums stay apart per file, since NaN and rounding could not be subtracted from a total."""
+    sums = per_minute(values, ["file", "measure"], total=F.sum("value"), values=F.count("value"))
+    return sums.withColumns({"day": calendar_date(sums, "minute"), "count": F.lit(1).cast("long")})
+
+
+def _minute_means(sums: DataFrame) -> DataFrame:
+    def mean(measure: str):
+        count = F.when(F.col("measure") == measure, F.col("count"))
+        return F.try_divide(F.sum(count * F.col("total")), F.sum(count * F.col("values")))
+
+    # Rows without a time are not known to be of one moment, so the two measures stay apart there.
+    apart = F.when(F.isnull("minute"), F.col("measure")).alias("apart")
+    means = (mean(measure).alias(measure) for measure in (POWER, INTENSITY))
+    return sums.groupBy("minute", apart).agg(*means).drop("apart")
 
-    def value_counts(batch: DataFrame) -> DataFrame:
-        return batch.groupBy(F.col("timestamp").alias("day"), "area", "power").count()
 
-    def statistics(counts: DataFrame) -> DataFrame:
-        dated = counts.withColumnRenamed("day", "timestamp")
-        return daily_statistics(dated, "power", weight="count")
+def _as_measure(values, measure: str):
+    return lambda rows, file: values(rows, file).withColumn("measure", F.lit(measure))
 
-    table = lake.derived(DAILY_POWER)
-    readings = dated_power(lake.stream("electricity", as_stored=True))
-    maintain_by_day(readings, table, value_counts, statistics)
-    return require_not_empty(table)
+
+TALLIES = {
+    DAILY_POWER: Tally(
+        {"electricity": lambda rows, file: dated_power(rows, "UTC", file)},
+        _value_counts,
+        _statistics,
+    ),
+    MINUTES: Tally(
+        {
+            "electricity": _as_measure(power_values, POWER),
+            "activity": _as_measure(activity_values, INTENSITY),
+        },
+        _minute_sums,
+        _minute_means,
+    ),
+}
+
+
+def refresh_tables(lake: Lake, tables: tuple[TableKey, ...] = CORE_TABLES) -> list[CheckResult]:
+    """Bring the tables in line with their sources, and then run their blocking checks.
+
+    It needs no telling whether rows were appended, corrected or deleted, or files compacted. On
+    Parquet it reads only the files that are new. A format with transactions does not show which of
+    its files count, so there the dates that differ are found by one scan.
+    """
+    if MINUTES in tables:
+        require_same_clock(lake.source("electricity").read(), lake.source("activity").read())
+    for key in tables:
+        if lake.config.table_format == "parquet":
+            follow_sources(lake, lake.derived(key), TALLIES[key])
+        else:
+            recompute_changed_dates(lake, key)
+    return check_tables(lake, tables)
+
+
+def refresh_daily(lake: Lake) -> CheckResult:
+    """Refresh and check the daily table alone."""
+    return refresh_tables(lake, (DAILY_POWER,))[0]
 
 
 def refresh_minute(lake: Lake) -> CheckResult:
-    """Take in new electricity and activity, correct their minutes, and check the table."""
-    sides = {
-        "avg_power": power_values(lake.stream("electricity", as_stored=True)),
-        "avg_raw_intensity": activity_values(lake.stream("activity", as_stored=True)),
-    }
-    require_same_clock(*sides.values())
-
-    def sums(batch: DataFrame) -> DataFrame:
-        by_minute = per_minute(batch, ["side"], total=F.sum("value"), values=F.count("value"))
-        return by_minute.withColumn("day", calendar_date(by_minute, "minute"))
-
-    def means(entries: DataFrame) -> DataFrame:
-        mean = F.try_divide(F.sum("total"), F.sum("values"))
-        power, activity = (
-            entries.where(F.col("side") == side).groupBy("minute").agg(mean.alias(side))
-            for side in sides
-        )
-        return power.join(activity, "minute", "full")
-
-    table = lake.derived(MINUTES)
-    both = union_all(rows.withColumn("side", F.lit(side)) for side, rows in sides.items())
-    maintain_by_day(both, table, sums, means)
-    return require_not_empty(table)
+    """Refresh and check the minute table alone."""
+    return refresh_tables(lake, (MINUTES,))[0]

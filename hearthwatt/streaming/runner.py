@@ -2,11 +2,12 @@
 
 import uuid
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from hearthwatt.sources.files import Location
+from hearthwatt.sources.lake import Lake
 from hearthwatt.sources.tables import DerivedTable, Partition
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -37,12 +38,24 @@ def state_folder(table: DerivedTable) -> Location:
 def start_over(table: DerivedTable) -> None:
     """Have the stream's next run read its sources from the start, with new state.
 
-    Streams take every new file for new rows, so this is needed after source files were rewritten,
-    and after a job's parameters have changed. The old state is left in place.
+    This is needed after a job's parameters have changed and, for all but the daily and the minute
+    table, after source files were rewritten. The old state is left in place.
     """
     (_stream_folder(table) / "current").write_note(uuid.uuid4().hex)
 
 
+def feed(lake: Lake, table: DerivedTable) -> Callable[[str], DataFrame]:
+    """Opens the source streams for ``table``, by their identifiers.
+
+    A first batch replaces the table. If there is one already, that batch is therefore not limited
+    to some files, so that a complete table never gives way to part of its history.
+    """
+    commits = state_folder(table) / "progress" / "commits"
+    if lake.config.files_per_batch and table.exists() and not commits.holds_data():
+        return Lake(lake.spark, replace(lake.config, files_per_batch=None)).stream
+    return lake.stream
+
+
 def drain(source: DataFrame, table: DerivedTable, apply: Callable[[Batch], None]) -> None:
     """Hand each batch of ``source`` that has not been seen yet to ``apply``, then stop."""
     state = state_folder(table)
@@ -72,14 +85,14 @@ def revise(
     batch: Batch,
     table: DerivedTable,
     partitions: Collection[Partition],
-    fresh: DataFrame,
-    settle: Transform,
+    combine: Transform,
+    like: DataFrame,
 ) -> None:
-    """Replace ``partitions`` by ``settle(their rows and the fresh ones)``.
+    """Replace ``partitions`` by ``combine(their rows)``; ``like`` has their columns.
 
     A first batch replaces whatever the table held before.
     """
     if batch.number == 0:
-        table.replace(settle(fresh))
+        table.replace(combine(like.limit(0)))
     else:
-        table.merge(partitions, lambda stored: settle(stored.unionByName(fresh)), like=fresh)
+        table.merge(partitions, combine, like)

@@ -1,14 +1,16 @@
 """The batch jobs: what they store, and what a rerun or a crash leaves behind."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import DAY
-from hearthwatt.jobs import date_folders, quarantine, repair, summaries, upserts
+from hearthwatt.jobs import date_folders, quarantine, queries, repair, summaries, upserts
 from hearthwatt.jobs.build import DAILY_POWER, MINUTES, RECIPES, build_tables, check_tables
 from hearthwatt.jobs.checks import CheckFailed
+from hearthwatt.jobs.device_history import DEVICE_HISTORY, merge_device_listings
 from hearthwatt.jobs.inventory import raw_inventory
 from hearthwatt.sources.columns import ColumnError
 from hearthwatt.sources.lake import open_lake
@@ -201,6 +203,47 @@ def test_a_new_copy_takes_in_new_dates_but_not_archived_ones(lake):
     assert lake.derived(date_folders.ELECTRICITY_BY_DATE).partitions() == {JAN_3, None}
 
 
+def test_a_late_row_on_an_archived_date_is_archived_too(lake):
+    date_folders.write_date_folders(lake)
+    date_folders.apply_retention(lake, JAN_2)
+    deliver(lake, "electricity", [reading(at("23:10"), "kitchen", 60)])
+    assert date_folders.write_date_folders(lake) == 2
+    date_folders.apply_retention(lake, JAN_2)
+
+    archive = date_folders.hourly_archive(lake)
+    assert_rows(archive.agg(F.sum("row_count")), [(len(ELECTRICITY) + 1 - 2,)])
+    assert_rows(archive.where("hour(hour_start) = 23").select("mean_power"), [(50.0,)])
+
+
+def test_a_backfill_over_an_archived_date_keeps_its_rows(lake):
+    build_tables(lake, [DAILY_POWER])
+    date_folders.write_date_folders(lake)
+    date_folders.apply_retention(lake, JAN_2)
+    repair.backfill(lake, DAILY_POWER, JAN_1, JAN_2, from_date_folders=True)
+    assert_rows(lake.derived(DAILY_POWER).read(), DAILY_TABLE)
+
+
+def test_a_table_of_empty_folders_is_not_available(lake):
+    folder = Path(lake.source("habitat").location.uri, "dt=2024-01-01")
+    folder.mkdir(parents=True)
+    (folder / "_SUCCESS").touch()
+    assert_rows(raw_inventory(lake).where("available").select("source_name"), [("electricity",)])
+
+
+def test_a_check_reports_the_table_as_it_is_stored(spark, lake):
+    assert_rows(queries.check_daily_not_empty(spark, lake.config), [(False, 0)])
+    assert not lake.derived(DAILY_POWER).exists()
+
+
+def test_a_failed_quarantine_leaves_the_old_rows(lake, monkeypatch):
+    accepted, _ = quarantine.quarantine_electricity(lake)
+    # The failure is made up for the test.
+    monkeypatch.setattr(quarantine, "verdict", lambda: (1 / (F.col("power") - 10)).cast("string"))
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        quarantine.quarantine_electricity(lake)
+    assert lake.derived(quarantine.ACCEPTED).read().count() == accepted > 0
+
+
 def test_monthly_quantiles_need_only_the_stored_sketches(lake):
     summaries.store_daily_sketches(lake)
     deliver(lake, "electricity", [reading(at("09:00", JAN_2), "kitchen", 60)], file="first")
@@ -228,8 +271,8 @@ def test_a_late_listing_corrects_the_versions_around_it(spark, lake):
             {"device_id": 1, "timestamp": at(time), "area": area, "received_at": at(received)}
             for time, area, received in listings
         ]
-        upserts.merge_device_listings(lake, source(spark, "zigbee_devices", rows))
-        return lake.derived(upserts.DEVICE_HISTORY).read().select("valid_from", "valid_to", "area")
+        merge_device_listings(lake, source(spark, "zigbee_devices", rows))
+        return lake.derived(DEVICE_HISTORY).read().select("valid_from", "valid_to", "area")
 
     unmoved = [(at("01:00"), None, "hall")]
     assert_rows(merge(("01:00", "hall", "01:00"), ("03:00", "hall", "03:00")), unmoved)

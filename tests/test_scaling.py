@@ -11,7 +11,7 @@ from hearthwatt.functions.clock import MINUTE, SECOND, wall_clock
 from hearthwatt.operators.quantiles import describe
 from hearthwatt.plans import daily, energy, rooms, steps, trends
 from hearthwatt.plans import queries as plan_queries
-from hearthwatt.plans.overloads import OverloadRule, daily_spells
+from hearthwatt.plans.overloads import OverloadRule, hourly_spells
 from hearthwatt.registry import queries_in
 from tests.small_tables import at
 
@@ -108,7 +108,7 @@ def largest_share_of_a_task(result: DataFrame) -> float:
         trends.power_smoothed,
         pytest.param(lambda rows: rooms.power_by_room_temperature(rows, rows, MINUTE), id="asof"),
         pytest.param(lambda rows: rooms.energy_in_vacant_rooms(rows, rows), id="states"),
-        pytest.param(lambda rows: daily_spells(rows, OverloadRule()), id="overloads"),
+        pytest.param(lambda rows: hourly_spells(rows, OverloadRule()), id="overloads"),
     ],
 )
 def test_a_hot_key_is_spread_over_tasks(one_busy_meter, analysis):

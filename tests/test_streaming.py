@@ -12,6 +12,7 @@ from hearthwatt.functions.clock import DAY, HOUR
 from hearthwatt.jobs import repair, upserts
 from hearthwatt.jobs.build import DAILY_POWER, MINUTES
 from hearthwatt.jobs.checks import CheckFailed
+from hearthwatt.jobs.device_history import DEVICE_HISTORY
 from hearthwatt.sources.parquet import ParquetTable
 from hearthwatt.streaming import episodes, live
 from hearthwatt.streaming.refresh import refresh_daily, refresh_minute
@@ -210,4 +211,4 @@ def test_syncs_and_listings_can_be_merged_as_they_arrive(lake):
     live.track_activity(lake)
     live.track_device_history(lake)
     assert lake.derived(upserts.CURRENT_SAMPLES).read().count() == 1
-    assert lake.derived(upserts.DEVICE_HISTORY).read().count() == 1
+    assert lake.derived(DEVICE_HISTORY).read().count() == 1

@@ -1,28 +1,39 @@
-"""Reading untrusted JSON, keeping the types that the text gives its values."""
+"""Reading untrusted JSON, keeping the types that the text gives its values.
+
+Only the fields asked for are interpreted, so a key that repeats elsewhere does no harm.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hearthwatt.functions.numeric import as_column
+
 _END = "hearthwatt:end"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_whole(text: Column | str) -> Column:
-    """``text`` as a variant; null unless all of it is one JSON value without repeated keys.
+    """``text`` if all of it is one JSON value, else null.
 
     Spark's parser stops after the first value and ignores the rest. Put first in a list of two, a
     text with anything left over either fails to parse or keeps the end mark from coming second.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    values = F.from_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')), "array<string>", _STRICT)
+    return F.when(F.get(values, 1) == _END, as_column(text))
+
+
+def objects_with(value: Column, name: str, field: str) -> Column:
+    """The texts of the objects with a ``field`` in a JSON object's list ``name``, if it has one."""
 
-    def unwrap(parsed: Column) -> Column:
-        complete = F.try_variant_get(parsed, "$[1]", "string") == _END
-        return F.when(complete, F.try_variant_get(parsed, "$[0]", "variant"))
+    def has_field(_: Column, place: Column) -> Column:
+        # Asked of the whole text, since a string that spells an object reads just like one alone.
+        path = F.format_string(f"$.{name}[%d].{field}", place)
+        return F.call_function("get_json_object", value, path).isNotNull()
 
-    # Passing it through a one-element array has the text parsed once, not once per use.
-    return F.transform(F.array(wrapped), unwrap)[0]
+    return F.filter(F.from_json(value, f"`{name}` array<string>", _STRICT)[name], has_field)
 
 
 def string_field(value: Column, name: str) -> Column:
-    """A field of a variant object if it is a JSON string, else null."""
-    field = F.try_variant_get(value, f"$.{name}", "variant")
+    """A field of a JSON object if it is a string, else null."""
+    field = F.from_json(value, f"`{name}` variant", _STRICT)[name]
     return F.when(F.schema_of_variant(field) == "STRING", field.cast("string"))

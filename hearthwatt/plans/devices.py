@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import DAY, HOUR, MINUTE, SECOND, clock_is_set, elapsed, wall_clock
 from hearthwatt.functions.numeric import zero_if_below
-from hearthwatt.functions.strict_json import parse_whole, string_field
+from hearthwatt.functions.strict_json import objects_with, parse_whole, string_field
 from hearthwatt.operators.coincidence import coincidence_links
 from hearthwatt.operators.components import connected_components
 from hearthwatt.operators.relations import greatest_row, join_back, present, union_all
@@ -60,7 +60,7 @@ def device_capabilities(zigbee_devices: DataFrame) -> DataFrame:
     Most devices repeat one of a few long texts every day, so each text is parsed once, and devices
     are matched to it by its digest.
     """
-    entries = F.try_variant_get(parse_whole("definition"), "$.exposes", "array<variant>")
+    entries = objects_with(F.col("whole"), "exposes", "property")
 
     def capability(entry: Column) -> Column:
         return F.struct(*(string_field(entry, name).alias(name) for name in ("property", "unit")))
@@ -69,7 +69,8 @@ def device_capabilities(zigbee_devices: DataFrame) -> DataFrame:
     named = F.filter(different, lambda found: found["property"].isNotNull())
     listings = zigbee_devices.where(present("device_id"))
     digest = F.sha2("definition", 256).alias("digest")
-    described = listings.select("definition").distinct().select(digest, F.inline_outer(named))
+    texts = listings.select("definition").distinct().withColumn("whole", parse_whole("definition"))
+    described = texts.select(digest, F.inline_outer(named))
     return (
         join_back(listings.select("device_id", "model", digest).distinct(), described, ["digest"])
         .groupBy("property", "unit")

@@ -114,21 +114,24 @@ def home_outages(messages: Iterable[DataFrame], longer_than: timedelta = 30 * MI
 
     ``buffered`` counts the messages that were sent meanwhile and arrived over a minute late. Many
     mean that only the connection was down; none, that the power was or that the data is lost.
+    A home that is still silent has no ``back_at``, and is measured up to the last arrival of all.
     """
     sent = union_all(rows.select("home_id", "timestamp", "received_at") for rows in messages)
     received = sent.where(present("home_id", "received_at"))
     online = to_stretches(received, ["home_id"], longer_than, time="received_at")
+    now = received.agg(F.max("received_at")).scalar()
     outages = (
         merge_stretches(online, ["home_id"], longer_than)
-        .where(present("next_at"))
-        .select("home_id", F.col("ended_at").alias("since"), F.col("next_at").alias("until"))
+        .select("home_id", "ended_at", "next_at", F.coalesce("next_at", now))
+        .toDF("home_id", "since", "back_at", "until")
+        .where(F.col("until") > F.col("since") + F.lit(longer_than))
     )
     delayed = received.where(F.col("received_at") > F.col("timestamp") + F.lit(MINUTE))
     by_time = delayed.groupBy("home_id", "timestamp").count()
     return count_within(outages, by_time, ["home_id"]).select(
         "home_id",
         F.col("since").alias("last_heard_at"),
-        F.col("until").alias("back_at"),
+        "back_at",
         elapsed("since", "until", SECOND).alias("offline_s"),
         F.col("points").alias("buffered"),
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatt.plans import (
     air,
+    automations,
     correlation,
     daily,
     devices,
@@ -272,3 +273,9 @@ def raw_column_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Nulls, NaNs and roughly how many values each source column has."""
     tables = read_sources(spark, data, *MESSAGE_TABLES, "zigbee_devices", "activity")
     return estimates.column_profile(tables)
+
+
+def lighting_rules(spark: SparkSession, data: Data, min_slots: int = 10) -> DataFrame:
+    """Events that go with a home's lights reporting on or off, as suggestions for automations."""
+    tables = read_sources(spark, data, "motion_sensor", "contact_sensors", "buttons", "smart_bulbs")
+    return automations.lighting_rules(**tables, min_slots=min_slots)

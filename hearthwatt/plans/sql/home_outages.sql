@@ -10,15 +10,16 @@ WITH messages(home_id, t, received_at) AS (
     UNION ALL SELECT home_id, "timestamp", received_at FROM temperature_and_humidity
 ), outages AS (
     SELECT home_id, received_at AS last_heard_at,
-           lead(received_at) OVER (PARTITION BY home_id ORDER BY received_at) AS back_at
+           lead(received_at) OVER (PARTITION BY home_id ORDER BY received_at) AS back_at,
+           coalesce(back_at, max(received_at) OVER ()) AS until
     FROM messages
     WHERE home_id IS NOT NULL AND received_at IS NOT NULL
-    QUALIFY back_at > last_heard_at + INTERVAL 30 MINUTE
+    QUALIFY until > last_heard_at + INTERVAL 30 MINUTE
 )
 SELECT o.home_id, last_heard_at, back_at,
-       (epoch_us(back_at) - epoch_us(last_heard_at)) / 1e6 AS offline_s,
+       (epoch_us(until) - epoch_us(last_heard_at)) / 1e6 AS offline_s,
        count(m.t) AS buffered
 FROM outages o
 LEFT JOIN (SELECT * FROM messages WHERE received_at > t + INTERVAL 1 MINUTE) m
-       ON m.home_id = o.home_id AND m.t >= last_heard_at AND m.t < back_at
-GROUP BY 1, 2, 3
+       ON m.home_id = o.home_id AND m.t >= last_heard_at AND m.t < until
+GROUP BY 1, 2, 3, 4

@@ -1,11 +1,13 @@
 """How the operators run Python inside Spark tasks, and how they hand results from step to step."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
-from weakref import WeakSet
+from weakref import WeakKeyDictionary, WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +26,9 @@ CHUNK_BYTES = 2 << 20
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _equipped = WeakSet()
+# Session -> the value that the cleanup setting had as each running step began, the first one first.
+_earlier_settings = WeakKeyDictionary()
+_settings_lock = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -47,13 +52,22 @@ def settle(scratch: Scratch, rows: DataFrame) -> DataFrame:
 
     An executor lost afterwards costs no earlier step, and the disks hold one step at a time.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return scratch.save(rows)[0]
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Of steps that overlap in several threads, the last to end restores the user's setting."""
+    with _settings_lock:
+        earlier = _earlier_settings.setdefault(spark, [])
+        earlier.append(spark.conf.get(SHUFFLE_CLEANUP))
+        spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        settings.set(SHUFFLE_CLEANUP, before)
+        with _settings_lock:
+            spark.conf.set(SHUFFLE_CLEANUP, earlier.pop())
 
 
 def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

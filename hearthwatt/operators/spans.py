@@ -219,8 +219,11 @@ def aggregate_within(
 
     at = F.col("_at")
     own_cells = [F.struct(*address(at, s, o), floor(at, s).alias("_cell")) for s, o in levels]
+    finest = floor(_micros("timestamp"), levels[0][0]).alias("_at")
     cells = (
-        points.select(*keys, *by, *measure_values(measures), _micros("timestamp").alias("_at"))
+        points.select(*keys, *by, *measure_values(measures), finest)
+        .groupBy(*keys, *by, "_at")
+        .agg(*measure_folds(measures))
         .select("*", F.inline(F.array(*own_cells)))
         .groupBy(*keys, *by, "_outer", "_size", "_cell")
         .agg(*measure_folds(measures))

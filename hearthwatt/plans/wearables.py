@@ -115,7 +115,7 @@ def power_during_sleep(electricity: DataFrame, activity: DataFrame) -> DataFrame
     power = F.col("power")
     by_area = aggregate_within(
         nights,
-        valid_power(electricity, "home_id").withColumn("timestamp", minute()),
+        valid_power(electricity, "home_id"),
         ["home_id"],
         {"readings": (F.sum, F.lit(1)), "total": (F.sum, power), "peak": (F.max, power)},
         by=["area"],

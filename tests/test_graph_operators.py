@@ -116,10 +116,11 @@ def test_a_crowd_is_not_paired_up(spark):
 
 def test_a_member_in_an_endless_loop_is_not_paired_with_itself(spark):
     start, members = at("00:00"), 600
-    loop = [(1, 0, start + n * 70 * SECOND) for n in range(10_000)]
+    # Two members loop together, since events without any company would be set aside at once.
+    loop = [(1, member, start + n * 70 * SECOND) for n in range(10_000) for member in (0, members)]
     # The first crowd falls between two events of the loop, and the second right on a single one.
     crowds = [(1, n, start + 35 * SECOND) for n in range(1, members)]
     crowds += [(1, -n, start + 700 * SECOND) for n in range(1, members)]
     links = rows_of(coincidence_links(frame(spark, EVENTS, loop + crowds), ["k"], MINUTE).drop("k"))
     assert len(links) < 2 * members
-    assert lowest_connected(set(links)) == dict.fromkeys(range(1, members), 0)
+    assert lowest_connected(set(links)) == dict.fromkeys(range(1, members + 1), 0)

@@ -47,6 +47,13 @@ def test_the_daily_table_scans_its_source_once(spark, sample, capsys):
     assert executed.count("FileScan") == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "shuffles"), [("full_join_minute", 1), ("energy_in_vacant_rooms", 5)]
+)
+def test_the_number_of_shuffles(spark, sample, capsys, name, shuffles):
+    assert plan_of(ANALYSES[name](spark, sample), capsys).count("Exchange ") == shuffles
+
+
 @pytest.fixture
 def like_a_cluster(spark):
     """A session whose size limits are scaled down, so that it plans as one would at full size."""

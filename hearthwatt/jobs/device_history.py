@@ -6,6 +6,8 @@ the history only at its own time and at that next one, and both tables lie in fo
 batch opens a few folders however long the history is.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ def merge_device_listings(lake: Lake, batch: DataFrame) -> None:
         fresh, _ = scratch.save(greatest_row(usable, _KEY, _RANKING))
         devices = fresh.select("device_id").distinct()
 
-        def of_changed_devices(stored: DataFrame, renew) -> DataFrame:
+        def of_changed_devices(stored: DataFrame, renew: Callable[..., DataFrame]) -> DataFrame:
             changed = renew(join_back(stored, devices, ["device_id"], "left_semi"))
             return join_back(stored, devices, ["device_id"], "left_anti").unionByName(changed)
 

@@ -30,10 +30,9 @@ class Lake:
         key = SOURCES[identifier]
         return Table(key, self._location(key), self.config.table_format)
 
-    def stream(self, identifier: str, as_stored: bool = False) -> DataFrame:
+    def stream(self, identifier: str) -> DataFrame:
         """A source table's rows as they are appended; see :func:`read_sources` for their times."""
-        rows = self.source(identifier).stream(self.config.files_per_batch)
-        return rows if as_stored else on_utc_clock(rows)
+        return on_utc_clock(self.source(identifier).stream(self.config.files_per_batch))
 
     def derived(self, key: TableKey) -> DerivedTable:
         """A table that jobs may write. Its folder must be clear of every source's."""

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hearthwatt.sources.catalog import Layout, TableKey
 from hearthwatt.sources.files import Location
@@ -62,12 +63,14 @@ class Table:
         rows.createOrReplaceTempView(self.key.view_name)
         return rows
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The table's rows as they are appended, with its stored schema."""
+    def stream(
+        self, files_per_batch: int | None = None, schema: StructType | None = None
+    ) -> DataFrame:
+        """The table's rows as they are appended. Giving its stored ``schema`` saves a lookup."""
         reader = self.spark.readStream.format(self.format)
         if self.format != "delta":
             # By default Spark skips a new file dated a week before the newest, like a restored one.
-            reader = reader.schema(self.read().schema).option("maxFileAge", "36500d")
+            reader = reader.schema(schema or self.read().schema).option("maxFileAge", "36500d")
             # A file may have been compacted away by the time that a stopped batch is repeated.
             reader = reader.option("ignoreMissingFiles", True)
         if files_per_batch:

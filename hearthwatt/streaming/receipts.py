@@ -26,6 +26,9 @@ from hearthwatt.sources.parquet import NULL_FOLDER
 from hearthwatt.sources.tables import DerivedTable
 from hearthwatt.streaming.runner import Transform, drain, state_folder
 
+# From a source's rows to the columns that are needed, and the given one beside them.
+Input = Callable[[DataFrame, Column], DataFrame]
+
 _LEDGER = "file string, receipt string, days array<string>, change int"
 
 
@@ -34,12 +37,12 @@ class Tally:
     """How a dated table follows from counted entries.
 
     Attributes:
-        inputs: source identifier -> picks the columns needed from its rows, and the given one.
+        inputs: how to read each source, by its identifier.
         to_entries: from the rows of all inputs to entries with ``file``, ``day`` and a ``count``.
         to_rows: from the entries of whole dates, without ``file``, to the table's rows for them.
     """
 
-    inputs: Mapping[str, Callable[[DataFrame, Column], DataFrame]]
+    inputs: Mapping[str, Input]
     to_entries: Transform
     to_rows: Transform
 
@@ -60,6 +63,8 @@ def follow_sources(lake: Lake, table: DerivedTable, tally: Tally) -> None:
 
 
 class _Follower:
+    """One run of :func:`follow_sources`."""
+
     def __init__(self, lake: Lake, table: DerivedTable, tally: Tally):
         self.lake, self.table, self.tally = lake, table, tally
         self.state = state_folder(table)
@@ -68,7 +73,10 @@ class _Follower:
         self.note = max(map(self._read_note, (0, 1)), key=lambda note: note.run)
 
     def run(self) -> None:
-        streams = {name: self.lake.stream(name, as_stored=True) for name in self.sources}
+        streams = {
+            name: self.lake.source(name).stream(self.lake.config.files_per_batch, rows.schema)
+            for name, rows in self.sources.items()
+        }
         drain(self._rows(streams), self.table, lambda batch: self._file(batch.rows, batch.number))
         batches = self.note.batches
         while self._receipt(batches).exists():

@@ -1,6 +1,6 @@
 """Keep the daily table and the minute table equal to a full rebuild, however the sources change."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import calendar_date
@@ -11,7 +11,7 @@ from hearthwatt.plans.daily import daily_statistics, dated_power
 from hearthwatt.plans.minutes import activity_values, per_minute, power_values, require_same_clock
 from hearthwatt.sources.catalog import TableKey
 from hearthwatt.sources.lake import Lake
-from hearthwatt.streaming.receipts import Tally, follow_sources
+from hearthwatt.streaming.receipts import Input, Tally, follow_sources
 
 POWER, INTENSITY = "avg_power", "avg_raw_intensity"
 
@@ -32,7 +32,7 @@ def _minute_sums(values: DataFrame) -> DataFrame:
 
 
 def _minute_means(sums: DataFrame) -> DataFrame:
-    def mean(measure: str):
+    def mean(measure: str) -> Column:
         count = F.when(F.col("measure") == measure, F.col("count"))
         return F.try_divide(F.sum(count * F.col("total")), F.sum(count * F.col("values")))
 
@@ -42,7 +42,7 @@ def _minute_means(sums: DataFrame) -> DataFrame:
     return sums.groupBy("minute", apart).agg(*means).drop("apart")
 
 
-def _as_measure(values, measure: str):
+def _as_measure(values: Input, measure: str) -> Input:
     return lambda rows, file: values(rows, file).withColumn("measure", F.lit(measure))
 
 

@@ -41,6 +41,7 @@ from hearthwatt.sources.scratch import Scratch
 RESULTS = "n_words long, n_removed long, removed array<struct<start: long, end: long>>"
 # Passages are named by a block of this many windows of their source, and a bit for each window.
 BLOCK = 64
+SALT_GROUP = 64
 ROW_BYTES = 64
 # An automaton spells each word with three letters of 64 kinds, and takes about 200 bytes for it.
 AUTOMATON_WORDS = 200_000
@@ -76,16 +77,17 @@ def remove_repeats(documents: DataFrame, window: int = 20, shard_bytes: int = 3
     with Scratch(spark, "repeats") as scratch:
         suspects = settle(scratch, _suspect_stretches(texts, window))
         passages = _recurring_passages(texts, suspects.select("*", shard_of("doc_id")), window)
-        wanted = settle(
-            scratch, passages.select(shard_of("doc_id"), "source", "block", "bits").distinct()
-        )
-        blocks = map_groups(
-            "shard",
-            [texts, wanted.select(shard_of("source"), "source", "block").distinct()],
-            partial(_quote_blocks, window=window),
-            "source long, block long, words string",
-        )
-        phrases = settle(Scratch(spark, "phrases"), join_back(wanted, blocks, ["source", "block"]))
+        wanted = passages.select(shard_of("doc_id"), "source", "block", "bits").distinct()
+        wanted = settle(Scratch(spark, "passages"), wanted)
+
+    # Quoting and cutting read the same shuffle of the documents.
+    blocks = map_groups(
+        "shard",
+        [rows, wanted.select(shard_of("source"), "source", "block").distinct()],
+        partial(_quote_blocks, window=window),
+        "source long, block long, words string",
+    )
+    phrases = join_back(wanted, blocks, ["source", "block"])
     cut = partial(_cut_shard, window=window)
     return passengers.restore(map_groups("shard", [rows, phrases], cut, passengers.schema))
 
@@ -121,8 +123,10 @@ def _anchored_stretches(chunk: pa.RecordBatch, window: int) -> Columns:
     starts = windows[opens][order]
     doc_ids, positions = _positions(chunk, words, starts)
     is_first = changes(least[starts])
+    # An anchor's further rows here are known to recur, and need not meet any other.
+    salt = _salt(doc_ids, positions)
     return {
-        "key": _salted(least[starts], is_first, doc_ids, positions),
+        "key": np.where(is_first, least[starts], salt).view(np.int64),
         "doc_id": doc_ids,
         "start": positions,
         "windows": np.diff(opens, append=len(windows))[order],
@@ -136,12 +140,9 @@ def _positions(rows: pa.Table, words: Words, starts: np.ndarray) -> tuple[np.nda
     return rows["doc_id"].fill_null(0).to_numpy()[owners], starts - words.firsts[owners]
 
 
-def _salted(
-    keys: np.ndarray, is_first: np.ndarray, doc_ids: np.ndarray, positions: np.ndarray
-) -> np.ndarray:
-    """Leave a key to its first row here. The others are known to recur, and get their own."""
-    salt = mix(mix(doc_ids) + positions.view(np.uint64))
-    return np.where(is_first, keys, salt).view(np.int64)
+def _salt(doc_ids: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """A key that belongs to one position in the corpus."""
+    return mix(mix(doc_ids) + positions.view(np.uint64))
 
 
 def _recurring_passages(texts: DataFrame, suspects: DataFrame, window: int) -> DataFrame:
@@ -150,9 +151,8 @@ def _recurring_passages(texts: DataFrame, suspects: DataFrame, window: int) -> D
         "shard",
         [texts, suspects],
         partial(_fingerprinted_windows, window=window),
-        "key long, doc_id long, start long, source long, origin long",
+        "key long, doc_id long, start long",
     )
-    source, origin = F.coalesce("source", "doc_id"), F.coalesce("origin", "start")
     so_far = (
         Window.partitionBy("key")
         .orderBy("doc_id", "start")
@@ -161,9 +161,11 @@ def _recurring_passages(texts: DataFrame, suspects: DataFrame, window: int) -> D
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("origin") % BLOCK).cast("int"))
     return (
         windows.withColumns(
-            {"source": F.first(source).over(so_far), "origin": F.first(origin).over(so_far)}
+            {"source": F.first("doc_id").over(so_far), "origin": F.first("start").over(so_far)}
         )
         .where((F.col("source") != F.col("doc_id")) | (F.col("origin") != F.col("start")))
+        # No task has many windows of one block, so folding them first would only add bytes.
+        .repartition("doc_id")
         .groupBy(
             "doc_id",
             "source",
@@ -175,7 +177,11 @@ def _recurring_passages(texts: DataFrame, suspects: DataFrame, window: int) -> D
 
 
 def _fingerprinted_windows(texts: pa.Table, suspects: pa.Table, window: int) -> Columns:
-    """The suspect windows. One that recurs within the shard names its ``source`` and ``origin``."""
+    """The suspect windows by ``key``.
+
+    Only a shard's first occurrence of a window meets those of other shards. Further ones meet a
+    copy of it, a few at a time, under salted keys.
+    """
     texts, rows = _asked_for(texts, suspects["doc_id"])
     words = Words(texts["text"])
     lows = words.firsts[rows] + suspects["start"].to_numpy()
@@ -186,13 +192,15 @@ def _fingerprinted_windows(texts: pa.Table, suspects: pa.Table, window: int) ->
     order = np.argsort(keys, kind="stable")
     doc_ids, positions = _positions(texts, words, starts[order])
     is_first = changes(keys[order])
-    first = np.flatnonzero(is_first)[np.cumsum(is_first) - 1]
+    firsts, further = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+    first = firsts[np.cumsum(is_first)[further] - 1]
+    place = (further - first - 1) % SALT_GROUP
+    salt = _salt(doc_ids[further - place], positions[further - place])
+    sent = np.concatenate([firsts, further, first[place == 0]])
     return {
-        "key": _salted(keys[order], is_first, doc_ids, positions),
-        "doc_id": doc_ids,
-        "start": positions,
-        "source": pa.array(doc_ids[first], mask=is_first),
-        "origin": pa.array(positions[first], mask=is_first),
+        "key": np.concatenate([keys[order][firsts], salt, salt[place == 0]]).view(np.int64),
+        "doc_id": doc_ids[sent],
+        "start": positions[sent],
     }
 
 

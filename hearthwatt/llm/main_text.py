@@ -30,12 +30,14 @@ PUNCTUATION = ".,;:!?،؟।、。，！？"
 # Tags, and words in a class, id or role, with which pages mark what surrounds an article.
 FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright dialog footer header masthead menu "
-    "modal nav navbar navigation newsletter notice pager pagination popup promo recommended "
-    "related replies reply share sharing sidebar signup social sponsor sponsored subscribe "
-    "toolbar".split()
+    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
+    "comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
+    "foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
+    "notification pager pagination popup promo recommended related replies reply responses search "
+    "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
+# Tags that pages also put around everything.
+WRAPPER_TAGS = frozenset("article div form main section table td".split())
 # Words in class names that tell what a box has or is about, and not what it is.
 QUALIFIERS = frozenset("category has no tag with without".split())
 # What remains of a value that spreads into or out of a box with no known purpose.
@@ -88,7 +90,8 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     # The title often stands in a box of its own, just ahead of the article's body.
     first = passed.index(True)
     titles = [at for at, block in enumerate(prose) if block.path.tag == "h1"]
-    if not any(passed[at] for at in titles) and (ahead := [at for at in titles if at < first]):
+    has_title = prose[first].path.tag in HEADINGS or any(passed[at] for at in titles)
+    if not has_title and (ahead := [at for at in titles if at < first]):
         passed[ahead[-1]] = first - ahead[-1] <= 3 and not prose[ahead[-1]].linked
     return "\n".join(block.text for block, keep in zip(prose, passed, strict=True) if keep)
 
@@ -128,15 +131,22 @@ def _regions(paths: list[TagPath], blocks: list[Block]) -> list[_Region]:
         signs = _furniture_signs(path.tag, path.names)
         heads_box = region.holds_title and region.blocks <= 3 and path.parent.parent is not None
         heads_article = signs == {"header"} and (above.in_article_or_main or heads_box)
-        # A form or a "sidebar-layout" box around the whole page is only a wrapper.
-        wraps = region.holds_main or (region.holds_title and 2 * region.length > regions[0].length)
-        wraps &= path.tag in ("article", "div", "form", "main", "section", "table", "td")
+        wraps = path.tag in WRAPPER_TAGS and _holds_the_page(region, regions[0])
         region.in_article = above.in_article or path.tag == "article"
         region.in_article_or_main = above.in_article_or_main or path.tag in ("article", "main")
         region.is_furniture = above.is_furniture or bool(signs and not (heads_article or wraps))
     return regions
 
 
+def _holds_the_page(region: _Region, page: _Region) -> bool:
+    """Whether a form or a box like "sidebar-layout" is only a wrapper around all that matters."""
+    if region.holds_main:
+        return True
+    if page.holds_title:
+        return region.holds_title and region.length > 0.5 * page.length
+    return region.blocks > 2 and region.length > 0.9 * page.length
+
+
 @lru_cache(maxsize=1024)
 def _furniture_signs(tag: str, names: str) -> frozenset[str]:
     signs = FURNITURE_TAGS & {tag}
@@ -210,7 +220,9 @@ def _passes(path: TagPath, regions: list[_Region]) -> tuple[float, float]:
     if path.tag not in ("div", "section"):
         return 1.0, 1.0
     if region.in_article:
-        return 1.0, (BOX_DECAY if path.names and path.tag == "div" else 1.0)
+        paragraphs = sum(child.elements for child in path.children.values() if child.tag == "p")
+        is_insert = path.names and path.tag == "div" and paragraphs < 2 * path.elements
+        return 1.0, (BOX_DECAY if is_insert else 1.0)
     if not path.names and region.blocks == 1 and path.parent.parent is not None:
         return 1.0, 1.0
     serves_as_paragraph = not path.children and path.elements > path.parent.elements

@@ -63,6 +63,18 @@ def test_the_article_is_found(layout):
     assert main_text(f"<!DOCTYPE html><html><body>{LAYOUTS[layout]}</body></html>") == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "page", ["<div><h1>Site</h1></div><div>{}</div>", "<div class='sidebar-layout'>{}</div>"]
+)
+def test_an_article_may_have_a_lesser_heading_for_its_title(page):
+    assert main_text(page.format(f"<h2>The mill</h2>{BODY}")) == ARTICLE
+
+
+def test_a_short_part_of_an_article_stays_but_an_insert_does_not():
+    parts = f"<div class=a>{BODY}</div><div class=b><p>Buy.</div><div class=c><p>End.<p>Bye.</div>"
+    assert main_text(f"<article>{TITLE}{parts}</article>") == f"{ARTICLE}\nEnd.\nBye."
+
+
 def test_the_sample_pages_give_their_articles(spark, sample):
     expected = []
     for page in pq.read_table(f"{sample}/pages.parquet").to_pylist():

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hearthwatt.jobs.build import CORE_TABLES, write_table
 from hearthwatt.operators.relations import present, union_all
-from hearthwatt.sources.catalog import SOURCES, TableKey, by_hash
+from hearthwatt.sources.catalog import SOURCES
 from hearthwatt.sources.lake import Lake
 from hearthwatt.sources.parquet import ParquetTable
 from hearthwatt.sources.scratch import Scratch
@@ -47,9 +47,9 @@ def store_managed_copies(lake: Lake) -> None:
 
     The copies are replaced whole, so a home that the sources still hold must be erased again.
     """
-    for name, copy in _copies(lake).items():
+    for name in SOURCES:
         if lake.source(name).exists():
-            copy.replace(lake.source(name).read())
+            _copy_of(lake, name).replace(lake.source(name).read())
     for key in CORE_TABLES:
         write_table(managed_lake(lake), key)
 
@@ -61,12 +61,12 @@ def erase_home(lake: Lake, home_id: int | None) -> list[Erased]:
     with the home. Those go first, while the home's own rows still vouch for them, so a run that
     stops anywhere can be repeated. Without a ``home_id`` nothing goes.
     """
-    copies = {name: copy for name, copy in _copies(lake).items() if copy.exists()}
+    managed = managed_lake(lake)
+    copies = {name: _copy_of(lake, name) for name in SOURCES if managed.source(name).exists()}
     if not copies:
         raise StorageError("there are no managed copies to erase from; store them first")
     for copy in copies.values():
         copy.recover()
-    managed = managed_lake(lake)
     tables = copies | {key.name: managed.derived(key) for key in CORE_TABLES}
     before, of_home = _row_counts(tables), F.col("home_id") == F.lit(home_id).cast("long")
 
@@ -76,13 +76,13 @@ def erase_home(lake: Lake, home_id: int | None) -> list[Erased]:
 
         def traces(name: str, rows: DataFrame) -> DataFrame:
             marked = _marked(name, rows.where(of_home | ~present("home_id")), senders, of_home)
-            return marked.where("goes").select(F.lit(name).alias("name"), "home_id")
+            folder = copies[name].layout.value(rows).alias("folder")
+            return marked.where("goes").select(F.lit(name).alias("name"), folder)
 
         def all_traces() -> DataFrame:
             return union_all(traces(name, copy.read()) for name, copy in copies.items())
 
-        bucket = by_hash("home_id", lake.config.buckets).value(senders)
-        found = all_traces().select("name", bucket).distinct().collect()
+        found = all_traces().distinct().collect()
         for name, folder in sorted(found, key=lambda place: place[1] is not None):
             _remove(name, copies[name], folder, senders, of_home)
         for key in CORE_TABLES:
@@ -105,12 +105,9 @@ def busiest_home(activity: DataFrame) -> int | None:
     return homes.agg(F.min(F.struct(-F.col("count"), "home_id"))["home_id"]).first()[0]
 
 
-def _copies(lake: Lake) -> dict[str, DerivedTable]:
-    layout = by_hash("home_id", lake.config.buckets)
-    return {
-        name: lake.derived(TableKey(key.domain, f"{MANAGED}/{key.layer}", key.name, layout))
-        for name, key in SOURCES.items()
-    }
+def _copy_of(lake: Lake, name: str) -> DerivedTable:
+    key = SOURCES[name]
+    return lake.bucketed(replace(key, layer=f"{MANAGED}/{key.layer}"), "home_id")
 
 
 def _sender_columns(name: str) -> dict[str, str]:

@@ -26,8 +26,8 @@ class LakeConfig:
         table_format: ``parquet``, or ``delta`` if the session has the Delta Lake connector.
         endpoint: address of an S3-compatible store, for ``s3a://`` roots.
         files_per_batch: the most source files that a stream takes at once; by default all new ones.
-        buckets: the folders of a table that is split by device or home, so that a change to a few
-            of those rewrites only their folders.
+        buckets: the folders of a new table that is split by device or home, so that a change to
+            a few of those rewrites only their folders. A stored table keeps its own number.
         locations: source identifier -> path, for sources that lie elsewhere.
     """
 

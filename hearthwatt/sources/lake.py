@@ -1,9 +1,11 @@
 """The way in to all stored data."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hearthwatt.functions.clock import on_utc_clock
-from hearthwatt.sources.catalog import RAW_TABLES, SOURCES, TableKey
+from hearthwatt.sources.catalog import RAW_TABLES, SOURCES, TableKey, by_hash
 from hearthwatt.sources.config import LakeConfig
 from hearthwatt.sources.files import Location
 from hearthwatt.sources.parquet import ParquetTable
@@ -45,6 +47,20 @@ class Lake:
             return ParquetTable(key, self._location(key))
         return DerivedTable(key, self._location(key), self.config.table_format)
 
+    def bucketed(self, key: TableKey, column: str) -> DerivedTable:
+        """A derived table split by ``column`` into buckets.
+
+        It gets the configured number when it is first written, and keeps that number, since rows
+        would be looked for in the wrong folders under another.
+        """
+        table = self.derived(key)
+        note = Location(self.spark, f"{table.location.uri}_buckets")
+        if not table.exists():
+            note.write_note(str(self.config.buckets))
+        if not (buckets := note.read_note()):
+            raise StorageError(f"{note.uri} must tell how many buckets {key} has")
+        return self.derived(replace(key, layout=by_hash(column, int(buckets))))
+
     def register_raw_views(self) -> dict[TableKey, DataFrame]:
         """Make each raw table with data queryable under its view name; return those tables.
 

@@ -1,6 +1,5 @@
 """Live tables that a batch updates by a merge, or by recomputing the keys and hours it touches."""
 
-from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -22,12 +21,12 @@ from hearthwatt.plans.readings import (
 from hearthwatt.plans.rooms import door_then_motion
 from hearthwatt.sources.catalog import SENSORS, TableKey, by_date, by_hash, by_hour
 from hearthwatt.sources.lake import Lake
-from hearthwatt.sources.tables import DerivedTable
 from hearthwatt.streaming.journal import maintain_by_cell
 from hearthwatt.streaming.runner import drain, feed
 
 UNIQUE_MESSAGES = TableKey(SENSORS, "bronze", "electricity_unique", by_hour("timestamp"))
 SLIDING_POWER = TableKey(SENSORS, "silver", "sliding_power", by_date("window_start"))
+# Readers need not know the number of buckets, and the writer gets it from Lake.bucketed.
 LATEST_READINGS = TableKey(SENSORS, "silver", "latest_readings", by_hash("device_id", 1))
 DOOR_THEN_MOTION = TableKey(SENSORS, "silver", "door_then_motion", by_date("open_at"))
 
@@ -92,23 +91,10 @@ def track_latest_readings(lake: Lake) -> None:
         .select(*keys, "timestamp", "value")
         .toDF(*keys, *ranking)
     )
-    table = _in_configured_buckets(lake, LATEST_READINGS, "device_id")
+    table = lake.bucketed(LATEST_READINGS, "device_id")
     drain(readings, table, lambda batch: upserts.upsert(table, batch.rows, keys, ranking))
 
 
-def _in_configured_buckets(lake: Lake, key: TableKey, column: str) -> DerivedTable:
-    """The table with the lake's number of buckets; its rows are dealt anew if that has changed."""
-    buckets = lake.config.buckets
-    table = lake.derived(replace(key, layout=by_hash(column, buckets)))
-    note = table.location / "_buckets"
-    if note.read_note() != str(buckets):
-        if table.exists():
-            table.recover()
-            table.merge(table.partitions(), lambda stored: stored, like=table.read())
-        note.write_note(str(buckets))
-    return table
-
-
 def track_door_then_motion(lake: Lake, within: timedelta = 2 * MINUTE) -> None:
     """Keep, for each report of an open door or window, the movement that followed in the home."""
 

@@ -1,7 +1,10 @@
 """Erasing a home removes all of it, nothing else, and can be stopped at any point."""
 
+from dataclasses import replace
+
 import pytest
 
+from hearthwatt import Lake
 from hearthwatt.jobs import erasure
 from hearthwatt.jobs.build import DAILY_POWER, MINUTES
 from hearthwatt.sources.parquet import ParquetTable
@@ -20,7 +23,8 @@ def lake(lake):
     deliver(lake, "buttons", [{"home_id": 1, "device_id": 11}, {"home_id": 1}])
     samples = [(1, 20, 30), (None, 20, None), (None, None, 30), (None, 10, 11)]
     deliver(lake, "activity", [{"HOME_ID": h, "USER_ID": u, "DEVICE_ID": d} for h, u, d in samples])
-    erasure.store_managed_copies(lake)
+    # The copies must keep their own number of buckets, whatever the setting is later on.
+    erasure.store_managed_copies(Lake(lake.spark, replace(lake.config, buckets=1)))
     return lake
 
 

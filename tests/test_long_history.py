@@ -133,7 +133,7 @@ def test_many_batches_on_one_date_leave_few_journal_files(spark, lake, monkeypat
     assert_rows(table.read().select("readings", "mean_power"), expected)
 
 
-def test_the_latest_readings_follow_a_new_number_of_buckets(spark, lake):
+def test_a_stored_table_keeps_its_buckets_when_the_setting_changes(spark, lake):
     deliver(lake, "air_quality", [])
     deliver(lake, "temperature_and_humidity", [])
     for buckets, devices in ((2, 9), (5, 4)):

@@ -25,7 +25,6 @@ PIECES = (
     "cost double, ids binary"
 )
 ID_TYPE = np.dtype("<u4")
-_TEXT_BYTES_AT_ONCE = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -143,7 +142,7 @@ def _pools(
 ) -> Iterator[pa.Table]:
     """The documents with their ``ids``, in tables that each fill about a pool of sequences."""
     gathered, tokens = [], 0
-    for chunk in chunks(batches, "text", _TEXT_BYTES_AT_ONCE):
+    for chunk in chunks(batches, "text"):
         if tokens >= sequences.pool * sequences.capacity:
             yield pa.Table.from_batches(gathered)
             gathered, tokens = [], 0

@@ -91,6 +91,12 @@ def _arrow_schema(schema: str | StructType) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
 
+def _result(columns: Columns, layout: pa.Schema) -> pa.Table:
+    # Arrow keeps the memory that it has freed, which numpy cannot use and a reused worker piles up.
+    pa.default_memory_pool().release_unused()
+    return pa.table(columns, schema=layout)
+
+
 def map_partitions(
     rows: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
@@ -102,7 +108,7 @@ def map_partitions(
 
     def run(batches):
         for columns in work(batches):
-            yield from pa.table(columns, schema=layout).to_batches()
+            yield from _result(columns, layout).to_batches()
 
     return rows.mapInArrow(run, schema)
 
@@ -128,9 +134,9 @@ def map_groups(
     ship_library(first.sparkSession)
     layout, groups = _arrow_schema(schema), first.groupBy(key)
     if not second:
-        return groups.applyInArrow(lambda rows: pa.table(work(rows), schema=layout), schema)
+        return groups.applyInArrow(lambda rows: _result(work(rows), layout), schema)
     return groups.cogroup(second[0].groupBy(key)).applyInArrow(
-        lambda left, right: pa.table(work(left, right), schema=layout), schema
+        lambda left, right: _result(work(left, right), layout), schema
     )
 
 

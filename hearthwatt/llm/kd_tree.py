@@ -1,86 +1,158 @@
-"""A KD-tree over the whole-number vectors of one shard, searched best first."""
+"""A KD-tree over the whole-number vectors of one shard, searched best first.
 
-import heapq
-from dataclasses import dataclass
+Every query has a frontier of its own, but many take their steps together. Those that reach the
+same leaf in a step are scored against it with one matrix product.
+"""
 
 import numpy as np
 
+from hearthwatt.llm.words import changes
+
 INNER_PRODUCT, EUCLIDEAN = "inner_product", "euclidean"
 LEAF_SIZE = 256
+QUERIES_AT_ONCE = 4096
+_BEYOND = np.iinfo(np.int64).max
 # A (distance, id) that every real one comes before.
-FARTHEST = (np.iinfo(np.int64).max, np.iinfo(np.int64).max)
-
-
-@dataclass
-class _Node:
-    """The rows [start, end) and, unless it is a leaf, their two halves with a tight box each."""
-
-    start: int
-    end: int
-    least_id: int
-    halves: tuple["_Node", ...] = ()
-    lows: np.ndarray | None = None
-    highs: np.ndarray | None = None
+FARTHEST = (_BEYOND, _BEYOND)
+# Doubles multiply far faster than integers, and hold every whole number below this exactly.
+_EXACT_IN_DOUBLES = 2**53
+_NO_HALF = -1
 
 
 class KDTree:
-    """Splits at the median of the widest dimension.
+    """Splits at the median of the widest dimension, and keeps a tight box around every node.
 
     A *distance* is the squared Euclidean one or the negated inner product, so less is better for
-    both. Among equal distances the smaller id is better.
+    both. Among equal distances the smaller id is better. It takes one or more distinct ids.
     """
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, metric: str, leaf: int = LEAF_SIZE):
-        self._ids, self._vectors = ids.copy(), vectors.copy()
-        self._metric, self._leaf = metric, leaf
-        self._root = self._split(0, len(ids))
+        self._ids, self._vectors, self._metric = ids.copy(), vectors.copy(), metric
         self.leaves_opened = 0
+        ranges, nodes = [(0, len(ids))], []
+        for start, end in ranges:
+            own_ids, own = self._ids[start:end], self._vectors[start:end]
+            low, high, halves = own.min(axis=0), own.max(axis=0), (_NO_HALF, _NO_HALF)
+            if end - start > leaf:
+                order = np.lexsort((own_ids, own[:, (high - low).argmax()]))
+                own_ids[:], own[:] = own_ids[order], own[order]
+                halves, middle = (len(ranges), len(ranges) + 1), (start + end) // 2
+                ranges += [(start, middle), (middle, end)]
+            nodes.append((own_ids.min(), low, high, halves))
+        self._ranges = ranges
+        self._least_ids, self._lows, self._highs, self._halves = map(
+            np.array, zip(*nodes, strict=True)
+        )
+        # A frontier lists the nodes by their least ids, so that of equal bounds the first is best.
+        self._node_at = np.argsort(self._least_ids, kind="stable")
+        self._place_of = np.argsort(self._node_at)
 
     def nearest(
-        self, query: np.ndarray, k: int, limit: tuple[int, int] = FARTHEST, skip: int | None = None
-    ) -> list[tuple[int, int]]:
-        """The ``k`` best (distance, id) that come before ``limit``, leaving out the id ``skip``.
+        self,
+        queries: np.ndarray,
+        k: int,
+        limits: np.ndarray | tuple[int, int] = FARTHEST,
+        skip: np.ndarray | None = None,
+    ) -> np.ndarray:
+        """Rows of (query number, distance, id): each query's ``k`` best, in that order.
 
-        Boxes are opened in the order of the best that they could hold, until that is no better
-        than the kth found so far. Counting ids in ends the search early among equal vectors.
+        Args:
+            limits: for each query or for all, a (distance, id) that every hit must come before.
+            skip: for each query, an id that it passes over.
         """
-        best, waiting = [], [(-FARTHEST[0], 0, 0, self._root)]
-        while waiting and waiting[0][:2] < limit:
-            node = heapq.heappop(waiting)[-1]
-            if node.halves:
-                for bound, half in zip(self._bounds(node, query), node.halves, strict=True):
-                    heapq.heappush(waiting, (bound, half.least_id, half.start, half))
-                continue
-            self.leaves_opened += 1
-            distances = self._distances(self._vectors[node.start : node.end], query)
-            close = distances <= limit[0]
-            if close.any():
-                ids = self._ids[node.start : node.end][close].tolist()
-                found = zip(distances[close].tolist(), ids, strict=True)
-                best = sorted(best + [hit for hit in found if hit < limit and hit[1] != skip])[:k]
-                if len(best) == k:
-                    limit = best[-1]
-        return best
-
-    def _distances(self, vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-        if self._metric == INNER_PRODUCT:
-            return -(vectors @ query)
-        return np.square(vectors - query).sum(axis=1)
+        largest = int(np.abs(self._vectors).max()) + int(np.abs(queries).max(initial=0))
+        is_exact = largest**2 * queries.shape[1] < _EXACT_IN_DOUBLES
+        vectors = self._vectors.astype(np.float64 if is_exact else np.int64)
+        best = _Best(np.broadcast_to(limits, (len(queries), 2)), k, skip)
+        for low in range(0, len(queries), QUERIES_AT_ONCE):
+            asking = np.arange(low, min(low + QUERIES_AT_ONCE, len(queries)))
+            self._walk(vectors, queries, asking, best)
+        return best.rows()
+
+    def _walk(
+        self, vectors: np.ndarray, queries: np.ndarray, asking: np.ndarray, best: "_Best"
+    ) -> None:
+        """Let each query open its most promising box, until that cannot beat its kth hit.
+
+        Counting ids in ends the search early among equal vectors.
+        """
+        frontiers = np.full((len(asking), len(self._ranges)), _BEYOND)
+        frontiers[:, self._place_of[0]] = -_BEYOND
+        while len(asking):
+            first = np.arange(len(asking)), frontiers.argmin(axis=1)
+            bounds, nodes = frontiers[first], self._node_at[first[1]]
+            frontiers[first] = _BEYOND
+            going = (bounds < _BEYOND) & best.admits(asking, bounds, self._least_ids[nodes])
+            if not going.all():
+                asking, nodes, frontiers = asking[going], nodes[going], frontiers[going]
+
+            is_leaf = self._halves[nodes, 0] == _NO_HALF
+            inner = np.flatnonzero(~is_leaf)
+            for half in self._halves[nodes[inner]].T:
+                frontiers[inner, self._place_of[half]] = self._bounds(half, queries[asking[inner]])
+            hits = [
+                self._open(leaf, vectors, queries, asking[nodes == leaf], best)
+                for leaf in np.unique(nodes[is_leaf]).tolist()
+            ]
+            if hits:
+                best.add(*map(np.concatenate, zip(*hits, strict=True)))
 
-    def _bounds(self, node: _Node, query: np.ndarray) -> list[int]:
-        """The distance to the best point of each half's box."""
+    def _bounds(self, nodes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """The distance from each query to the best point of its node's box."""
+        lows, highs = self._lows[nodes], self._highs[nodes]
         if self._metric == INNER_PRODUCT:
-            return self._distances(np.where(query > 0, node.highs, node.lows), query).tolist()
-        return self._distances(np.clip(query, node.lows, node.highs), query).tolist()
-
-    def _split(self, start: int, end: int) -> _Node:
-        ids, vectors = self._ids[start:end], self._vectors[start:end]
-        node = _Node(start, end, int(ids.min(initial=FARTHEST[1])))
-        if end - start > self._leaf:
-            half = (end - start) // 2
-            order = np.lexsort((ids, vectors[:, np.ptp(vectors, axis=0).argmax()]))
-            ids[:], vectors[:] = ids[order], vectors[order]
-            node.lows = np.minimum.reduceat(vectors, [0, half])
-            node.highs = np.maximum.reduceat(vectors, [0, half])
-            node.halves = self._split(start, start + half), self._split(start + half, end)
-        return node
+            return -np.maximum(lows * queries, highs * queries).sum(axis=1)
+        return np.square(np.clip(queries, lows, highs) - queries).sum(axis=1)
+
+    def _open(
+        self, leaf: int, vectors: np.ndarray, queries: np.ndarray, asking: np.ndarray, best: "_Best"
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The query numbers, distances and ids of a leaf's vectors that may be among the best."""
+        self.leaves_opened += len(asking)
+        start, end = self._ranges[leaf]
+        held, asked = vectors[start:end], queries[asking].astype(vectors.dtype)
+        distances = -asked @ held.T
+        if self._metric == EUCLIDEAN:
+            distances = 2 * distances + np.square(held).sum(axis=1)
+            distances += np.square(asked).sum(axis=1, keepdims=True)
+        close = np.flatnonzero(distances <= best.distances[asking, -1:].astype(vectors.dtype))
+        if len(close) > 2 * best.k * len(asking):
+            # One more than k, since a query may pass over one of them.
+            enough = np.partition(distances, best.k, axis=1)[:, best.k, None]
+            close = np.flatnonzero(distances <= enough)
+        rows, columns = np.divmod(close, end - start)
+        return asking[rows], distances[rows, columns].astype(np.int64), self._ids[start + columns]
+
+
+class _Best:
+    """Each query's ``k`` best hits so far, in order. Its limit fills the places still vacant."""
+
+    def __init__(self, limits: np.ndarray, k: int, skip: np.ndarray | None):
+        self.k, self._limits, self._skip = k, limits, skip
+        self.distances, self._ids = (np.repeat(side[:, None], k, axis=1) for side in limits.T)
+
+    def admits(self, asking: np.ndarray, distances: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Whether each (distance, id) comes before the kth of its query."""
+        return _before(distances, ids, self.distances[asking, -1], self._ids[asking, -1])
+
+    def add(self, asking: np.ndarray, distances: np.ndarray, ids: np.ndarray) -> None:
+        wanted = self.admits(asking, distances, ids)
+        if self._skip is not None:
+            wanted &= ids != self._skip[asking]
+        touched = np.unique(asking[wanted])
+        asking = np.concatenate([asking[wanted], np.repeat(touched, self.k)])
+        distances = np.concatenate([distances[wanted], self.distances[touched].ravel()])
+        ids = np.concatenate([ids[wanted], self._ids[touched].ravel()])
+        order = np.lexsort((ids, distances, asking))
+        leading = order[np.flatnonzero(changes(asking[order]))[:, None] + np.arange(self.k)]
+        self.distances[touched], self._ids[touched] = distances[leading], ids[leading]
+
+    def rows(self) -> np.ndarray:
+        taken = _before(self.distances, self._ids, self._limits[:, :1], self._limits[:, 1:])
+        return np.column_stack([np.nonzero(taken)[0], self.distances[taken], self._ids[taken]])
+
+
+def _before(
+    distances: np.ndarray, ids: np.ndarray, other_distances: np.ndarray, other_ids: np.ndarray
+) -> np.ndarray:
+    return (distances < other_distances) | ((distances == other_distances) & (ids < other_ids))

@@ -1,8 +1,9 @@
 """Exact top-k vector search with a KD-tree per shard.
 
 Vectors are dealt into shards and queries into blocks by the hashes of their ids, so a task holds
-one shard and one block however the vectors cluster. Each block first searches a single shard. The
-kth distance found there goes with the query to all other shards, which report only what beats it.
+one shard and one block however the vectors cluster. Each block searches the shards in *waves*: a
+single one, then ever more. The kth distance so far goes with each query to the next wave, whose
+shards report only what beats it. A wave thus yields about as many rows however many shards it has.
 """
 
 from functools import partial
@@ -21,6 +22,8 @@ from hearthwatt.sources.scratch import Scratch
 
 # While a vector's length times its largest square stays below this, scores fit into 64 bits.
 _SAFE_PRODUCT = 2.0**60
+# Each wave multiplies the number of shards searched by this.
+WAVE_GROWTH = 16
 
 
 def quantized(vector: Column | str, steps: int = 1024) -> Column:
@@ -58,7 +61,7 @@ def top_matches(
     shards = shard_count(vectors, F.lit(1), shard_rows)
     blocks = shard_count(queries, F.lit(1), block_rows)
 
-    # A tile is a block and a shard; the first of each block's tiles is the one with step 0.
+    # A tile is a block and a shard. Blocks start at different shards, and count steps from there.
     shard = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
     vectors = vectors.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     vectors = vectors.withColumn("step", F.pmod(shard - F.col("block"), F.lit(shards)))
@@ -68,26 +71,28 @@ def top_matches(
         F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"),
     )
 
-    def search(stored: DataFrame, asking: DataFrame) -> DataFrame:
+    def search(asking: DataFrame, first: int, last: int) -> DataFrame:
+        stored = vectors.where(F.col("step").between(first, last))
+        asking = asking.withColumn("step", F.explode(F.sequence(F.lit(first), F.lit(last))))
         tile = F.col("block").cast("long") * shards + F.col("step")
         sides = [rows.withColumn("tile", tile).drop("block", "step") for rows in (stored, asking)]
         work = partial(_search_tile, k=k, metric=metric, skip_own=skip_own)
         return map_groups("tile", sides, work, "query_id long, distance long, vec_id long")
 
-    unlimited = queries.withColumns({"step": F.lit(0), "kth": F.lit(None).cast("array<long>")})
-    first = settle(scratch, search(vectors.where("step = 0"), unlimited))
-    kth = F.when(F.count("*") == k, F.max(F.array("distance", "vec_id")))
-    onward = (
-        queries.join(first.groupBy("query_id").agg(kth.alias("kth")), "query_id", "left")
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-        .where("step > 0")
-    )
+    found, searched = search(queries.withColumn("kth", F.lit(None).cast("array<long>")), 0, 0), 1
+    while searched < shards:
+        best = settle(scratch, _leading(found, k).drop("rank"))
+        kth = F.when(F.count("*") == k, F.max(F.array("distance", "vec_id"))).alias("kth")
+        asking = queries.join(best.groupBy("query_id").agg(kth), "query_id", "left")
+        reach = min(searched * WAVE_GROWTH, shards)
+        found, searched = best.unionByName(search(asking, searched, reach - 1)), reach
+    score = (-F.col("distance")).alias("score")
+    return _leading(found, k).select("query_id", "rank", "vec_id", score)
+
+
+def _leading(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
-    return (
-        first.unionByName(search(vectors.where("step > 0"), onward))
-        .select("query_id", rank.alias("rank"), "vec_id", (-F.col("distance")).alias("score"))
-        .where(F.col("rank") <= k)
-    )
+    return hits.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -101,16 +106,14 @@ def _usable(rows: DataFrame) -> DataFrame:
 def _search_tile(
     stored: pa.Table, asking: pa.Table, k: int, metric: str, skip_own: bool
 ) -> Columns:
-    found = []
-    if stored.num_rows and asking.num_rows:
-        vectors, queries = _matrices(stored["vector"], asking["query"])
-        tree = KDTree(stored["vec_id"].to_numpy(), vectors, metric)
-        names, limits = asking["query_id"].to_pylist(), asking["kth"].to_pylist()
-        for name, query, kth in zip(names, queries, limits, strict=True):
-            hits = tree.nearest(query, k, tuple(kth or FARTHEST), name if skip_own else None)
-            found += [(name, *hit) for hit in hits]
-    columns = np.array(found, np.int64).reshape(-1, 3).T
-    return dict(zip(("query_id", "distance", "vec_id"), columns, strict=True))
+    if not (stored.num_rows and asking.num_rows):
+        return {"query_id": [], "distance": [], "vec_id": []}
+    vectors, queries = _matrices(stored["vector"], asking["query"])
+    names = asking["query_id"].to_numpy()
+    limits = np.array([kth or FARTHEST for kth in asking["kth"].to_pylist()])
+    tree = KDTree(stored["vec_id"].to_numpy(), vectors, metric)
+    numbers, distances, ids = tree.nearest(queries, k, limits, names if skip_own else None).T
+    return {"query_id": names[numbers], "distance": distances, "vec_id": ids}
 
 
 def _matrices(*columns: pa.ChunkedArray) -> list[np.ndarray]:

@@ -4,16 +4,21 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from hearthwatt.llm.kd_tree import EUCLIDEAN, INNER_PRODUCT, KDTree
-from hearthwatt.llm.nearest import quantized, top_matches
+from hearthwatt.llm.nearest import WAVE_GROWTH, quantized, top_matches
 from tests.compare import assert_rows
 from tests.llm.texts import with_clashing_columns
 from tests.small_tables import frame
 
 
-@pytest.mark.parametrize("metric", [INNER_PRODUCT, EUCLIDEAN])
-def test_shards_and_blocks_give_the_exact_answer_despite_ties(spark, metric):
+@pytest.mark.parametrize(
+    ("metric", "shard_rows"),
+    [(INNER_PRODUCT, 800), (EUCLIDEAN, 800), (INNER_PRODUCT, 3000 // (WAVE_GROWTH + 4))],
+)
+def test_shards_and_blocks_give_the_exact_answer_despite_ties(spark, metric, shard_rows):
     points = np.random.default_rng(1).integers(-6, 7, size=(3000, 4))
     points[::3] = points[0]
     vectors = frame(spark, "vec_id long, vector array<long>", enumerate(points.tolist()))
@@ -24,7 +29,27 @@ def test_shards_and_blocks_give_the_exact_answer_despite_ties(spark, metric):
         best = [n for n in np.argsort(-scores, kind="stable").tolist() if n != query][:5]
         expected += [(query, rank, n, int(scores[n])) for rank, n in enumerate(best, 1)]
     queries = vectors.where("vec_id % 50 = 0")
-    assert_rows(top_matches(vectors, queries, 5, metric, shard_rows=800, block_rows=25), expected)
+    found = top_matches(vectors, queries, 5, metric, shard_rows=shard_rows, block_rows=25)
+    assert_rows(found, expected)
+
+
+@settings(deadline=None, max_examples=150)
+@given(
+    metric=st.sampled_from([INNER_PRODUCT, EUCLIDEAN]),
+    offsets=st.lists(st.tuples(*[st.integers(-3, 3)] * 3), min_size=1, max_size=60),
+    centre=st.sampled_from([0, 2**24, 2**29]),
+    k=st.integers(1, 8),
+    leaf=st.sampled_from([1, 5, 64]),
+)
+def test_a_tree_is_exact_also_where_doubles_would_round(metric, offsets, centre, k, leaf):
+    points, ids = np.array(offsets) + centre, 10 - np.arange(len(offsets))
+    expected = []
+    for number, query in enumerate(points):
+        squared = np.square(points - query).sum(axis=1)
+        distances = -(points @ query) if metric == INNER_PRODUCT else squared
+        others = np.delete(np.column_stack([distances, ids]), number, axis=0).tolist()
+        expected += [[number, *hit] for hit in sorted(others)[:k]]
+    assert KDTree(ids, points, metric, leaf).nearest(points, k, skip=ids).tolist() == expected
 
 
 def test_odd_vectors(spark):
@@ -45,9 +70,9 @@ def test_odd_vectors(spark):
 @pytest.mark.parametrize("spread", [1, 10_000])
 def test_few_boxes_are_opened_and_none_that_cannot_beat_a_known_kth(metric, spread):
     points = np.random.default_rng(2).integers(spread, size=(8192, 2))
-    tree, query = KDTree(np.arange(8192), points, metric, leaf=16), np.array([700, 4000])
+    tree, query = KDTree(np.arange(8192), points, metric, leaf=16), np.array([[700, 4000]])
     best = tree.nearest(query, 3)
     assert len(best) == 3 and tree.leaves_opened <= 8
     tree.leaves_opened = 0
-    assert tree.nearest(query, 3, limit=(best[0][0] - 10**9, 0)) == []
+    assert tree.nearest(query, 3, limits=(best[0, 1] - 10**9, 0)).tolist() == []
     assert tree.leaves_opened == 0

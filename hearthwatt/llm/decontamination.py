@@ -9,6 +9,8 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +58,7 @@ def decontaminate(
     documents: DataFrame,
     benchmark: DataFrame,
     limits: Limits = DEFAULT_LIMITS,
-    shard_bytes: int = 1 << 20,
+    shard_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Cut every quotation of a ``benchmark`` item (``item_id``, ``text``) from the documents.
 
@@ -70,8 +72,8 @@ def decontaminate(
     and one without an id is cut but not listed.
 
     Args:
-        shard_bytes: the benchmark text in one broadcast and one automaton, which takes about 150
-            times as much memory in each task.
+        shard_bytes: the benchmark text in one broadcast and one automaton, which takes about 30
+            times as much memory in each worker.
     """
     passengers = Passengers(documents, RESULTS)
     items = benchmark.select(*(F.col(name).cast("string") for name in ("item_id", "text")))
@@ -91,11 +93,10 @@ def _scan(
     schema: str | StructType,
 ) -> DataFrame:
     """Stream the rows through the automaton of one shard of items."""
-    shared = rows.sparkSession.sparkContext.broadcast(items.toArrow())
+    scanner = rows.sparkSession.sparkContext.broadcast(_Scanner(items.toArrow(), limits))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        scanner = _Scanner(shared.value, limits)
-        return (step(scanner, chunk) for chunk in chunks(batches, "text"))
+        return (step(scanner.value, chunk) for chunk in chunks(batches, "text"))
 
     return map_partitions(rows, work, schema)
 
@@ -119,24 +120,19 @@ def _with_findings(rows: DataFrame, shards: Sequence[DataFrame], limits: Limits)
 
 
 class _Scanner:
-    """One task's automaton of a shard of items."""
+    """A shard of items. A worker compiles it on first use, and keeps it from task to task."""
 
     def __init__(self, items: pa.Table, limits: Limits):
-        words = _normalised(items["text"])
-        numbered = words.to_arrow().dictionary_encode()
-        numbers = numbered.indices.to_pylist()
-        filled = np.flatnonzero(words.counts)
-        sequences = [numbers[words.firsts[item] : words.firsts[item + 1]] for item in filled]
-        needed = [limits.needed(len(sequence)) for sequence in sequences]
-        self._vocabulary = numbered.dictionary
-        self._ids = items["item_id"].take(filled).to_pylist()
-        self._shortest = min(needed, default=1)
-        self._automaton = SuffixAutomaton(sequences, needed)
+        self._items, self._limits = items, limits
+
+    @cached_property
+    def _matcher(self) -> "_Matcher":
+        return _Matcher(self._items, self._limits)
 
     def find(self, chunk: pa.RecordBatch) -> Columns:
         """The quotations of those texts that have any."""
         words = _normalised(chunk["text"])
-        quoted, item_ids = self._quoted(words)
+        quoted, item_ids = self._matcher.quoted(words)
         hit = np.flatnonzero(words.totals(quoted))
         return {
             "digest": chunk["digest"].take(hit),
@@ -147,7 +143,7 @@ class _Scanner:
     def cut(self, chunk: pa.RecordBatch) -> Columns:
         """The rows without this shard's quotations and those that other shards have found."""
         words = _normalised(chunk["text"])
-        quoted, item_ids = self._quoted(words)
+        quoted, item_ids = self._matcher.quoted(words)
         for row in np.flatnonzero(chunk["removed"].is_valid()).tolist():
             item_ids[row].update(chunk["item_ids"][row].as_py())
             for span in chunk["removed"][row].as_py():
@@ -162,7 +158,23 @@ class _Scanner:
             "item_ids": [sorted(item_ids.get(row, ())) for row in range(chunk.num_rows)],
         }
 
-    def _quoted(self, words: Words) -> tuple[np.ndarray, dict[int, set[str]]]:
+
+class _Matcher:
+    """The automaton of some items, and the numbers that it knows their words by."""
+
+    def __init__(self, items: pa.Table, limits: Limits):
+        self._vocabulary, numbered = _numbered(items["text"])
+        filled = [number for number, item in enumerate(numbered) if item]
+        sequences = [numbered[number] for number in filled]
+        needed = [limits.needed(len(sequence)) for sequence in sequences]
+        self._ids = items["item_id"].take(pa.array(filled, pa.int64())).to_pylist()
+        self._automaton = SuffixAutomaton(sequences, needed)
+        # The shortest quotation that each word can be in. The last entry serves unknown words.
+        self._shortest = np.full(len(self._vocabulary) + 1, max(needed, default=1), np.int32)
+        for sequence, length in zip(sequences, needed, strict=True):
+            np.minimum.at(self._shortest, sequence, length)
+
+    def quoted(self, words: Words) -> tuple[np.ndarray, dict[int, set[str]]]:
         """Whether each word is in a quotation, and the items that each text quotes.
 
         A word that no item has sends the automaton back to its start, so the runs between such
@@ -170,7 +182,7 @@ class _Scanner:
         """
         numbers = pc.index_in(words.to_arrow(), self._vocabulary).fill_null(-1).to_numpy()
         lows, highs = words.runs(numbers >= 0)
-        long_enough = highs - lows >= self._shortest
+        long_enough = highs - lows >= np.minimum.reduceat(self._shortest[numbers], lows)
         quoted, item_ids = np.zeros(len(words), bool), defaultdict(set)
         for low, high in zip(lows[long_enough].tolist(), highs[long_enough].tolist(), strict=True):
             for start, end, items in self._automaton.quotations(numbers[low:high].tolist()):
@@ -179,5 +191,13 @@ class _Scanner:
         return quoted, item_ids
 
 
+def _numbered(texts: pa.ChunkedArray) -> tuple[pa.Array, list[memoryview]]:
+    """The distinct words of the texts, and each text as places in that list."""
+    words = _normalised(texts)
+    encoded = words.to_arrow().dictionary_encode()
+    numbers = memoryview(encoded.indices.to_numpy())
+    return encoded.dictionary, [numbers[low:high] for low, high in pairwise(words.firsts.tolist())]
+
+
 def _normalised(texts: pa.Array) -> Words:
     return Words(texts, NOT_ALPHANUMERIC, lower=True)

@@ -1,12 +1,23 @@
 """A generalised suffix automaton over word numbers, which tells where texts quote its items.
 
 See Blumer et al., "Complete Inverted Files for Efficient Text Retrieval and Analysis" (1987).
+
+Its size decides how many items one pass over a corpus can look for. Most states have a single move,
+so each state's first move lies in flat arrays, and only a state with more gets a table of its own.
 """
 
-from collections import defaultdict
+from array import array
 from collections.abc import Iterable, Iterator, Sequence
+from types import MappingProxyType
+
+import numpy as np
 
+from hearthwatt.llm.words import changes
+
+# No move leads to the root, so it also stands for a move that does not exist.
 ROOT = 0
+_NO_WORD = -1
+_NO_MOVES = MappingProxyType({})
 
 
 class SuffixAutomaton:
@@ -17,60 +28,89 @@ class SuffixAutomaton:
     """
 
     def __init__(self, items: Sequence[Sequence[int]], needed: Sequence[int]):
-        self._moves: list[dict[int, int]] = [{}]
-        self._links = [-1]
-        self._longest = [0]
+        self._first_words, self._first_targets = array("i", [_NO_WORD]), array("i", [ROOT])
+        self._further_moves = [_NO_MOVES]
+        self._links, self._longest = array("i", [-1]), array("i", [0])
         for item in items:
             state = ROOT
             for word in item:
                 state = self._extend(state, word)
+        self._index_windows(items, needed)
 
-        # State -> length of a run in it -> the items of which that run is a shortest quotation.
-        self._quotations: dict[int, dict[int, set[int]]] = defaultdict(dict)
-        for number, (item, length) in enumerate(zip(items, needed, strict=True)):
-            for state in self._window_states(item, length):
-                self._quotations[state].setdefault(length, set()).add(number)
-        self._nearest = [ROOT] * len(self._links)
-        for state in sorted(range(1, len(self._links)), key=self._longest.__getitem__):
-            above = self._nearest[self._links[state]]
-            self._nearest[state] = state if state in self._quotations else above
-
-    def quotations(self, words: Iterable[int]) -> Iterator[tuple[int, int, set[int]]]:
+    def quotations(self, words: Iterable[int]) -> Iterator[tuple[int, int, Sequence[int]]]:
         """Stream ``words``, giving the range [start, end) and the items of each shortest quotation.
 
         The longest match that ends at each word is tracked in constant time per word on average.
         A longer quotation comes out as the overlapping shortest ones that it consists of.
         """
-        moves, links, longest, nearest = self._moves, self._links, self._longest, self._nearest
+        move, links, longest, nearest = self._move, self._links, self._longest, self._nearest
         state, matched = ROOT, 0
         for end, word in enumerate(words, 1):
-            while state and word not in moves[state]:
+            while not (target := move(state, word)) and state:
                 state = links[state]
                 matched = longest[state]
-            state = moves[state].get(word, ROOT)
-            matched = matched + 1 if state else 0
+            state, matched = target, (matched + 1 if target else 0)
             suffix = nearest[state]
             while suffix:
-                for length, items in self._quotations[suffix].items():
-                    if length <= matched:
-                        yield end - length, end, items
+                for window in range(self._first_windows[suffix], self._first_windows[suffix + 1]):
+                    if self._lengths[window] <= matched:
+                        low, high = self._first_items[window : window + 2]
+                        yield end - self._lengths[window], end, self._items[low:high]
                 suffix = nearest[links[suffix]]
 
+    def _index_windows(self, items: Sequence[Sequence[int]], needed: Sequence[int]) -> None:
+        """List each state's *windows*, the runs that are a shortest quotation, and their items.
+
+        ``_nearest`` leads from a state to the first one along its links that has any window.
+        """
+        states, numbers = array("i"), array("i")
+        for number, (item, length) in enumerate(zip(items, needed, strict=True)):
+            own = set(self._window_states(item, length))
+            states.extend(own)
+            numbers.extend([number] * len(own))
+        states, numbers = np.asarray(states), np.asarray(numbers)
+        lengths = np.array(needed, np.int32)[numbers]
+        order = np.lexsort((lengths, states))
+        firsts = np.flatnonzero(changes(states[order], lengths[order]))
+        windows, all_states = order[firsts], np.arange(len(self._links) + 1, dtype=np.int32)
+        self._items, self._first_items = _flat(numbers[order]), _flat(np.append(firsts, len(order)))
+        self._lengths = _flat(lengths[windows])
+        self._first_windows = _flat(np.searchsorted(states[windows], all_states))
+
+        self._nearest = array("i", [ROOT]) * len(self._links)
+        for state in _flat(np.argsort(self._longest))[1:]:
+            has_windows = self._first_windows[state] < self._first_windows[state + 1]
+            self._nearest[state] = state if has_windows else self._nearest[self._links[state]]
+
     def _window_states(self, item: Sequence[int], length: int) -> Iterator[int]:
         state = ROOT
         for end, word in enumerate(item, 1):
-            state = self._moves[state][word]
+            state = self._move(state, word)
             while self._longest[self._links[state]] >= length:
                 state = self._links[state]
             if end >= length:
                 yield state
 
+    def _move(self, state: int, word: int) -> int:
+        if self._first_words[state] == word:
+            return self._first_targets[state]
+        further = self._further_moves[state]
+        return further[word] if word in further else ROOT
+
+    def _set_move(self, state: int, word: int, target: int) -> None:
+        if self._first_words[state] in (_NO_WORD, word):
+            self._first_words[state], self._first_targets[state] = word, target
+        elif self._further_moves[state]:
+            self._further_moves[state][word] = target
+        else:
+            self._further_moves[state] = {word: target}
+
     def _extend(self, last: int, word: int) -> int:
-        if word in self._moves[last]:
+        if self._move(last, word):
             return self._exact_target(last, word)
-        added, state = self._add_state(self._longest[last] + 1, ROOT, {}), last
-        while state >= 0 and word not in self._moves[state]:
-            self._moves[state][word] = added
+        added, state = self._add_state(self._longest[last] + 1, ROOT), last
+        while state >= 0 and not self._move(state, word):
+            self._set_move(state, word, added)
             state = self._links[state]
         if state >= 0:
             self._links[added] = self._exact_target(state, word)
@@ -78,18 +118,27 @@ class SuffixAutomaton:
 
     def _exact_target(self, state: int, word: int) -> int:
         """The state whose longest run is that of ``state`` plus ``word``, split off if need be."""
-        target, length = self._moves[state][word], self._longest[state] + 1
+        target, length = self._move(state, word), self._longest[state] + 1
         if self._longest[target] == length:
             return target
-        split = self._add_state(length, self._links[target], dict(self._moves[target]))
+        split = self._add_state(length, self._links[target])
+        self._set_move(split, self._first_words[target], self._first_targets[target])
+        self._further_moves[split] = dict(self._further_moves[target]) or _NO_MOVES
         self._links[target] = split
-        while state >= 0 and self._moves[state].get(word) == target:
-            self._moves[state][word] = split
+        while state >= 0 and self._move(state, word) == target:
+            self._set_move(state, word, split)
             state = self._links[state]
         return split
 
-    def _add_state(self, longest: int, link: int, moves: dict[int, int]) -> int:
+    def _add_state(self, longest: int, link: int) -> int:
         self._longest.append(longest)
         self._links.append(link)
-        self._moves.append(moves)
+        self._first_words.append(_NO_WORD)
+        self._first_targets.append(ROOT)
+        self._further_moves.append(_NO_MOVES)
         return len(self._links) - 1
+
+
+def _flat(numbers: np.ndarray) -> array:
+    """The numbers in an array that, unlike numpy's, is quick to read one at a time."""
+    return array("i", numbers.astype(np.intc).tobytes())

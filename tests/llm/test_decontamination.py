@@ -1,5 +1,8 @@
 """Benchmark decontamination against a search for every window."""
 
+import tracemalloc
+
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,6 +44,17 @@ def test_the_automaton_finds_every_window_of_every_item(items, text, limit):
     assert {(start, end, item) for start, end, quoted in found for item in quoted} == expected
 
 
+def test_the_automaton_takes_little_memory_per_word():
+    items = (np.random.default_rng(0).zipf(1.2, (1000, 30)) % 20_000).tolist()
+    tracemalloc.start()
+    try:
+        SuffixAutomaton(items, [10] * len(items))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak / 30_000 < 200
+
+
 @pytest.mark.parametrize("shard_bytes", [1 << 20, 30])
 def test_quotations_go_and_all_else_stays(spark, shard_bytes):
     expected = [

@@ -35,7 +35,7 @@ from hearthwatt.llm.tasks import (
     shard_count,
 )
 from hearthwatt.llm.words import Words, changes, mix, spread
-from hearthwatt.operators.relations import join_back
+from hearthwatt.operators.relations import join_back, present
 from hearthwatt.sources.scratch import Scratch
 
 RESULTS = "n_words long, n_removed long, removed array<struct<start: long, end: long>>"
@@ -67,13 +67,14 @@ def remove_repeats(documents: DataFrame, window: int = 20, shard_bytes: int = 3
         raise ValueError(f"window must be from 1 to {LONGEST_WINDOW} words, not {window}")
     spark, passengers = documents.sparkSession, Passengers(documents, RESULTS)
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
-    shards = shard_count(passengers.rows, size, shard_bytes)
+    has_id = present("doc_id")
+    shards = shard_count(passengers.rows.where(has_id), size, shard_bytes)
 
-    def shard_of(key: Column | str) -> Column:
+    def shard_of(key: str) -> Column:
         return F.pmod(F.xxhash64(key), F.lit(shards)).alias("shard")
 
-    rows = passengers.rows.select("*", shard_of(F.coalesce("doc_id", F.xxhash64("text"))))
-    texts = rows.where(F.col("doc_id").isNotNull()).drop("others")
+    rows = passengers.rows.where(has_id).select("*", shard_of("doc_id"))
+    texts = rows.drop("others")
     with Scratch(spark, "repeats") as scratch:
         suspects = settle(scratch, _suspect_stretches(texts, window))
         passages = _recurring_passages(texts, suspects.select("*", shard_of("doc_id")), window)
@@ -88,8 +89,10 @@ def remove_repeats(documents: DataFrame, window: int = 20, shard_bytes: int = 3
         "source long, block long, words string",
     )
     phrases = join_back(wanted, blocks, ["source", "block"])
-    cut = partial(_cut_shard, window=window)
-    return passengers.restore(map_groups("shard", [rows, phrases], cut, passengers.schema))
+    cut = map_groups("shard", [rows, phrases], partial(_cut_shard, window), passengers.schema)
+    # Rows without an id pass by the shards, where any number of them would fall into one.
+    uncut = map_chunks(passengers.rows.where(~has_id), _leave_whole, passengers.schema)
+    return passengers.restore(cut.unionByName(uncut))
 
 
 def _suspect_stretches(texts: DataFrame, window: int) -> DataFrame:
@@ -137,7 +140,7 @@ def _anchored_stretches(chunk: pa.RecordBatch, window: int) -> Columns:
 def _positions(rows: pa.Table, words: Words, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The document of each of some words, and how many of its words come before."""
     owners = words.owners[starts]
-    return rows["doc_id"].fill_null(0).to_numpy()[owners], starts - words.firsts[owners]
+    return rows["doc_id"].to_numpy()[owners], starts - words.firsts[owners]
 
 
 def _salt(doc_ids: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -221,16 +224,23 @@ def _quote_blocks(texts: pa.Table, blocks: pa.Table, window: int) -> Columns:
     return {"source": blocks["source"], "block": blocks["block"], "words": quotes.view(pa.string())}
 
 
-def _cut_shard(rows: pa.Table, phrases: pa.Table, window: int) -> Columns:
+def _cut_shard(window: int, rows: pa.Table, phrases: pa.Table) -> Columns:
     words = Words(rows["text"])
-    has_id = rows["doc_id"].is_valid().to_numpy()
     repeated = np.zeros(len(words), bool)
     for starts, ends, sources, origins in _occurrences(words, phrases, window):
         doc_ids, positions = _positions(rows, words, starts)
         later = (doc_ids > sources) | ((doc_ids == sources) & (positions > origins))
-        owners = words.owners[starts]
-        later &= has_id[owners] & (owners == words.owners[ends - 1])
+        later &= words.owners[starts] == words.owners[ends - 1]
         repeated |= words.covered(starts[later], ends[later])
+    return _without(rows, words, repeated)
+
+
+def _leave_whole(rows: pa.RecordBatch) -> Columns:
+    words = Words(rows["text"])
+    return _without(rows, words, np.zeros(len(words), bool))
+
+
+def _without(rows: pa.Table | pa.RecordBatch, words: Words, repeated: np.ndarray) -> Columns:
     return {
         "doc_id": rows["doc_id"],
         "text": words.without(repeated),

@@ -1,6 +1,7 @@
 """Substring deduplication against a version that remembers every window."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from hearthwatt.llm.repeats import remove_repeats
 from tests.compare import assert_rows, rows_of
@@ -58,3 +59,12 @@ def test_layout_null_ids_repeated_rows_and_other_columns(spark):
     assert_rows(
         cut.select("doc_id", "text", "n_removed", "shard"), [(*row, "my shard") for row in expected]
     )
+
+
+def test_equal_rows_without_an_id_do_not_gather_in_one_task(spark):
+    rows = spark.range(400, numPartitions=4).select(
+        F.when(F.col("id") == 0, 1).alias("doc_id"), F.lit("a b c").alias("text")
+    )
+    cut = remove_repeats(rows, window=3).withColumn("task", F.spark_partition_id())
+    per_task = cut.where("doc_id IS NULL").groupBy("task", "text", "n_removed").count()
+    assert_rows(per_task.drop("task"), [("a b c", 0, 99), *[("a b c", 0, 100)] * 3])

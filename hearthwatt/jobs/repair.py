@@ -4,7 +4,7 @@ import operator
 from collections.abc import Collection
 from datetime import UTC, date, datetime, time
 from functools import reduce
-from itertools import groupby
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,34 +18,33 @@ from hearthwatt.sources.catalog import TableKey
 from hearthwatt.sources.lake import Lake
 from hearthwatt.sources.scratch import Scratch
 
-# Beyond this many separate date ranges, a filter costs more to plan than the scan saves by it.
+# More separate date ranges than this cost more to plan than the scan saves by them.
 MAX_PUSHED_RANGES = 64
 
 
 def on_dates(rows: DataFrame, dates: Collection[date | None]) -> DataFrame:
     """The rows whose ``timestamp`` is on one of ``dates``; None stands for a missing time.
 
-    The filter compares the bare column with ranges, so that Spark can hand it to the scan.
+    The scan is handed ranges of the bare column, which leave out the widest gaps between the dates.
+    The dates themselves then decide.
     """
-    known = sorted(day for day in dates if day is not None)
-    stretches = [
-        [day for _, day in stretch]
-        for _, stretch in groupby(enumerate(known), lambda pair: pair[1].toordinal() - pair[0])
-    ]
+    known = sorted({day for day in dates if day is not None})
+    gaps = [(before, after) for before, after in pairwise(known) if after - before > DAY]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_PUSHED_RANGES - 1]
+    ends = sorted([*known[:1], *known[-1:], *(day for gap in widest for day in gap)])
     zoned, timestamp = has_zone(rows, "timestamp"), F.col("timestamp")
 
     def moment(day: date, clock: time) -> Column:
         naive = datetime.combine(day, clock)
         return F.lit(naive.replace(tzinfo=UTC)) if zoned else wall_clock(naive)
 
-    if len(stretches) > MAX_PUSHED_RANGES:
-        tests = [calendar_date(rows, "timestamp").isin(*map(str, known))]
-    else:
-        tests = [
-            timestamp.between(moment(days[0], time.min), moment(days[-1], time.max))
-            for days in stretches
-        ]
-    return rows.where(reduce(operator.or_, tests, timestamp.isNull() & F.lit(None in dates)))
+    ranges = (
+        timestamp.between(moment(first, time.min), moment(last, time.max))
+        for first, last in zip(ends[::2], ends[1::2], strict=True)
+    )
+    in_range = reduce(operator.or_, ranges, timestamp.isNull() & F.lit(None in dates))
+    on_date = calendar_date(rows, "timestamp").isin([str(day) for day in known])
+    return rows.where(in_range & (on_date | timestamp.isNull()))
 
 
 def backfill(

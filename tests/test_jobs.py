@@ -108,6 +108,16 @@ def test_rows_are_picked_by_date(spark, kind, ranges):
     wanted = times[::2]
     picked = repair.on_dates(rows, [time and time.date() for time in wanted])
     assert_rows(picked, [(time,) for time in wanted])
+    assert_rows(repair.on_dates(rows, [None]), [(None,)])
+    assert_rows(repair.on_dates(rows, []), [])
+
+
+def test_any_number_of_scattered_dates_narrows_the_scan(spark, sample, capsys):
+    first = datetime(2024, 1, 1).date()
+    dates = [first + 2 * n * DAY for n in range(2 * repair.MAX_PUSHED_RANGES)]
+    repair.on_dates(spark.read.parquet(f"{sample}/electricity.parquet"), dates).explain("formatted")
+    pushed = capsys.readouterr().out.partition("PushedFilters: ")[2].partition("\n")[0]
+    assert pushed.count("GreaterThanOrEqual(timestamp") == repair.MAX_PUSHED_RANGES
 
 
 @pytest.mark.parametrize("key", [DAILY_POWER, MINUTES], ids=lambda key: key.name)

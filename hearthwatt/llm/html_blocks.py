@@ -83,10 +83,14 @@ def read_page(html: str) -> tuple[list[TagPath], list[Block]]:
 
 
 @lru_cache(maxsize=1024)
-def _traits(attributes: str) -> tuple[str, bool]:
-    """An element's class, id and role without running numbers, and whether it is hidden."""
+def _traits(tag: str, attributes: str) -> tuple[str, bool]:
+    """An element's class, id and role without running numbers, and whether it is hidden.
+
+    A heading's id is left out: it repeats the heading's words, and says nothing of its purpose.
+    """
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
+    naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
+    names = " ".join(values[name] for name in naming if name in values)
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "").lower()))
     return re.sub(r"(?<=[-_])\d+", "", names), hidden
 
@@ -123,7 +127,7 @@ class _Reader:
         if tag == "a":
             self._link_depth = len(self._open) if "href" in attributes.lower() else 0
             return
-        names, hidden = _traits(attributes)
+        names, hidden = _traits(tag, attributes)
         if tag in BLOCK_TAGS:
             self.end_block()
             if self._open_tags["p"]:

@@ -75,6 +75,11 @@ def test_a_short_part_of_an_article_stays_but_an_insert_does_not():
     assert main_text(f"<article>{TITLE}{parts}</article>") == f"{ARTICLE}\nEnd.\nBye."
 
 
+def test_a_heading_is_not_judged_by_the_words_of_its_anchor():
+    part = f"<h2 id='related-work'>Related work</h2><p>{LAST}</p><h2 class='share'>Share</h2>"
+    assert main_text(f"<article>{TITLE}{BODY}{part}") == f"{ARTICLE}\nRelated work\n{LAST}"
+
+
 def test_the_sample_pages_give_their_articles(spark, sample):
     expected = []
     for page in pq.read_table(f"{sample}/pages.parquet").to_pylist():

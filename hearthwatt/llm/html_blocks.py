@@ -5,6 +5,9 @@ from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from itertools import pairwise
+
+from hearthwatt.llm.html_furniture import furniture_signs
 
 # Elements that break the flow of text. Any other tag is taken as markup within a block.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -13,12 +16,16 @@ BLOCK_TAGS = HEADINGS | frozenset(
     "figcaption figure footer form header hgroup legend li main menu nav ol p pre section summary "
     "table td th tr ul".split()
 )
+# Elements that lay a page out, and as a rule hold other blocks.
+BOX_TAGS = frozenset("article body div main section".split())
 # Elements without an end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is no markup, and none of it text of the page.
 RAW_TAGS = frozenset("iframe noembed noframes noscript script style textarea title".split())
 # Elements whose text a reader does not see as text.
 MUTE_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
+# Classes with which common style sheets keep text off the screen.
+HIDING_CLASSES = frozenset("screen-reader-text sr-only visually-hidden".split())
 # Start tag -> the open elements that it ends by itself, as any block does an open paragraph.
 IMPLIED_ENDS = {
     "dd": ("dd", "dt"),
@@ -29,6 +36,10 @@ IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
     **dict.fromkeys(("p", *HEADINGS), HEADINGS),
 }
+# What ends a sentence in Latin, Arabic, Indic and East Asian scripts.
+SENTENCE_ENDS = tuple(".!?؟।。！？")
+# A longer title element has lost its end tag, and names nothing.
+LONGEST_TITLE = 1000
 
 # Every alternative also matches at the end of the page, so broken markup is read only once.
 _MARKUP = re.compile(
@@ -45,7 +56,10 @@ _LONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 @dataclass(slots=True, eq=False)
 class TagPath:
-    """A path from the root. Elements with the same tags and ``names`` all the way share one."""
+    """A path from the root. Elements with the same tags and ``names`` all the way share one.
+
+    Its ``leads`` are the first block in each of its ``elements`` that has any.
+    """
 
     tag: str
     names: str
@@ -53,20 +67,40 @@ class TagPath:
     number: int
     children: dict[tuple, "TagPath"] = field(default_factory=dict)
     elements: int = 0
+    leads: list["Block"] = field(default_factory=list)
 
 
-@dataclass(slots=True)
+@dataclass(slots=True, eq=False)
 class Block:
-    """A run of text with single spaces, ``linked`` characters of which are in links."""
+    """A run of text with single spaces, ``linked`` characters of which are in links.
+
+    It is ``dated`` if it holds a time element.
+    """
 
     path: TagPath
+    number: int
     text: str
     linked: int
+    dated: bool
 
+    @property
+    def is_sentence(self) -> bool:
+        """Whether this is running text, as against a heading, a label or a byline."""
+        return self.path.tag not in HEADINGS and self.text.endswith(SENTENCE_ENDS)
 
-def read_page(html: str) -> tuple[list[TagPath], list[Block]]:
-    """The page's paths, each after its parent, and its blocks in page order."""
-    reader, at = _Reader(), 0
+
+@dataclass(slots=True)
+class Page:
+    """A page's window ``title``, its paths, each after its parent, and its blocks in page order."""
+
+    title: str
+    paths: list[TagPath]
+    blocks: list[Block]
+
+
+def read_page(html: str) -> Page:
+    """Read a whole page, in a time that is linear in its length."""
+    reader, at, title = _Reader(), 0, ""
     while markup := _MARKUP.search(html, at):
         reader.add_text(html[at : markup.start()])
         closing, tag, attributes = markup.groups()
@@ -75,11 +109,17 @@ def read_page(html: str) -> tuple[list[TagPath], list[Block]]:
             reader.end(tag)
         elif tag in RAW_TAGS and not attributes.endswith("/"):
             at = _RAW_END[tag].search(html, at).start()
+            if tag == "title" and not title and at - markup.end() <= LONGEST_TITLE:
+                title = " ".join(_decoded(html[markup.end() : at]).split())
         elif tag:
             reader.start(tag, attributes)
     reader.add_text(html[at:])
     reader.end_block()
-    return reader.paths, reader.blocks
+    return Page(title, reader.paths, reader.blocks)
+
+
+def _decoded(text: str) -> str:
+    return unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
 
 
 @lru_cache(maxsize=1024)
@@ -87,11 +127,14 @@ def _traits(tag: str, attributes: str) -> tuple[str, bool]:
     """An element's class, id and role without running numbers, and whether it is hidden.
 
     A heading's id is left out: it repeats the heading's words, and says nothing of its purpose.
+    The tag of a custom element, such as "cookie-banner", counts as one of its names.
     """
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     naming = ("class", "role") if tag in HEADINGS else ("class", "id", "role")
     names = " ".join(values[name] for name in naming if name in values)
+    names = f"{tag} {names}" if "-" in tag else names
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "").lower()))
+    hidden |= not HIDING_CLASSES.isdisjoint(names.split())
     return re.sub(r"(?<=[-_])\d+", "", names), hidden
 
 
@@ -105,19 +148,21 @@ class _Reader:
         self._open = [("", self.paths[0], False)]
         self._open_tags = Counter()
         self._texts: list[str] = []
-        self._linked, self._link_depth = 0, 0
+        self._linked, self._link_depth, self._dated = 0, 0, False
+        # So many of the open elements, from the outermost on, already have their first block.
+        self._led = 1
 
     def add_text(self, text: str) -> None:
-        if text and not self._open[-1][2]:
-            text = unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text
+        if text and not self._open[-1][2] and (self._texts or not text.isspace()):
+            text = _decoded(text)
             self._texts.append(text)
             self._linked += len(text.strip()) if self._link_depth else 0
 
     def end_block(self) -> None:
         if self._texts:
             if text := " ".join("".join(self._texts).split()):
-                self.blocks.append(Block(self._open[-1][1], text, min(self._linked, len(text))))
-            self._texts, self._linked = [], 0
+                self._add_block(text)
+            self._texts, self._linked, self._dated = [], 0, False
 
     def start(self, tag: str, attributes: str) -> None:
         if tag in ("br", "hr"):
@@ -128,16 +173,21 @@ class _Reader:
             self._link_depth = len(self._open) if "href" in attributes.lower() else 0
             return
         names, hidden = _traits(tag, attributes)
+        self._dated |= tag == "time"
+        hidden |= tag in MUTE_TAGS
         if tag in BLOCK_TAGS:
             self.end_block()
             if self._open_tags["p"]:
                 self.end("p")
             while self._open[-1][0] in IMPLIED_ENDS.get(tag, ()):
                 self.end(self._open[-1][0])
-            _, parent, mute = self._open[-1]
-            self._push(tag, self._path_below(parent, tag, names), mute or hidden)
-        elif (hidden or tag in MUTE_TAGS or self._open_tags[tag]) and not attributes.endswith("/"):
-            self._push(tag, self._open[-1][1], True)
+            self._push(tag, self._path_below(tag, names), hidden)
+        elif attributes.endswith("/"):
+            return
+        elif self._is_between_blocks() and furniture_signs(tag, names):
+            self._push(tag, self._path_below("div", names), hidden)
+        elif hidden or self._open_tags[tag]:
+            self._push(tag, self._open[-1][1], hidden)
 
     def end(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -145,18 +195,36 @@ class _Reader:
         if self._open_tags[tag]:
             closed = None
             while closed != tag:
+                if self._open[-1][1] is not self._open[-2][1]:
+                    self.end_block()
                 closed = self._open.pop()[0]
                 self._open_tags[closed] -= 1
+            self._led = min(self._led, len(self._open))
         if tag == "a" or len(self._open) < self._link_depth:
             self._link_depth = 0
 
-    def _push(self, tag: str, path: TagPath, mute: bool) -> None:
-        self._open.append((tag, path, mute))
+    def _add_block(self, text: str) -> None:
+        linked = min(self._linked, len(text))
+        block = Block(self._open[-1][1], len(self.blocks), text, linked, self._dated)
+        self.blocks.append(block)
+        for (_, outer, _), (_, path, _) in pairwise(self._open[self._led - 1 :]):
+            if path is not outer:
+                path.leads.append(block)
+        self._led = len(self._open)
+
+    def _is_between_blocks(self) -> bool:
+        """Whether an inline element here would be a box of its own, and no part of a sentence."""
+        return not (self._texts or self._open_tags["pre"]) and self._open[-1][1].tag in BOX_TAGS
+
+    def _push(self, tag: str, path: TagPath, hidden: bool) -> None:
+        self._open.append((tag, path, hidden or self._open[-1][2]))
         self._open_tags[tag] += 1
 
-    def _path_below(self, parent: TagPath, tag: str, names: str) -> TagPath:
-        # Layout boxes without a name are told apart by their place instead.
-        place = len(parent.children) if tag in ("div", "section", "td") and not names else None
+    def _path_below(self, tag: str, names: str) -> TagPath:
+        parent = self._open[-1][1]
+        # Articles, and layout boxes and lists without a name, are told apart by their place.
+        is_single = tag == "article" or (tag in ("div", "ol", "section", "td", "ul") and not names)
+        place = len(parent.children) if is_single else None
         path = parent.children.get((tag, names, place))
         if path is None:
             path = parent.children[tag, names, place] = TagPath(tag, names, parent, len(self.paths))

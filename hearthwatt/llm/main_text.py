@@ -13,37 +13,23 @@ A page needs no other, so nothing is shuffled and a huge site is no hot key.
 """
 
 import math
-import re
-from dataclasses import dataclass
-from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatt.llm.html_blocks import HEADINGS, Block, TagPath, read_page
+from hearthwatt.llm.html_regions import Region, find_regions, find_titles
 from hearthwatt.llm.tasks import Columns, map_chunks
 
 THRESHOLD = 0.4
 # Sentence punctuation in Latin, Arabic, Indic and East Asian scripts.
 PUNCTUATION = ".,;:!?،؟।、。，！？"
-# Tags, and words in a class, id or role, with which pages mark what surrounds an article.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice "
-    "notification pager pagination popup promo recommended related replies reply responses search "
-    "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
-)
-# Tags that pages also put around everything.
-WRAPPER_TAGS = frozenset("article div form main section table td".split())
-# Words in class names that tell what a box has or is about, and not what it is.
-QUALIFIERS = frozenset("category has no tag with without".split())
 # What remains of a value that spreads into or out of a box with no known purpose.
 BOX_DECAY = 0.3
-# The weight of text outside the article, on a page that marks one, and of text away from its title.
-OUTSIDE_ARTICLE, AWAY_FROM_TITLE = 0.02, 0.15
+# The weight of text outside the article on a page that marks one, of text away from the title, and
+# of a thread of signed posts, which is content only where the page has little else.
+OUTSIDE_ARTICLE, AWAY_FROM_TITLE, IN_THREAD = 0.02, 0.15, 0.1
 
 
 def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -72,10 +58,15 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
 
 def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The main text of one page."""
-    paths, blocks = read_page(html)
-    regions = _regions(paths, blocks)
-    blocks = [block for block in blocks if not regions[block.path.number].is_furniture]
-    lengths, marks = (_smoothed(paths, regions, ratio) for ratio in _ratios(paths, regions, blocks))
+    page = read_page(html)
+    paths, titles = page.paths, find_titles(page)
+    regions = find_regions(page, titles)
+    blocks, titles = (
+        [block for block in found if not regions[block.path.number].is_furniture]
+        for found in (page.blocks, titles)
+    )
+    ratios = _ratios(paths, regions, blocks, titles)
+    lengths, marks = (_smoothed(paths, regions, ratio) for ratio in ratios)
     fused = [math.sqrt(length * mark) for length, mark in zip(lengths, marks, strict=True)]
     least = threshold * max(fused)
 
@@ -84,81 +75,31 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
         return block.path.tag in HEADINGS or region.own_linked < 0.7 * region.own_length
 
     prose = [block for block in blocks if is_prose(block)]
-    passed = [least > 0 and fused[block.path.number] >= least for block in prose]
-    if not any(passed):
-        return ""
-    # The title often stands in a box of its own, just ahead of the article's body.
-    first = passed.index(True)
-    titles = [at for at, block in enumerate(prose) if block.path.tag == "h1"]
-    has_title = prose[first].path.tag in HEADINGS or any(passed[at] for at in titles)
-    if not has_title and (ahead := [at for at in titles if at < first]):
-        passed[ahead[-1]] = first - ahead[-1] <= 3 and not prose[ahead[-1]].linked
-    return "\n".join(block.text for block, keep in zip(prose, passed, strict=True) if keep)
-
-
-@dataclass(slots=True)
-class _Region:
-    """What is known about a path: of its own text, of all below it, and of the paths above it."""
-
-    own_length: int = 0
-    own_linked: int = 0
-    length: int = 0
-    blocks: int = 0
-    holds_title: bool = False
-    holds_main: bool = False
-    in_article: bool = False
-    in_article_or_main: bool = False
-    is_furniture: bool = False
-
-
-def _regions(paths: list[TagPath], blocks: list[Block]) -> list[_Region]:
-    regions = [_Region(holds_title=p.tag == "h1", holds_main=p.tag == "main") for p in paths]
-    for block in blocks:
-        region = regions[block.path.number]
-        region.own_length += len(block.text)
-        region.own_linked += block.linked
-        region.length += len(block.text) - block.linked
-        region.blocks += 1
-    for path in reversed(paths[1:]):
-        region, above = regions[path.number], regions[path.parent.number]
-        above.length += region.length
-        above.blocks += region.blocks
-        above.holds_title |= region.holds_title
-        above.holds_main |= region.holds_main
+    kept = [block for block in prose if fused[block.path.number] >= least > 0]
+    while len(kept) > 1 and _heads_what_was_dropped(kept[-1], regions):
+        kept.pop()
+    return "\n".join(block.text for block in _title_ahead(kept, prose, titles) + kept)
 
-    for path in paths[1:]:
-        region, above = regions[path.number], regions[path.parent.number]
-        signs = _furniture_signs(path.tag, path.names)
-        heads_box = region.holds_title and region.blocks <= 3 and path.parent.parent is not None
-        heads_article = signs == {"header"} and (above.in_article_or_main or heads_box)
-        wraps = path.tag in WRAPPER_TAGS and _holds_the_page(region, regions[0])
-        region.in_article = above.in_article or path.tag == "article"
-        region.in_article_or_main = above.in_article_or_main or path.tag in ("article", "main")
-        region.is_furniture = above.is_furniture or bool(signs and not (heads_article or wraps))
-    return regions
-
-
-def _holds_the_page(region: _Region, page: _Region) -> bool:
-    """Whether a form or a box like "sidebar-layout" is only a wrapper around all that matters."""
-    if region.holds_main:
-        return True
-    if page.holds_title:
-        return region.holds_title and region.length > 0.5 * page.length
-    return region.blocks > 2 and region.length > 0.9 * page.length
-
-
-@lru_cache(maxsize=1024)
-def _furniture_signs(tag: str, names: str) -> frozenset[str]:
-    signs = FURNITURE_TAGS & {tag}
-    for name in names.split():
-        words = [word.lower() for word in re.findall(r"[A-Z]?[a-z0-9]+|[A-Z]+", name)]
-        if not QUALIFIERS.intersection(words[:-1]):
-            signs |= FURNITURE_WORDS.intersection(words)
-    return signs
+
+def _heads_what_was_dropped(last: Block, regions: list[Region]) -> bool:
+    """Whether the last block kept is only the heading of links or comments that follow it."""
+    return last.path.tag in HEADINGS and regions[last.path.parent.number].last_block > last.number
+
+
+def _title_ahead(kept: list[Block], prose: list[Block], titles: list[Block]) -> list[Block]:
+    """The title and its lead, if they stand in a box of their own just ahead of the body."""
+    if not kept or kept[0].path.tag in HEADINGS or not set(titles).isdisjoint(kept):
+        return []
+    ahead = prose[: prose.index(kept[0])][-3:]
+    title = next((block for block in reversed(ahead) if block in titles), None)
+    if title is None or title.linked:
+        return []
+    between = ahead[ahead.index(title) + 1 :]
+    return [title, *(b for b in between if b.is_sentence and b.path.parent is title.path.parent)]
 
 
 def _ratios(
-    paths: list[TagPath], regions: list[_Region], blocks: list[Block]
+    paths: list[TagPath], regions: list[Region], blocks: list[Block], titles: list[Block]
 ) -> tuple[list[float], list[float]]:
     """Each path's unlinked characters and punctuation marks per box, weighed by where it lies."""
     lengths, marks = [0.0] * len(paths), [0.0] * len(paths)
@@ -170,8 +111,7 @@ def _ratios(
         marks[block.path.number] += count * unlinked / len(block.text)
 
     marked = [block for block in blocks if regions[block.path.number].in_article_or_main]
-    titles = {block.path for block in blocks if block.path.tag == "h1"}
-    marked_titles = {title for title in titles if regions[title.number].in_article_or_main}
+    marked_titles = [title for title in titles if regions[title.path.number].in_article_or_main]
     # An element that leaves out the title may just as well mark a comment or a teaser.
     outside = BOX_DECAY if titles and not marked_titles else OUTSIDE_ARTICLE
     outside = outside if any(lengths[block.path.number] for block in marked) else 1.0
@@ -179,26 +119,31 @@ def _ratios(
     for path, region in zip(paths, regions, strict=True):
         weight = 1.0 if region.in_article_or_main else outside
         weight *= 1.0 if titled[path.number] else AWAY_FROM_TITLE
+        weight *= IN_THREAD if region.in_thread else 1.0
         weight /= (path.parent or path).elements
         lengths[path.number] *= weight
         marks[path.number] *= weight
     return lengths, marks
 
 
-def _around(titles: set[TagPath], paths: list[TagPath], regions: list[_Region]) -> list[bool]:
-    """Whether each path lies in the innermost box that holds a title and more text than that."""
-    inside = [False] * len(paths)
+def _around(titles: list[Block], paths: list[TagPath], regions: list[Region]) -> list[bool]:
+    """Whether each path follows a title, in the innermost box that holds more text than that."""
+    inside, passed = [False] * len(paths), set()
     for title in titles:
-        box = title.parent
-        while box.parent and regions[box.number].length <= 2 * regions[title.number].own_length:
+        box, least = title.path.parent, 2 * regions[title.path.number].own_length
+        while box.parent and box not in passed:
+            if regions[box.number].holds_sentence or regions[box.number].length > least:
+                break
+            passed.add(box)
             box = box.parent
-        inside[box.number] = True
+        inside[box.number] |= box not in passed
     for path in paths[1:]:
         inside[path.number] |= inside[path.parent.number]
-    return inside
+    first = titles[0].number if titles else 0
+    return [held and r.last_block >= first for held, r in zip(inside, regions, strict=True)]
 
 
-def _smoothed(paths: list[TagPath], regions: list[_Region], values: list[float]) -> list[float]:
+def _smoothed(paths: list[TagPath], regions: list[Region], values: list[float]) -> list[float]:
     """Raise each path's value to the best that reaches it through the tree, first up, then down."""
     passes = [_passes(path, regions) for path in paths]
     for path in reversed(paths[1:]):
@@ -210,10 +155,11 @@ def _smoothed(paths: list[TagPath], regions: list[_Region], values: list[float])
     return values
 
 
-def _passes(path: TagPath, regions: list[_Region]) -> tuple[float, float]:
+def _passes(path: TagPath, regions: list[Region]) -> tuple[float, float]:
     """How much of a value passes from a path up to its parent, and from the parent down to it."""
     region = regions[path.number]
-    if path.tag in ("article", "main"):
+    is_post = region.in_thread and not regions[path.parent.number].in_thread
+    if is_post or path.tag in ("article", "main"):
         return 0.0, BOX_DECAY
     if path.tag == "td":
         return (1.0 if region.in_article else BOX_DECAY), 1.0

@@ -25,6 +25,8 @@ ARTICLE = f"The mill\n{FIRST}\nWhy\nNo.\nFlour\nBran & more\nIt turns\n{LAST}"
 MENU = "<ul><li><a href='/'>Home</a></li><li><a href='/news'>All of today's news</a></li></ul>"
 ASIDE = "<p>Our shop, open daily, sells bread, cakes and more. Come in, have a look, and try.</p>"
 REMARK = "<p>Well, I went there, too, last year. It was, I must say, a long, long way to go.</p>"
+SIGNED = f"<div><span><a href='/ann'>Ann</a> wrote</span>{REMARK}</div>"
+DATED = f"<li>Bob, <time>3 May</time>{REMARK * 2}</li>"
 
 LAYOUTS = {
     "landmarks": f"<header><h1>Site</h1>{MENU}</header><main><article><header>{TITLE}</header>"
@@ -52,6 +54,19 @@ LAYOUTS = {
     + re.sub("<p>(.*?)</p>", r"<div class='line'>\1</div>", re.sub("</?blockquote>", "", BODY))
     + f"</div>{ASIDE}",
     "title apart": f"<div class='top'>{TITLE}</div><div class='text'>{BODY}</div>",
+    "teasers beside the article": f"<main><article>{TITLE}{BODY}</article>"
+    + f"<article><h3><a href='/2'>Next</a></h3>{ASIDE}</article>" * 3,
+    "signed remarks": f"<article>{TITLE}{BODY}<section><h3>Views</h3>{SIGNED * 2}</section>",
+    "dated remarks": f"<div>{TITLE}{BODY}<h3>Views</h3><ol>{DATED * 5}</ol></div>",
+    "articles in the article": f"<article>{TITLE}{BODY}<article>{REMARK * 3}</article></article>",
+    "captions": f"<article>{TITLE}<div>Advertisement{ASIDE}</div>{BODY}"
+    f"<section><h3>Kommentare (1)</h3>{REMARK * 3}</section></article>",
+    "further reading": f"<article>{TITLE}{BODY}<h3>Read on</h3>{MENU}</article>",
+    "inline furniture": f"<site-header>Mills of the world.</site-header><app-sidebar-layout>{TITLE}"
+    f"<span class='ad'><span>Buy</span> now.</span><p class='sr-only'>Skip this.</p>{BODY}"
+    "</app-sidebar-layout><cookie-banner>We bake them, too.</cookie-banner>",
+    "window title": f"<title>The mill | Site</title><div><h1>Site</h1>{ASIDE * 3}</div>"
+    f"<div><h2>The mill</h2>{BODY}</div><div>{ASIDE * 3}</div>",
     "hidden parts": f"<title>T</title><script>a = '</p><p>' < 1</script><article>{TITLE}"
     f"<!-- <p> --><style>p {{}}</style><p hidden>No</p><button>Go</button><svg><text>x</text></svg>"
     f"<span style='display: none'><span>a</span>b</span><img alt='a > b'>{BODY}",
@@ -80,6 +95,31 @@ def test_a_heading_is_not_judged_by_the_words_of_its_anchor():
     assert main_text(f"<article>{TITLE}{BODY}{part}") == f"{ARTICLE}\nRelated work\n{LAST}"
 
 
+def test_a_long_list_of_links_does_not_take_the_articles_own_list_with_it():
+    assert main_text(f"<article>{TITLE}{BODY}{MENU * 9}</article>") == ARTICLE
+
+
+def test_a_very_short_article_outweighs_a_longer_box_beside_it():
+    story = "<h1>The mill by the river turns again</h1><p>It woke, at last, in May.</p>"
+    expected = "The mill by the river turns again\nIt woke, at last, in May."
+    assert main_text(f"<div>{ASIDE}</div><div>{story}</div><div>{ASIDE}</div>") == expected
+
+
+def test_a_lead_comes_with_its_title_but_a_byline_does_not():
+    page = f"<div>{TITLE}<p>By Ann</p><p>It woke.</p></div><div>{f'<p>{FIRST}</p>' * 9}</div>"
+    assert main_text(page).split("\n") == ["The mill", "It woke.", *[FIRST] * 9]
+
+
+def test_a_thread_is_the_content_of_a_page_that_has_no_other():
+    assert main_text(f"<div>{MENU}</div><ol>{DATED * 2}</ol>").count("Well, I went") == 4
+
+
+def test_markup_within_a_sentence_or_a_listing_is_no_furniture():
+    listing = "<pre><div><span class='comment'># Grind</span></div></pre>"
+    page = f"<article>{TITLE}{BODY}{listing}<div>A <span class='search'>mill</span> stands.</div>"
+    assert main_text(page) == f"{ARTICLE}\n# Grind\nA mill stands."
+
+
 def test_the_sample_pages_give_their_articles(spark, sample):
     expected = []
     for page in pq.read_table(f"{sample}/pages.parquet").to_pylist():

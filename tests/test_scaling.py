@@ -4,10 +4,11 @@ import re
 from collections.abc import Iterator
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import MINUTE, SECOND, wall_clock
+from hearthwatt.operators.coincidence import coincidence_links
 from hearthwatt.operators.quantiles import describe
 from hearthwatt.plans import daily, energy, rooms, steps, trends
 from hearthwatt.plans import queries as plan_queries
@@ -128,5 +129,17 @@ def test_quantiles_of_nearly_equal_values_are_spread_over_tasks(one_busy_meter):
     assert largest_share_of_a_task(medians) < 2.5 / TASKS
 
 
+def test_a_reboot_loop_within_a_crowd_is_spread_over_tasks(like_a_cluster):
+    def restarts(count: int, member: Column, seconds: Column) -> DataFrame:
+        time = wall_clock(at("00:00")) + F.lit(SECOND) * seconds
+        rows = like_a_cluster.range(count).select(F.lit(7), member, time)
+        return rows.toDF("home_id", "member", "timestamp")
+
+    number = F.col("id")
+    loop, crowd = restarts(20_000, number % 2, number * 35), restarts(600, number + 2, F.lit(700))
+    links = coincidence_links(loop.union(crowd), ["home_id"], MINUTE)
+    assert largest_share_of_a_task(links) < 2.5 / TASKS
+
+
 def test_the_measure_notices_a_key_in_one_task(one_busy_meter):
     assert largest_share_of_a_task(one_busy_meter.repartition("device_id")) > 0.9

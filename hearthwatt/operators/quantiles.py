@@ -32,6 +32,7 @@ def describe(
     quantiles: Mapping[str, float],
     *,
     weight: str | None = None,
+    distinct: bool = False,
     split_by: Sequence[str] = (),
     roll_up: Column | None = None,
     tallies: Mapping[str, Column] | None = None,
@@ -46,6 +47,8 @@ def describe(
     Args:
         quantiles: output column name -> fraction from 0 to 1.
         weight: column telling how many rows each row stands for, if already counted.
+        distinct: whether ``rows`` are stored with one row per value and group. They are then read
+            as they are, once for each use, instead of being counted again in a shuffle.
         split_by: further columns for ``roll_up`` and ``tallies`` to use; not in the result.
         roll_up: array of structs naming each group that a row counts in, for groups that overlap,
             such as trailing weeks. The struct's fields are added to ``keys``. Only band counts
@@ -58,11 +61,13 @@ def describe(
     tallies = tallies or {}
     cell = ["_band", *keys, *split_by]
 
-    counts = (
-        rows.groupBy(*keys, *split_by, F.col(value).alias("_value"))
-        .agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
-        .withColumn("_band", value_band("_value", BANDS_PER_DOUBLING))
-    )
+    entry = [*keys, *split_by, F.col(value).alias("_value")]
+    if distinct:
+        counts = rows.select(*entry, (F.col(weight) if weight else F.lit(1)).alias("_rows"))
+    else:
+        total = F.sum(weight) if weight else F.count("*")
+        counts = rows.groupBy(*entry).agg(total.alias("_rows"))
+    counts = counts.withColumn("_band", value_band("_value", BANDS_PER_DOUBLING))
     bands = counts.groupBy(*cell).agg(
         F.count("*").alias("_values"),
         F.sum("_rows").alias("_band_rows"),

@@ -21,11 +21,15 @@ def dated_power(electricity: DataFrame, zone: str = "UTC", *kept: Column) -> Dat
 
 
 def daily_statistics(
-    rows: DataFrame, value: str, keys: tuple[str, ...] = DAILY_KEYS, weight: str | None = None
+    rows: DataFrame,
+    value: str,
+    keys: tuple[str, ...] = DAILY_KEYS,
+    weight: str | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """The six columns of a daily table for rows that already carry their date."""
     quantiles = (F.col(name).cast("double") for name in DAILY_QUANTILES)
-    described = describe(rows, keys, value, DAILY_QUANTILES, weight=weight)
+    described = describe(rows, keys, value, DAILY_QUANTILES, weight=weight, distinct=distinct)
     return described.select(*keys, "min", "mean", "max", *quantiles)
 
 

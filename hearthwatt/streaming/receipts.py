@@ -3,6 +3,8 @@
 A stream reads each new source file once and stores its *receipt*: counted entries, by date, from
 which a table can be computed. The *totals* of a date are the sum of the receipts of all files that
 exist. So a file that has gone is taken out again by its receipt, with no source row read twice.
+A date that keeps none of its files is added up from the new ones alone. One whose new files hold
+the same entries as those that have gone, as after a compaction, is left as it is.
 
 The totals and the table change only after the stream has caught up. Each date's totals, and the
 *ledger* of the files that are counted in them, alternate between two folders, and a note written
@@ -13,10 +15,10 @@ import hashlib
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from hearthwatt.operators.relations import present, union_all
@@ -24,12 +26,15 @@ from hearthwatt.sources.files import Location
 from hearthwatt.sources.lake import Lake
 from hearthwatt.sources.parquet import NULL_FOLDER
 from hearthwatt.sources.tables import DerivedTable
-from hearthwatt.streaming.runner import Transform, drain, state_folder
+from hearthwatt.streaming.runner import Transform, drain, start_over, state_folder
 
 # From a source's rows to the columns that are needed, and the given one beside them.
 Input = Callable[[DataFrame, Column], DataFrame]
 
-_LEDGER = "file string, receipt string, days array<string>, change int"
+_DAYS = "array<struct<day string, checksum decimal(38)>>"
+_LEDGER = f"file long, receipt string, days {_DAYS}, change int"
+# State that was stored in another form is not read; the stream starts over instead.
+_STATE_FORMAT = "2"
 
 
 @dataclass(frozen=True)
@@ -67,9 +72,10 @@ class _Follower:
 
     def __init__(self, lake: Lake, table: DerivedTable, tally: Tally):
         self.lake, self.table, self.tally = lake, table, tally
-        self.state = state_folder(table)
+        self.state = _readable_state(table)
         self.sources = {name: lake.source(name).read() for name in tally.inputs}
         self.entries = tally.to_entries(self._rows(self.sources))
+        self.keys = ["day", *self.entries.drop("file", "day", "count").columns]
         self.note = max(map(self._read_note, (0, 1)), key=lambda note: note.run)
 
     def run(self) -> None:
@@ -83,20 +89,22 @@ class _Follower:
             batches += 1
         fresh = [str(number) for number in range(self.note.batches, batches)]
 
-        ledger, changes = self._balance(fresh)
-        if changes["unread"]:
+        ledger, unread = self._balance(fresh)
+        if unread:
             # A stream takes a path only once, and so passes over a file rewritten in place.
-            unread = _file_identity().isin(changes["unread"])
-            again = {name: rows.where(unread) for name, rows in self.sources.items()}
+            passed_over = _file_identity().isin(unread)
+            again = {name: rows.where(passed_over) for name, rows in self.sources.items()}
             self._file(self._rows(again), extra := uuid.uuid4().hex)
-            ledger, changes = self._balance([*fresh, extra])
-        sides = self.note.sides | {day: 1 - self.note.sides.get(day, 1) for day in changes["days"]}
-        if changes["days"]:
-            self._add_up(ledger, changes["receipts"], {day: sides[day] for day in changes["days"]})
+            ledger, _ = self._balance([*fresh, extra])
+        changes = _changed_dates(ledger)
+        sides = {day: side for day, side in self.note.sides.items() if day not in changes}
+        if filled := [date for date in changes.values() if date.keeps_files or date.added]:
+            sides |= {date.day: 1 - self.note.sides.get(date.day, 1) for date in filled}
+            self._add_up(ledger, filled, sides)
 
         # Dates that another job has written since, or a run that stopped, are computed again too.
         differing = self._published().items() ^ self.note.published.items()
-        days = {*changes["days"], *(day for day, _ in differing)}
+        days = {*changes, *(day for day, _ in differing)}
         if days or not self.table.exists():
             self._publish(days, sides)
         note = _Note(self.note.run + 1, batches, sides, self._published())
@@ -123,22 +131,24 @@ class _Follower:
         schema = self.entries.withColumn("receipt", F.lit("")).schema
         return self.lake.spark.read.schema(schema).parquet(*(self._receipt(n).uri for n in names))
 
-    def _balance(self, fresh: Iterable[str]) -> tuple[DataFrame, dict[str, list[str]]]:
+    def _balance(self, fresh: Iterable[str]) -> tuple[DataFrame, list[int]]:
         """Store the next ledger, in which each file's ``change`` is 1 if new and -1 if gone.
 
-        Also returns those files' ``days`` and ``receipts``, and the new ones still ``unread``.
+        Also returns the new files that have no receipt yet.
         """
         spark, change = self.lake.spark, F.col("change")
         old, new = (self.state / f"ledger-{(self.note.run + step) % 2}" for step in (0, 1))
         files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
         listed = files.load([self.lake.source(name).location.uri for name in self.sources])
         counted = spark.read.schema(_LEDGER).parquet(*[old.uri] * (self.note.run > 0))
-        offered = self._receipts(fresh).groupBy("file", "receipt")
+        dated = self._receipts(fresh).groupBy("file", "receipt", "day").agg(_checksum(self.keys))
+        offered = dated.groupBy("file", "receipt")
+        days = F.collect_list(F.struct(_day_name(), "checksum")).cast(_DAYS)
         facts = union_all(
             [
                 listed.select(_file_identity(), F.lit(1).alias("change")),
                 counted.where(change >= 0).withColumn("change", F.lit(-1)),
-                offered.agg(F.collect_set(_day_name()).alias("days"), F.lit(0).alias("change")),
+                offered.agg(days.alias("days"), F.lit(0).alias("change")),
             ]
         )
         held = F.min(F.when(present("receipt"), F.struct(change, "receipt", "days"))).alias("held")
@@ -149,14 +159,9 @@ class _Follower:
             .where("known")
             .select("file", "held.receipt", "held.days", F.col("sum").alias("change"))
         )
-        lists = {
-            "days": F.array_distinct(F.flatten(F.collect_set(F.when(moved, F.col("days"))))),
-            "receipts": F.collect_set(F.when(moved, F.col("receipt"))),
-            "unread": F.collect_set(F.when((change > 0) & ~present("receipt"), F.col("file"))),
-        }
-        observed = ledger.observe(seen, *(value.alias(name) for name, value in lists.items()))
-        observed.write.parquet(new.uri, mode="overwrite")
-        return spark.read.schema(_LEDGER).parquet(new.uri), seen.get
+        unread = F.collect_set(F.when((change > 0) & ~present("receipt"), F.col("file")))
+        ledger.observe(seen, unread.alias("unread")).write.parquet(new.uri, mode="overwrite")
+        return spark.read.schema(_LEDGER).parquet(new.uri), seen.get["unread"]
 
     def _totals(self, days: Iterable[str], sides: Mapping[str, int]) -> DataFrame:
         root = self.state / "totals"
@@ -164,27 +169,35 @@ class _Follower:
         reader = self.lake.spark.read.schema(self.entries.drop("file").schema)
         return (reader.option("basePath", root.uri) if folders else reader).parquet(*folders)
 
-    def _add_up(self, ledger: DataFrame, receipts: Iterable[str], sides: Mapping[str, int]) -> None:
-        """Write the new totals of the dates in ``sides``."""
+    def _add_up(self, ledger: DataFrame, dates: Collection[Row], sides: Mapping[str, int]) -> None:
+        """Write the new totals of ``dates``, which come from :func:`_changed_dates`."""
+        amended = [date.day for date in dates if date.keeps_files]
+        receipts = {name for date in dates for name in date.added}
+        receipts |= {name for date in dates if date.keeps_files for name in date.removed}
         changed = ledger.where("change != 0").drop("days")
-        signed = self._receipts(receipts).join(changed, ["file", "receipt"])
-        signed = signed.withColumn("count", F.col("count") * F.col("change"))
-        before = self._totals(sides, self.note.sides).where("count > 0")
-        side = _day_name().isin([day for day in sides if sides[day]]).cast("int")
+        signed = (
+            self._receipts(receipts)
+            .where(_day_in([date.day for date in dates]))
+            .join(changed, ["file", "receipt"])
+            .where((F.col("change") > 0) | _day_in(amended))
+            .select(*self.keys, (F.col("count") * F.col("change")).alias("count"))
+        )
+        side = _day_in([date.day for date in dates if sides[date.day]]).cast("int")
         (
-            union_all([before, signed])
-            .groupBy(*self.entries.drop("file", "count").columns)
+            union_all([self._totals(amended, self.note.sides), signed])
+            # One shuffle serves the sum and the write: ranges split a large date, not a small one.
+            .repartitionByRange(*self.keys)
+            .groupBy(*self.keys)
             .agg(F.sum("count").alias("count"))
-            # Entries that have come to 0 stay this once, so that their folder is always replaced.
+            .where("count > 0")
             .withColumn("side", side)
-            .hint("rebalance", "day")
             .write.partitionBy("day", "side")
             .option("partitionOverwriteMode", "dynamic")
             .parquet((self.state / "totals").uri, mode="overwrite")
         )
 
     def _publish(self, days: set[str], sides: Mapping[str, int]) -> None:
-        rows = self.tally.to_rows(self._totals(days, sides).where("count > 0"))
+        rows = self.tally.to_rows(self._totals(days, sides))
         self.table.replace_partitions(rows, [None if day == NULL_FOLDER else day for day in days])
 
     def _published(self) -> dict[str, str]:
@@ -198,9 +211,61 @@ class _Follower:
         return {day: digest.hexdigest()[:16] for day, digest in digests.items()}
 
 
+def _readable_state(table: DerivedTable) -> Location:
+    """The stream's state folder; a new one if the last was stored in another form."""
+    state = state_folder(table)
+    if (state / "format").read_note() != _STATE_FORMAT:
+        if state.exists():
+            start_over(table)
+            state = state_folder(table)
+        (state / "format").write_note(_STATE_FORMAT)
+    return state
+
+
+def _checksum(keys: Iterable[str]) -> Column:
+    """Aggregate: the sum of the entries' 64-bit hashes, each taken ``count`` times.
+
+    It is the same however the entries are dealt over files. Its halves are summed apart, since
+    whole hashes would overflow.
+    """
+    # A hash passes over nulls, so it has to be told where they are.
+    hashed = F.xxhash64(*(part for key in keys for part in (F.isnull(key), key)))
+    high, low = (
+        F.sum(F.shiftright(bits, 32) * F.col("count")).cast("decimal(20)")
+        for bits in (hashed, F.shiftleft(hashed, 32))
+    )
+    return (high * 2**32 + low).alias("checksum")
+
+
+def _changed_dates(ledger: DataFrame) -> dict[str, Row]:
+    """Each ``day`` whose entries have changed, by its name.
+
+    It tells whether the date ``keeps_files``, and the receipts of those ``added`` and ``removed``.
+    """
+    change, receipt = F.col("change"), F.col("receipt")
+    dates = (
+        ledger.select(change, receipt, F.inline("days"))
+        .groupBy("day")
+        .agg(
+            F.sum(F.when(change != 0, change * F.col("checksum"))).alias("difference"),
+            F.bool_or(change == 0).alias("keeps_files"),
+            F.collect_set(F.when(change > 0, receipt)).alias("added"),
+            F.collect_set(F.when(change < 0, receipt)).alias("removed"),
+        )
+    )
+    return {date.day: date for date in dates.where("difference != 0").collect()}
+
+
 def _file_identity() -> Column:
-    changed_at = F.unix_micros("_metadata.file_modification_time")
-    return F.concat_ws(" ", "_metadata.file_path", "_metadata.file_size", changed_at).alias("file")
+    """A number for each version of a file. Every row is grouped by it, so it has to be short."""
+    facts = (f"_metadata.file_{name}" for name in ("path", "size", "modification_time"))
+    return F.xxhash64(*facts).alias("file")
+
+
+def _day_in(names: Collection[str]) -> Column:
+    """Whether ``day`` is one of the dates named, without spelling out that of every row."""
+    dates = [F.lit(name).cast("date") for name in names if name != NULL_FOLDER]
+    return F.when(F.isnull("day"), NULL_FOLDER in names).otherwise(F.col("day").isin(dates))
 
 
 def _day_name() -> Column:

@@ -22,7 +22,8 @@ def _value_counts(readings: DataFrame) -> DataFrame:
 
 
 def _statistics(counts: DataFrame) -> DataFrame:
-    return daily_statistics(counts.withColumnRenamed("day", "timestamp"), "power", weight="count")
+    dated = counts.withColumnRenamed("day", "timestamp")
+    return daily_statistics(dated, "power", weight="count", distinct=True)
 
 
 def _minute_sums(values: DataFrame) -> DataFrame:

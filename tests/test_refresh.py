@@ -19,6 +19,7 @@ from tests.small_tables import (
     ACTIVITY,
     DAILY_TABLE,
     ELECTRICITY,
+    JAN_2,
     JAN_3,
     at,
     data_files,
@@ -100,3 +101,48 @@ def test_a_stopped_refresh_leaves_the_table_whole(spark, lake):
     files[1].unlink()
     refresh_daily(lake)
     assert_as_rebuilt(lake, [DAILY_POWER])
+
+
+def test_a_compaction_rewrites_neither_the_daily_table_nor_its_totals(lake):
+    small = [deliver(lake, "electricity", (ELECTRICITY + LATE)[n::2]) for n in (0, 1)]
+    refresh_daily(lake)
+    table = lake.derived(DAILY_POWER)
+    folders = (table.location.uri, f"{state_folder(table).uri}/totals")
+    before = list(map(data_files, folders))
+
+    compacted = deliver(lake, "electricity", ELECTRICITY + LATE)
+    for path in small:
+        path.unlink()
+    refresh_daily(lake)
+    assert list(map(data_files, folders)) == before
+
+    # As many rows and the same values as before, but two rooms have swapped theirs.
+    other = {"kitchen": "office", "office": "kitchen"}
+    swapped = [row | {"area": other.get(row["area"], row["area"])} for row in ELECTRICITY + LATE]
+    deliver(lake, "electricity", swapped)
+    compacted.unlink()
+    refresh_daily(lake)
+    assert_as_rebuilt(lake, [DAILY_POWER])
+
+
+def test_dates_that_keep_no_file_are_added_up_without_their_old_state(lake):
+    replaced = deliver(lake, "electricity", ELECTRICITY)
+    refresh_daily(lake)
+    table = lake.derived(DAILY_POWER)
+    for folder in ("receipts", "totals"):
+        for path in Path(state_folder(table).uri, folder).rglob("*.parquet"):
+            make_unreadable(path)
+
+    replaced.unlink()
+    deliver(lake, "electricity", [reading(at("09:00", JAN_2), "hall", 2)])
+    refresh_daily(lake)
+    assert_rows(table.read(), [(JAN_2, "hall", *[2.0] * 6)])
+
+
+def test_state_stored_in_another_form_is_not_read(lake):
+    deliver(lake, "electricity", ELECTRICITY)
+    table = lake.derived(DAILY_POWER)
+    # Made up for the test: a note whose ledger and totals cannot be read.
+    (state_folder(table) / "note-1").write_note('{"run": 1, "sides": {"2024-01-01": 0}}')
+    refresh_daily(lake)
+    assert_rows(table.read(), DAILY_TABLE)

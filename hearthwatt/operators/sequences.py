@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import HOUR, step_number
 from hearthwatt.operators.relations import Measures, measure_folds, measure_values, union_all
+from hearthwatt.operators.sizing import in_small_tasks
 
 BLOCK = HOUR
 
@@ -78,7 +79,7 @@ def _with_neighbour(
         together = union_all([blocked, _handed_over(blocked, keys, columns, order, ahead)])
     else:
         reached = F.sequence("_block", time_block(time + F.lit(-within if ahead else within)))
-        together = blocked.withColumn("_block", F.explode(reached))
+        together = in_small_tasks(blocked.withColumn("_block", F.explode(reached)), *keys, "_block")
         other = F.lag(time).over(in_block)
         near = other <= time + F.lit(within) if ahead else time <= other + F.lit(within)
         neighbour = {name: F.when(near, value) for name, value in neighbour.items()}

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hearthwatt.functions.clock import HOUR, MINUTE, clock_is_set, floor_time
 from hearthwatt.functions.numeric import is_finite
 from hearthwatt.operators.relations import greatest_row, present, union_all
+from hearthwatt.operators.sizing import in_small_tasks, tasks_for
 
 ROOM = ("home_id", "area")
 
@@ -73,10 +74,23 @@ def power_from_totals() -> list[Column]:
     ]
 
 
-def device_readings(messages: DataFrame, measure: str) -> DataFrame:
-    """One finite reading per ``device_id`` and ``timestamp``; of conflicting ones, the highest."""
-    usable = messages.where(present("device_id", "timestamp") & is_finite(measure))
-    return greatest_row(usable, ["device_id", "timestamp"], [measure])
+def device_readings(messages: DataFrame, measure: str, **periods: Column) -> DataFrame:
+    """One finite reading per ``device_id`` and ``timestamp``; of conflicting ones, the highest.
+
+    Args:
+        periods: columns to add, which follow from ``timestamp``. A large input can then be grouped
+            by device and these without another shuffle.
+    """
+    key = ["device_id", "timestamp"]
+    usable = messages.where(present(*key) & is_finite(measure)).select(*key, measure)
+    if not tasks_for(usable):
+        return greatest_row(usable, key, [measure]).withColumns(periods)
+    # Copies of one message collapse per input split first, so that they never fill one task.
+    in_split = [*key, "_split"]
+    apart = in_small_tasks(usable.withColumn("_split", F.spark_partition_id()), *in_split)
+    fewer = greatest_row(apart, in_split, [measure]).withColumns(periods)
+    together = in_small_tasks(fewer, "device_id", *(periods or ["timestamp"]))
+    return greatest_row(together, [*key, *periods], [measure])
 
 
 def stack_measures(keys: list[str], *tables: tuple[DataFrame, list[str]]) -> DataFrame:

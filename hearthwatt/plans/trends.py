@@ -29,8 +29,8 @@ def power_minute_grid(electricity: DataFrame, bridge: timedelta = POWER_HOLDS) -
     repeat the last reading and tell its ``age_minutes``. Longer gaps stay without rows.
     """
     minutes = (
-        device_readings(electricity, "power")
-        .groupBy("device_id", minute())
+        device_readings(electricity, "power", minute=minute())
+        .groupBy("device_id", "minute")
         .agg(
             F.count("*").alias("readings"),
             F.avg("power").alias("mean"),

@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearthwatt.functions.clock import MINUTE, SECOND, wall_clock
+from hearthwatt.operators import sizing
 from hearthwatt.operators.coincidence import coincidence_links
 from hearthwatt.operators.quantiles import describe
 from hearthwatt.plans import daily, energy, rooms, steps, trends
 from hearthwatt.plans import queries as plan_queries
 from hearthwatt.plans.overloads import OverloadRule, hourly_spells
 from hearthwatt.registry import queries_in
+from tests.compare import assert_rows, rows_of
 from tests.small_tables import at
 
 ANALYSES = queries_in(plan_queries, steps)
@@ -141,5 +143,48 @@ def test_a_reboot_loop_within_a_crowd_is_spread_over_tasks(like_a_cluster):
     assert largest_share_of_a_task(links) < 2.5 / TASKS
 
 
+@pytest.fixture
+def meter_files(like_a_cluster, tmp_path, monkeypatch):
+    """Reads some of four equal files, of which one makes about ``TASKS`` tasks, or two per core."""
+    number = F.col("id")
+    # Every third row is a copy of one message.
+    seconds = F.when(number % 3 == 0, 0).otherwise(number * 40)
+    like_a_cluster.range(ROWS, numPartitions=4).select(
+        (wall_clock(at("00:00")) + F.lit(SECOND) * seconds).alias("timestamp"),
+        F.lit(7).alias("device_id"),
+        (F.rand(1) * 2500).alias("power"),
+    ).write.parquet(str(tmp_path / "meter"))
+    files = sorted((tmp_path / "meter").glob("*.parquet"))
+    tasks = max(TASKS, 2 * like_a_cluster.sparkContext.defaultParallelism)
+    monkeypatch.setattr(sizing, "TASK_BYTES", files[0].stat().st_size // tasks)
+    like_a_cluster.conf.set("spark.sql.shuffle.partitions", 2)
+    like_a_cluster.conf.set("spark.sql.files.minPartitionNum", len(files))
+    return lambda count: like_a_cluster.read.parquet(*map(str, files[:count]))
+
+
+def test_the_minute_grid_meets_more_input_with_more_tasks(meter_files):
+    def largest_task(files: int) -> int:
+        once = meter_files(files).where(F.col("timestamp") > wall_clock(at("00:00")))
+        grid = trends.power_minute_grid(once)
+        grid.collect()
+        return max(map(max, task_inputs(grid._jdf.queryExecution().executedPlan().executedPlan())))
+
+    assert largest_task(4) < 2.5 * largest_task(1)
+
+
+def test_copies_of_one_message_in_a_large_input_are_spread_over_tasks(meter_files):
+    assert largest_share_of_a_task(trends.power_minute_grid(meter_files(4))) < 2.5 / TASKS
+
+
+@pytest.mark.parametrize(
+    "name", ["power_minute_grid", "power_smoothed", "energy_by_meter_and_date", "room_transitions"]
+)
+def test_the_plan_for_large_inputs_gives_the_same_rows(spark, awkward, monkeypatch, name):
+    expected = rows_of(ANALYSES[name](spark, awkward))
+    monkeypatch.setattr(sizing, "TASK_BYTES", 1)
+    monkeypatch.setattr(sizing, "MAX_TASKS", TASKS)
+    assert_rows(ANALYSES[name](spark, awkward), expected)
+
+
 def test_the_measure_notices_a_key_in_one_task(one_busy_meter):
     assert largest_share_of_a_task(one_busy_meter.repartition("device_id")) > 0.9
